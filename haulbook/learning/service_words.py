@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulbook.conventions import CHARGE_COLUMNS, PLAIN_TRIP_PREFIXES, PLAIN_TRIP_WORD
+from haulbook.functions.notes import service_word
+from haulbook.functions.text import normalize, starts_with_any
 from haulbook.learning.training import SCORING_START, in_fixed_order, with_features
 from haulbook.operators.charges import charge_totals
-from haulbook.operators.rules import label_word
 from haulbook.session import materialize
 from haulbook.sources.tables import Source, open_tables
 
@@ -19,6 +20,13 @@ from haulbook.sources.tables import Source, open_tables
 SERVICE_WORDS = (PLAIN_TRIP_WORD, "DIARIA", "DESCARGA", "PERNOITE", "ESTADIA")
 
 
+def noted_service(note: str) -> Column:
+    """The one of :data:`SERVICE_WORDS` that a note gives, or null."""
+    is_plain_trip = starts_with_any(normalize(note), F.lit(list(PLAIN_TRIP_PREFIXES)))
+    word = service_word(note)
+    return F.when(is_plain_trip, PLAIN_TRIP_WORD).when(word.isin(*SERVICE_WORDS[1:]), word)
+
+
 def charge_features() -> dict[str, Column]:
     """Each charge total, and whether it is a multiple of ten, as fixed daily rates are."""
     amounts = {name: F.zeroifnull(name).cast("double") for name in CHARGE_COLUMNS}
@@ -36,7 +44,7 @@ def learn_label_word(
     """
     tables = open_tables(spark, source)
     words, features = F.lit(list(SERVICE_WORDS)), charge_features()
-    word = label_word("dc_observacao", F.lit(list(PLAIN_TRIP_PREFIXES)))
+    word = noted_service("dc_observacao")
     shipments = materialize(
         tables.shipments.dropna(subset="day")
         .join(charge_totals(tables.charges), "processo_id", "left")

@@ -7,13 +7,15 @@ sees a number of rows that the calendar bounds, however many rows a key had.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from haulbook.functions.dates import wall_clock_seconds
 
+_FIRST_DAY, _LAST_DAY = "DATE '0001-01-01'", "DATE '9999-12-31'"
+
 
 def longest_periods(periods: DataFrame, by: Sequence[str], start: str, end: str) -> DataFrame:
     """Per key and start day the latest end, without periods that cover no day.
@@ -21,7 +23,7 @@ def longest_periods(periods: DataFrame, by: Sequence[str], start: str, end: str)
     An open end becomes the last day of the calendar.
     """
     return (
-        periods.withColumn(end, F.coalesce(end, F.lit(date.max)))
+        periods.withColumn(end, F.coalesce(end, F.expr(_LAST_DAY)))
         .where(F.col(start) <= F.col(end))
         .groupBy(*by, start)
         .agg(F.max(end).alias(end))
@@ -34,6 +36,24 @@ def merge_periods(periods: DataFrame, by: Sequence[str], start: str, end: str) -
     return runs.agg(F.min(start).alias(start), F.max(end).alias(end)).drop("_run")
 
 
+def fill_gaps(
+    owners: DataFrame, periods: DataFrame, key: str, value: str, start: str, end: str
+) -> DataFrame:
+    """The periods, plus one with a null ``value`` for every stretch that an owner's leave bare."""
+    after_all = owners.select(key, F.date_add(F.expr(_LAST_DAY), 1).alias(start))
+    bounded = longest_periods(periods, [key, value], start, end).unionByName(after_all, True)
+    earlier = Window.partitionBy(key).orderBy(start).rowsBetween(Window.unboundedPreceding, -1)
+    bare_from = F.coalesce(F.date_add(F.max(end).over(earlier), 1), F.expr(_FIRST_DAY))
+    gap = F.struct(
+        F.lit(None).alias(value), F.col("_bare_from").alias(start), F.date_sub(start, 1).alias(end)
+    )
+    return (
+        bounded.withColumn("_bare_from", bare_from)
+        .select(key, F.inline(F.array(F.struct(value, start, end), gap)))
+        .where(F.col(start) <= F.col(end))
+    )
+
+
 def spell_fragments(events: DataFrame, by: Sequence[str], time: str, gap: timedelta) -> DataFrame:
     """Reduce events to ``first_seen``, ``last_seen`` and ``row_count`` per key and time slot.
 

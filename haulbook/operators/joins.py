@@ -39,7 +39,7 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     renamed = {key: f"_other_{key}" for key in keys}
     seed = F.lit(zlib.crc32(repr((how, rows.columns, table.columns)).encode()))
-    lane = F.hash(seed, *keys)
+    lane = F.hash(seed, *[_typed_as_in(table, rows, key) for key in keys])
     if spread_by:
         keyless = reduce(operator.or_, [F.isnull(key) for key in keys])
         lane = F.when(keyless, F.hash(spread_by)).otherwise(lane)
@@ -99,3 +99,9 @@ def join_effective(
     """
     covers = F.col(day).between(F.col(start), F.coalesce(end, day))
     return lookup(rows, periods, on, where=covers, spread_by=spread_by)
+
+
+def _typed_as_in(table: DataFrame, rows: DataFrame, key: str) -> Column:
+    """The key of ``rows`` in the type it has in ``table``, so that equal values hash alike."""
+    wanted = table.schema[key].dataType
+    return F.col(key) if rows.schema[key].dataType == wanted else F.col(key).try_cast(wanted)

@@ -75,16 +75,14 @@ WHERE group_size >= 20 AND amount > 10 * median
 """
 
 BUSINESS_LINE_CHARGES = f"""
-WITH legs AS (
-    SELECT *, tipo_negocio_id AS shipment_line_id, (
-        SELECT a.tipo_negocio_id
-        FROM view_equipamento v JOIN equipamento_negocio a ON a.equipamento_id = v.id
-        WHERE v.nr_equipamento = equipamento_tracao AND {sql.COVERS_DAY}
-          AND a.tipo_negocio_id IS NOT NULL
-        ORDER BY a.dt_inicio DESC, a.tipo_negocio_id LIMIT 1
-    ) AS vehicle_line_id
+WITH chosen AS (
+    SELECT equipamento_tracao, day,
+           first(vehicle_line_id ORDER BY dt_inicio DESC, vehicle_line_id) AS vehicle_line_id
+    FROM {sql.LEG_LINES} l WHERE l.vehicle_line_id IS NOT NULL GROUP BY ALL
+), legs AS (
+    SELECT *, tipo_negocio_id AS shipment_line_id
     FROM {sql.SHIPMENTS} JOIN {sql.LEGS} USING (processo_id)
-    LEFT JOIN {CHARGE_TOTALS} USING (processo_id)
+    LEFT JOIN {CHARGE_TOTALS} USING (processo_id) LEFT JOIN chosen USING (equipamento_tracao, day)
     WHERE {sql.BILLABLE} AND day IS NOT NULL
 )
 SELECT month, vehicle_line_id, shipment_line_id, count(*) AS legs,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from haulbook.functions.identifiers import clean_plate, is_given
 from haulbook.functions.notes import trip_number
 from haulbook.functions.text import contains_ignoring_case, customer_label
+from haulbook.operators.intervals import fill_gaps, merge_periods
 from haulbook.operators.joins import lookup
 from haulbook.sources.tables import Tables
 
@@ -86,3 +87,17 @@ def with_latest_invoice(shipments: DataFrame, tables: Tables) -> DataFrame:
 def plate_assignments(tables: Tables) -> DataFrame:
     """The assignments of registered vehicles, each with its vehicle's plate."""
     return lookup(tables.assignments, tables.vehicles, "equipamento_id", "inner")
+
+
+def plate_lines(tables: Tables) -> DataFrame:
+    """For each registered plate, the disjoint periods during which it has each ``nm_negocio``.
+
+    The name is null while a vehicle has no assignment, so a plate that is registered twice can
+    have a line and a null at once. However many vehicles and assignments share a plate, a day
+    matches each name once.
+    """
+    period = "dt_inicio", "dt_final"
+    named = with_line_name(tables.assignments, tables, "nm_negocio")
+    complete = fill_gaps(tables.vehicles, named, "equipamento_id", "nm_negocio", *period)
+    by_plate = lookup(complete, tables.vehicles, "equipamento_id", "inner")
+    return merge_periods(by_plate, ["equipamento_tracao", "nm_negocio"], *period)

@@ -16,7 +16,6 @@ from haulbook.functions.money import format_money, prorate
 from haulbook.functions.notes import has_marker, service_day, trip_number
 from haulbook.operators.charges import charge_items
 from haulbook.operators.combinations import combinations
-from haulbook.operators.intervals import merge_periods
 from haulbook.operators.joins import join_effective, lookup, matching
 from haulbook.operators.rows import count_where, map_present_columns
 from haulbook.period import Period
@@ -81,8 +80,7 @@ def candidate_rows(tables: Tables, selected: DataFrame) -> DataFrame:
     """
     shipments = lookups.with_line_name(selected, tables, "nm_local_op")
     shipments = lookups.with_latest_invoice(lookups.with_waybill(shipments, tables), tables)
-    lines = lookups.with_line_name(lookups.plate_assignments(tables), tables, "nm_negocio")
-    lines = merge_periods(lines, ["equipamento_tracao", "nm_negocio"], "dt_inicio", "dt_final")
+    lines = lookups.plate_lines(tables)
     rows = lookup(_legs_with_charges(tables, selected), shipments, "processo_id", "inner")
     rows = join_effective(rows, lines, "equipamento_tracao", spread_by="processo_id")
 

@@ -11,16 +11,18 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from haulbook.conventions import REPORT_FILE_PREFIX, TRACKER_FILE_PREFIX, WORKBOOK_SUFFIXES
 from haulbook.operators.joins import matching
-from haulbook.sources.storage import Folder, task_file_system
+from haulbook.sources.storage import Folder, has_match, task_file_system
 
 FILE_KEY = ("pasta", "nome")
 
-# Characters with a meaning in paths or glob patterns. The escape character itself comes first.
+_WORKBOOK_GLOB = "*{" + ",".join(WORKBOOK_SUFFIXES) + "}"
+
+# Characters with a meaning in paths. The escape character itself comes first.
 _PATH_ESCAPES = "%:\\"
 
 
@@ -51,7 +53,8 @@ def read_folders(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     the folders for those.
     """
     uris = sorted({Folder(spark, folder).uri for folder in folders})
-    filled = _with_names(_binary_files(spark).load([_literal(uri) for uri in uris]))
+    patterns = [f"{_literal(uri)}/{_WORKBOOK_GLOB}" for uri in uris]
+    filled = _with_names(_binary_files(spark).load([p for p in patterns if has_match(spark, p)]))
     listed = spark.createDataFrame(pa.table({"folder": uris}))
     empty = listed.mapInArrow(_list_empty_files, "folder string, nome string, modified timestamp")
     return (
@@ -107,9 +110,8 @@ def _literal(path: str) -> str:
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
 
 
-def _binary_files(spark: SparkSession):
-    pattern = "*{" + ",".join(WORKBOOK_SUFFIXES) + "}"
-    return spark.read.format("binaryFile").option("pathGlobFilter", pattern)
+def _binary_files(spark: SparkSession) -> DataFrameReader:
+    return spark.read.format("binaryFile").option("pathGlobFilter", _WORKBOOK_GLOB)
 
 
 def _with_names(found: DataFrame) -> DataFrame:

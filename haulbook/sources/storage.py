@@ -38,6 +38,12 @@ class Folder:
         self._system.create(self._path.suffix(f"/{name}"), False).close()
 
 
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether a glob pattern matches anything. Spark refuses to load one that does not."""
+    place = Folder(spark, pattern)
+    return bool(place._system.globStatus(place._path))
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """A new shared folder for intermediate tables, removed when the block ends."""

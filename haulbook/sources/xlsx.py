@@ -14,7 +14,7 @@ from collections.abc import Iterable, Iterator
 from decimal import Decimal
 from itertools import chain
 from typing import BinaryIO
-from xml.etree import ElementTree
+from xml.etree.ElementTree import Element, TreeBuilder, XMLParser
 
 import numpy as np
 import pyarrow as pa
@@ -76,17 +76,17 @@ def read_first_sheet(content: bytes) -> Iterator[tuple[int, list[str | None], st
             _text(item)
             for kind, path in links.values()
             if kind == "sharedStrings"
-            for item in _elements(archive, path, "si")
+            for item in _elements(archive, path)
         ]
         tabs = [
             links[value]
-            for tab in _elements(archive, book, "sheet")
+            for tab in _elements(archive, book, "sheets")
             for name, value in tab.items()
             if name.endswith("}id")
         ]
         sheet = [path for kind, path in tabs if kind == "worksheet"][0]
         previous = 0
-        for row in _elements(archive, sheet, "row"):
+        for row in _elements(archive, sheet, "sheetData"):
             number = int(row.get("r", previous + 1))
             if number <= previous:
                 raise ValueError(f"row {number} is out of order")
@@ -139,52 +139,57 @@ def _links(archive: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]]:
             link.get("Type").rpartition("/")[2],
             posixpath.normpath(posixpath.join(folder, link.get("Target"))).lstrip("/"),
         )
-        for link in _elements(archive, listing, "Relationship")
+        for link in _elements(archive, listing)
     }
 
 
-def _elements(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[ElementTree.Element]:
-    """Stream a part's elements of one name, in any namespace."""
-    ending = "}" + name
+def _elements(archive: zipfile.ZipFile, part: str, parent: str | None = None) -> Iterator[Element]:
+    """Stream the children of a part's root, or of the root's child ``parent``, in any namespace."""
+    builder = TreeBuilder()
+    document = builder.start("document", {})
+    parser, path = XMLParser(target=builder), f"*/{{*}}{parent}" if parent else "*"
     with archive.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag.endswith(ending):
-                yield element
-                element.clear()
+        while chunk := stream.read(1 << 14):
+            parser.feed(chunk)
+            for holder in document.findall(path):
+                yield from holder[:-1]
+                del holder[:-1]
+    parser.close()
+    yield from document.findall(f"{path}/*")
 
 
-def _cells(row: ElementTree.Element, shared: list[str]) -> tuple[list[str | None], str]:
-    namespace = row.tag.removesuffix("row")
+def _cells(row: Element, shared: list[str]) -> tuple[list[str | None], str]:
+    cell_tag, value_tag, inline_tag = (row.tag.removesuffix("row") + tag for tag in ("c", "v", "is"))
     values, kinds, column = [], "", -1
-    for cell in row.findall(namespace + "c"):
-        address = cell.get("r")
-        column = _column_index(address) if address else column + 1
-        stored_as, value, kind = cell.get("t", "n"), cell.findtext(namespace + "v"), TEXT
-        if stored_as == "inlineStr":
-            value = "".join(map(_text, cell.findall(namespace + "is")))
-        elif value and stored_as == "s":
+    for cell in row.iter(cell_tag):
+        address, stored_as = cell.get("r"), cell.get("t", NUMBER)
+        column = _column_index(address.rstrip("0123456789")) if address else column + 1
+        value = None
+        for child in cell:
+            if child.tag == value_tag:
+                value = child.text
+            elif child.tag == inline_tag:
+                value = _text(child)
+        if value and stored_as == "s":
             value = shared[int(value)]
-        elif value and stored_as == "n":
-            value, kind = _without_exponent(value), NUMBER
-        elif stored_as == "b":
-            kind = BOOLEAN
-        if value:
-            blanks = column - len(values)
-            if blanks < 0:
+        if not value:
+            continue
+        if column != len(values):
+            if column < len(values):
                 raise ValueError(f"cell {address} is out of order")
-            values += [None] * blanks + [value]
-            kinds += TEXT * blanks + kind
+            values += [None] * (column - len(values))
+            kinds = kinds.ljust(column, TEXT)
+        values.append(_without_exponent(value) if stored_as == NUMBER else value)
+        kinds += stored_as if stored_as in _CELL_TAGS else TEXT
     return values, kinds
 
 
-def _column_index(address: str) -> int:
-    letters = address.rstrip("0123456789")
-    if not 1 <= len(letters) <= 3:
-        raise ValueError(f"{address} is no cell address")
-    index = 0
-    for letter in letters:
-        index = index * 26 + ord(letter) - ord("A") + 1
-    return index - 1
+def _column_index(letters: str) -> int:
+    if len(letters) == 1:
+        return ord(letters) - ord("A")
+    if len(letters) not in (2, 3):
+        raise ValueError(f"{letters!r} is no column")
+    return (_column_index(letters[:-1]) + 1) * 26 + _column_index(letters[-1])
 
 
 def _column_name(index: int) -> str:
@@ -202,11 +207,14 @@ def _escape(texts: pa.Array) -> pa.Array:
     return pc.replace_with_mask(texts, special, pa.array(spelled, pa.string()))
 
 
-def _text(item: ElementTree.Element) -> str:
+def _text(item: Element) -> str:
     """Plain text or formatted runs, without phonetic hints, with ``_xHHHH_`` escapes resolved."""
-    namespace = item.tag[: item.tag.index("}") + 1]
-    holders = [item, *item.findall(namespace + "r")]
-    text = "".join([holder.findtext(namespace + "t", "") for holder in holders])
+    text = ""
+    for child in item:
+        if child.tag.endswith("}t"):
+            text += child.text or ""
+        elif child.tag.endswith("}r"):
+            text += child.findtext("{*}t", "")
     if "_x" not in text:
         return text
     units = re.sub("_x([0-9A-Fa-f]{4})_", lambda escape: chr(int(escape[1], 16)), text)
@@ -214,6 +222,6 @@ def _text(item: ElementTree.Element) -> str:
 
 
 def _without_exponent(number: str) -> str:
-    if re.fullmatch(r"[+-]?[0-9]+\.?[0-9]*[eE][+-]?[0-9]{1,3}", number):
+    if not number.isdigit() and re.fullmatch(r"[+-]?[0-9]+\.?[0-9]*[eE][+-]?[0-9]{1,3}", number):
         return format(Decimal(number), "f")
     return number
