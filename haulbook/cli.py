@@ -65,7 +65,8 @@ def analyses() -> dict[str, Callable[..., DataFrame]]:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write one customer's billing report for a period as a workbook."""
-    run = run_report(_tables(spark, args), _request(args), args.output, chronological=args.by_date)
+    tables, request = _tables(spark, args), _request(args)
+    run = run_report(tables, request, args.output, chronological=args.by_date, strict=args.strict)
     print(json.dumps(run.counts))
 
 
@@ -160,13 +161,15 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, run: Callable, *options: argparse.ArgumentParser):
-        added = commands.add_parser(name, parents=options, help=run.__doc__, description=run.__doc__)
+        added = commands.add_parser(
+            name, parents=options, help=run.__doc__, description=run.__doc__
+        )
         added.set_defaults(run=run)
         return added
 
-    command("report", _report, source, customer, period, output).add_argument(
-        "--by-date", action="store_true", help="sort by date instead of by the date's text"
-    )
+    report = command("report", _report, source, customer, period, output)
+    report.add_argument("--by-date", action="store_true", help="sort by date, not by its text")
+    report.add_argument("--strict", action="store_true", help="fail on a receivable of zero")
     command("quarters", _quarters, source, customer, period, output)
     command("audit", _audit, folders, rules, output).add_argument(
         "--resume", action="store_true", help="skip the files that an earlier run finished"

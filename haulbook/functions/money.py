@@ -37,14 +37,13 @@ def prorate_to_cents(amount: ColumnOrName, part: ColumnOrName, whole: ColumnOrNa
     """Like :func:`prorate`, but for totals and rounded once, to cents.
 
     Spark rounds a quotient of wide decimals to six places, and rounding that again would be a
-    cent off about once in 20,000 rows. Removing the remainder first keeps the division exact.
+    cent off about once in 20,000 rows. So a quotient that was rounded up is first taken back down.
     """
     product = as_column(amount) * as_column(part)
-    divisor = F.nullif(F.abs(whole) * 2, F.lit(0))
-    dividend = F.abs(product) * 200 + F.abs(whole)
-    cents = (dividend - dividend % divisor) / divisor
-    sign = (F.signum(product) * F.signum(whole)).cast("int")
-    return or_zero(cents * sign * F.lit(Decimal("0.01")))
+    quotient = F.try_divide(product, whole)
+    rounded_up = (F.abs(quotient * as_column(whole)) > F.abs(product)).cast("int")
+    excess = F.signum(quotient).cast("int") * rounded_up * F.lit(Decimal("0.000001"))
+    return or_zero(F.round(quotient - excess, 2))
 
 
 def format_money(value: ColumnOrName) -> Column:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import json
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulbook.functions.identifiers import clean_plate, is_given
@@ -48,16 +51,18 @@ def shipment_evidence(tables: Tables) -> DataFrame:
         .groupBy("pessoa_cliente_id")
         .agg(F.exp(steady_sum(F.log("vr_receber")) / F.count("*")).alias("usual"))
     )
+    first_seen = first_per_key(seen, ["trip_key"], "linha")
     shipments = with_trip_key(tables.billable)
-    for table, key in ((first_per_key(seen, ["trip_key"], "linha"), "trip_key"), (usual, "pessoa_cliente_id")):
-        shipments = lookup(shipments, table, key, spread_by="processo_id")
+    shipments = lookup(shipments, first_seen, "trip_key", spread_by="processo_id")
+    shipments = lookup(shipments, usual, "pessoa_cliente_id", spread_by="processo_id")
     return shipments.join(charges, "processo_id", "left").join(legs, "processo_id", "left")
 
 
 def signals() -> dict[str, Column]:
     """What is looked at, each as a coarse class. A missing value is a class of its own."""
     receivable = F.col("vr_receber").cast("double")
-    agreeing = sum((F.col(end) == F.col("tracker_plate")).cast("int") for end in ("lowest_plate", "highest_plate"))
+    lowest, highest = F.col("lowest_plate"), F.col("highest_plate")
+    plates = F.concat_ws(" ", lowest == highest, F.col("tracker_plate").isin(lowest, highest))
     return {
         "amount_for_customer": _ratio_class(F.try_divide(receivable, "usual")),
         "charges_to_receivable": _ratio_class(F.try_divide("charged", receivable)),
@@ -65,9 +70,9 @@ def signals() -> dict[str, Column]:
         "charge_codes": F.col("codes"),
         "repeated_charges": _count_class(F.col("lines") - F.bit_count("codes")),
         "leg_count": _count_class(F.col("legs")),
-        "time_of_week": (F.weekday("day") >= 5).cast("int") * 4 + F.floor(F.hour("dt_processo") / 6),
+        "time_of_week": F.concat_ws(" ", F.weekday("day") >= 5, F.floor(F.hour("dt_processo") / 6)),
         "tracker_delay": _count_class(F.datediff("day", "dt_registro")),
-        "tracker_plate": agreeing,
+        "tracker_plate": plates,
     }
 
 
@@ -79,39 +84,37 @@ def learn_billing_anomalies(spark: SparkSession, source: Source) -> DataFrame:
     2012). So several mild oddities together can outrank a single one, and an ordinary shipment
     scores 0. The model is only those histograms, which one aggregate learns.
     """
-    classes = signals()
-    evidence = shipment_evidence(open_tables(spark, source))
-    described = materialize(
-        evidence.select(
-            "processo_id",
-            *[F.coalesce(value.cast("string"), F.lit("")).alias(name) for name, value in classes.items()],
-        )
-    )
-    commonest = F.max("count").over(Window.partitionBy("signal"))
-    # Classes are logarithmic or enumerated, so there are at most a few hundred for each signal.
-    histograms = (
-        described.unpivot([], list(classes), "signal", "class")
-        .groupBy("signal", "class")
-        .count()
-        .select("signal", "class", F.round(F.log(commonest / F.col("count")), 6).alias("rarity"))
-    )
-    rated = described.unpivot("processo_id", list(classes), "signal", "class")
-    scored = (
-        rated.join(F.broadcast(histograms), ["signal", "class"])
-        .groupBy("processo_id")
-        .agg(*[F.max(F.when(F.col("signal") == name, F.col("rarity"))).alias(name) for name in classes])
-    )
+    classes = {name: value.cast("string") for name, value in signals().items()}
+    evidence = shipment_evidence(open_tables(spark, source)).withColumns(classes)
+    described = materialize(evidence.select("processo_id", *classes).fillna(""))
     parts = [F.struct(F.col(name).alias("rarity"), F.lit(name).alias("signal")) for name in classes]
     strongest = F.slice(F.sort_array(F.array(*parts), asc=False), 1, _REASONS)
-    explained = scored.select(
+    explained = described.withColumns(_rarities(described, list(classes))).select(
         "processo_id",
-        F.round(sum(map(F.col, classes)), 6).alias("score"),
+        sum(map(F.col, classes)).alias("score"),
         F.filter(strongest, lambda part: part["rarity"] > 0)["signal"].alias("reasons"),
     )
     ranked = number_rows(explained, [F.desc("score"), "processo_id"], "rank")
     return ranked.select("processo_id", "rank", "score", "reasons")
 
 
+def _rarities(described: DataFrame, names: list[str]) -> dict[str, Column]:
+    """For each signal, the logarithm of how much rarer a row's class is than the commonest.
+
+    Classes are logarithmic or enumerated, so a histogram has at most a few hundred of them.
+    """
+    histograms = {name: {"": 1} for name in names}
+    classes = described.unpivot([], names, "signal", "class")
+    for name, value, count in classes.groupBy("signal", "class").count().collect():
+        histograms[name][value] = count
+
+    def rarity(name: str, counts: dict[str, int]) -> Column:
+        table = {value: math.log(max(counts.values()) / count) for value, count in counts.items()}
+        return F.from_json(F.lit(json.dumps(table)), "map<string,double>")[F.col(name)]
+
+    return {name: rarity(name, counts) for name, counts in histograms.items()}
+
+
 def _ratio_class(ratio: Column) -> Column:
     """The nearest power of two; zero and negative ratios form one class."""
     power = F.round(F.log2(ratio)).cast("int").cast("string")

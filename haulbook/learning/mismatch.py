@@ -71,7 +71,9 @@ def _with_track_records(
     fold = F.when(teaches, F.pmod(F.xxhash64("processo_id"), F.lit(_FOLDS)))
     values = F.array(*[F.coalesce(F.col(name).cast("string"), F.lit("")) for name in TRAITS])
     own = ["processo_id", "day", "mismatched", "several_plates"]
-    traits = shipments.select(*own, fold.alias("fold"), F.posexplode(values).alias("trait", "value"))
+    traits = shipments.select(
+        *own, fold.alias("fold"), F.posexplode(values).alias("trait", "value")
+    )
 
     def outside_folds(condition: Column) -> Column:
         # The last element leaves out no fold. It serves the shipments that are in none.
@@ -81,7 +83,10 @@ def _with_track_records(
     records = (
         traits.dropna(subset="fold")
         .groupBy("trait", "value")
-        .agg(outside_folds(F.lit(True)).alias("seen"), outside_folds(F.col("mismatched")).alias("failed"))
+        .agg(
+            outside_folds(F.lit(True)).alias("seen"),
+            outside_folds(F.col("mismatched")).alias("failed"),
+        )
     )
     view = F.coalesce("fold", F.lit(_FOLDS)).cast("int")
     seen = F.zeroifnull(F.get("seen", view))
@@ -97,7 +102,8 @@ def _with_track_records(
 
 
 def _fit(training: DataFrame, features: list[str]) -> Column:
-    labelled = with_features(training, features).withColumn("label", F.col("mismatched").cast("int"))
+    label = F.col("mismatched").cast("int")
+    labelled = with_features(training, features).withColumn("label", label)
     model = LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-5).fit(labelled)
     score = F.lit(round(model.intercept, _PLACES))
     for name, weight in zip(features, model.coefficients.toArray().tolist()):

@@ -25,7 +25,7 @@ def note_template(note: ColumnOrName) -> Column:
 
 
 def cued_numbers(notes: DataFrame) -> DataFrame:
-    """Every ``number`` in ``dc_observacao``, with a ``pattern`` that finds it by what precedes it."""
+    """Every ``number`` in the notes, with a ``pattern`` that finds it by what precedes it."""
     parts = [
         F.regexp_extract_all("dc_observacao", F.lit(_CUED_NUMBER), group).alias(name)
         for group, name in enumerate(("word", "punctuation", "digits"), start=1)

@@ -47,7 +47,8 @@ def widen_charges(
     """
     names = list(codes.values())
     items = charge_items(charges, codes).groupBy("processo_id", "axis", "amount").count()
-    picked = combinations(shipments, matching(items, shipments, "processo_id"), "processo_id", names)
+    items = matching(items, shipments, "processo_id")
+    picked = combinations(shipments, items, "processo_id", names)
     copies = math.prod(F.coalesce(f"{name}.count", F.lit(1)) for name in names)
     amounts = [F.col(f"{name}.amount").alias(name) for name in names]
     return repeat_rows(picked.select("processo_id", *amounts, copies.alias("copies")), "copies")

@@ -53,8 +53,9 @@ def combinations(
 
 
 def _grids(items: DataFrame, key: str, axes: int, unsplit: int) -> DataFrame:
-    """For the large keys: the parts of each axis, and the running product of those."""
+    """For each large key the ``parts`` of every axis, and their running products, ``strides``."""
     sizes = F.array(*[F.count_if(F.expr(f"axis = {index}")) for index in range(axes)])
+    strides = "aggregate(parts, array(1L), (so_far, n) -> so_far || array(array_max(so_far) * n))"
     return (
         items.groupBy(key)
         .agg(sizes.alias("sizes"))
@@ -64,20 +65,22 @@ def _grids(items: DataFrame, key: str, axes: int, unsplit: int) -> DataFrame:
             "size(array_remove(sizes, 0L)) AS used_axes",
             "transform(sizes, n -> greatest(floor(sqrt(n)), 1)) AS parts",
         )
-        .selectExpr("*", "aggregate(parts, array(1L), (s, n) -> s || array(s[size(s) - 1] * n)) strides")
+        .withColumn("strides", F.expr(strides))
     )
 
 
 def _place(items: DataFrame) -> DataFrame:
-    """Copy each item to its cells, whose numbers have one digit per axis; 0 without a grid."""
+    """Copy each item to its cells; the items of a key without a grid go to cell 0.
+
+    A cell's number has one digit per axis. An item fixes the digit of its own axis, and ``rest``
+    runs through all values of the digits below and above that one.
+    """
     contents = F.xxhash64(*items.drop("used_axes", "parts", "strides").columns)
-    others = "sequence(0, coalesce(element_at(strides, -1) div parts[axis], 1) - 1)"
-    cell = "other % strides[axis] + own * strides[axis] + other div strides[axis] * strides[axis + 1]"
-    return (
-        items.withColumn("own", F.pmod(contents, F.expr("parts[axis]")))
-        .withColumn("other", F.explode(F.expr(others)))
-        .withColumn("cell", F.zeroifnull(F.expr(cell)))
-    )
+    own_digit = F.pmod(contents, F.expr("parts[axis]")) * F.expr("strides[axis]")
+    other_digits = F.expr("rest % strides[axis] + (rest div strides[axis]) * strides[axis + 1]")
+    rest = F.expr("sequence(0, coalesce(array_max(strides) div parts[axis], 1) - 1)")
+    copies = items.withColumn("rest", F.explode(rest))
+    return copies.withColumn("cell", F.zeroifnull(own_digit + other_digits))
 
 
 def _on_axis(index: int) -> Column:

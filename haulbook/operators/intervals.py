@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from haulbook.functions.dates import wall_clock_seconds
+from haulbook.operators.rows import stack
 
 _FIRST_DAY, _LAST_DAY = "DATE '0001-01-01'", "DATE '9999-12-31'"
 
@@ -39,9 +40,9 @@ def merge_periods(periods: DataFrame, by: Sequence[str], start: str, end: str) -
 def fill_gaps(
     owners: DataFrame, periods: DataFrame, key: str, value: str, start: str, end: str
 ) -> DataFrame:
-    """The periods, plus one with a null ``value`` for every stretch that an owner's leave bare."""
+    """The periods, plus one with a null ``value`` for every stretch in which an owner has none."""
     after_all = owners.select(key, F.date_add(F.expr(_LAST_DAY), 1).alias(start))
-    bounded = longest_periods(periods, [key, value], start, end).unionByName(after_all, True)
+    bounded = stack(longest_periods(periods, [key, value], start, end), after_all)
     earlier = Window.partitionBy(key).orderBy(start).rowsBetween(Window.unboundedPreceding, -1)
     bare_from = F.coalesce(F.date_add(F.max(end).over(earlier), 1), F.expr(_FIRST_DAY))
     gap = F.struct(

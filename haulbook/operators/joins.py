@@ -60,17 +60,15 @@ def unmatched(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
     return lookup(rows, table.select(*keys).distinct(), keys, "left_anti")
 
 
-def pad_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
-    """The children, plus one row of nulls for each parent that has none."""
-    childless = (
-        parents.select(key, F.lit(False).alias("_is_child"))
-        .unionByName(children.select(key, F.lit(True).alias("_is_child")))
-        .groupBy(key)
-        .agg(F.max("_is_child").alias("_has_child"))
-        .where(~F.col("_has_child"))
-        .select(key)
-    )
-    return children.unionByName(childless, allowMissingColumns=True)
+def key_spans(rows: DataFrame, *keys: str) -> dict[str, list]:
+    """The lowest and highest value of each key, for conditions that let a scan skip files."""
+    return rows.agg(*[F.array(F.min(key), F.max(key)).alias(key) for key in keys]).first().asDict()
+
+
+def children_of(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
+    """The children of a small batch of parents, out of a large table."""
+    nearby = children.where(F.col(key).between(*key_spans(parents, key)[key]))
+    return matching(nearby, parents, key)
 
 
 def join_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
@@ -79,7 +77,15 @@ def join_children(parents: DataFrame, children: DataFrame, key: str) -> DataFram
     This is a left join from parents, whose key is never null. It runs as an inner join, because
     the children of one parent cannot be split over tasks on the optional side of an outer join.
     """
-    return lookup(pad_children(parents, children, key), parents, key, "inner")
+    childless = (
+        parents.select(key, F.lit(False).alias("_is_child"))
+        .unionByName(children.select(key, F.lit(True).alias("_is_child")))
+        .groupBy(key)
+        .agg(F.max("_is_child").alias("_has_child"))
+        .where(~F.col("_has_child"))
+        .select(key)
+    )
+    return lookup(children.unionByName(childless, allowMissingColumns=True), parents, key, "inner")
 
 
 def join_effective(

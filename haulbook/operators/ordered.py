@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from haulbook.functions.text import ColumnOrName
@@ -32,7 +32,7 @@ def number_rows(
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
     in_order = _slices(rows, order, by).sortWithinPartitions(*by, *order)
     sliced = materialize(in_order.withColumn("_position", position))
-    starts = (
+    starts = materialize(
         sliced.groupBy(*by, "_slice")
         .agg(F.count("*").alias("_rows"), F.min("_position").alias("_first"))
         .withColumn("_before", F.coalesce(F.sum("_rows").over(_earlier_slices(by)), F.lit(0)))
@@ -121,7 +121,7 @@ def _slices(rows: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str]) -
     return rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
 
 
-def _earlier_slices(by: Sequence[str]):
+def _earlier_slices(by: Sequence[str]) -> WindowSpec:
     """A window over summary rows, of which a group has at most one per slice."""
     return Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
 

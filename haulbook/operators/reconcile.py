@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from haulbook.conventions import PLATE_MESSAGES
 from haulbook.functions.identifiers import clean_plate, is_given, trip_key
 from haulbook.operators.joins import lookup
-from haulbook.operators.rows import count_where
+from haulbook.operators.rows import count_where, with_computed_once
 
 OUTCOMES = ("ok", "trip_not_tracked", "no_trip", "no_plate", "mismatch")
 COMPARED = ("ok", "mismatch")
@@ -32,7 +32,8 @@ class SystemNames:
 
 def with_tracker_keys(tracker: DataFrame) -> DataFrame:
     """Add ``trip_key`` (null for an unusable ``id``) and the clean ``tracker_plate``."""
-    return tracker.withColumns({"trip_key": trip_key("id"), "tracker_plate": clean_plate("placa")})
+    keyed = with_computed_once(tracker, "trip_key", trip_key("id"))
+    return keyed.withColumn("tracker_plate", clean_plate("placa"))
 
 
 def sightings(tracker: DataFrame) -> DataFrame:

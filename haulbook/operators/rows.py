@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,11 @@ from haulbook.session import shuffle_width
 _SMALLEST_PIECE = 1024
 
 
+def stack(*frames: DataFrame) -> DataFrame:
+    """All rows of the frames, matched by column name; a column that a frame lacks is null."""
+    return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)
+
+
 def map_present_columns(
     rows: DataFrame, names: Iterable[str], function: Callable[[Column], Column]
 ) -> DataFrame:
@@ -20,6 +26,15 @@ def map_present_columns(
     return rows.withColumns({name: function(F.col(name)) for name in names if name in rows.columns})
 
 
+def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column that is about to be filtered or joined on.
+
+    Spark copies a column's expression into every condition that it pushes down, so a regular
+    expression would run several times per row. It never does that with a generated column.
+    """
+    return rows.withColumn(name, F.explode_outer(F.array(value)))
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: ColumnOrName) -> DataFrame:
     """The row with the lowest ``order`` for each key, nulls in its other columns included.
 
@@ -57,7 +72,7 @@ def rollup_with_total(rows: DataFrame, keys: Sequence[str], *aggregates: Column)
     ignore a row of nulls.
     """
     seed = rows.sparkSession.range(1).select(F.lit(False).alias("_real"))
-    seeded = rows.withColumn("_real", F.lit(True)).unionByName(seed, allowMissingColumns=True)
+    seeded = stack(rows.withColumn("_real", F.lit(True)), seed)
     level = F.bit_count(F.grouping_id()).alias("level")
     rolled = seeded.rollup(*keys).agg(level, F.max("_real").alias("_real"), *aggregates)
     kept = rolled.where(F.col("_real") | (F.col("level") == len(keys)))

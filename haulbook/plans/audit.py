@@ -67,7 +67,7 @@ def run_report_audit(
     output_root: str,
     names: SystemNames = SystemNames(),
 ) -> tuple[DataFrame, DataFrame]:
-    """Write the audited report and its summary as new tables ``rows`` and ``summary``; return both."""
+    """Write the audited report as the new tables ``rows`` and ``summary``, and return both."""
     audited = audit_rows(report_rows(tables, request), rules, tracker, names)
     rows = write_table(audited.select(*AUDITED_COLUMNS, "status"), f"{output_root}/rows")
     return rows.drop("status"), write_table(summarize(rows), f"{output_root}/summary")

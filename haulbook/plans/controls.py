@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from decimal import Decimal
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulbook.functions.dates import in_period
-from haulbook.functions.money import TOTAL
+from haulbook.conventions import CHARGE_COLUMNS
+from haulbook.functions.dates import in_period, month_of
+from haulbook.functions.money import TOTAL, total
+from haulbook.operators.charges import charge_totals
 from haulbook.operators.joins import lookup
 from haulbook.operators.ordered import look_back
+from haulbook.operators.rows import stack
 from haulbook.plans.lookups import customer_labels
-from haulbook.plans.report import STANDING_REQUEST, ReportRequest
+from haulbook.plans.report import STANDING_REQUEST, ReportRequest, select_shipments, typed_report
 from haulbook.sources.tables import Source, is_billable, open_tables
 
 # Every link that the report follows, from the referring column to its target.
@@ -70,7 +72,7 @@ def reference_integrity(spark: SparkSession, source: Source) -> DataFrame:
             ends.setdefault(table, []).append(entry)
     stacked = [tables.read(name).select(F.inline(F.array(*own))) for name, own in ends.items()]
     values = (
-        reduce(DataFrame.union, stacked)
+        stack(*stacked)
         .groupBy("number", "value")
         .agg(F.sum("uses").alias("uses"), (F.min("uses") == 0).alias("exists"))
     )
@@ -125,3 +127,44 @@ def audit_review_sample(
         .where(F.col("hits") > 0)
         .drop("before")
     )
+
+
+def report_control_totals(
+    spark: SparkSession, source: Source, request: ReportRequest = STANDING_REQUEST
+) -> DataFrame:
+    """Per month and charge, what was ``booked`` against what the report's rows add up to.
+
+    Repeated codes and overlapping assignments inflate the report, while equal legs, equal lines
+    and missing legs shrink it, so a customer who sums a column may not get the booked amount.
+    """
+    tables = open_tables(spark, source)
+    selected = select_shipments(tables, request.customer, request.period)
+
+    def monthly(rows: DataFrame, side: str) -> DataFrame:
+        sums = [total(name).alias(name) for name in CHARGE_COLUMNS]
+        by_month = rows.groupBy(month_of("dt_processo").alias("month")).agg(*sums)
+        return by_month.unpivot("month", list(CHARGE_COLUMNS), "charge", side)
+
+    days = selected.select("processo_id", F.col("day").alias("dt_processo"))
+    booked = days.join(charge_totals(tables.charges), "processo_id")
+    return (
+        stack(monthly(booked, "booked"), monthly(typed_report(tables, selected), "reported"))
+        .groupBy("month", "charge")
+        .agg(total("booked").alias("booked"), total("reported").alias("reported"))
+        .withColumn("excess", (F.col("reported") - F.col("booked")).cast(TOTAL))
+    )
+
+
+def duplicate_customers(spark: SparkSession, source: Source) -> DataFrame:
+    """Customers that share a tax id, however it is punctuated, each with the lowest such id.
+
+    One company under two ids gets two labels, and an audit rule covers only one of them.
+    """
+    digits = F.nullif(F.regexp_replace("nr_cnpj_cpf", "[^0-9]", ""), F.lit(""))
+    customers = open_tables(spark, source).customers.withColumn("tax_id", digits)
+    shared = (
+        customers.groupBy("tax_id")
+        .agg(F.min("pessoa_cliente_id").alias("first_id"), F.count("*").alias("ids"))
+        .where(F.col("ids") > 1)
+    )
+    return lookup(customers, shared, "tax_id", "inner")

@@ -2,6 +2,7 @@
 
 from haulbook.plans import sql_fragments as sql
 from haulbook.plans.controls import LINKS
+from haulbook.plans.report_sql import STANDING_CANDIDATES
 from haulbook.sources.tables import LIST_SCHEMAS
 
 
@@ -53,3 +54,26 @@ SELECT *, CAST(floor(running_total) AS BIGINT) // 100000
           - CAST(floor(running_total - vr_receber) AS BIGINT) // 100000 AS hits
 FROM totals WHERE hits > 0
 """
+
+REPORT_CONTROL_TOTALS = f"""
+WITH reported AS (
+    SELECT {sql.MONTH} AS month, charge, {sql.total("amount")} AS reported
+    FROM (SELECT DISTINCT * FROM {STANDING_CANDIDATES})
+    UNPIVOT (amount FOR charge IN ({sql.per_charge("{name}")})) GROUP BY ALL
+), booked AS (
+    SELECT CAST(date_trunc('month', day) AS DATE) AS month, vl_comp,
+           CASE comp_valor_id {sql.per_charge("WHEN {code} THEN '{name}'", " ")} END AS charge
+    FROM ({SHIPMENT_SELECTION}) JOIN processo_comp_valor_c USING (processo_id)
+    WHERE verdict = 'kept'
+)
+SELECT month, charge, {sql.total("vl_comp")} AS booked, reported,
+       CAST(reported - {sql.total("vl_comp")} AS DECIMAL(25, 2)) AS excess
+FROM reported LEFT JOIN booked USING (month, charge) GROUP BY month, charge, reported
+"""
+
+DUPLICATE_CUSTOMERS = """
+SELECT id AS pessoa_cliente_id, nm_fantasia, nr_cnpj_cpf,
+       regexp_replace(nr_cnpj_cpf, '[^0-9]', '', 'g') AS tax_id,
+       min(id) OVER (PARTITION BY tax_id) AS first_id, count(*) OVER (PARTITION BY tax_id) AS ids
+FROM pessoa WHERE tax_id <> '' QUALIFY ids > 1
+"""

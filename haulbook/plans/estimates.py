@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from haulbook.functions.dates import month_of
 from haulbook.functions.identifiers import clean_plate
 from haulbook.operators.joins import lookup
-from haulbook.operators.rows import rollup_with_total
+from haulbook.operators.rows import rollup_with_total, stack
 from haulbook.plans.lookups import given_plates, with_trip
 from haulbook.sources.tables import Source, open_tables
 
@@ -21,17 +21,19 @@ _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
 def approx_distinct_trips_plates(spark: SparkSession, source: Source) -> DataFrame:
-    """About how many different trips and trucks are billed per branch and month, branch, and in all.
+    """About how many different trips and trucks each branch bills per month, with subtotals.
 
     Sketches are built once per branch and month and merged for the subtotals.
     """
     tables = open_tables(spark, source)
     keys = ["filial_id", "month"]
-    shipments = tables.dated_billable.dropna(subset="filial_id").withColumn("month", month_of("day"))
+    shipments = tables.billable.withColumn("month", month_of("day")).dropna(subset=keys)
     trips = (
         with_trip(shipments)
         .groupBy(*keys)
-        .agg(F.count("*").alias("shipments"), F.hll_sketch_agg("viagem", _SKETCH_BITS).alias("trips"))
+        .agg(
+            F.count("*").alias("shipments"), F.hll_sketch_agg("viagem", _SKETCH_BITS).alias("trips")
+        )
     )
     plates = (
         lookup(given_plates(tables), shipments, "processo_id", "inner")
@@ -43,7 +45,7 @@ def approx_distinct_trips_plates(spark: SparkSession, source: Source) -> DataFra
         return F.hll_sketch_estimate(F.hll_union_agg(name, True)).alias(name)
 
     return rollup_with_total(
-        trips.unionByName(plates, allowMissingColumns=True),
+        stack(trips, plates),
         keys,
         F.zeroifnull(F.sum("shipments")).alias("shipments"),
         estimate("trips"),
@@ -67,7 +69,7 @@ def approx_charge_quantiles(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def approx_frequent_plates(spark: SparkSession, source: Source, share: float = 0.0045) -> DataFrame:
-    """The plates typed on at least ``share`` of all legs, which are placeholders rather than trucks.
+    """The plates typed on at least ``share`` of all legs: placeholders rather than trucks.
 
     No sketch is needed: each task reduces its legs to one count per spelling, the fleet is small
     next to the legs, and so the exact count costs little more than an estimate would.

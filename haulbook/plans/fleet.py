@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from haulbook.functions.identifiers import clean_plate, is_given
 from haulbook.operators.intervals import merge_periods
 from haulbook.operators.joins import join_children, join_effective, lookup, unmatched
+from haulbook.operators.rows import first_per_key
 from haulbook.period import Period
 from haulbook.plans.lookups import with_line_name
 from haulbook.sources.tables import Source, Tables, open_tables
@@ -58,7 +59,8 @@ def assignment_timeline(
     )
     merged = merge_periods(clipped, ["equipamento_id", "tipo_negocio_id"], "dt_inicio", "dt_final")
     changes = F.explode(F.array("dt_inicio", F.date_add("dt_final", 1))).alias("first_day")
-    next_change = F.lead("first_day").over(Window.partitionBy("equipamento_id").orderBy("first_day"))
+    in_order = Window.partitionBy("equipamento_id").orderBy("first_day")
+    next_change = F.lead("first_day").over(in_order)
     runs = (
         merged.select("equipamento_id", changes)
         .unionByName(vehicles.withColumn("first_day", F.lit(period.start)))
@@ -93,25 +95,25 @@ def unregistered_plates(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("position", "rest")
         .agg(F.count("*").alias("vehicles"), F.min("equipamento_id").alias("lowest_id"))
     )
-    probes = missed.withColumn("plate", plate).select("*", _patterns())
-    exact = F.col("position") == 0
-
-    def finding(kind: str, condition: Column) -> Column:
-        vehicles = F.sum(F.when(condition, F.col("vehicles")))
-        return F.when(vehicles > 0, _finding(kind, vehicles, F.min(F.when(condition, F.col("lowest_id")))))
-
-    nothing = F.lit(0).cast("bigint"), F.lit(None).cast("bigint")
-    best = F.coalesce(
-        F.when(~is_given("plate"), _finding("blank", *nothing)),
-        finding("spelling", exact),
-        finding("one_character", ~exact),
-        _finding("unknown", *nothing),
+    probes = missed.withColumn("plate", plate).where(is_given("plate")).select("*", _patterns())
+    found = (
+        lookup(probes, registered, ["position", "rest"], "inner")
+        .groupBy("equipamento_tracao", (F.col("position") > 0).alias("differs"))
+        .agg(F.sum("vehicles").alias("candidates"), F.min("lowest_id").alias("equipamento_id"))
     )
-    return (
-        lookup(probes, registered, ["position", "rest"])
-        .groupBy("equipamento_tracao", F.col("count").alias("legs"), "plate")
-        .agg(best.alias("best"))
-        .select("equipamento_tracao", "legs", "best.*")
+    closest = first_per_key(found, ["equipamento_tracao"], "differs")
+    kind = (
+        F.when(~is_given(plate), "blank")
+        .when(~F.col("differs"), "spelling")
+        .when(F.col("differs"), "one_character")
+        .otherwise("unknown")
+    )
+    return missed.join(closest, "equipamento_tracao", "left").select(
+        "equipamento_tracao",
+        F.col("count").alias("legs"),
+        kind.alias("kind"),
+        F.zeroifnull("candidates").alias("candidates"),
+        "equipamento_id",
     )
 
 
@@ -123,9 +125,3 @@ def _patterns() -> Column:
         return F.struct(position.alias("position"), rest.alias("rest"))
 
     return F.inline(F.transform(F.sequence(F.lit(0), F.length("plate")), pattern))
-
-
-def _finding(kind: str, candidates: Column, vehicle: Column) -> Column:
-    return F.struct(
-        F.lit(kind).alias("kind"), candidates.alias("candidates"), vehicle.alias("equipamento_id")
-    )

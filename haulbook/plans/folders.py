@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haulbook.conventions import MONEY_COLUMNS, REPORT_HEADER
@@ -10,10 +10,12 @@ from haulbook.functions.dates import parse_day_first, parse_report_day
 from haulbook.functions.identifiers import whole_number
 from haulbook.functions.money import MONEY, parse_money
 from haulbook.functions.text import capture
+from haulbook.operators.intervals import merge_periods
 from haulbook.operators.joins import lookup
 from haulbook.operators.reconcile import with_tracker_keys
 from haulbook.operators.rows import count_where
 from haulbook.plans import sheets
+from haulbook.plans.report import TITLES
 from haulbook.session import materialize, work_folder, write_table
 from haulbook.sources import workbooks
 from haulbook.sources.files import FILE_KEY, is_report_file, is_tracker_file, tracker_names
@@ -63,7 +65,7 @@ def quarantine_reports(files: DataFrame, path: str) -> DataFrame:
 
 
 def load_trackers(files: DataFrame, path: str) -> DataFrame:
-    """Write each folder's first plate per trip as a new table, and describe each folder's tracker."""
+    """Write each folder's first plate per trip as a new table, and describe its tracker."""
     trackers = materialize(sheets.tracker_sheets(files))
     per_key = (
         with_tracker_keys(sheets.tracker_rows(trackers))
@@ -122,7 +124,7 @@ def workbook_quarantine(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def tracker_snapshot_load(spark: SparkSession, source: Source) -> DataFrame:
-    """Load each folder's tracker export, and tell which folders cannot have their plates checked."""
+    """Load each folder's tracker export, and tell where plates cannot be checked."""
     return load_trackers(open_tables(spark, source).files, work_folder(spark, "folder-trips"))
 
 
@@ -158,3 +160,31 @@ def workbook_period_parse(spark: SparkSession, source: Source) -> DataFrame:
         parse_day_first(capture("nome", NAMED_PERIOD_PATTERN, 1)).alias("period_start"),
         parse_day_first(capture("nome", NAMED_PERIOD_PATTERN, 2)).alias("period_end"),
     ).withColumn("verdict", verdict)
+
+
+def folder_period_gaps(spark: SparkSession, source: Source) -> DataFrame:
+    """The days between a folder's first and last report that no valid file name claims.
+
+    They point to an export that was forgotten, misplaced or misnamed.
+    """
+    claimed = workbook_period_parse(spark, source).where(F.col("verdict") == "ok")
+    covered = merge_periods(claimed, ["pasta"], "period_start", "period_end")
+    following = F.lead("period_start").over(Window.partitionBy("pasta").orderBy("period_start"))
+    gaps = covered.select(
+        "pasta",
+        F.date_add("period_end", 1).alias("first_day"),
+        F.date_sub(following, 1).alias("last_day"),
+    )
+    return gaps.dropna().withColumn("days", F.datediff("last_day", "first_day") + 1)
+
+
+def workbook_cell_faults(spark: SparkSession, source: Source) -> DataFrame:
+    """The hand-edited cells whose text is lost when the reports are loaded as a typed table."""
+
+    def fault(title: str, value: Column) -> Column:
+        found = F.struct(F.lit(title).alias("title"), cell(title).alias("text"))
+        return F.when(value.isNull(), found)
+
+    faults = [fault(TITLES[name], value) for name, value in typed_cells().items()]
+    rows = sheets.report_sheets(open_tables(spark, source).files).where(is_data_row())
+    return rows.select(*FILE_KEY, "linha", F.inline(F.array(*faults))).dropna(subset="text")

@@ -24,3 +24,16 @@ FROM (
     FROM pasta_arquivo WHERE {sql.IS_REPORT_FILE}
 )
 """
+
+FOLDER_PERIOD_GAPS = f"""
+WITH claimed AS (
+    SELECT DISTINCT pasta,
+           CAST(unnest(generate_series(period_start, period_end, INTERVAL 1 DAY)) AS DATE) AS day
+    FROM ({WORKBOOK_PERIOD_PARSE}) WHERE verdict = 'ok'
+), steps AS (
+    SELECT *, lead(day) OVER (PARTITION BY pasta ORDER BY day) AS next_day FROM claimed
+)
+SELECT pasta, day + 1 AS first_day, next_day - 1 AS last_day,
+       CAST(next_day - day - 1 AS INT) AS days
+FROM steps WHERE next_day - day > 1
+"""

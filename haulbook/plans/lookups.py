@@ -9,10 +9,31 @@ from haulbook.functions.identifiers import clean_plate, is_given
 from haulbook.functions.notes import trip_number
 from haulbook.functions.text import contains_ignoring_case, customer_label
 from haulbook.operators.intervals import fill_gaps, merge_periods
-from haulbook.operators.joins import lookup
+from haulbook.operators.joins import key_spans, lookup
+from haulbook.operators.rows import with_computed_once
 from haulbook.sources.tables import Tables
 
 
+def tables_near(tables: Tables, shipments: DataFrame) -> Tables:
+    """The tables without the rows that are too old or too new to belong to ``shipments``.
+
+    Keys rise with time, so a month's report or a stream's batch skips most of the stored files.
+    """
+    referring = {
+        "processo_rodoviario": ("processo_id", "processo_id"),
+        "processo_comp_valor_c": ("processo_id", "processo_id"),
+        "cte": ("id", "cte_id"),
+        "finreceber_parcela": ("finreceber_id", "finreceber_id"),
+    }
+    spans = key_spans(shipments, "processo_id", "cte_id", "finreceber_id")
+    return tables.replacing(
+        **{
+            name: tables.read(name).where(F.col(column).between(*spans[key]))
+            for name, (column, key) in referring.items()
+        }
+    )
+
+
 def customer_labels(tables: Tables, name_fragment: str | None = None) -> DataFrame:
     """``pessoa_cliente_id`` and ``nm_cliente`` of all customers, or of those with such a name."""
     customers = tables.customers
@@ -22,7 +43,9 @@ def customer_labels(tables: Tables, name_fragment: str | None = None) -> DataFra
     return customers.select("pessoa_cliente_id", label.alias("nm_cliente"))
 
 
-def with_customer(shipments: DataFrame, tables: Tables, name_fragment: str | None = None) -> DataFrame:
+def with_customer(
+    shipments: DataFrame, tables: Tables, name_fragment: str | None = None
+) -> DataFrame:
     """Add ``nm_cliente``. With a fragment, keep only the shipments of customers so named."""
     labels = customer_labels(tables, name_fragment)
     if name_fragment is None:
@@ -60,10 +83,16 @@ def with_trip_key(shipments: DataFrame) -> DataFrame:
     return with_trip(shipments).withColumn("trip_key", F.col("viagem").cast("string"))
 
 
+def on_trips(shipments: DataFrame) -> DataFrame:
+    """The shipments whose note names a trip, with ``viagem`` and ``trip_key``."""
+    named = with_computed_once(shipments, "viagem", trip_number("dc_observacao"))
+    return named.dropna(subset="viagem").withColumn("trip_key", F.col("viagem").cast("string"))
+
+
 def given_plates(tables: Tables) -> DataFrame:
     """``processo_id`` and clean ``plate`` of every leg that names a truck."""
-    legs = tables.legs.select("processo_id", clean_plate("equipamento_tracao").alias("plate"))
-    return legs.where(is_given("plate"))
+    legs = with_computed_once(tables.legs, "plate", clean_plate("equipamento_tracao"))
+    return legs.where(is_given("plate")).select("processo_id", "plate")
 
 
 def invoice_ties(tables: Tables) -> DataFrame:

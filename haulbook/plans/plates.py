@@ -17,7 +17,7 @@ from haulbook.operators.graph import connected_groups
 from haulbook.operators.joins import join_children, lookup
 from haulbook.operators.reconcile import check_plates, first_plates, outcome_counts, sightings
 from haulbook.operators.rows import count_where
-from haulbook.plans.lookups import given_plates, with_trip_key
+from haulbook.plans.lookups import given_plates, on_trips, with_trip_key
 from haulbook.sources.tables import Source, Tables, open_tables
 
 
@@ -30,8 +30,7 @@ def checked_legs(tables: Tables) -> DataFrame:
 
 def compared_legs(tables: Tables) -> DataFrame:
     """The legs that the check finds ``ok`` or a ``mismatch``, with the latter as a boolean."""
-    shipments = with_trip_key(tables.shipments)
-    tracked = lookup(shipments, first_plates(tables.tracker), "trip_key", "inner")
+    tracked = lookup(on_trips(tables.shipments), first_plates(tables.tracker), "trip_key", "inner")
     legs = lookup(given_plates(tables), tracked, "processo_id", "inner")
     return legs.withColumn("mismatch", F.col("plate") != F.col("tracker_plate"))
 

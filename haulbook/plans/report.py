@@ -78,6 +78,7 @@ def candidate_rows(tables: Tables, selected: DataFrame) -> DataFrame:
     day, and different combination of the shipment's charges. ``zero_divisor`` marks the rows whose
     charges could not be prorated because the receivable is zero; their shares are 0.
     """
+    tables = lookups.tables_near(tables, selected)
     shipments = lookups.with_line_name(selected, tables, "nm_local_op")
     shipments = lookups.with_latest_invoice(lookups.with_waybill(shipments, tables), tables)
     lines = lookups.plate_lines(tables)
@@ -160,12 +161,21 @@ def run_report(
     output_folder: str,
     *,
     chronological: bool = False,
+    strict: bool = False,
     rows_per_volume: int = ROWS_PER_VOLUME,
 ) -> ReportRun:
-    """Write the sorted report to a workbook named for its period, and count what was written."""
+    """Write the sorted report to a workbook named for its period, and count what was written.
+
+    A charge cannot be prorated over a receivable of zero. Such rows show 0 and are counted as
+    ``zero_divisors``, unless ``strict`` is set, which fails the job before anything is written.
+    """
     workbook = EXPORT_FILE_PREFIX + request.period.label
+    rows = report_rows(tables, request)
+    if strict:
+        failure = F.raise_error("a shipment with charges has a receivable of zero")
+        rows = rows.where(F.when(F.col("zero_divisor"), failure).otherwise(True))
     written = write_volumes(
-        report_rows(tables, request).withColumn("workbook", F.lit(workbook)),
+        rows.withColumn("workbook", F.lit(workbook)),
         output_folder,
         TITLES,
         report_order(chronological),

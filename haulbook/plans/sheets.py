@@ -1,4 +1,4 @@
-"""What the audit makes of report and tracker workbooks, as lazy steps over their sheet rows."""
+"""What the audit makes of report and tracker workbooks, as steps over their sheet rows."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from haulbook.conventions import AUDIT_REQUIRED_HEADER, TRACKER_REQUIRED_HEADER
 from haulbook.functions.identifiers import clean_plate, trip_key
-from haulbook.operators.joins import lookup
+from haulbook.operators.joins import lookup, matching
 from haulbook.operators.reconcile import (
     NOT_CHECKED,
     SystemNames,
@@ -17,6 +17,7 @@ from haulbook.operators.reconcile import (
     plate_message,
 )
 from haulbook.sources.files import FILE_KEY, is_report_file, tracker_files
+from haulbook.sources.stored import UpsertTable
 from haulbook.sources.workbooks import cell, is_data_row, missing_columns, read_sheets
 
 QUARANTINE_SCHEMA = (
@@ -58,6 +59,14 @@ def with_bytes(refused: DataFrame, files: DataFrame) -> DataFrame:
     return refused.join(files.select(*FILE_KEY, "conteudo"), list(FILE_KEY))
 
 
+def update_quarantine(
+    quarantine: UpsertTable, sheets: DataFrame, files: DataFrame, version: int | None = None
+) -> None:
+    """Put the refused files among those read into a quarantine, and release the repaired ones."""
+    read_again = matching(sheets.where(~is_data_row()), quarantine.read(), *FILE_KEY)
+    quarantine.upsert(with_bytes(refused_files(sheets), files), version, remove=read_again)
+
+
 def tracker_states(trackers: DataFrame, folders: DataFrame) -> DataFrame:
     """For each ``pasta`` in ``folders``, the ``nome`` and ``state`` of its tracker file."""
     present = trackers.where(~is_data_row()).select(*FILE_KEY, "state")

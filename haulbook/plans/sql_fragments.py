@@ -98,7 +98,8 @@ def share(amount: str, part: str, whole: str, places: int) -> str:
     scaled = f"abs({amount} * {part}) * {10 ** (places - 2)}"
     units = f"(2 * {scaled} + abs({whole})) // nullif(2 * abs({whole}), 0)"
     signed = f"coalesce(sign({amount}) * sign({part}) * sign({whole}) * ({units}), 0)"
-    return f"CAST(CAST({signed} AS DECIMAL(38, 0)) * {10**-places:.{places}f} AS DECIMAL(38, {places}))"
+    unit = f"{10**-places:.{places}f}"
+    return f"CAST(CAST({signed} AS DECIMAL(38, 0)) * {unit} AS DECIMAL(38, {places}))"
 
 
 def money_text(amount: str) -> str:

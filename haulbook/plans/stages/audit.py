@@ -10,7 +10,7 @@ from haulbook.operators.reconcile import first_plates, sightings
 from haulbook.operators.rules import RULE_KEY, classify
 from haulbook.plans.audit import summarize, with_plate_check
 from haulbook.plans.labels import with_rule_key
-from haulbook.plans.lookups import with_trip, with_trip_key
+from haulbook.plans.lookups import on_trips, with_trip
 from haulbook.sources.tables import Source, Tables, open_tables
 
 
@@ -33,7 +33,7 @@ def trip_plates(spark: SparkSession, source: Source) -> DataFrame:
 def untracked_shipments(spark: SparkSession, source: Source) -> DataFrame:
     """The shipments that name a trip which the tracker lacks."""
     tables = open_tables(spark, source)
-    named = with_trip_key(tables.shipments).dropna(subset="viagem")
+    named = on_trips(tables.shipments)
     return unmatched(named, sightings(tables.tracker), "trip_key").select("processo_id", "viagem")
 
 

@@ -26,7 +26,7 @@ def workbook_files(spark: SparkSession, source: Source) -> DataFrame:
 def report_cells(spark: SparkSession, source: Source) -> DataFrame:
     """Every non-blank cell of the report workbooks' data rows, under its header, as text."""
     rows = sheets.report_sheets(open_tables(spark, source).files).where(is_data_row())
-    cells = rows.select(*FILE_KEY, "linha", "header", F.posexplode("cells").alias("position", "text"))
+    cells = rows.select("*", F.posexplode("cells").alias("position", "text"))
     title = F.get("header", F.col("position")).alias("title")
     return cells.dropna(subset="text").select(*FILE_KEY, "linha", "position", title, "text")
 

@@ -16,7 +16,8 @@ NOTE = "dc_observacao"
 def dates_in_file_names(spark: SparkSession, source: Source) -> DataFrame:
     """Everything in a file name that looks like a date, and the day-first date it is, if any."""
     typed = F.regexp_extract_all("nome", F.lit("[0-9]+[-/][0-9]+[-/][0-9]+"), 0)
-    found = open_tables(spark, source).files.select("pasta", "nome", F.explode(typed).alias("typed"))
+    files = open_tables(spark, source).files
+    found = files.select("pasta", "nome", F.explode(typed).alias("typed"))
     return found.withColumn("day", dates.parse_day_first("typed"))
 
 
@@ -28,7 +29,10 @@ def shipment_days(spark: SparkSession, source: Source) -> DataFrame:
 def printed_days(spark: SparkSession, source: Source) -> DataFrame:
     """Each shipment's day in the two forms that the report prints."""
     return _per_shipment(
-        spark, source, day_first=dates.format_day_first("day"), day_month=dates.format_day_month("day")
+        spark,
+        source,
+        day_first=dates.format_day_first("day"),
+        day_month=dates.format_day_month("day"),
     )
 
 

@@ -16,9 +16,9 @@ from haulbook.operators.intervals import duration, merge_spells, spell_fragments
 from haulbook.operators.joins import lookup, unmatched
 from haulbook.operators.ordered import look_back
 from haulbook.operators.reconcile import sightings
-from haulbook.operators.rows import first_per_key
+from haulbook.operators.rows import first_per_key, stack
 from haulbook.plans.invoices import statement
-from haulbook.plans.lookups import given_plates, with_trip, with_trip_key
+from haulbook.plans.lookups import given_plates, on_trips
 from haulbook.session import materialize
 from haulbook.sources.tables import Source, is_billable, open_tables
 
@@ -27,8 +27,7 @@ def trips_not_tracked(spark: SparkSession, source: Source) -> DataFrame:
     """The billed trips that the tracker has no record of, with the money billed on them."""
     tables = open_tables(spark, source)
     billed = (
-        with_trip(tables.billable)
-        .dropna(subset="viagem")
+        on_trips(tables.billable)
         .groupBy("viagem")
         .agg(
             F.count("*").alias("shipments"),
@@ -45,7 +44,7 @@ def tracked_trips_unbilled(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     seen = sightings(tables.tracker).select("trip_key", "linha", "tracker_plate", "dt_registro")
     named = (
-        with_trip_key(tables.shipments)
+        on_trips(tables.shipments)
         .groupBy("trip_key")
         .agg(F.count("*").alias("shipments"), F.count_if(is_billable()).alias("billed"))
     )
@@ -65,7 +64,7 @@ def tracked_trips_unbilled(spark: SparkSession, source: Source) -> DataFrame:
 def trips_billed_twice(spark: SparkSession, source: Source) -> DataFrame:
     """Shipments that repeat an earlier one's customer, trip and amount."""
     service = ["pessoa_cliente_id", "viagem", "vr_receber"]
-    billed = with_trip(open_tables(spark, source).billable).where(F.col("vr_receber") > 0)
+    billed = on_trips(open_tables(spark, source).billable).where(F.col("vr_receber") > 0)
     originals = (
         billed.groupBy(*service)
         .agg(
@@ -94,7 +93,7 @@ def trips_billed_twice(spark: SparkSession, source: Source) -> DataFrame:
 def trip_statement(spark: SparkSession, source: Source) -> DataFrame:
     """Everything billed on a trip in one line: the haul and later waiting or unloading bills."""
     tables = open_tables(spark, source)
-    billed = with_trip(tables.billable).dropna(subset="viagem")
+    billed = on_trips(tables.billable)
     trucks = (
         lookup(given_plates(tables), billed.select("processo_id", "viagem"), "processo_id", "inner")
         .groupBy("viagem")
@@ -110,7 +109,8 @@ def trip_statement(spark: SparkSession, source: Source) -> DataFrame:
 
 def linked_trip_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Redeliveries and returns traced back to the trip they began with, through their notes."""
-    named = open_tables(spark, source).shipments.select(trip_numbers("dc_observacao").alias("trips"))
+    shipments = open_tables(spark, source).shipments
+    named = shipments.select(trip_numbers("dc_observacao").alias("trips"))
     links = named.select(F.get("trips", 0).alias("a"), F.explode_outer("trips").alias("b"))
     links = materialize(links.where(F.col("a") != F.col("b")))
     traced = hops_from_origin(links, connected_groups(links))
@@ -154,9 +154,8 @@ def missing_trip_recovery(
     ]
     changes = merge_spells(spells, on_trip, lookback).select(*on_trip, F.inline(F.array(*edges)))
 
-    events = questions.unionByName(moments, True).unionByName(changes, True)
     swept = look_back(
-        events,
+        stack(questions, moments, changes),
         ["time", "turn", "processo_id", "trip_key"],
         ["plate"],
         sums={"candidates": "change"},

@@ -13,6 +13,8 @@ SETTINGS = {
     # The joins rely on adaptive execution to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Beyond 2,000 shuffle partitions Spark otherwise averages block sizes, which hides the skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # The report alone generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for each expression triples the time taken to build a plan.

@@ -20,7 +20,7 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 
 class PartitionedTable:
-    """A plain Parquet table with one folder per value of ``column``, replaced a folder at a time."""
+    """A plain Parquet table with a folder per value of ``column``, replaced folder by folder."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, column: str):
         self._spark, self._path, self._column = spark, str(path), column

@@ -24,7 +24,9 @@ from haulbook.sources.xlsx import NUMBER, TEXT, read_first_sheet, rows_markup, w
 
 HEADER_ROW = 1
 
-_SHEET_SCHEMA = "linha bigint, cells array<string>, kinds string, header array<string>, error string"
+_SHEET_SCHEMA = (
+    "linha bigint, cells array<string>, kinds string, header array<string>, error string"
+)
 _ROWS_PER_BATCH = 4096
 
 # Spreadsheets keep 15 digits of a number, so longer ids are written as text.
@@ -60,7 +62,8 @@ def write_sheets(rows: DataFrame, root: str) -> None:
                 write_sheet(stream, map(itemgetter(1), pieces))
             yield pa.record_batch({"path": [path]})
 
-    by_file = rows.select("path", "linha", "cells", "kinds").repartition(shuffle_width(spark), "path")
+    needed = rows.select("path", "linha", "cells", "kinds")
+    by_file = needed.repartition(shuffle_width(spark), "path")
     written = by_file.sortWithinPartitions("path", "linha").mapInArrow(pack, "path string")
     written.write.format("noop").mode("append").save()
 

@@ -102,7 +102,8 @@ def rows_markup(numbers: pa.Array, cells: pa.ListArray, kinds: pa.Array) -> list
     starts = np.concatenate([[0], np.cumsum(widths)]).astype(np.int32)
     row = np.repeat(np.arange(len(widths)), widths)
     names = pa.array(map(_column_name, range(widths.max(initial=0))), pa.string())
-    kind = pc.index_in(pa.array(list("".join(kinds.to_pylist())), pa.string()), pa.array(_CELL_TAGS))
+    cell_kinds = pa.array(list("".join(kinds.to_pylist())), pa.string())
+    kind = pc.index_in(cell_kinds, pa.array(_CELL_TAGS))
     opening, closing = (pa.array(tags).take(kind) for tags in zip(*_CELL_TAGS.values()))
     numbers = numbers.cast(pa.string())
     address = names.take(np.arange(len(row)) - starts[row]), numbers.take(row)
@@ -159,7 +160,8 @@ def _elements(archive: zipfile.ZipFile, part: str, parent: str | None = None) ->
 
 
 def _cells(row: Element, shared: list[str]) -> tuple[list[str | None], str]:
-    cell_tag, value_tag, inline_tag = (row.tag.removesuffix("row") + tag for tag in ("c", "v", "is"))
+    namespace = row.tag.removesuffix("row")
+    cell_tag, value_tag, inline_tag = namespace + "c", namespace + "v", namespace + "is"
     values, kinds, column = [], "", -1
     for cell in row.iter(cell_tag):
         address, stored_as = cell.get("r"), cell.get("t", NUMBER)

@@ -30,7 +30,9 @@ class LiveReport(StreamJob):
         + "fatura_id bigint, nr_cnpj_filial string, dc_observacao string"
     )
 
-    def __init__(self, spark: SparkSession, root: str, tables: Tables, request: report.ReportRequest):
+    def __init__(
+        self, spark: SparkSession, root: str, tables: Tables, request: report.ReportRequest
+    ):
         super().__init__(spark, root)
         self._tables, self._request = tables, request
         self._rows = UpsertTable(
@@ -100,16 +102,13 @@ class ChargeTotals(StreamJob):
     def store(self, batch: DataFrame, number: int, scratch: str) -> None:
         code = F.col("comp_valor_id")
         unreported = F.when(code.isNull() | ~code.isin(*CHARGE_CODES), F.col("vl_comp"))
-        added = materialize(
-            batch.dropna(subset="processo_id")
-            .groupBy("processo_id")
-            .agg(F.count("*").alias("lines"), *charge_sums(), total(unreported).alias("unreported")),
-            scratch,
-        )
+        sums = *charge_sums(), total(unreported).alias("unreported")
+        by_shipment = batch.dropna(subset="processo_id").groupBy("processo_id")
+        added = materialize(by_shipment.agg(F.count("*").alias("lines"), *sums), scratch)
         totals = (
             added.unionByName(self._totals.rows_for(added, "processo_id"))
             .groupBy("processo_id")
-            .agg(F.sum("lines").alias("lines"), *[total(name).alias(name) for name in self._AMOUNTS])
+            .agg(*[F.sum(name).alias(name) for name in ("lines", *self._AMOUNTS)])
         )
         self._totals.upsert(totals, number)
 

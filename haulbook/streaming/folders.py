@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulbook.conventions import AUDIT_HEADER
-from haulbook.operators.joins import lookup, matching, unmatched
+from haulbook.operators.joins import lookup, unmatched
 from haulbook.operators.reconcile import SystemNames
 from haulbook.operators.rules import classify
 from haulbook.plans import sheets
@@ -50,16 +50,14 @@ class LiveFolderAudit(StreamJob):
         trackers, retracked = self._update_trackers(batch, number, scratch)
         read = materialize(sheets.report_sheets(batch), scratch)
         reports = read.where(~is_data_row())
-        refused = sheets.with_bytes(sheets.refused_files(read), batch)
-        self.quarantine.upsert(refused, number, matching(reports, self.quarantine.read(), *FILE_KEY))
+        sheets.update_quarantine(self.quarantine, read, batch, number)
 
         accepted = read.where(is_data_row() & sheets.refusal().isNull())
         arrived = classify(sheets.with_audit_fields(accepted), self._rules)
-        stored = self._rows.rows_for(batch, "pasta")
-        outdated = unmatched(matching(stored, retracked, "pasta"), reports, *FILE_KEY)
+        outdated = unmatched(self._rows.rows_for(retracked, "pasta"), reports, *FILE_KEY)
         unchecked = arrived.select(*self._UNCHECKED).union(outdated.select(*self._UNCHECKED))
         checked = sheets.check_folder_plates(unchecked, trackers, self._names)
-        self._rows.upsert(checked, number, remove=matching(stored, reports, *FILE_KEY))
+        self._rows.upsert(checked, number, remove=self._rows.rows_for(reports, *FILE_KEY))
 
     def read(self) -> DataFrame:
         return self._rows.read().select(*FILE_KEY, "linha", *AUDIT_HEADER)
@@ -71,7 +69,8 @@ class LiveFolderAudit(StreamJob):
         known = self._trackers.rows_for(batch, "pasta", before=number)
         earlier = known.select("pasta", F.col("nome").alias("earlier"))
         beaten = F.col("earlier") < F.col("nome")
-        new = materialize(lookup(tracker_files(batch), earlier, "pasta", "left_anti", where=beaten), scratch)
+        unbeaten = lookup(tracker_files(batch), earlier, "pasta", "left_anti", where=beaten)
+        new = materialize(unbeaten, scratch)
         self._trackers.upsert(new, number)
         current = unmatched(known, new, "pasta").unionByName(new)
         return materialize(sheets.tracker_sheets(current), scratch), new

@@ -17,7 +17,7 @@ IDS_PER_CLUSTER = 1_000_000
 def read_feed(
     spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files that land under ``folder``, with the declared schema of ``table``."""
+    """Stream the Parquet files that land under ``folder``, with the schema of ``table``."""
     reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from haulbook.functions.identifiers import clean_plate, is_given
 from haulbook.operators.intervals import duration, merge_spells, spell_fragments
-from haulbook.operators.joins import join_children, matching
+from haulbook.operators.joins import children_of, join_children, matching
 from haulbook.operators.reconcile import check_plates, sightings, with_tracker_keys
-from haulbook.operators.rows import first_per_key, repeat_rows
+from haulbook.operators.rows import first_per_key, repeat_rows, stack
 from haulbook.plans.lookups import with_trip_key
 from haulbook.session import materialize
 from haulbook.sources.stored import UpsertTable
@@ -91,20 +91,20 @@ class LivePlateCheck(StreamJob):
         """Join the streams of ``processo`` and ``grid_viagem`` into one, under one checkpoint."""
         billed = with_trip_key(Tables.of(processo=shipments).shipments)
         seen = sightings(tracker).select("trip_key", "linha", "tracker_plate")
-        return billed.select("trip_key", "processo_id").unionByName(seen, allowMissingColumns=True)
+        return stack(billed.select("trip_key", "processo_id"), seen)
 
     def store(self, batch: DataFrame, number: int, scratch: str) -> None:
         batch = materialize(batch, scratch)
         known = self._trips.rows_for(batch, "trip_key", before=number)
         seen = batch.dropna(subset="linha").select(*known.columns, F.lit(True).alias("changed"))
-        trips = first_per_key(seen.unionByName(known, allowMissingColumns=True), ["trip_key"], "linha")
-        trips = materialize(trips, scratch)
+        trips = materialize(first_per_key(stack(seen, known), ["trip_key"], "linha"), scratch)
         changed = trips.where("changed")
         self._trips.upsert(changed, number)
 
         shipments = batch.dropna(subset="processo_id").select("processo_id", "trip_key")
+        legs = children_of(shipments, self._legs, "processo_id")
         arrived = (
-            join_children(shipments, matching(self._legs, shipments, "processo_id"), "processo_id")
+            join_children(shipments, legs, "processo_id")
             .withColumn("plate", clean_plate("equipamento_tracao"))
             .groupBy(*self._LEG)
             .agg(F.count("*").alias("legs"))
@@ -145,8 +145,9 @@ class WorkSpells(StreamJob):
 
     def store(self, batch: DataFrame, number: int, scratch: str) -> None:
         added = materialize(spell_fragments(batch, ["plate"], "dt_registro", self._gap), scratch)
-        horizon = added.agg((F.min("first_seen") - duration(self._gap)).cast("string")).first()[0]
-        recent = self._spells.read().where(F.col("last_seen") >= F.lit(horizon).cast("timestamp_ntz"))
+        earliest = added.agg(F.min("first_seen").cast("string")).first()[0]
+        horizon = F.lit(earliest).cast("timestamp_ntz") - duration(self._gap)
+        recent = self._spells.read().where(F.col("last_seen") >= horizon)
         within_reach = matching(recent, added.select("plate").distinct(), "plate")
         spells = merge_spells(added.unionByName(within_reach), ["plate"], self._gap)
         self._spells.upsert(spells, number, remove=within_reach)

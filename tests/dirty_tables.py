@@ -11,17 +11,44 @@ PLATES = [
     *["ABC-123", "XYZ-9876", "XYZ9876\N{NO-BREAK SPACE}", "XYZ9I76", "QRS-0001", "", "nan", "-"],
 ]
 OPENINGS = ["", "", "DIARIA ", "Diária\t", " pernoite\n", "ISENÇÃO ", "isenção ICMS ", "A", "Weiß "]
-MENTIONS = ["VG - {}", "VG - {}", "VG–{}", "VG\N{EM SPACE}-\N{NO-BREAK SPACE}00{}", "vg - {}", "VG {}"]
+MENTIONS = [
+    "VG - {}",
+    "VG - {}",
+    "VG–{}",
+    "VG\N{EM SPACE}-\N{NO-BREAK SPACE}00{}",
+    "vg - {}",
+    "VG {}",
+]
 ENDINGS = ["", "", " *05/03", " *31/02 *01/01", " *29/02", " *31/12", " *5/3", " ORIGEM VG - {}"]
 ODD_NOTES = ["", " \t", "VG", "VG VG", "VG - " + "9" * 21 + " VG - 3 VG - 70", "x" * 3000 + " VG-4"]
-TRACKER_IDS = ["{}", "{}", "{}.0", " {} ", "00{}", "-{}", "{}.50", "1.{}", "{}-1", "1.2.{}", "n/d", "0"]
+TRACKER_IDS = [
+    "{}",
+    "{}",
+    "{}.0",
+    " {} ",
+    "00{}",
+    "-{}",
+    "{}.50",
+    "1.{}",
+    "{}-1",
+    "1.2.{}",
+    "n/d",
+    "0",
+]
 AMOUNTS = ["0", "0.01", "1", "3", "2.67", "-50", "100", "100", "333.33", "1000", "99999.99", "1E5"]
 DAYS = [
     *[date(2024, 1, 31), date(2024, 2, 1), date(2024, 2, 8), date(2024, 2, 29), date(2024, 9, 3)],
     *[date(2025, 1, 2), date(2025, 10, 2), date(2025, 11, 1), date(2025, 11, 30)],
     *[date(2025, 12, 1), date(2025, 12, 31), date(2026, 1, 1)],
 ]
-NAMES = ["QUINZARO A", "quinzaro b", "Quinzáro", "50%_off ", "Moinho Quinzaro " + "x" * 100, "Other"]
+NAMES = [
+    "QUINZARO A",
+    "quinzaro b",
+    "Quinzáro",
+    "50%_off ",
+    "Moinho Quinzaro " + "x" * 100,
+    "Other",
+]
 
 
 def dirty_tables(seed):
@@ -35,7 +62,12 @@ def dirty_tables(seed):
         return pick([Decimal(amount).quantize(Decimal("0.01")) for amount in AMOUNTS])
 
     def moment():
-        offsets = [timedelta(0), timedelta(0), timedelta(days=1, microseconds=-1), timedelta(days=-3)]
+        offsets = [
+            timedelta(0),
+            timedelta(0),
+            timedelta(days=1, microseconds=-1),
+            timedelta(days=-3),
+        ]
         day = pick(DAYS)
         return day and datetime(day.year, day.month, day.day) + rng.choice(offsets)
 
@@ -50,7 +82,10 @@ def dirty_tables(seed):
 
     ids = range(1, SHIPMENTS + 20)
     statuses = ["01"] * 6 + ["02", "02", "03", "1", "01 "]
-    customers = times(6, lambda n: (n, NAMES[n - 1], f"C-{n}")) + [(7, "Quinzaro", None), (8, None, "")]
+    customers = times(6, lambda n: (n, NAMES[n - 1], f"C-{n}")) + [
+        (7, "Quinzaro", None),
+        (8, None, "1."),
+    ]
     labels = [f"{name} {tax_id}"[:100] for _, name, tax_id in customers[:5]]
     rules = times(
         14,
@@ -67,7 +102,9 @@ def dirty_tables(seed):
     names = [
         *["CONSULTA_1-2-2023_a_28/02/2023.xlsx", "CONSULTA_02-03-2023_a_01-03-2023 (2).xls"],
         *["CONSULTA_31-02-2023_a_01-03-23.xlsx", "CONSULTA_2023-02-01_a_01-01-0000.xlsx"],
-        *["CONSULTA.xlsx", "consulta.xlsx", "CONSULTA.XLSX", "Grid_b.xls", "Grid_B.xlsx", "Grid.csv"],
+        *["CONSULTA_5-2-2023_a_6-2-2023.xlsx", "CONSULTA_4-3-2023_a_4-3-2023.xlsx"],
+        *["CONSULTA.xlsx", "consulta.xlsx", "CONSULTA.XLSX"],
+        *["Grid_b.xls", "Grid_B.xlsx", "Grid.csv"],
     ]
     return {
         "processo": times(
@@ -78,7 +115,9 @@ def dirty_tables(seed):
                 *(pick(range(1, 120)), money(), note()),
             ),
         ),
-        "processo_rodoviario": times(700, lambda _: (pick([*ids, *[1, 2] * 30]), pick(PLATES), money())),
+        "processo_rodoviario": times(
+            700, lambda _: (pick([*ids, *[1, 2] * 30]), pick(PLATES), money())
+        ),
         "processo_comp_valor_c": times(
             1300, lambda _: (pick(ids), pick([1, 1, 1, 2, 2, 3, 4, 7, 22, 99]), money())
         ),
@@ -105,7 +144,7 @@ def dirty_tables(seed):
         ),
         "pasta_arquivo": [
             (folder, name, datetime(2023, 5, 1), b"x" * rng.randrange(4))
-            for folder, count in (("a", 10), ("a/old", 7), ("b", 8))
+            for folder, count in (("a", 12), ("a/old", 9), ("b", 10))
             for name in names[:count]
         ],
     }

@@ -18,12 +18,29 @@ REPORT = workbook(
 
 EDITED_REPORT = workbook(
     ["Validar Placa", "own", None, *HEADER[::-1], "dt_processo", "vr_total", "vr_frete", "nr_cte"],
-    ["old", 1.5, "unnamed", 123, "XYZ9876", "ISENÇÃO", CUSTOMER, "B-0", "05-01-2023", 2.675, "1.234,56"],
+    [
+        "old",
+        1.5,
+        "unnamed",
+        123,
+        "XYZ9876",
+        "ISENÇÃO",
+        CUSTOMER,
+        "B-0",
+        "05-01-2023",
+        2.675,
+        "1.234,56",
+    ],
     ["old", "007", *[None] * 6, "31-02-2023", "R$ 5,00", "12.5", "12.0", "beyond"],
 )
 
 TRACKER = workbook(
-    ["Placa", "Id"], ["ABC 1234", "123.0"], ["XYZ9876", 123], [None, 5], ["XYZ9876", 5], ["A", "12-3"]
+    ["Placa", "Id"],
+    ["ABC 1234", "123.0"],
+    ["XYZ9876", 123],
+    [None, 5],
+    ["XYZ9876", 5],
+    ["A", "12-3"],
 )
 
 ODD_FILES = [
@@ -31,7 +48,9 @@ ODD_FILES = [
     file("good", "CONSULTA edited.xls", EDITED_REPORT),
     file("good", "CONSULTA header only.xlsx", workbook(HEADER)),
     file("good", "CONSULTA no plates.xlsx", workbook(HEADER[:3], ["B-0", CUSTOMER, "VG - 123"])),
-    file("good", "CONSULTA no trips.xlsx", workbook(HEADER[:4], ["B-0", CUSTOMER, "VG - 123", "A"])),
+    file(
+        "good", "CONSULTA no trips.xlsx", workbook(HEADER[:4], ["B-0", CUSTOMER, "VG - 123", "A"])
+    ),
     file("good", "CONSULTA renamed.xlsx", workbook(["NM_CLIENTE", "dc_observacao "], ["a", "b"])),
     file("good", "CONSULTA blank.xlsx", workbook()),
     file("good", "CONSULTA cut.xlsx", REPORT[:200]),

@@ -1,4 +1,4 @@
-"""A naive workbook writer and reader, and a row-by-row audit, that share no code with the library."""
+"""A naive workbook writer, reader and row-by-row audit that share no code with the library."""
 
 import io
 import re
@@ -87,7 +87,9 @@ def read_sheet(content):
         if value != "":
             grid.setdefault(int(number), {})[column] = value
     header = grid.pop(1, {})
-    rows = {n: {header.get(column, column): v for column, v in row.items()} for n, row in grid.items()}
+    rows = {
+        n: {header.get(column, column): v for column, v in row.items()} for n, row in grid.items()
+    }
     return list(header.values()), rows
 
 
@@ -129,7 +131,9 @@ def tracker_of(files, folder):
 def label_of(row, rules):
     """A row's operation and billing label."""
     pair = row.get("nr_cnpj_filial"), row.get("nm_cliente")
-    fitting = [rule for rule in rules if (rule["nr_cnpj"], rule["nm_cliente"]) == pair and all(pair)]
+    fitting = [
+        rule for rule in rules if (rule["nr_cnpj"], rule["nm_cliente"]) == pair and all(pair)
+    ]
     if not fitting:
         return UNDEFINED, UNDEFINED
     rule = min(fitting, key=lambda rule: rule["id"])
@@ -137,7 +141,9 @@ def label_of(row, rules):
     leads = [word for word, following in zip(words, words[1:]) if following == "VG"]
     if " ".join(words).startswith(tuple(rule["prefixos"])):
         leads = ["VIAGEM"]
-    return rule["operacao"], f"{leads[0]} {rule['sufixo']}" if leads and rule["sufixo"] else UNDEFINED
+    return rule[
+        "operacao"
+    ], f"{leads[0]} {rule['sufixo']}" if leads and rule["sufixo"] else UNDEFINED
 
 
 def verdict_of(row, plates):
@@ -162,7 +168,9 @@ def audit(files, rules):
         if sheet and set(REQUIRED) <= set(sheet[0]):
             _, state, _, plates = tracker_of(files, one["pasta"])
             plates = plates if state == "loaded" and "equipamento_tracao" in sheet[0] else None
-            rows = {n: (r, *label_of(r, rules), *verdict_of(r, plates)) for n, r in sheet[1].items()}
+            rows = {
+                n: (r, *label_of(r, rules), *verdict_of(r, plates)) for n, r in sheet[1].items()
+            }
             audited[one["pasta"], one["nome"]] = sheet[0], rows
     return audited
 
@@ -188,8 +196,19 @@ def history(files):
     by_name = sorted(reports(files), key=lambda pair: (pair[0]["pasta"], pair[0]["nome"]))
     for one, sheet in sorted(by_name, key=lambda pair: pair[0]["modificado_em"], reverse=True):
         for number, row in (sheet[1] if sheet else {}).items():
-            key, waybill = (one["pasta"], one["nome"]), (row.get("nr_cnpj_filial"), whole(row.get("nr_cte")))
-            kept = (*key, number, *waybill, row.get("equipamento_tracao"), whole(row.get("fatura_id")))
+            key, waybill = (one["pasta"], one["nome"]), (
+                row.get("nr_cnpj_filial"),
+                whole(row.get("nr_cte")),
+            )
+            kept = (
+                *key,
+                number,
+                *waybill,
+                row.get("equipamento_tracao"),
+                whole(row.get("fatura_id")),
+            )
             if None not in waybill:
                 held.setdefault(waybill, {}).setdefault(key, []).append(kept)
-    return [(*row, len(by_file)) for by_file in held.values() for row in next(iter(by_file.values()))]
+    return [
+        (*row, len(by_file)) for by_file in held.values() for row in next(iter(by_file.values()))
+    ]

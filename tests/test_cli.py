@@ -10,8 +10,9 @@ from tests.spreadsheets import read_sheet, workbook
 
 
 def test_an_impossible_date_is_refused_before_anything_is_read(capsys):
+    request = "--customer x --start 31/02/2025 --end 1/3/2025"
     with pytest.raises(SystemExit):
-        cli.main("report --tables nowhere --customer x --start 31/02/2025 --end 1/3/2025 --output o".split())
+        cli.main(f"report --tables nowhere {request} --output nowhere".split())
     assert "'31/02/2025' is not a date" in capsys.readouterr().err
 
 
@@ -32,5 +33,7 @@ def test_report_then_audit(make_tables, tmp_path, capsys):
 
 
 def test_an_analysis_is_run_by_name(spark, make_tables, tmp_path):
-    cli.main(f"analyse trips_not_tracked --tables {make_tables(**TABLES)} --output {tmp_path}/o".split())
+    cli.main(
+        f"analyse trips_not_tracked --tables {make_tables(**TABLES)} --output {tmp_path}/o".split()
+    )
     assert [row.viagem for row in spark.read.parquet(f"{tmp_path}/o").collect()] == [102]

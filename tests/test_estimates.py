@@ -14,7 +14,9 @@ def source(request, data_root, dirty_dir, empty_dir):
 
 
 def test_distinct_counts(spark, source):
-    exact = {row[:2]: row[2:] for row in tuples(run_sql(source, estimates_sql.DISTINCT_TRIPS_PLATES))}
+    exact = {
+        row[:2]: row[2:] for row in tuples(run_sql(source, estimates_sql.DISTINCT_TRIPS_PLATES))
+    }
     found = tuples(estimates.approx_distinct_trips_plates(spark, source))
     assert len(found) == len(exact)
     for branch, month, shipments, *counts in found:
@@ -24,7 +26,9 @@ def test_distinct_counts(spark, source):
 
 
 def test_quantiles(spark, source):
-    exact = {row[:2]: row[2] for row in tuples(run_sql(source, estimates_sql.SORTED_CHARGE_AMOUNTS))}
+    exact = {
+        row[:2]: row[2] for row in tuples(run_sql(source, estimates_sql.SORTED_CHARGE_AMOUNTS))
+    }
     found = tuples(estimates.approx_charge_quantiles(spark, source))
     assert len(found) == len(exact)
     for line, code, size, *picks in found:

@@ -96,7 +96,12 @@ def test_typed_rows(spark, source, files):
         return None if value is None else str(value)
 
     readers = {
-        **{"dt_processo": day, "nr_cte": naive.whole, "nm_cliente": text, "equipamento_tracao": text},
+        **{
+            "dt_processo": day,
+            "nr_cte": naive.whole,
+            "nm_cliente": text,
+            "equipamento_tracao": text,
+        },
         **dict.fromkeys(MONEY_COLUMNS, money),
         **{"fatura_id": naive.whole, "nr_cnpj_filial": text, "dc_observacao": text},
         "Viagem": naive.whole,
@@ -110,6 +115,19 @@ def test_typed_rows(spark, source, files):
     assert_rows(folders.workbook_rows_load(spark, source), expected)
 
 
+def test_cells_that_do_not_load(spark, make_tables):
+    faults = folders.workbook_cell_faults(spark, make_tables(pasta_arquivo=ODD_FILES))
+    assert_rows(
+        faults.where("pasta = 'good'").drop("pasta"),
+        [
+            ("CONSULTA a.xlsx", 7, "Viagem", "n/d"),
+            ("CONSULTA edited.xls", 3, "dt_processo", "31-02-2023"),
+            ("CONSULTA edited.xls", 3, "vr_total", "R$ 5,00"),
+            ("CONSULTA edited.xls", 3, "vr_frete", "12.5"),
+        ],
+    )
+
+
 def test_quarantine_keeps_bytes_and_reasons(spark, source, files, tmp_path):
     expected = [
         (one["pasta"], one["nome"], "missing_columns" if sheet else "unreadable")
@@ -157,11 +175,19 @@ def test_reading_stages(spark, source, files):
     readable = [(folder, name, *sheet) for folder, name, sheet in named(files) if sheet]
     assert_rows(
         stages.header_checks(spark, source),
-        [(folder, name, not lacking(header), lacking(header)) for folder, name, header, _ in readable],
+        [
+            (folder, name, not lacking(header), lacking(header))
+            for folder, name, header, _ in readable
+        ],
     )
     assert_rows(
-        stages.reading_outcomes(spark, source).selectExpr("pasta", "nome", "isnull(error)", "row_count"),
-        [(folder, name, bool(sheet), len(sheet[1]) if sheet else 0) for folder, name, sheet in named(files)],
+        stages.reading_outcomes(spark, source).selectExpr(
+            "pasta", "nome", "isnull(error)", "row_count"
+        ),
+        [
+            (folder, name, bool(sheet), len(sheet[1]) if sheet else 0)
+            for folder, name, sheet in named(files)
+        ],
     )
     assert_rows(
         stages.report_cells(spark, source).select("pasta", "nome", "linha", "text"),

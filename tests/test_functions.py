@@ -29,8 +29,12 @@ TEXT_CASES = {
     text.normalize: {f"\t isenção ß{NBSP}\n": "ISENÇÃO SS", None: ""},
     text.words: {f" a\tb{NBSP}{NBSP}c\n": ("a", "b", "c"), "  ": (), None: None},
     notes.trip_number: {
-        **dict.fromkeys(["VG - 42 *05/03", "VG–42", f"VG{NBSP}-\n42", "AVG-0042", "VG-42 VG-7"], 42),
-        **dict.fromkeys(["vg - 42", "VG 42", "VG — 42", "VG-٤٢", "VG-" + "9" * 20 + " VG-1", "", None]),
+        **dict.fromkeys(
+            ["VG - 42 *05/03", "VG–42", f"VG{NBSP}-\n42", "AVG-0042", "VG-42 VG-7"], 42
+        ),
+        **dict.fromkeys(
+            ["vg - 42", "VG 42", "VG — 42", "VG-٤٢", "VG-" + "9" * 20 + " VG-1", "", None]
+        ),
         "VG-" + "0" * 30 + "7": 7,
         "x " * 50_000 + "VG-9223372036854775807": 2**63 - 1,
     },

@@ -63,7 +63,8 @@ def test_label_word_does_not_read_the_note(spark, source, reshuffled):
     words = learn_label_word(spark, source)
     actual = f"""
         SELECT id, if(word IN {SERVICE_WORDS}, word, NULL) FROM (
-            SELECT *, if(regexp_matches({sql.NOTE}, '^(VG|ISENÇÃO)'), 'VIAGEM', {sql.SERVICE_WORD}) word
+            SELECT *, if(regexp_matches({sql.NOTE}, '^(VG|ISENÇÃO)'), 'VIAGEM', {sql.SERVICE_WORD})
+                   AS word
             FROM processo WHERE {RECENT}
         )
     """
@@ -73,7 +74,9 @@ def test_label_word_does_not_read_the_note(spark, source, reshuffled):
     assert set(rows.suggested) == set(SERVICE_WORDS)
     assert (known.actual == known.suggested).mean() > (known.actual == "VIAGEM").mean() + 0.12
     blanked = F.when(~F.expr(RECENT), F.col("dc_observacao"))
-    blind = reshuffled.replacing(processo=reshuffled.read("processo").withColumn("dc_observacao", blanked))
+    blind = reshuffled.replacing(
+        processo=reshuffled.read("processo").withColumn("dc_observacao", blanked)
+    )
     assert_rows(learn_label_word(spark, blind).drop("actual"), words.drop("actual"))
 
 
@@ -92,8 +95,13 @@ def test_freight_estimate_does_not_read_the_amounts(spark, source, reshuffled):
         FROM processo JOIN processo_comp_valor_c ON processo_id = id
         WHERE comp_valor_id = 1 AND {sql.BILLABLE} GROUP BY ALL HAVING freight > 0
     )"""
-    assert_rows(estimates.drop("expected"), run_sql(source, f"SELECT id, freight FROM {freights} WHERE {RECENT}"))
-    [(median,)] = tuples(run_sql(source, f"SELECT median(freight) FROM {freights} WHERE NOT {RECENT}"))
+    assert_rows(
+        estimates.drop("expected"),
+        run_sql(source, f"SELECT id, freight FROM {freights} WHERE {RECENT}"),
+    )
+    [(median,)] = tuples(
+        run_sql(source, f"SELECT median(freight) FROM {freights} WHERE NOT {RECENT}")
+    )
     rows = tuples(estimates)
     error = sum(abs(math.log(expected / float(freight))) for _, freight, expected in rows)
     assert error < 0.6 * sum(abs(math.log(median / freight)) for _, freight, _ in rows)
@@ -117,10 +125,19 @@ def test_customer_segments(spark, source, reshuffled):
 
 
 def test_templates_propose_trip_cues_but_not_other_numbers(spark, make_tables):
-    notes = ["VG - 5001 *01/02", "vg -  5002 *03/04", "Vg-5003 NF 77", "VG: 5004", "vg : 5005 NF 5006"]
+    notes = [
+        "VG - 5001 *01/02",
+        "vg -  5002 *03/04",
+        "Vg-5003 NF 77",
+        "VG: 5004",
+        "vg : 5005 NF 5006",
+    ]
     notes += ["NF 88", "NF 5007", None]
     book = [shipment(n, "2025-01-01", note=note) for n, note in enumerate(notes)]
-    rows = {row.template: row for row in learn_note_templates(spark, make_tables(processo=book)).collect()}
+    rows = {
+        row.template: row
+        for row in learn_note_templates(spark, make_tables(processo=book)).collect()
+    }
     assert sum(row.shipments for row in rows.values()) == len(notes)
     dated = rows["VG - <N> <DAY>"]
     assert (dated.shipments, dated.with_trip, dated.recoverable) == (2, 1, 1)
@@ -140,7 +157,11 @@ def test_a_shipment_that_is_odd_in_several_ways_ranks_first(spark, make_tables):
     ranked = sorted(learn_billing_anomalies(spark, folder).collect(), key=lambda row: row.rank)
     assert [row.rank for row in ranked] == list(numbers)
     assert [row.processo_id for row in ranked[:2]] == [9, 7]
-    assert set(ranked[0].reasons) == {"charges_to_receivable", "legs_to_receivable", "tracker_plate"}
+    assert set(ranked[0].reasons) == {
+        "charges_to_receivable",
+        "legs_to_receivable",
+        "tracker_plate",
+    }
     assert (ranked[2].score, ranked[2].reasons) == (0, [])
 
 

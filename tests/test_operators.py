@@ -73,8 +73,12 @@ def test_combinations_equal_the_product_of_the_axes(spark, unsplit):
     }
     items = [(k, axis, v) for k, axes in values.items() for axis, vs in enumerate(axes) for v in vs]
     parents = frame(spark, "k bigint", [(key,) for key in values])
-    picked = combinations(parents, frame(spark, "k bigint, axis int, v int", items), "k", "xyz", unsplit)
-    rows = tuples(picked.select("k", *[F.col(f"{a}.v").alias(a) for a in "xyz"], F.spark_partition_id()))
+    picked = combinations(
+        parents, frame(spark, "k bigint, axis int, v int", items), "k", "xyz", unsplit
+    )
+    rows = tuples(
+        picked.select("k", *[F.col(f"{a}.v").alias(a) for a in "xyz"], F.spark_partition_id())
+    )
     assert Counter(row[:4] for row in rows) == Counter(
         (key, *choice)
         for key, axes in values.items()
@@ -87,7 +91,10 @@ def test_rows_are_numbered_across_slices(spark, grouped_values):
     rows = frame(spark, "g string, n int, v int", grouped_values)
     assert_rows(
         number_rows(rows, [F.desc("n")], "place", by=["g"]),
-        [(g, n, v, sum(h == g and m >= n for h, m, _ in grouped_values)) for g, n, v in grouped_values],
+        [
+            (g, n, v, sum(h == g and m >= n for h, m, _ in grouped_values))
+            for g, n, v in grouped_values
+        ],
     )
 
 
@@ -127,7 +134,9 @@ def test_filled_and_merged_periods_match_each_day_once(spark):
     asked = list(itertools.product(range(6), days))
 
     def covering(key, day):
-        return {v for k, v, start, end in spans if k == key and start and start <= day <= (end or day)}
+        return {
+            v for k, v, start, end in spans if k == key and start and start <= day <= (end or day)
+        }
 
     assert_rows(
         join_effective(frame(spark, "k int, day date", asked), merged, "k").select("k", "day", "v"),

@@ -3,6 +3,7 @@
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import PySparkException
 
 from haulbook.conventions import REPORT_HEADER
 from haulbook.operators.reconcile import SystemNames
@@ -115,7 +116,12 @@ def test_repeats_multiply_copies_merge_and_zero_divisors_are_counted(spark, make
             (2, 1, Decimal(10)),
         ],
     }
-    run = run_report(open_tables(spark, make_tables(**TABLES | changes)), REQUEST, tmp_path)
+    tables = open_tables(spark, make_tables(**TABLES | changes))
+    with pytest.raises(PySparkException, match="receivable of zero"):
+        run_report(tables, REQUEST, tmp_path, strict=True)
+    assert days_by_file(tmp_path) == {}
+
+    run = run_report(tables, REQUEST, tmp_path)
     assert_rows(
         run.rows.select("vr_frete", "vr_pedagio"),
         [(f"{freight},00", f"{toll},00") for freight in (5, 10) for toll in (1, 2, 3)]

@@ -79,15 +79,21 @@ def test_the_audited_report_is_one_native_plan(spark, dirty_dir, small_cluster,
         trips.trips_billed_twice,
     ],
 )
-def test_nothing_is_paired_up_or_broadcast_unchecked(spark, dirty_dir, small_cluster, plan_of, analysis):
+def test_nothing_is_paired_up_or_broadcast_unchecked(
+    spark, dirty_dir, small_cluster, plan_of, analysis
+):
     assert not re.search("Cartesian|Broadcast|SinglePartition", plan_of(analysis(spark, dirty_dir)))
 
 
 def test_the_period_and_the_columns_reach_the_scan(spark, dirty_dir, plan_of):
     plan = plan_of(shipments_in_period(spark, dirty_dir))
-    assert re.search(r"PushedFilters:.*GreaterThanOrEqual\(dt_processo.*LessThan\(dt_processo", plan)
+    assert re.search(
+        r"PushedFilters:.*GreaterThanOrEqual\(dt_processo.*LessThan\(dt_processo", plan
+    )
     assert "ReadSchema: struct<id:bigint,dt_processo:timestamp_ntz>" in plan
 
 
 def test_top_plates_are_cut_before_the_shuffle(spark, dirty_dir, plan_of):
-    assert re.search(r"row_number\(\), 10, Partial", plan_of(plates.top_mismatch_plates(spark, dirty_dir)))
+    assert re.search(
+        r"row_number\(\), 10, Partial", plan_of(plates.top_mismatch_plates(spark, dirty_dir))
+    )

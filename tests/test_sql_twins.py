@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -21,21 +22,28 @@ def twins():
 
 TWINS = twins()
 WHOLE_ANALYSES = [name for name, (run, _) in TWINS.items() if ".stages." not in run.__module__]
+CASES = [
+    *[("dirty", name) for name in TWINS],
+    *[(tables, name) for tables in ("sample", "empty") for name in WHOLE_ANALYSES],
+]
 
 
-@pytest.mark.parametrize("name", TWINS)
-def test_on_dirty_tables(spark, dirty_dir, name):
-    run, statement = TWINS[name]
-    assert assert_matches_sql(run(spark, dirty_dir), dirty_dir, statement) > 0
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_root, dirty_dir, empty_dir):
+    """The selected cases, run side by side: each alone would leave most cores idle."""
+    folders = {"dirty": dirty_dir, "sample": data_root / "sf0.01", "empty": empty_dir}
 
+    def compare(tables, name):
+        run, statement = TWINS[name]
+        return assert_matches_sql(run(spark, folders[tables]), folders[tables], statement)
 
-@pytest.mark.parametrize("name", WHOLE_ANALYSES)
-def test_on_sample_tables(spark, data_root, name):
-    run, statement = TWINS[name]
-    assert assert_matches_sql(run(spark, data_root / "sf0.01"), data_root / "sf0.01", statement) > 0
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", WHOLE_ANALYSES)
-def test_on_empty_tables(spark, empty_dir, name):
-    run, statement = TWINS[name]
-    assert_matches_sql(run(spark, empty_dir), empty_dir, statement)
+@pytest.mark.parametrize(("tables", "name"), CASES)
+def test_analysis_equals_its_statement(request, comparisons, tables, name):
+    rows = comparisons[request.node.name].result()
+    assert rows > 0 or tables == "empty", f"{name} was compared on no rows"

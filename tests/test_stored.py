@@ -60,7 +60,9 @@ def test_closing_a_month_again_touches_no_other(spark, make_tables, tmp_path):
     close_months(open_tables(spark, make_tables(**TABLES | {"processo": book})), tmp_path)
     january = file_times(tmp_path / "month=2025-01-01")
     corrected = make_tables(**TABLES | {"processo": [shipment(2, "2025-02-02")]})
-    closed = close_months(open_tables(spark, corrected), tmp_path, Period.parse("9/2/2025", "1/3/2025"))
+    closed = close_months(
+        open_tables(spark, corrected), tmp_path, Period.parse("9/2/2025", "1/3/2025")
+    )
     assert_rows(closed.select("dt_processo"), [(date(2025, 1, 15),)] * 2 + [(date(2025, 2, 2),)])
     assert file_times(tmp_path / "month=2025-01-01") == january
 
@@ -98,13 +100,17 @@ def test_history_takes_each_waybill_from_its_newest_file(spark, data_root, tmp_p
         return naive.file(folder, f"CONSULTA {name}.xlsx", naive.workbook(header, *rows), day)
 
     files = [
-        export("b", "old", 1, ["B", 1, "x"], ["B", 1, "y"], ["B", 1, "y"], ["B", 2, "omitted later"]),
+        export(
+            "b", "old", 1, ["B", 1, "x"], ["B", 1, "y"], ["B", 1, "y"], ["B", 2, "omitted later"]
+        ),
         export("b", "new", 2, ["B", "1.0", "tie"], ["B", 3, "same"], ["B", 3, "same"], ["B", "?"]),
         export("c", "older", 1, ["B", 3, "delivered early"], ["C", 1, "other branch"]),
         export("a", "new", 2, [None, 1], ["B", 1, "wins the tie"]),
         *read_rows(data_root / "sf0.01", "pasta_arquivo"),
     ]
-    deliveries = [frame(spark, SCHEMAS["pasta_arquivo"], part) for part in (files[::2], files[1::2])]
+    deliveries = [
+        frame(spark, SCHEMAS["pasta_arquivo"], part) for part in (files[::2], files[1::2])
+    ]
     history = WaybillHistory(spark, tmp_path)
     for delivery in deliveries:
         history.merge(delivery)

@@ -12,12 +12,12 @@ from haulbook.conventions import CHARGE_CODES
 from haulbook.plans.plates_sql import PLATE_RECONCILE
 from haulbook.plans.report import STANDING_REQUEST
 from haulbook.plans.report_sql import BILLING_REPORT
+from haulbook.sources.stored import UpsertTable
 from haulbook.sources.tables import LIST_SCHEMAS, SCHEMAS, open_tables
 from haulbook.streaming.billing import ChargeTotals, DailyBilling, LiveReport
 from haulbook.streaming.folders import LiveFolderAudit
 from haulbook.streaming.job import read_feed
 from haulbook.streaming.tracker import LivePlateCheck, TripPlates, WorkSpells
-from haulbook.sources.stored import UpsertTable
 from tests import spreadsheets as naive
 from tests.dirty_tables import dirty_tables
 from tests.odd_folders import ODD_FILES, REPORT
@@ -95,7 +95,9 @@ def test_daily_billing(spark, dirty_dir, deliver, root):
     shipments = read_rows(dirty_dir, "processo")
     billed = [row for row in shipments if row["dt_processo"] and row["tp_situacao"] in ("01", "02")]
     expected = []
-    for key, rows in grouped(billed, lambda row: (row["dt_processo"].date(), row["filial_id"])).items():
+    for key, rows in grouped(
+        billed, lambda row: (row["dt_processo"].date(), row["filial_id"])
+    ).items():
         notes = [row["dc_observacao"] or "" for row in rows]
         amount = sum(row["vr_receber"] or 0 for row in rows)
         markers = sum(bool(re.search(r"\*\d\d/\d\d", note)) for note in notes)

@@ -50,13 +50,27 @@ def test_a_damaged_file_yields_one_error_and_no_rows(spark):
     assert_rows(
         rows.select("name", "linha", "header", F.isnotnull("error")),
         [(name, 1, None, True) for name in list(contents)[:-2]]
-        + [("blank", 1, (), False), ("good", 1, ("a", None), False), ("good", 2, ("a", None), False)],
+        + [
+            ("blank", 1, (), False),
+            ("good", 1, ("a", None), False),
+            ("good", 2, ("a", None), False),
+        ],
     )
 
 
 def test_sheets_survive_a_round_trip(spark, configure, tmp_path):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
-    texts = ["<&>", " a\r\n", "\x00\x1f", "_x000D_", "_x005F_x0041_", "_x0041\x01", "🚚", "]]>", "007"]
+    texts = [
+        "<&>",
+        " a\r\n",
+        "\x00\x1f",
+        "_x000D_",
+        "_x005F_x0041_",
+        "_x0041\x01",
+        "🚚",
+        "]]>",
+        "007",
+    ]
     rows = [
         *[("a b/first.xlsx", n, (text, None, str(n)), "ssn") for n, text in enumerate(texts, 1)],
         *[("a b/first.xlsx", n, ("x" * 500,), "s") for n in range(20, 200)],
