@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from haulbook.functions.notes import MARKER_PATTERN, trip_number
 from haulbook.functions.text import ColumnOrName, normalize
 from haulbook.operators.joins import lookup
+from haulbook.operators.rows import first_per_key
 from haulbook.session import materialize
 from haulbook.sources.tables import Source, open_tables
 
@@ -17,69 +18,110 @@ _CUED_NUMBER = r"(?U)(?<![\p{L}\p{M}])([\p{L}\p{M}]++)([^\p{L}\p{M}0-9]*+)([0-9]
 # A number is plausible as a trip if an extracted trip lies in the same range of this size.
 _TRIP_RANGE = 1000
 
-
-def note_template(note: ColumnOrName) -> Column:
-    """A note without what varies: case, spacing, days (``<DAY>``) and numbers (``<N>``)."""
-    dated = F.regexp_replace(normalize(note), MARKER_PATTERN, "<DAY>")
-    return F.regexp_replace(F.regexp_replace(dated, "[0-9]+", "<N>"), r"(?U)\s+", " ")
-
-
-def cued_numbers(notes: DataFrame) -> DataFrame:
-    """Every ``number`` in the notes, with a ``pattern`` that finds it by what precedes it."""
-    parts = [
-        F.regexp_extract_all("dc_observacao", F.lit(_CUED_NUMBER), group).alias(name)
-        for group, name in enumerate(("word", "punctuation", "digits"), start=1)
-    ]
-    marks = F.regexp_replace(F.regexp_replace("punctuation", r"(?U)\s+", ""), "(?s).", r"\\$0\\s*")
-    pattern = F.concat(F.lit("(?iU)"), F.lower("word"), F.lit(r"\s*"), marks, F.lit("([0-9]+)"))
-    return notes.select("*", F.inline(F.arrays_zip(*parts))).select(
-        *notes.columns, pattern.alias("pattern"), F.col("digits").try_cast("bigint").alias("number")
-    )
+# Nothing that occurs less often than this counts as recurring.
+_LEAST_SUPPORT = 2
 
 
 def learn_note_templates(
-    spark: SparkSession, source: Source, least_precision: float = 0.8, least_support: int = 2
+    spark: SparkSession, source: Source, least_share: float = 0.001, least_precision: float = 0.8
 ) -> DataFrame:
     """One row per note template, with a proposed pattern where its trips go unextracted.
 
-    In notes without a trip, each number is tested against the ranges in which extracted trips lie.
-    A way of introducing numbers, such as ``VG:``, is proposed if at least ``least_support`` and a
-    share of ``least_precision`` of its numbers pass, which invoice numbers and weights do not.
-    ``recoverable`` counts the template's shipments to which ``proposed_pattern`` would give a trip.
+    Every shipment counts under exactly one template, see :func:`recurring_templates`.
+    ``recoverable`` is the number of them to which ``proposed_pattern``, a Java regular expression
+    from :func:`trip_cues`, would give a trip.
     """
     notes = materialize(
         open_tables(spark, source).shipments.select(
             "processo_id",
             "dc_observacao",
-            note_template("dc_observacao").alias("template"),
+            note_shape("dc_observacao").alias("shape"),
             trip_number("dc_observacao").alias("viagem"),
         )
     )
-    ranges = notes.select(F.floor(F.col("viagem") / _TRIP_RANGE).alias("range")).distinct()
-    numbers = cued_numbers(notes.where(F.isnull("viagem"))).drop("dc_observacao")
-    numbers = numbers.withColumn("range", F.floor(F.col("number") / _TRIP_RANGE))
-    numbers = materialize(lookup(numbers, ranges.withColumn("plausible", F.lit(True)), "range"))
-    patterns = (
-        numbers.groupBy("pattern")
-        .agg(F.count("plausible").alias("support"), F.count("*").alias("numbers"))
-        .withColumn("precision", F.col("support") / F.col("numbers"))
-        .where((F.col("support") >= least_support) & (F.col("precision") >= least_precision))
+    shapes = notes.groupBy("shape").agg(
+        F.count("*").alias("shipments"),
+        F.count("viagem").alias("with_trip"),
+        F.min(F.struct("processo_id", "dc_observacao")).alias("first"),
+    )
+    least_support = max(_LEAST_SUPPORT, least_share * notes.count())
+    shapes = materialize(recurring_templates(materialize(shapes), least_support))
+    templates = shapes.groupBy("template").agg(
+        F.sum("shipments").alias("shipments"),
+        F.sum("with_trip").alias("with_trip"),
+        F.min("first")["dc_observacao"].alias("example"),
     )
     proposals = (
-        lookup(numbers.where("plausible"), patterns, "pattern", "inner")
+        lookup(trip_cues(notes, least_precision), shapes.select("shape", "template"), "shape")
         .groupBy("template", "pattern", "precision")
         .agg(F.count_distinct("processo_id").alias("recoverable"))
         .groupBy("template")
         .agg(F.max(F.struct("recoverable", "precision", "pattern")).alias("best"))
     )
-    templates = notes.groupBy("template").agg(
-        F.count("*").alias("shipments"),
-        F.count("viagem").alias("with_trip"),
-        F.min_by("dc_observacao", "processo_id").alias("example"),
-    )
     return templates.join(proposals, "template", "left").select(
         *templates.columns,
         F.col("best.pattern").alias("proposed_pattern"),
         F.col("best.precision").alias("pattern_precision"),
         F.zeroifnull("best.recoverable").alias("recoverable"),
     )
+
+
+def note_shape(note: ColumnOrName) -> Column:
+    """A note without what always varies: case, spacing, days (``<DAY>``) and numbers (``<N>``)."""
+    dated = F.regexp_replace(normalize(note), MARKER_PATTERN, "<DAY>")
+    return F.regexp_replace(F.regexp_replace(dated, "[0-9]+", "<N>"), r"(?U)\s+", " ")
+
+
+def recurring_templates(shapes: DataFrame, least_support: float) -> DataFrame:
+    """Give each ``shape`` the most specific ``template`` that enough ``shipments`` share.
+
+    A shape that is too rare first gives up its closing remarks, then its opening words, and at
+    last everything, each time for a ``<TEXT>``.
+    """
+    no_remarks = F.regexp_replace("shape", r"\A((?>.*?<N>(?: ?<DAY>)?)).+", "$1 <TEXT>")
+    no_opening = F.regexp_replace(no_remarks, r"\A[^<]+ (\p{L}++[^\p{L}<]*+<N>)", "<TEXT> $1")
+    ladder = F.array("shape", no_remarks, no_opening, F.lit("<TEXT>"))
+    options = shapes.select("*", F.posexplode(ladder).alias("level", "template"))
+    recurring = (
+        options.groupBy("level", "template")
+        .agg(F.sum("shipments").alias("support"))
+        .where((F.col("support") >= least_support) | (F.col("template") == "<TEXT>"))
+    )
+    supported = lookup(options, recurring, ["level", "template"], "left_semi")
+    return first_per_key(supported, ["shape"], "level").drop("level")
+
+
+def trip_cues(notes: DataFrame, least_precision: float) -> DataFrame:
+    """The likely trip numbers in notes without ``viagem``, with the ``pattern`` that finds each.
+
+    Every number is tested against the ranges in which extracted trips lie. A way of introducing
+    numbers, such as ``VG:``, is kept if a share of ``least_precision`` of its numbers pass, which
+    invoice numbers and weights do not.
+    """
+    ranges = notes.select(F.floor(F.col("viagem") / _TRIP_RANGE).alias("range")).distinct()
+    numbers = _cued_numbers(notes.where(F.isnull("viagem")))
+    numbers = numbers.withColumn("range", F.floor(F.col("number") / _TRIP_RANGE))
+    numbers = materialize(lookup(numbers, ranges.withColumn("plausible", F.lit(True)), "range"))
+    patterns = (
+        numbers.groupBy("pattern")
+        .agg(F.count("plausible").alias("support"), F.count("*").alias("numbers"))
+        .withColumn("precision", F.col("support") / F.col("numbers"))
+        .where((F.col("support") >= _LEAST_SUPPORT) & (F.col("precision") >= least_precision))
+    )
+    return lookup(numbers.where("plausible"), patterns, "pattern", "inner")
+
+
+def _cued_numbers(notes: DataFrame) -> DataFrame:
+    parts = [
+        F.regexp_extract_all("dc_observacao", F.lit(_CUED_NUMBER), group).alias(name)
+        for group, name in enumerate(("word", "punctuation", "digits"), start=1)
+    ]
+    marks = F.regexp_replace("punctuation", r"(?U)\s+", "")
+    spaced_marks = F.regexp_replace(marks, "(?s).", r"\\$0\\s*")
+    pattern = F.format_string(r"(?iU)%s\s*%s([0-9]+)", F.lower("word"), spaced_marks)
+    return notes.select("processo_id", "shape", F.inline(F.arrays_zip(*parts))).select(
+        "processo_id",
+        "shape",
+        pattern.alias("pattern"),
+        F.col("digits").try_cast("bigint").alias("number"),
+    )

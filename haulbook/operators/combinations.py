@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.operators.joins import lookup
-from haulbook.session import shuffle_width
+from haulbook.session import task_count
 
 # A key with more combinations than this is divided over several tasks.
 UNSPLIT_COMBINATIONS = 1024
@@ -38,7 +38,7 @@ def combinations(
     cells = (
         placed.select(key, "cell", "used_axes", item)
         .unionByName(parents.select(key, F.lit(0).alias("cell")), allowMissingColumns=True)
-        .repartition(shuffle_width(items.sparkSession), key, "cell")
+        .repartition(task_count(items), key, "cell")
         .groupBy(key, "cell")
         .agg(F.collect_list("item").alias("items"), F.max("used_axes").alias("used_axes"))
     )

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.operators.joins import lookup, matching, unmatched
-from haulbook.session import materialize, shuffle_width
+from haulbook.session import materialize, task_count
 from haulbook.sources.storage import scratch_folder
 
 TASK_EDGES = 200_000
@@ -53,14 +53,13 @@ def hops_from_origin(
     edges: DataFrame, groups: DataFrame, task_edges: int = TASK_EDGES
 ) -> DataFrame:
     """Add ``hops``, the fewest edges to its origin, to the result of :func:`connected_groups`."""
-    spark = edges.sparkSession
-    with scratch_folder(spark, "hops") as scratch:
+    with scratch_folder(edges.sparkSession, "hops") as scratch:
         placed = lookup(_simple(edges), groups.withColumnRenamed("node", "a"), "a", "inner")
         placed = materialize(placed, scratch)
         sizes = placed.groupBy("origin").count()
         total, largest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
         large = sizes.where(F.col("count") > task_edges)
-        packs = max(shuffle_width(spark), math.ceil(total / max(task_edges, 1)))
+        packs = max(task_count(placed), math.ceil(total / max(task_edges, 1)))
         if largest <= task_edges:
             return materialize(_hops_in_packs(placed, packs))
         near = _hops_in_packs(unmatched(placed, large, "origin"), packs)
@@ -141,7 +140,7 @@ def _hops_in_packs(edges: DataFrame, packs: int) -> DataFrame:
 
     kind = edges.schema["a"].dataType.simpleString()
     packed = edges.withColumn("pack", F.pmod(F.xxhash64("origin"), F.lit(packs)))
-    spread = packed.repartition(shuffle_width(edges.sparkSession), "pack")
+    spread = packed.repartition(task_count(edges), "pack")
     return spread.groupBy("pack").applyInPandas(measure, f"node {kind}, origin {kind}, hops int")
 
 

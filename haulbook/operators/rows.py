@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.functions.text import ColumnOrName
-from haulbook.session import shuffle_width
+from haulbook.session import task_count
 
 _SMALLEST_PIECE = 1024
 
@@ -54,7 +54,7 @@ def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     pieces = rows.withColumn("_from", F.explode(F.sequence(F.lit(0), F.col(copies) - 1, size)))
     in_piece = F.least(size, F.col(copies) - F.col("_from")).cast("int")
     return (
-        pieces.repartition(shuffle_width(rows.sparkSession), *pieces.columns)
+        pieces.repartition(task_count(rows), *pieces.columns)
         .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), in_piece)))
         .drop(copies, "_from", "_copy")
     )

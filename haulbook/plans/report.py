@@ -97,7 +97,7 @@ def _legs_with_charges(tables: Tables, selected: DataFrame) -> DataFrame:
     legs = tables.legs.withColumnRenamed("vr_total", "amount")
     legs = legs.withColumn("axis", F.lit(len(CHARGE_COLUMNS)))
     items = charge_items(tables.charges).unionByName(legs, allowMissingColumns=True)
-    items = matching(items, selected, "processo_id").distinct()
+    items = matching(items.distinct(), selected, "processo_id")
     return combinations(selected, items, "processo_id", [*CHARGE_COLUMNS, "leg"]).selectExpr(
         "processo_id",
         "leg.equipamento_tracao",

@@ -31,12 +31,16 @@ def build_session(app_name: str = "haulbook") -> SparkSession:
     return SparkSession.builder.appName(app_name).config(map=SETTINGS).getOrCreate()
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """The number of tasks for a stage whose work is far larger than its input.
+def task_count(source: DataFrame) -> int:
+    """The number of tasks for a stage whose work is far larger than its input, ``source``.
 
     Adaptive execution sizes tasks by input bytes, so it would merge such a stage into too few.
+    This is the session's number of shuffle partitions, or one per core for a small input.
     """
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spark = source.sparkSession
+    megabytes = int(str(source._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) >> 20
+    wanted = max(spark.sparkContext.defaultParallelism, megabytes)
+    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:

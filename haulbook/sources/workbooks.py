@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
 from haulbook.functions.text import ColumnOrName, as_column
-from haulbook.session import shuffle_width
+from haulbook.session import task_count
 from haulbook.sources.storage import Folder, replace_file, task_file_system
 from haulbook.sources.xlsx import NUMBER, TEXT, read_first_sheet, rows_markup, write_sheet
 
@@ -42,7 +42,7 @@ def read_sheets(files: DataFrame) -> DataFrame:
     """
     carried = files.drop("conteudo")
     schema = StructType([*carried.schema, *StructType.fromDDL(_SHEET_SCHEMA)])
-    spread = files.repartition(shuffle_width(files.sparkSession), *carried.columns)
+    spread = files.repartition(task_count(files), *carried.columns)
     return spread.mapInArrow(_unpack_files, schema)
 
 
@@ -52,8 +52,7 @@ def write_sheets(rows: DataFrame, root: str) -> None:
     Spark sorts the rows, and a task streams each of its files, at most one sheet's worth of rows,
     into the archive batch by batch.
     """
-    spark = rows.sparkSession
-    root_uri = Folder(spark, root).uri
+    root_uri = Folder(rows.sparkSession, root).uri
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, folder = task_file_system(root_uri)
@@ -63,7 +62,7 @@ def write_sheets(rows: DataFrame, root: str) -> None:
             yield pa.record_batch({"path": [path]})
 
     needed = rows.select("path", "linha", "cells", "kinds")
-    by_file = needed.repartition(shuffle_width(spark), "path")
+    by_file = needed.repartition(task_count(needed), "path")
     written = by_file.sortWithinPartitions("path", "linha").mapInArrow(pack, "path string")
     written.write.format("noop").mode("append").save()
 

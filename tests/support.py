@@ -64,6 +64,7 @@ def assert_matches_sql(result, folder, statement):
     """A DataFrame has the names, types and rows of a statement's result."""
     found, wanted = result.toArrow(), run_sql(folder, statement)
     assert found.column_names == wanted.column_names
-    assert duckdb.from_arrow(found).types == duckdb.from_arrow(wanted).types
+    with duckdb.connect() as connection:
+        assert connection.from_arrow(found).types == connection.from_arrow(wanted).types
     assert_rows(found, wanted)
     return found.num_rows

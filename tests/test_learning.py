@@ -124,26 +124,25 @@ def test_customer_segments(spark, source, reshuffled):
     assert_rows(learn_customer_segments(spark, reshuffled), segmented)
 
 
-def test_templates_propose_trip_cues_but_not_other_numbers(spark, make_tables):
-    notes = [
-        "VG - 5001 *01/02",
-        "vg -  5002 *03/04",
-        "Vg-5003 NF 77",
-        "VG: 5004",
-        "vg : 5005 NF 5006",
-    ]
-    notes += ["NF 88", "NF 5007", None]
+def test_templates_recur_and_propose_trip_cues_but_not_other_numbers(spark, make_tables):
+    expected = {
+        "VG - <N> <DAY>": ["VG - 5001 *01/02", "vg -  5002 *03/04", "Vg - 5003 *05/06"],
+        "VG: <N> <TEXT>": ["VG: 5004 late", "vg: 5005 NF 5006"],
+        "<TEXT> VG-<N>": ["taxa de descarga VG-5008", "DIARIA VG-5009"],
+        "NF <N>": ["NF 88", "NF 77", "NF 5007"],
+        "<TEXT>": [None, "said once"],
+    }
+    notes = [note for alike in expected.values() for note in alike]
     book = [shipment(n, "2025-01-01", note=note) for n, note in enumerate(notes)]
-    rows = {
-        row.template: row
-        for row in learn_note_templates(spark, make_tables(processo=book)).collect()
+    found = learn_note_templates(spark, make_tables(processo=book)).collect()
+    rows = {row.template: row for row in found}
+    assert {row.template: (row.shipments, row.example) for row in found} == {
+        template: (len(alike), alike[0]) for template, alike in expected.items()
     }
-    assert sum(row.shipments for row in rows.values()) == len(notes)
-    dated = rows["VG - <N> <DAY>"]
-    assert (dated.shipments, dated.with_trip, dated.recoverable) == (2, 1, 1)
+    assert (rows["VG - <N> <DAY>"].with_trip, rows["VG - <N> <DAY>"].recoverable) == (1, 2)
     assert rows["NF <N>"].proposed_pattern is None
-    pattern = rows["VG : <N> NF <N>"].proposed_pattern.replace("(?iU)", "(?i)")
-    assert re.search(pattern, notes[4])[1] == "5005"
+    pattern = rows["VG: <N> <TEXT>"].proposed_pattern.replace("(?iU)", "(?i)")
+    assert re.search(pattern, "NF 1 Vg : 42")[1] == "42"
 
 
 def test_a_shipment_that_is_odd_in_several_ways_ranks_first(spark, make_tables):
