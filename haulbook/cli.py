@@ -25,7 +25,7 @@ from haulbook.plans.folder_audit import FolderAudit
 from haulbook.plans.history import WaybillHistory
 from haulbook.plans.report import ReportRequest, export_quarters, run_report
 from haulbook.session import build_session
-from haulbook.sources.files import read_folders
+from haulbook.sources.files import read_folders, watch_folders
 from haulbook.sources.jdbc import Database, database_tables
 from haulbook.sources.tables import Tables, open_tables, read_rules
 from haulbook.streaming.billing import ChargeTotals, DailyBilling, LiveReport
@@ -112,11 +112,12 @@ def _history(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _analyse(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one analysis and write its result as a new table."""
-    analyses()[args.name](spark, _tables(spark, args)).write.parquet(args.output)
+    result = analyses()[args.name](spark, _tables(spark, args))
+    result.write.save(args.output, args.format, header=True)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Keep a stored result current from the Parquet files that land under FEEDS/<table>."""
+    """Keep a result current as Parquet files land in FEEDS/<table>, or workbooks under FEEDS."""
 
     def feed(table: str) -> DataFrame:
         return read_feed(spark, table, f"{args.feeds}/{table}", args.files_per_batch)
@@ -125,11 +126,11 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         job = LiveReport(spark, args.output, _tables(spark, args), _request(args))
         stream = feed("processo")
     elif args.job == "plate-check":
-        job = LivePlateCheck(spark, args.output, _tables(spark, args).legs)
+        job = LivePlateCheck(spark, args.output, _tables(spark, args))
         stream = job.feed(feed("processo"), feed("grid_viagem"))
     elif args.job == "audit":
         job = LiveFolderAudit(spark, args.output, read_rules(spark, args.rules), _names(args))
-        stream = feed("pasta_arquivo")
+        stream = watch_folders(spark, args.feeds)
     else:
         kind, table = _PLAIN_STREAMS[args.job]
         job, stream = kind(spark, args.output), feed(table)
@@ -153,7 +154,7 @@ def _parser() -> argparse.ArgumentParser:
     rules.add_argument("--source-name", default=SystemNames.source, help="used in the messages")
     rules.add_argument("--tracker-name", default=SystemNames.tracker, help="used in the messages")
     folders.add_argument("folders", nargs="+", help="folders of workbooks; subfolders are not read")
-    feeds.add_argument("--feeds", required=True, help="folder with a subfolder per arriving table")
+    feeds.add_argument("--feeds", required=True, help="folder under which the files arrive")
     feeds.add_argument("--every", help='keep running, with a batch every, say, "5 minutes"')
     feeds.add_argument("--files-per-batch", type=int, help="most files to take in one batch")
 
@@ -180,9 +181,9 @@ def _parser() -> argparse.ArgumentParser:
     command("close", _close, source, period, output)
     command("extract", _extract, database, period, output)
     command("history", _history, folders, output)
-    command("analyse", _analyse, source, output).add_argument(
-        "name", choices=sorted(analyses()), metavar="NAME", help="one of %(choices)s"
-    )
+    analyse = command("analyse", _analyse, source, output)
+    analyse.add_argument("name", choices=sorted(analyses()), metavar="NAME", help="%(choices)s")
+    analyse.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
     streams = command("stream", _stream).add_subparsers(dest="job", required=True)
     needs = {"report": [source, customer, period], "plate-check": [source], "audit": [rules]}
     for name in (*needs, *_PLAIN_STREAMS):

@@ -11,16 +11,19 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from haulbook.conventions import REPORT_FILE_PREFIX, TRACKER_FILE_PREFIX, WORKBOOK_SUFFIXES
 from haulbook.operators.joins import matching
-from haulbook.sources.storage import Folder, has_match, task_file_system
+from haulbook.session import task_count
+from haulbook.sources.storage import Folder, task_file_system
 
 FILE_KEY = ("pasta", "nome")
 
 _WORKBOOK_GLOB = "*{" + ",".join(WORKBOOK_SUFFIXES) + "}"
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 # Characters with a meaning in paths. The escape character itself comes first.
 _PATH_ESCAPES = "%:\\"
@@ -28,12 +31,12 @@ _PATH_ESCAPES = "%:\\"
 
 def is_report_file() -> Column:
     """Whether the name marks a report workbook."""
-    return _is_workbook(REPORT_FILE_PREFIX)
+    return F.col("nome").startswith(REPORT_FILE_PREFIX) & _is_workbook()
 
 
 def is_tracker_file() -> Column:
     """Whether the name marks an export of the trip tracker."""
-    return _is_workbook(TRACKER_FILE_PREFIX)
+    return F.col("nome").startswith(TRACKER_FILE_PREFIX) & _is_workbook()
 
 
 def tracker_names(files: DataFrame) -> DataFrame:
@@ -52,28 +55,30 @@ def read_folders(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     Spark's file source passes over empty files, but the audit must report them, so tasks list
     the folders for those.
     """
-    uris = sorted({Folder(spark, folder).uri for folder in folders})
-    patterns = [f"{_literal(uri)}/{_WORKBOOK_GLOB}" for uri in uris]
-    filled = _with_names(_binary_files(spark).load([p for p in patterns if has_match(spark, p)]))
-    listed = spark.createDataFrame(pa.table({"folder": uris}))
-    empty = listed.mapInArrow(_list_empty_files, "folder string, nome string, modified timestamp")
-    return (
-        filled.where(F.col("folder").isin(uris))
-        .unionByName(empty.where(_is_workbook("")).withColumn("content", F.lit(b"")))
-        .select(
-            F.regexp_replace("folder", r"\A[^/]*:/+", "/").alias("pasta"),
-            "nome",
-            F.col("modified").cast("timestamp_ntz").alias("modificado_em"),
-            F.col("content").alias("conteudo"),
-        )
+    places = {place.uri: place for place in (Folder(spark, folder) for folder in folders)}
+    patterns = [glob for place in places.values() for glob in place.globs(_WORKBOOK_GLOB)]
+    filled = spark.read.format("binaryFile").load(patterns)
+    listed = spark.createDataFrame(pa.table({"folder": list(places)}))
+    empty = listed.mapInArrow(_list_empty_workbooks, _BINARY_FILE_SCHEMA)
+    return _as_files(filled.where(_folder_uri().isin(*places)).unionByName(empty))
+
+
+def watch_folders(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the workbook files that appear at any depth under ``root``.
+
+    Spark reads each path once, so files must be moved into place complete and under a new name.
+    """
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    return _as_files(
+        reader.load(str(root), recursiveFileLookup=True, pathGlobFilter=_WORKBOOK_GLOB)
     )
 
 
 def output_path() -> Column:
     """Where a file's output goes, relative to an output root: its own folder and name.
 
-    Names come from data, so anything that could leave the root, hide the file or collide with
-    another path is percent-encoded. An absolute ``pasta`` is placed under the root as well.
+    Names come from data, so anything that could leave the root or hide the file is
+    percent-encoded. An absolute ``pasta`` is placed under the root like a relative one.
     """
     folder = F.regexp_replace(_escaped("pasta"), r"\A/", "")
     name = F.replace(_escaped("nome"), F.lit("/"), F.lit("%2F"))
@@ -83,19 +88,24 @@ def output_path() -> Column:
     return path
 
 
-def read_outputs(spark: SparkSession, root: str) -> DataFrame:
-    """The workbook files at any depth under ``root``, as ``path`` below it and ``conteudo``."""
-    folder = Folder(spark, root)
-    if not folder.names():
-        return spark.createDataFrame([], "path string, conteudo binary")
-    found = _binary_files(spark).option("recursiveFileLookup", True).load(_literal(folder.uri))
-    below = F.substr("path", F.lit(len(folder.uri) + 2))
-    return found.select(below.alias("path"), F.col("content").alias("conteudo"))
+def with_contents(files: DataFrame, root: str) -> DataFrame:
+    """Add ``conteudo``, the bytes at each ``path`` under ``root``. No folder is listed."""
+    root_uri = Folder(files.sparkSession, root).uri
 
+    def fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, folder = task_file_system(root_uri)
+        for batch in batches:
+            for index, path in enumerate(batch["path"].to_pylist()):
+                with system.open_input_file(f"{folder}/{path}") as stream:
+                    yield batch.slice(index, 1).append_column("conteudo", pa.array([stream.read()]))
 
-def _is_workbook(prefix: str) -> Column:
+    schema = StructType(list(files.schema)).add("conteudo", "binary")
+    return files.repartition(task_count(files), "path").mapInArrow(fetch, schema)
+
+
+def _is_workbook() -> Column:
     suffixes = "|".join(map(re.escape, WORKBOOK_SUFFIXES))
-    return F.col("nome").startswith(prefix) & F.col("nome").rlike(rf"(?:{suffixes})\z")
+    return F.col("nome").rlike(rf"(?:{suffixes})\z")
 
 
 def _escaped(name: str) -> Column:
@@ -105,30 +115,23 @@ def _escaped(name: str) -> Column:
     return text
 
 
-def _literal(path: str) -> str:
-    """Keep Spark from reading a path as a glob pattern."""
-    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
-
-
-def _binary_files(spark: SparkSession) -> DataFrameReader:
-    return spark.read.format("binaryFile").option("pathGlobFilter", _WORKBOOK_GLOB)
+def _folder_uri() -> Column:
+    return F.regexp_replace("path", r"/[^/]*\z", "")
 
 
-def _with_names(found: DataFrame) -> DataFrame:
+def _as_files(found: DataFrame) -> DataFrame:
     return found.select(
-        F.regexp_replace("path", r"/[^/]*\z", "").alias("folder"),
+        F.regexp_replace(_folder_uri(), r"\A[^/]*:/+", "/").alias("pasta"),
         F.substring_index("path", "/", -1).alias("nome"),
-        F.col("modificationTime").alias("modified"),
-        "content",
+        F.col("modificationTime").cast("timestamp_ntz").alias("modificado_em"),
+        F.col("content").alias("conteudo"),
     )
 
 
-def _list_empty_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for uri in batch["folder"].to_pylist():
-            system, path = task_file_system(uri)
-            for entry in system.get_file_info(fs.FileSelector(path)):
-                if entry.is_file and entry.size == 0:
-                    yield pa.record_batch(
-                        {"folder": [uri], "nome": [entry.base_name], "modified": [entry.mtime]}
-                    )
+def _list_empty_workbooks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for uri in (uri for batch in batches for uri in batch["folder"].to_pylist()):
+        system, folder = task_file_system(uri)
+        for entry in system.get_file_info(fs.FileSelector(folder)):
+            if entry.size == 0 and entry.base_name.endswith(WORKBOOK_SUFFIXES):
+                found = {"path": f"{uri}/{entry.base_name}", "modificationTime": entry.mtime}
+                yield pa.RecordBatch.from_pylist([{**found, "length": 0, "content": b""}])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
@@ -19,7 +20,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         context = spark.sparkContext
-        self._path = context._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._to_path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._to_path(str(path))
         self._system = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
     @property
@@ -33,17 +35,19 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def globs(self, pattern: str) -> list[str]:
+        """What to hand to a Spark reader for the entries that match ``pattern``.
+
+        That is one glob, or none if nothing matches, because Spark would refuse it then.
+        """
+        glob = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", self.uri) + f"/{pattern}"
+        return [glob] if self._system.globStatus(self._to_path(glob)) else []
+
     def touch(self, name: str) -> None:
         """Create an empty file, which must not exist yet."""
         self._system.create(self._path.suffix(f"/{name}"), False).close()
 
 
-def has_match(spark: SparkSession, pattern: str) -> bool:
-    """Whether a glob pattern matches anything. Spark refuses to load one that does not."""
-    place = Folder(spark, pattern)
-    return bool(place._system.globStatus(place._path))
-
-
 @contextmanager
 def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """A new shared folder for intermediate tables, removed when the block ends."""

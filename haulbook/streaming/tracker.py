@@ -65,10 +65,11 @@ class TripPlates(StreamJob):
 
 
 class LivePlateCheck(StreamJob):
-    """The plate check while shipments and tracker rows arrive in any order; legs are static.
+    """The plate check while shipments and tracker rows arrive in any order.
 
-    Start it with :meth:`feed`. A shipment gets its verdicts on arrival. They are revised whenever
-    its trip's first tracker row arrives, or an even earlier row takes that one's place.
+    Start it with :meth:`feed`. On arrival a shipment gets a verdict for each leg that ``tables``
+    then has. The verdicts are revised whenever its trip's first tracker row arrives, or an even
+    earlier row takes that one's place.
     """
 
     _LEG = ("trip_key", "processo_id", "plate")
@@ -77,9 +78,9 @@ class LivePlateCheck(StreamJob):
         " status string"
     )
 
-    def __init__(self, spark: SparkSession, root: str, legs: DataFrame):
+    def __init__(self, spark: SparkSession, root: str, tables: Tables):
         super().__init__(spark, root)
-        self._legs = legs
+        self._tables = tables
         first_row = "trip_key string, linha bigint, tracker_plate string"
         self._trips = UpsertTable(spark, f"{root}/trips", first_row, ["trip_key"], _near_trips())
         self._verdicts = UpsertTable(
@@ -102,7 +103,7 @@ class LivePlateCheck(StreamJob):
         self._trips.upsert(changed, number)
 
         shipments = batch.dropna(subset="processo_id").select("processo_id", "trip_key")
-        legs = children_of(shipments, self._legs, "processo_id")
+        legs = children_of(shipments, self._tables.legs, "processo_id")
         arrived = (
             join_children(shipments, legs, "processo_id")
             .withColumn("plate", clean_plate("equipamento_tracao"))

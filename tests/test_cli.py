@@ -1,12 +1,17 @@
 """The command line, from tables to a workbook to its audited version."""
 
 import json
+from pathlib import Path
 
 import pytest
 
 from haulbook import cli
+from haulbook.sources.tables import read_rules
+from haulbook.streaming.folders import LiveFolderAudit
+from tests.odd_folders import REPORT, TRACKER
 from tests.scenario import RULE, TABLES
-from tests.spreadsheets import read_sheet, workbook
+from tests.spreadsheets import audit_rows, file, read_sheet, workbook
+from tests.support import assert_rows
 
 
 def test_an_impossible_date_is_refused_before_anything_is_read(capsys):
@@ -37,3 +42,18 @@ def test_an_analysis_is_run_by_name(spark, make_tables, tmp_path):
         f"analyse trips_not_tracked --tables {make_tables(**TABLES)} --output {tmp_path}/o".split()
     )
     assert [row.viagem for row in spark.read.parquet(f"{tmp_path}/o").collect()] == [102]
+
+
+def test_a_watched_folder_is_audited_when_its_tracker_lands(spark, tmp_path):
+    desk, results, rules = tmp_path / "desk", tmp_path / "results", tmp_path / "rules.json"
+    rules.write_text(json.dumps([RULE]))
+    (desk / "lote 1").mkdir(parents=True)
+    files = [
+        file(str(desk / "lote 1"), name, content)
+        for name, content in (("CONSULTA ç.xlsx", REPORT), ("Grid.xlsx", TRACKER))
+    ]
+    for one in files:
+        Path(one["pasta"], one["nome"]).write_bytes(one["conteudo"])
+        cli.main(f"stream audit --feeds {desk} --rules {rules} --output {results}".split())
+    stored = LiveFolderAudit(spark, results, read_rules(spark, str(rules))).read()
+    assert_rows(stored, audit_rows(files, [RULE]))

@@ -130,7 +130,7 @@ def test_trip_plates(spark, dirty_dir, deliver, root):
 
 
 def test_plate_verdicts_are_revised(spark, dirty_dir, deliver, root):
-    job = LivePlateCheck(spark, root, open_tables(spark, dirty_dir).legs)
+    job = LivePlateCheck(spark, root, open_tables(spark, dirty_dir))
     feeds = {name: halves(read_rows(dirty_dir, name)) for name in ("processo", "grid_viagem")}
     assert_matches_sql(deliver(job, job.feed, **feeds), dirty_dir, PLATE_RECONCILE)
 

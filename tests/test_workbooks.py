@@ -8,7 +8,7 @@ from pyarrow import fs
 from pyspark.sql import functions as F
 
 from haulbook.sources import xlsx
-from haulbook.sources.files import output_path, read_folders, read_outputs
+from haulbook.sources.files import output_path, read_folders, with_contents
 from haulbook.sources.storage import replace_file
 from haulbook.sources.workbooks import read_sheets, write_sheets
 from tests.spreadsheets import package, workbook
@@ -79,7 +79,8 @@ def test_sheets_survive_a_round_trip(spark, configure, tmp_path):
     schema = "path string, linha bigint, cells array<string>, kinds string"
     write_sheets(frame(spark, schema, rows[::-1]), tmp_path)
     assert zipfile.ZipFile(tmp_path / "wide.xlsx").testzip() is None
-    assert_rows(read_sheets(read_outputs(spark, tmp_path)).drop("header", "error"), rows)
+    files = with_contents(frame(spark, schema, rows).select("path").distinct(), tmp_path)
+    assert_rows(read_sheets(files).drop("header", "error"), rows)
 
 
 def test_a_failed_write_leaves_the_earlier_file(tmp_path):
