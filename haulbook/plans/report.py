@@ -82,7 +82,8 @@ def candidate_rows(tables: Tables, selected: DataFrame) -> DataFrame:
     shipments = lookups.with_line_name(selected, tables, "nm_local_op")
     shipments = lookups.with_latest_invoice(lookups.with_waybill(shipments, tables), tables)
     lines = lookups.plate_lines(tables)
-    rows = lookup(_legs_with_charges(tables, selected), shipments, "processo_id", "inner")
+    # Every row has its shipment. The join is outer so that the multiplied side is never broadcast.
+    rows = lookup(_legs_with_charges(tables, selected), shipments, "processo_id")
     rows = join_effective(rows, lines, "equipamento_tracao", spread_by="processo_id")
 
     has_charge = F.coalesce(*CHARGE_COLUMNS).isNotNull()

@@ -12,6 +12,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import groupby, islice
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ _SHEET_SCHEMA = (
     "linha bigint, cells array<string>, kinds string, header array<string>, error string"
 )
 _ROWS_PER_BATCH = 4096
+_ROWS_PER_BLOCK = 128
 
 # Spreadsheets keep 15 digits of a number, so longer ids are written as text.
 _LARGEST_EXACT_NUMBER = 10**15 - 1
@@ -49,21 +51,26 @@ def read_sheets(files: DataFrame) -> DataFrame:
 def write_sheets(rows: DataFrame, root: str) -> None:
     """Write sheet rows as one workbook per ``path`` (relative to ``root``), replacing each whole.
 
-    Spark sorts the rows, and a task streams each of its files, at most one sheet's worth of rows,
-    into the archive batch by batch.
+    Rows are turned into blocks of markup where they lie, in parallel. Spark brings each file's
+    blocks together in order, at most one sheet's worth, and a task only streams them into the zip.
     """
     root_uri = Folder(rows.sparkSession, root).uri
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, folder = task_file_system(root_uri)
-        for path, pieces in groupby(_markup_by_path(batches), itemgetter(0)):
+        blocks = (block for batch in batches for block in batch.to_pylist())
+        for path, of_file in groupby(blocks, itemgetter("path")):
             with replace_file(system, f"{folder}/{path}") as stream:
-                write_sheet(stream, map(itemgetter(1), pieces))
+                write_sheet(stream, map(itemgetter("markup"), of_file))
             yield pa.record_batch({"path": [path]})
 
     needed = rows.select("path", "linha", "cells", "kinds")
-    by_file = needed.repartition(task_count(needed), "path")
-    written = by_file.sortWithinPartitions("path", "linha").mapInArrow(pack, "path string")
+    written = (
+        needed.mapInArrow(_markup_blocks, "path string, linha bigint, markup binary")
+        .repartition(task_count(needed), "path")
+        .sortWithinPartitions("path", "linha")
+        .mapInArrow(pack, "path string")
+    )
     written.write.format("noop").mode("append").save()
 
 
@@ -184,8 +191,13 @@ def _to_arrow(rows: list[tuple]) -> pa.RecordBatch:
     return pa.record_batch(list(zip(*rows)), schema=schema)
 
 
-def _markup_by_path(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, str]]:
+def _markup_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One output row for each run of consecutive rows of a file, under its first row's number."""
     for batch in batches:
-        markup = rows_markup(batch["linha"], batch["cells"], batch["kinds"])
-        for path, of_file in groupby(zip(batch["path"].to_pylist(), markup), itemgetter(0)):
-            yield path, "".join(map(itemgetter(1), of_file))
+        paths, numbers = (batch[name].to_numpy(zero_copy_only=False) for name in ("path", "linha"))
+        opens = numbers % _ROWS_PER_BLOCK == 0
+        opens[:1] = True
+        opens[1:] |= (paths[1:] != paths[:-1]) | (numbers[1:] != numbers[:-1] + 1)
+        firsts = np.flatnonzero(opens)
+        markup = rows_markup(batch["linha"], batch["cells"], batch["kinds"], firsts)
+        yield batch.select(["path", "linha"]).take(firsts).append_column("markup", markup)

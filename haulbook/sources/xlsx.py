@@ -96,25 +96,29 @@ def read_first_sheet(content: bytes) -> Iterator[tuple[int, list[str | None], st
                 yield number, values, kinds
 
 
-def rows_markup(numbers: pa.Array, cells: pa.ListArray, kinds: pa.Array) -> list[str]:
-    """The ``<row>`` element of each row in a batch. A row has one kind per cell, blank or not."""
+def rows_markup(
+    numbers: pa.Array, cells: pa.ListArray, kinds: pa.Array, firsts: np.ndarray
+) -> pa.Array:
+    """The ``<row>`` elements of a batch, joined into one block from each index in ``firsts``.
+
+    A row has one kind for each of its cells, blank or not.
+    """
     widths = pc.list_value_length(cells).to_numpy()
-    starts = np.concatenate([[0], np.cumsum(widths)]).astype(np.int32)
+    row_starts = np.cumsum(widths) - widths
     row = np.repeat(np.arange(len(widths)), widths)
-    names = pa.array(map(_column_name, range(widths.max(initial=0))), pa.string())
+    column = np.arange(len(row)) - row_starts[row]
+    letters = pa.array(map(_column_name, range(widths.max(initial=0))), pa.string()).take(column)
     cell_kinds = pa.array(list("".join(kinds.to_pylist())), pa.string())
     kind = pc.index_in(cell_kinds, pa.array(_CELL_TAGS))
     opening, closing = (pa.array(tags).take(kind) for tags in zip(*_CELL_TAGS.values()))
-    numbers = numbers.cast(pa.string())
-    address = names.take(np.arange(len(row)) - starts[row]), numbers.take(row)
-    marked = pc.binary_join_element_wise(
-        '<c r="', *address, opening, _escape(cells.flatten().cast(pa.string())), closing, ""
-    )
-    joined = pc.binary_join(pa.ListArray.from_arrays(starts, marked.fill_null("")), "")
-    return pc.binary_join_element_wise('<row r="', numbers, '">', joined, "</row>", "").to_pylist()
+
+    numbers, texts = numbers.cast(pa.string()), _escape(cells.flatten().cast(pa.string()))
+    elements = _concat('<c r="', letters, numbers.take(row), opening, texts, closing).fill_null("")
+    rows = _concat('<row r="', numbers, '">', _join_runs(elements, row_starts), "</row>")
+    return _join_runs(rows, firsts).cast(pa.binary())
 
 
-def write_sheet(stream: BinaryIO, rows: Iterable[str]) -> None:
+def write_sheet(stream: BinaryIO, rows: Iterable[bytes]) -> None:
     """Write a workbook whose only sheet consists of the given ``<row>`` elements."""
     pieces, opening, size = iter(rows), [], 0
     while size < _PLAIN_ZIP_SIZE and (markup := next(pieces, None)) is not None:
@@ -127,7 +131,7 @@ def write_sheet(stream: BinaryIO, rows: Iterable[str]) -> None:
         with archive.open(_SHEET_PART, "w", force_zip64=size >= _PLAIN_ZIP_SIZE) as part:
             part.write(f'{_DECLARATION}<worksheet xmlns="{_MAIN}"><sheetData>'.encode())
             for markup in chain(opening, pieces):
-                part.write(markup.encode())
+                part.write(markup)
             part.write(b"</sheetData></worksheet>")
 
 
@@ -199,6 +203,15 @@ def _column_name(index: int) -> str:
     return (_column_name(before - 1) if before else "") + chr(ord("A") + last)
 
 
+def _concat(*parts: pa.Array | str) -> pa.Array:
+    return pc.binary_join_element_wise(*parts, "")
+
+
+def _join_runs(texts: pa.Array, starts: np.ndarray) -> pa.Array:
+    bounds = np.append(starts, len(texts)).astype(np.int32)
+    return pc.binary_join(pa.ListArray.from_arrays(bounds, texts), "")
+
+
 def _escape(texts: pa.Array) -> pa.Array:
     def spell(match: re.Match) -> str:
         return _ENTITIES.get(match[0]) or f"_x{ord(match[0]):04X}_"

@@ -103,10 +103,11 @@ class ChargeTotals(StreamJob):
         code = F.col("comp_valor_id")
         unreported = F.when(code.isNull() | ~code.isin(*CHARGE_CODES), F.col("vl_comp"))
         sums = *charge_sums(), total(unreported).alias("unreported")
-        by_shipment = batch.dropna(subset="processo_id").groupBy("processo_id")
-        added = materialize(by_shipment.agg(F.count("*").alias("lines"), *sums), scratch)
         totals = (
-            added.unionByName(self._totals.rows_for(added, "processo_id"))
+            batch.dropna(subset="processo_id")
+            .groupBy("processo_id")
+            .agg(F.count("*").alias("lines"), *sums)
+            .unionByName(self._totals.rows_for(batch, "processo_id"))
             .groupBy("processo_id")
             .agg(*[F.sum(name).alias(name) for name in ("lines", *self._AMOUNTS)])
         )

@@ -5,146 +5,156 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 SHIPMENTS = 400
+NBSP = "\N{NO-BREAK SPACE}"
 
-PLATES = [
-    *["ABC-1234", "abc1234", " ABC 1234\t", "ABC1C34", "ABC-1235", "ABC.1234", "ABD-1235"],
-    *["ABC-123", "XYZ-9876", "XYZ9876\N{NO-BREAK SPACE}", "XYZ9I76", "QRS-0001", "", "nan", "-"],
-]
-OPENINGS = ["", "", "DIARIA ", "Diária\t", " pernoite\n", "ISENÇÃO ", "isenção ICMS ", "A", "Weiß "]
-MENTIONS = [
-    "VG - {}",
-    "VG - {}",
-    "VG–{}",
-    "VG\N{EM SPACE}-\N{NO-BREAK SPACE}00{}",
-    "vg - {}",
-    "VG {}",
+# Choices are separated by bars. One that is listed twice is drawn twice as often.
+PLATES = (
+    "ABC-1234|abc1234| ABC 1234\t|ABC1C34|ABC-1235|ABC.1234|ABD-1235|ABC-123"
+    f"|XYZ-9876|XYZ9876{NBSP}|XYZ9I76|QRS-0001||nan|-"
+).split("|")
+REGISTERED_PLATES = "ABC-1234|ABC-1234|abc1234|abc1234|ABC-123|XYZ-9876|".split("|")
+OPENINGS = "||DIARIA |Diária\t| pernoite\n|ISENÇÃO |isenção ICMS |A|Weiß ".split("|")
+MENTIONS = f"VG - #|VG - #|VG–#|VG{NBSP}-{NBSP}00#|vg - #|VG #".split("|")
+ENDINGS = "|| *05/03| *31/02 *01/01| *29/02| *31/12| *5/3| ORIGEM VG - #".split("|")
+ODD_NOTES = f"| \t|VG|VG VG|VG - {'9' * 21} VG - 3 VG - 70|{'x' * 3000} VG-4".split("|")
+TRACKER_IDS = "#|#|#.0| # |00#|-#|#.50|1.#|#-1|1.2.#|n/d|0".split("|")
+STATUSES = "01|01|01|01|01|01|02|02|03|1|01 ".split("|")
+AMOUNTS = list(map(Decimal, "0|0.01|1|3|2.67|-50|100|100|333.33|1000|99999.99|100000".split("|")))
+
+# Days at the edges of the standing period, of months and of the aging buckets.
+DAYS = [
+    date.fromisoformat(day)
+    for day in (
+        "2024-01-31|2024-02-01|2024-02-08|2024-02-29|2024-09-03|2025-01-02"
+        "|2025-10-02|2025-11-01|2025-11-30|2025-12-01|2025-12-31|2026-01-01"
+    ).split("|")
 ]
-ENDINGS = ["", "", " *05/03", " *31/02 *01/01", " *29/02", " *31/12", " *5/3", " ORIGEM VG - {}"]
-ODD_NOTES = ["", " \t", "VG", "VG VG", "VG - " + "9" * 21 + " VG - 3 VG - 70", "x" * 3000 + " VG-4"]
-TRACKER_IDS = [
-    "{}",
-    "{}",
-    "{}.0",
-    " {} ",
-    "00{}",
-    "-{}",
-    "{}.50",
-    "1.{}",
-    "{}-1",
-    "1.2.{}",
-    "n/d",
-    "0",
+OFFSETS = [timedelta(0), timedelta(0), timedelta(days=1, microseconds=-1), timedelta(days=-3)]
+
+CUSTOMERS = [
+    (1, "QUINZARO A", "C-1"),
+    (2, "quinzaro b", "C-2"),
+    (3, "Quinzáro", "C-3"),
+    (4, "50%_off ", "C-4"),
+    (5, "Moinho Quinzaro " + "x" * 100, "C-5"),
+    (6, "Other", "C-6"),
+    (7, "Quinzaro", None),
+    (8, None, "1."),
 ]
-AMOUNTS = ["0", "0.01", "1", "3", "2.67", "-50", "100", "100", "333.33", "1000", "99999.99", "1E5"]
-DAYS = [
-    *[date(2024, 1, 31), date(2024, 2, 1), date(2024, 2, 8), date(2024, 2, 29), date(2024, 9, 3)],
-    *[date(2025, 1, 2), date(2025, 10, 2), date(2025, 11, 1), date(2025, 11, 30)],
-    *[date(2025, 12, 1), date(2025, 12, 31), date(2026, 1, 1)],
+
+LISTS = [
+    (1, "filial", "B-1"),
+    (2, "filial", "B-2"),
+    (3, "filial", None),
+    (1, "config_processo"),
+    (2, "config_processo"),
+    (1, "tipo_negocio", None, "DRY"),
+    (2, "tipo_negocio", None, "BULK"),
+    (3, "tipo_negocio", None, "DRY"),
+    (4, "tipo_negocio", None, None),
 ]
-NAMES = [
-    "QUINZARO A",
-    "quinzaro b",
-    "Quinzáro",
-    "50%_off ",
-    "Moinho Quinzaro " + "x" * 100,
-    "Other",
+
+FILE_NAMES = [
+    "CONSULTA_1-2-2023_a_28/02/2023.xlsx",
+    "CONSULTA_5-2-2023_a_6-2-2023.xlsx",
+    "CONSULTA_4-3-2023_a_4-3-2023.xlsx",
+    "CONSULTA_02-03-2023_a_01-03-2023 (2).xls",
+    "CONSULTA_31-02-2023_a_01-03-23.xlsx",
+    "CONSULTA_2023-02-01_a_01-01-0000.xlsx",
+    "CONSULTA.xlsx",
+    "consulta.xlsx",
+    "CONSULTA.XLSX",
+    "Grid_b.xls",
+    "Grid_B.xlsx",
+    "Grid.csv",
 ]
 
 
+class Dice(random.Random):
+    """Draws values, of which about one in twelve is null."""
+
+    def pick(self, values):
+        return None if self.random() < 0.08 else self.choice(values)
+
+    def key(self, highest):
+        return self.pick(range(1, highest + 1))
+
+    def moment(self):
+        day = self.pick(DAYS)
+        return day and datetime(day.year, day.month, day.day) + self.choice(OFFSETS)
+
+    def numbered(self, forms, lowest, highest):
+        return self.choice(forms).replace("#", str(self.randint(lowest, highest)))
+
+    def note(self):
+        written = "".join(self.numbered(forms, 0, 59) for forms in (OPENINGS, MENTIONS, ENDINGS))
+        return self.pick([written] * 40 + ODD_NOTES)
+
+    def shipment(self, number):
+        return {
+            "id": number,
+            "dt_processo": self.moment(),
+            "tp_situacao": self.pick(STATUSES),
+            "filial_id": self.pick([1, 1, 1, 2, 3, 9]),
+            "config_id": self.pick([1, 1, 2, 2, 9]),
+            "tipo_negocio_id": self.key(5),
+            "pessoa_cliente_id": self.choice([1, self.key(9)]),
+            "cte_id": self.key(70),
+            "finreceber_id": self.key(120),
+            "vr_receber": self.pick(AMOUNTS),
+            "dc_observacao": self.note(),
+        }
+
+    def leg(self, _):
+        shipment = self.key(2 if self.random() < 0.15 else SHIPMENTS + 20)
+        return shipment, self.pick(PLATES), self.pick(AMOUNTS)
+
+    def charge(self, _):
+        code = self.pick([1, 1, 1, 2, 2, 3, 4, 7, 22, 99])
+        return self.key(SHIPMENTS + 20), code, self.pick(AMOUNTS)
+
+    def assignment(self, _):
+        return self.key(14), self.key(5), self.pick(DAYS), self.pick([*DAYS, None])
+
+    def rule(self, number):
+        return {
+            "id": number,
+            "tabela": "regra",
+            "nr_cnpj": self.pick(["B-1", "B-2"]),
+            "nm_cliente": self.pick([f"{name} {tax}"[:100] for _, name, tax in CUSTOMERS[:5]]),
+            "operacao": self.pick([f"OPERATION {number}"]),
+            "prefixos": self.pick([["VG", "ISENÇÃO"], ["ISENÇÃO"], [], [None]]),
+            "sufixo": self.pick([f"ENDING {number}"]),
+        }
+
+    def sighting(self, number):
+        shuffled_position = number * 37 % 161
+        exported_id = self.pick([self.numbered(TRACKER_IDS, 5, 75)])
+        return shuffled_position, exported_id, self.pick(PLATES), self.moment()
+
+
 def dirty_tables(seed):
-    """Rows for every source table. About one value in twelve is null."""
-    rng = random.Random(seed)
-
-    def pick(values):
-        return None if rng.random() < 0.08 else rng.choice(values)
-
-    def money():
-        return pick([Decimal(amount).quantize(Decimal("0.01")) for amount in AMOUNTS])
-
-    def moment():
-        offsets = [
-            timedelta(0),
-            timedelta(0),
-            timedelta(days=1, microseconds=-1),
-            timedelta(days=-3),
-        ]
-        day = pick(DAYS)
-        return day and datetime(day.year, day.month, day.day) + rng.choice(offsets)
-
-    def note():
-        written = "".join(
-            rng.choice(parts).format(rng.randrange(60)) for parts in (OPENINGS, MENTIONS, ENDINGS)
-        )
-        return pick([written] * 40 + ODD_NOTES)
-
-    def times(count, row):
+    """Rows for every source table."""
+    dice = Dice(seed)
+
+    def rows(count, row):
         return [row(number) for number in range(1, count + 1)]
 
-    ids = range(1, SHIPMENTS + 20)
-    statuses = ["01"] * 6 + ["02", "02", "03", "1", "01 "]
-    customers = times(6, lambda n: (n, NAMES[n - 1], f"C-{n}")) + [
-        (7, "Quinzaro", None),
-        (8, None, "1."),
-    ]
-    labels = [f"{name} {tax_id}"[:100] for _, name, tax_id in customers[:5]]
-    rules = times(
-        14,
-        lambda n: {
-            "id": n,
-            "tabela": "regra",
-            "nr_cnpj": pick(["B-1", "B-2"]),
-            "nm_cliente": pick(labels),
-            "operacao": pick([f"OPERATION {n}"]),
-            "prefixos": pick([["VG", "ISENÇÃO"], ["ISENÇÃO"], [], [None]]),
-            "sufixo": pick([f"ENDING {n}"]),
-        },
-    )
-    names = [
-        *["CONSULTA_1-2-2023_a_28/02/2023.xlsx", "CONSULTA_02-03-2023_a_01-03-2023 (2).xls"],
-        *["CONSULTA_31-02-2023_a_01-03-23.xlsx", "CONSULTA_2023-02-01_a_01-01-0000.xlsx"],
-        *["CONSULTA_5-2-2023_a_6-2-2023.xlsx", "CONSULTA_4-3-2023_a_4-3-2023.xlsx"],
-        *["CONSULTA.xlsx", "consulta.xlsx", "CONSULTA.XLSX"],
-        *["Grid_b.xls", "Grid_B.xlsx", "Grid.csv"],
-    ]
     return {
-        "processo": times(
-            SHIPMENTS,
-            lambda n: (
-                *(n, moment(), pick(statuses), pick([1, 1, 1, 2, 3, 9]), pick([1, 1, 2, 2, 9])),
-                *(pick(range(1, 6)), pick([1] * 8 + list(range(2, 10))), pick(range(1, 70))),
-                *(pick(range(1, 120)), money(), note()),
-            ),
-        ),
-        "processo_rodoviario": times(
-            700, lambda _: (pick([*ids, *[1, 2] * 30]), pick(PLATES), money())
-        ),
-        "processo_comp_valor_c": times(
-            1300, lambda _: (pick(ids), pick([1, 1, 1, 2, 2, 3, 4, 7, 22, 99]), money())
-        ),
-        "cte": times(60, lambda n: (n, pick(range(1, 40)), pick([1, 1, 2, 3, 9]))),
-        "pessoa": customers,
-        "view_equipamento": times(12, lambda n: (n, pick(PLATES[:2] * 2 + PLATES[7:9] + [""]))),
-        "equipamento_negocio": times(
-            30, lambda _: (pick(range(2, 15)), pick(range(1, 6)), pick(DAYS), pick([*DAYS, None]))
-        ),
-        "finreceber_parcela": times(150, lambda n: (n, pick(range(1, 100)))),
-        "fatura_receber_parcela": times(130, lambda _: (pick(range(1, 90)), pick(range(1, 160)))),
-        "cadastro": [
-            *[(n, "filial", tax_id) for n, tax_id in ((1, "B-1"), (2, "B-2"), (3, None))],
-            *[(n, "config_processo") for n in (1, 2)],
-            *times(4, lambda n: (n, "tipo_negocio", None, ["DRY", "BULK", "DRY", None][n - 1])),
-            *rules,
-        ],
-        "grid_viagem": times(
-            160,
-            lambda n: (
-                *(n * 37 % 161, pick([rng.choice(TRACKER_IDS).format(rng.randrange(5, 75))])),
-                *(pick(PLATES), moment()),
-            ),
-        ),
+        "processo": rows(SHIPMENTS, dice.shipment),
+        "processo_rodoviario": rows(700, dice.leg),
+        "processo_comp_valor_c": rows(1300, dice.charge),
+        "cte": rows(60, lambda n: (n, dice.key(40), dice.pick([1, 1, 2, 3, 9]))),
+        "pessoa": CUSTOMERS,
+        "view_equipamento": rows(12, lambda n: (n, dice.pick(REGISTERED_PLATES))),
+        "equipamento_negocio": rows(30, dice.assignment),
+        "finreceber_parcela": rows(150, lambda n: (n, dice.key(100))),
+        "fatura_receber_parcela": rows(130, lambda _: (dice.key(90), dice.key(160))),
+        "cadastro": LISTS + rows(14, dice.rule),
+        "grid_viagem": rows(160, dice.sighting),
         "pasta_arquivo": [
-            (folder, name, datetime(2023, 5, 1), b"x" * rng.randrange(4))
+            (folder, name, datetime(2023, 5, 1), b"x" * dice.randrange(4))
             for folder, count in (("a", 12), ("a/old", 9), ("b", 10))
-            for name in names[:count]
+            for name in FILE_NAMES[:count]
         ],
     }

@@ -1,5 +1,6 @@
 """The report job and the audit of its rows, on a book whose results were worked out by hand."""
 
+from datetime import date
 from decimal import Decimal
 
 import pytest
@@ -8,7 +9,13 @@ from pyspark.errors import PySparkException
 from haulbook.conventions import REPORT_HEADER
 from haulbook.operators.reconcile import SystemNames
 from haulbook.plans.audit import audit_rows, run_report_audit, summarize
-from haulbook.plans.report import ReportRequest, export_quarters, report_order, run_report
+from haulbook.plans.report import (
+    ReportRequest,
+    export_quarters,
+    report_order,
+    report_rows,
+    run_report,
+)
 from haulbook.plans.stages.files import exported_report
 from haulbook.sources.tables import open_tables
 from tests.scenario import CUSTOMER, REQUEST, TABLES, shipment
@@ -130,6 +137,29 @@ def test_repeats_multiply_copies_merge_and_zero_divisors_are_counted(spark, make
     assert run.counts["zero_divisors"] == 1
 
 
+def test_each_vehicle_of_a_plate_gives_its_lines_or_a_blank(spark, make_tables):
+    fleet = {
+        "view_equipamento": [(1, "ABC-1234"), (2, "ABC-1234"), (3, "xyz-9876")],
+        "equipamento_negocio": [
+            (1, 1, date(2025, 1, 15), None),
+            (2, 1, date(2025, 1, 1), date(2025, 1, 15)),
+            (3, 1, date(2025, 1, 1), None),
+        ],
+        "cadastro": [*TABLES["cadastro"], (1, "tipo_negocio", None, "DRY")],
+    }
+    rows = report_rows(open_tables(spark, make_tables(**TABLES | fleet)), REQUEST)
+    assert_rows(
+        rows.select("dt_processo", "equipamento_tracao", "nm_negocio"),
+        [
+            ("15-01-2025", "ABC-1234", "DRY"),
+            ("15-01-2025", "XYZ-9876", None),
+            ("20-01-2025", "ABC-1234", "DRY"),
+            ("20-01-2025", "ABC-1234", None),
+            ("01-02-2025", None, None),
+        ],
+    )
+
+
 def test_awkward_notes_and_long_numbers_read_back_unchanged(spark, make_tables):
     note = " <b>a & b</b>\r\n\x01 _x0041_ 🚚 VG-9223372036854775807\t"
     folder = make_tables(**TABLES | {"processo": [shipment(9, "2025-01-02", note=note)]})

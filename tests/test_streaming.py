@@ -80,8 +80,8 @@ def grouped(rows, key):
 def test_report_stores_a_row_of_two_batches_once(spark, make_tables, deliver, root):
     tables = dirty_tables(seed=1)
     first, second = halves(tables["processo"])
-    twins = [(number + 1000, *rest) for number, *rest in first]
-    first, second = first + twins, second + [(number + 1000, *rest) for number, *rest in twins]
+    second += [row | {"id": row["id"] + 2000} for row in first]
+    first += [row | {"id": row["id"] + 1000} for row in first]
     folder = make_tables(**tables | {"processo": first + second})
     job = LiveReport(spark, root, open_tables(spark, folder), STANDING_REQUEST)
     assert_matches_sql(deliver(job, processo=(first, second)), folder, BILLING_REPORT)

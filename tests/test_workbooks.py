@@ -1,5 +1,6 @@
 """Reading and writing workbooks, and finding them in folders."""
 
+import io
 import os
 import zipfile
 
@@ -83,6 +84,14 @@ def test_sheets_survive_a_round_trip(spark, configure, tmp_path):
     assert_rows(read_sheets(files).drop("header", "error"), rows)
 
 
+def test_a_sheet_in_the_large_zip_format_reads_back(monkeypatch):
+    monkeypatch.setattr(xlsx, "_PLAIN_ZIP_SIZE", 40)
+    stream = io.BytesIO()
+    xlsx.write_sheet(stream, [b"<row><c><v>%d</v></c></row>" % n for n in range(1, 6)])
+    read = list(xlsx.read_first_sheet(stream.getvalue()))
+    assert read == [(n, [str(n)], "n") for n in range(1, 6)]
+
+
 def test_a_failed_write_leaves_the_earlier_file(tmp_path):
     target = tmp_path / "report.xlsx"
     target.write_bytes(b"earlier")
