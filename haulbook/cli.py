@@ -27,6 +27,7 @@ from haulbook.plans.report import ReportRequest, export_quarters, run_report
 from haulbook.session import build_session
 from haulbook.sources.files import read_folders, watch_folders
 from haulbook.sources.jdbc import Database, database_tables
+from haulbook.sources.storage import job_scope
 from haulbook.sources.tables import Tables, open_tables, read_rules
 from haulbook.streaming.billing import ChargeTotals, DailyBilling, LiveReport
 from haulbook.streaming.folders import LiveFolderAudit
@@ -47,7 +48,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("haulbook").setLevel(logging.INFO)
-    args.run(SparkSession.getActiveSession() or build_session(), args)
+    spark = SparkSession.getActiveSession() or build_session()
+    with job_scope(spark):
+        args.run(spark, args)
 
 
 def analyses() -> dict[str, Callable[..., DataFrame]]:
@@ -205,7 +208,8 @@ def _database(args: argparse.Namespace) -> Database:
 def _tables(spark: SparkSession, args: argparse.Namespace) -> Tables:
     if args.tables:
         return open_tables(spark, args.tables)
-    return database_tables(spark, _database(args))
+    period = Period(args.start, args.end) if "start" in args else None
+    return database_tables(spark, _database(args), focus=period)
 
 
 def _request(args: argparse.Namespace) -> ReportRequest:

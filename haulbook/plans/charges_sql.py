@@ -77,8 +77,9 @@ WHERE group_size >= 20 AND amount > 10 * median
 BUSINESS_LINE_CHARGES = f"""
 WITH chosen AS (
     SELECT equipamento_tracao, day,
-           first(vehicle_line_id ORDER BY dt_inicio DESC, vehicle_line_id) AS vehicle_line_id
-    FROM {sql.LEG_LINES} l WHERE l.vehicle_line_id IS NOT NULL GROUP BY ALL
+           first(vehicle_line_id ORDER BY dt_inicio DESC, vehicle_line_id)
+               FILTER (vehicle_line_id IS NOT NULL) AS vehicle_line_id
+    FROM {sql.LEG_LINES} GROUP BY ALL
 ), legs AS (
     SELECT *, tipo_negocio_id AS shipment_line_id
     FROM {sql.SHIPMENTS} JOIN {sql.LEGS} USING (processo_id)

@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# While set, the folder below the checkpoint folder that takes all work of the running job.
+JOB_FOLDER = "haulbook.job.folder"
+
 SETTINGS = {
     # The joins rely on adaptive execution to split hot keys.
     "spark.sql.adaptive.enabled": "true",
@@ -48,13 +51,16 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
     A local session without that setting gets a temporary folder. A cluster must name one.
     """
+    name = f"{purpose}-{uuid.uuid4().hex}"
+    if of_job := spark.conf.get(JOB_FOLDER, None):
+        return f"{of_job}/{name}"
     shared = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if spark.sparkContext.master.split("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="haulbook-"))
         shared = spark.sparkContext.getCheckpointDir()
-    return f"{shared.rstrip('/')}/haulbook/{purpose}-{uuid.uuid4().hex}"
+    return f"{shared.rstrip('/')}/haulbook/{name}"
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

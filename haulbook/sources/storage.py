@@ -12,7 +12,7 @@ from typing import BinaryIO
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
-from haulbook.session import work_folder
+from haulbook.session import JOB_FOLDER, work_folder
 
 
 class Folder:
@@ -59,6 +59,20 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         made._system.delete(made._path, True)
 
 
+@contextmanager
+def job_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove all intermediate tables that the block makes once it ends.
+
+    DataFrames from inside the block may read those tables, so write them out before it ends.
+    """
+    with scratch_folder(spark, "job") as folder:
+        spark.conf.set(JOB_FOLDER, folder)
+        try:
+            yield
+        finally:
+            spark.conf.unset(JOB_FOLDER)
+
+
 def task_file_system(uri: str) -> tuple[fs.FileSystem, str]:
     """Resolve a :attr:`Folder.uri` inside a Python task, where Hadoop is out of reach."""
     scheme, _, location = uri.partition(":")

@@ -13,18 +13,18 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = (
+    return (
         SparkSession.builder.master("local[*]")
         .config(map=SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.log.level", "FATAL")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config(CHECKPOINT_DIR, str(tmp_path_factory.mktemp("checkpoints")))
         .getOrCreate()
     )
-    return session
 
 
 @pytest.fixture(scope="session")

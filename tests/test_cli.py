@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from haulbook import cli
+from haulbook.session import CHECKPOINT_DIR, materialize
 from haulbook.sources.tables import read_rules
 from haulbook.streaming.folders import LiveFolderAudit
 from tests.odd_folders import REPORT, TRACKER
@@ -57,3 +58,12 @@ def test_a_watched_folder_is_audited_when_its_tracker_lands(spark, tmp_path):
         cli.main(f"stream audit --feeds {desk} --rules {rules} --output {results}".split())
     stored = LiveFolderAudit(spark, results, read_rules(spark, str(rules))).read()
     assert_rows(stored, audit_rows(files, [RULE]))
+
+
+def test_a_command_removes_only_its_own_intermediate_tables(spark, make_tables, tmp_path):
+    kept = materialize(spark.range(3))
+    shared = Path(spark.conf.get(CHECKPOINT_DIR), "haulbook")
+    before = set(shared.iterdir())
+    options = f"--tables {make_tables(**TABLES)} --format csv --output {tmp_path}/o"
+    cli.main(f"analyse waybill_number_breaks {options}".split())
+    assert set(shared.iterdir()) == before and kept.count() == 3
