@@ -28,7 +28,7 @@ from haulbook.session import build_session
 from haulbook.sources.files import read_folders, watch_folders
 from haulbook.sources.jdbc import Database, database_tables
 from haulbook.sources.storage import job_scope
-from haulbook.sources.tables import Tables, open_tables, read_rules
+from haulbook.sources.tables import SCHEMAS, Tables, open_tables, read_rules
 from haulbook.streaming.billing import ChargeTotals, DailyBilling, LiveReport
 from haulbook.streaming.folders import LiveFolderAudit
 from haulbook.streaming.job import read_feed
@@ -90,7 +90,7 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _report_audit(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the report and audit it in one go, into a table of rows and a summary."""
-    tracker = spark.read.parquet(args.tracker) if args.tracker else None
+    tracker = args.tracker and spark.read.schema(SCHEMAS["grid_viagem"]).parquet(args.tracker)
     rules = read_rules(spark, args.rules)
     _, summary = run_report_audit(
         _tables(spark, args), _request(args), rules, tracker, args.output, _names(args)

@@ -1,6 +1,6 @@
 """The little that tasks must know of the xlsx container: unpack a first sheet, pack a new one.
 
-Only cell values are handled. What the cells mean is left to Spark expressions, which
+Only cell values are kept. What the cells mean is left to Spark expressions, which
 :mod:`haulbook.sources.workbooks` provides.
 """
 
@@ -22,14 +22,17 @@ import pyarrow.compute as pc
 
 SHEET_ROWS = 1_048_576
 
-# The kinds of cell, one character each.
-TEXT, NUMBER, BOOLEAN = "s", "n", "b"
+# The kinds of cell, one character each. A date is a day count that is formatted as a date.
+TEXT, NUMBER, DATE, BOOLEAN = "s", "n", "D", "b"
 _CELL_TAGS = {
     TEXT: ('" t="inlineStr"><is><t xml:space="preserve">', "</t></is></c>"),
     NUMBER: ('"><v>', "</v></c>"),
+    DATE: ('" s="1"><v>', "</v></c>"),
     BOOLEAN: ('" t="b"><v>', "</v></c>"),
 }
 
+_BUILT_IN_DATE_FORMATS = ("14", "15", "16", "17", "22")
+
 # Characters that XML reserves or cannot carry. Those without an entity are spelled _xHHHH_.
 _SPECIAL = "[&<>\x00-\x08\x0b-\x1f\ufffe\uffff]"
 _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
@@ -43,10 +46,8 @@ _MAIN = f"{_SCHEMAS}/spreadsheetml/2006/main"
 _LINKS = f"{_SCHEMAS}/officeDocument/2006/relationships"
 _MEDIA = "application/vnd.openxmlformats"
 _DECLARATION = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
-_ONE_LINK = (
-    f'<Relationships xmlns="{_SCHEMAS}/package/2006/relationships">'
-    f'<Relationship Id="rId1" Type="{_LINKS}/{{}}" Target="{{}}"/></Relationships>'
-)
+_LINK = f'<Relationship Id="rId{{}}" Type="{_LINKS}/{{}}" Target="{{}}"/>'
+_LINK_LIST = f'<Relationships xmlns="{_SCHEMAS}/package/2006/relationships">{{}}</Relationships>'
 _SHEET_PART = "xl/worksheets/sheet1.xml"
 _FIXED_PARTS = {
     "[Content_Types].xml": (
@@ -55,29 +56,37 @@ _FIXED_PARTS = {
         '<Default Extension="xml" ContentType="application/xml"/>'
         '<Override PartName="/xl/workbook.xml"'
         f' ContentType="{_MEDIA}-officedocument.spreadsheetml.sheet.main+xml"/>'
+        '<Override PartName="/xl/styles.xml"'
+        f' ContentType="{_MEDIA}-officedocument.spreadsheetml.styles+xml"/>'
         f'<Override PartName="/{_SHEET_PART}"'
         f' ContentType="{_MEDIA}-officedocument.spreadsheetml.worksheet+xml"/></Types>'
     ),
-    "_rels/.rels": _ONE_LINK.format("officeDocument", "xl/workbook.xml"),
+    "_rels/.rels": _LINK_LIST.format(_LINK.format(1, "officeDocument", "xl/workbook.xml")),
     "xl/workbook.xml": (
         f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}">'
         '<sheets><sheet name="Sheet1" sheetId="1" r:id="rId1"/></sheets></workbook>'
     ),
-    "xl/_rels/workbook.xml.rels": _ONE_LINK.format("worksheet", "worksheets/sheet1.xml"),
+    "xl/_rels/workbook.xml.rels": _LINK_LIST.format(
+        _LINK.format(1, "worksheet", "worksheets/sheet1.xml")
+        + _LINK.format(2, "styles", "styles.xml")
+    ),
+    "xl/styles.xml": (
+        f'<styleSheet xmlns="{_MAIN}"><fonts><font><sz val="11"/></font></fonts>'
+        '<fills><fill><patternFill patternType="none"/></fill></fills>'
+        "<borders><border/></borders><cellStyleXfs><xf/></cellStyleXfs>"
+        '<cellXfs><xf/><xf numFmtId="14" applyNumberFormat="1"/></cellXfs></styleSheet>'
+    ),
 }
 
 
 def read_first_sheet(content: bytes) -> Iterator[tuple[int, list[str | None], str]]:
     """Yield row number, cell texts and cell kinds for each row of the first tab with any value."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        book = next(path for kind, path in _links(archive, "").values() if kind == "officeDocument")
+        book = dict(_links(archive, "").values())["officeDocument"]
         links = _links(archive, book)
-        shared = [
-            _text(item)
-            for kind, path in links.values()
-            if kind == "sharedStrings"
-            for item in _elements(archive, path)
-        ]
+        parts = dict(links.values())
+        shared = list(map(_text, _elements(archive, parts.get("sharedStrings"))))
+        date_styles = _date_styles(archive, parts.get("styles"))
         tabs = [
             links[value]
             for tab in _elements(archive, book, "sheets")
@@ -91,7 +100,7 @@ def read_first_sheet(content: bytes) -> Iterator[tuple[int, list[str | None], st
             if number <= previous:
                 raise ValueError(f"row {number} is out of order")
             previous = number
-            values, kinds = _cells(row, shared)
+            values, kinds = _cells(row, shared, date_styles)
             if values:
                 yield number, values, kinds
 
@@ -148,8 +157,10 @@ def _links(archive: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]]:
     }
 
 
-def _elements(archive: zipfile.ZipFile, part: str, parent: str | None = None) -> Iterator[Element]:
+def _elements(archive: zipfile.ZipFile, part: str | None, parent: str = "") -> Iterator[Element]:
     """Stream the children of a part's root, or of the root's child ``parent``, in any namespace."""
+    if part is None:
+        return
     builder = TreeBuilder()
     document = builder.start("document", {})
     parser, path = XMLParser(target=builder), f"*/{{*}}{parent}" if parent else "*"
@@ -163,7 +174,18 @@ def _elements(archive: zipfile.ZipFile, part: str, parent: str | None = None) ->
     yield from document.findall(f"{path}/*")
 
 
-def _cells(row: Element, shared: list[str]) -> tuple[list[str | None], str]:
+def _date_styles(archive: zipfile.ZipFile, part: str | None) -> set[str]:
+    """The numbers of the cell styles that show a number as a date."""
+    formats = set(_BUILT_IN_DATE_FORMATS)
+    for custom in _elements(archive, part, "numFmts"):
+        without_literals = re.sub(r'"[^"]*"|\[[^]]*]|\\.', "", custom.get("formatCode", ""))
+        if re.search("[dy]", without_literals, re.IGNORECASE):
+            formats.add(custom.get("numFmtId"))
+    styles = enumerate(_elements(archive, part, "cellXfs"))
+    return {str(number) for number, style in styles if style.get("numFmtId") in formats}
+
+
+def _cells(row: Element, shared: list[str], date_styles: set[str]) -> tuple[list[str | None], str]:
     namespace = row.tag.removesuffix("row")
     cell_tag, value_tag, inline_tag = namespace + "c", namespace + "v", namespace + "is"
     values, kinds, column = [], "", -1
@@ -185,8 +207,12 @@ def _cells(row: Element, shared: list[str]) -> tuple[list[str | None], str]:
                 raise ValueError(f"cell {address} is out of order")
             values += [None] * (column - len(values))
             kinds = kinds.ljust(column, TEXT)
-        values.append(_without_exponent(value) if stored_as == NUMBER else value)
-        kinds += stored_as if stored_as in _CELL_TAGS else TEXT
+        if stored_as == NUMBER:
+            values.append(_without_exponent(value))
+            kinds += DATE if cell.get("s") in date_styles else NUMBER
+        else:
+            values.append(value)
+            kinds += BOOLEAN if stored_as == BOOLEAN else TEXT
     return values, kinds
 
 

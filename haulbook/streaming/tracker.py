@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from haulbook.functions.identifiers import clean_plate, is_given
 from haulbook.operators.intervals import duration, merge_spells, spell_fragments
-from haulbook.operators.joins import children_of, join_children, matching
+from haulbook.operators.joins import children_of, join_children, lookup
 from haulbook.operators.reconcile import check_plates, sightings, with_tracker_keys
 from haulbook.operators.rows import first_per_key, repeat_rows, stack
 from haulbook.plans.lookups import with_trip_key
@@ -146,16 +146,24 @@ class WorkSpells(StreamJob):
 
     def store(self, batch: DataFrame, number: int, scratch: str) -> None:
         added = materialize(spell_fragments(batch, ["plate"], "dt_registro", self._gap), scratch)
-        earliest = added.agg(F.min("first_seen").cast("string")).first()[0]
-        horizon = F.lit(earliest).cast("timestamp_ntz") - duration(self._gap)
-        recent = self._spells.read().where(F.col("last_seen") >= horizon)
-        within_reach = matching(recent, added.select("plate").distinct(), "plate")
+        within_reach = self._within_reach(added)
         spells = merge_spells(added.unionByName(within_reach), ["plate"], self._gap)
         self._spells.upsert(spells, number, remove=within_reach)
 
     def read(self) -> DataFrame:
         return self._spells.read()
 
+    def _within_reach(self, added: DataFrame) -> DataFrame:
+        """The stored spells that the new fragments could extend. Older files are skipped."""
+        reach = added.groupBy("plate").agg(
+            (F.min("first_seen") - duration(self._gap)).alias("since"),
+            (F.max("last_seen") + duration(self._gap)).alias("until"),
+        )
+        horizon = F.lit(reach.agg(F.min("since").cast("string")).first()[0]).cast("timestamp_ntz")
+        recent = self._spells.read().where(F.col("last_seen") >= horizon)
+        overlaps = (F.col("last_seen") >= F.col("since")) & (F.col("first_seen") <= F.col("until"))
+        return lookup(recent, reach, "plate", "left_semi", where=overlaps)
+
 
 def _near_trips() -> Column:
     return F.floor(F.col("trip_key").try_cast("bigint") / IDS_PER_CLUSTER)

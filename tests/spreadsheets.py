@@ -15,7 +15,7 @@ REQUIRED = ("dc_observacao", "nm_cliente", "nr_cnpj_filial")
 UNDEFINED = "NÃO DEFINIDO"
 
 
-def package(sheet_data, shared=""):
+def package(sheet_data, shared="", styles=""):
     """A workbook around raw row markup. Its first tab is not the first sheet part."""
 
     def links(*targets):
@@ -36,10 +36,12 @@ def package(sheet_data, shared=""):
             ("worksheet", "worksheets/sheet1.xml"),
             ("worksheet", "/xl/worksheets/sheet2.xml"),
             ("sharedStrings", "sharedStrings.xml"),
+            ("styles", "styles.xml"),
         ),
         "xl/worksheets/sheet1.xml": sheet % '<row r="1"><c r="A1"><v>0</v></c></row>',
         "xl/worksheets/sheet2.xml": sheet % sheet_data,
         "xl/sharedStrings.xml": f'<sst xmlns="{MAIN}">{shared}</sst>',
+        "xl/styles.xml": f'<styleSheet xmlns="{MAIN}">{styles}</styleSheet>',
     }
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:

@@ -10,6 +10,7 @@ from haulbook.plans import charges, fleet, plates, trips
 from haulbook.plans.audit import audit_rows
 from haulbook.plans.report import STANDING_REQUEST, report_rows
 from haulbook.plans.stages.report import shipments_in_period
+from haulbook.sources.stored import UpsertTable
 from haulbook.sources.tables import open_tables
 
 ROWS = 90_000
@@ -93,6 +94,17 @@ def test_the_period_and_the_columns_reach_the_scan(spark, dirty_dir, plan_of):
     assert "ReadSchema: struct<id:bigint,dt_processo:timestamp_ntz>" in plan
 
 
+def test_a_report_reads_only_the_charges_near_its_shipments(spark, dirty_dir, plan_of):
+    plan = plan_of(report_rows(open_tables(spark, dirty_dir), STANDING_REQUEST))
+    assert re.search(r"PushedFilters:.*LessThanOrEqual\(processo_id.*In\(comp_valor_id", plan)
+
+
+def test_a_batch_reads_only_its_clusters_of_a_stored_table(spark, tmp_path, plan_of):
+    table = UpsertTable(spark, tmp_path, "id bigint", ["id"], F.floor(F.col("id") / 10))
+    table.upsert(spark.range(100))
+    assert "EqualTo(_cluster,4)" in plan_of(table.rows_for(spark.range(42, 45), "id"))
+
+
 def test_top_plates_are_cut_before_the_shuffle(spark, dirty_dir, plan_of):
     assert re.search(
         r"row_number\(\), 10, Partial", plan_of(plates.top_mismatch_plates(spark, dirty_dir))

@@ -33,6 +33,17 @@ def test_every_way_of_storing_a_cell():
     ]
 
 
+def test_numbers_that_are_formatted_as_dates_are_told_apart():
+    styles = (
+        '<numFmts><numFmt numFmtId="164" formatCode="dd/mm/yyyy"/>'
+        '<numFmt numFmtId="165" formatCode="[Red]0 &quot;dias&quot;"/></numFmts>'
+        '<cellXfs><xf/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>'
+    )
+    cells = "".join(f'<c s="{style}"><v>45000</v></c>' for style in range(4))
+    content = package(f"<row>{cells}</row>", styles=styles)
+    assert list(xlsx.read_first_sheet(content)) == [(1, ["45000"] * 4, "nDDn")]
+
+
 def test_a_damaged_file_yields_one_error_and_no_rows(spark):
     # These files are corrupted on purpose.
     good = workbook(["a"], [1, "beyond the header"])
@@ -75,7 +86,7 @@ def test_sheets_survive_a_round_trip(spark, configure, tmp_path):
     rows = [
         *[("a b/first.xlsx", n, (text, None, str(n)), "ssn") for n, text in enumerate(texts, 1)],
         *[("a b/first.xlsx", n, ("x" * 500,), "s") for n in range(20, 200)],
-        ("wide.xlsx", 1, tuple(map(str, range(710))), "s" * 709 + "b"),
+        ("wide.xlsx", 1, tuple(map(str, range(710))), "s" * 708 + "Db"),
     ]
     schema = "path string, linha bigint, cells array<string>, kinds string"
     write_sheets(frame(spark, schema, rows[::-1]), tmp_path)
