@@ -24,7 +24,7 @@ from haulbook.plans.extract import extract_shipments
 from haulbook.plans.folder_audit import FolderAudit
 from haulbook.plans.history import WaybillHistory
 from haulbook.plans.report import ReportRequest, export_quarters, run_report
-from haulbook.session import build_session
+from haulbook.session import build_session, materialize
 from haulbook.sources.files import read_folders, watch_folders
 from haulbook.sources.jdbc import Database, database_tables
 from haulbook.sources.storage import job_scope
@@ -81,7 +81,7 @@ def _quarters(spark: SparkSession, args: argparse.Namespace) -> None:
 def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
     """Audit the report workbooks in some folders, each against its folder's tracker export."""
     audit = FolderAudit(spark, args.output, read_rules(spark, args.rules), _names(args))
-    for _ in audit.steps(read_folders(spark, args.folders), resume=args.resume):
+    for _ in audit.steps(_files(spark, args), resume=args.resume):
         logging.getLogger(__name__).info("finished a step")
     audit.finished.read().drop("modificado_em").show(truncate=False)
     audit.quarantine.read().select("pasta", "nome", "detail").show(truncate=False)
@@ -110,7 +110,7 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _history(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the report workbooks in some folders into the history of billed waybills."""
-    WaybillHistory(spark, args.output).merge(read_folders(spark, args.folders))
+    WaybillHistory(spark, args.output).merge(_files(spark, args))
 
 
 def _analyse(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -212,6 +212,11 @@ def _tables(spark: SparkSession, args: argparse.Namespace) -> Tables:
     return database_tables(spark, _database(args), focus=period)
 
 
+def _files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """A snapshot of the folders: each file is opened once, and clerks may go on saving."""
+    return materialize(read_folders(spark, args.folders))
+
+
 def _request(args: argparse.Namespace) -> ReportRequest:
     return ReportRequest(args.customer, Period(args.start, args.end))
 

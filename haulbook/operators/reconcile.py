@@ -14,7 +14,6 @@ from haulbook.operators.joins import lookup
 from haulbook.operators.rows import count_where, with_computed_once
 
 OUTCOMES = ("ok", "trip_not_tracked", "no_trip", "no_plate", "mismatch")
-COMPARED = ("ok", "mismatch")
 NOT_CHECKED = "not_checked"
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from haulbook.conventions import CHARGE_COLUMNS, EXPORT_FILE_PREFIX, MONEY_COLUMNS, REPORT_HEADER
 from haulbook.functions.dates import format_day_first, in_period, parse_report_day, quarter_label
 from haulbook.functions.identifiers import whole_number
-from haulbook.functions.money import format_money, prorate
+from haulbook.functions.money import MONEY, SHARE, format_money, prorate
 from haulbook.functions.notes import has_marker, service_day, trip_number
 from haulbook.operators.charges import charge_items
 from haulbook.operators.combinations import combinations
@@ -32,6 +32,14 @@ TITLES = {title.lower(): title for title in REPORT_HEADER}
 REPORT_COLUMNS = tuple(TITLES)
 SOURCE_COLUMNS = REPORT_COLUMNS[:-2]
 
+# The source columns' types before dates and money are turned into text.
+SOURCE_SCHEMA = (
+    "dt_processo date, nr_cte bigint, nm_negocio string, nm_local_op string, nm_cliente string,"
+    f" equipamento_tracao string, vr_total {MONEY}, "
+    + "".join(f"{name} {SHARE}, " for name in CHARGE_COLUMNS)
+    + "fatura_id bigint, nr_cnpj_filial string, dc_observacao string"
+)
+
 
 @dataclass(frozen=True)
 class ReportRequest:

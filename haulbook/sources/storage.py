@@ -6,7 +6,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager, suppress
+from contextlib import closing, contextmanager, suppress
 from typing import BinaryIO
 
 from pyarrow import fs
@@ -20,7 +20,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         context = spark.sparkContext
-        self._to_path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = context._jvm
+        self._to_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._to_path(str(path))
         self._system = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
@@ -30,10 +31,15 @@ class Folder:
         return self._system.makeQualified(self._path).toString()
 
     def names(self) -> list[str]:
-        """The names of the folder's entries; none if the folder does not exist."""
+        """The sorted names of the entries that Spark does not treat as hidden, if there are any."""
         if not self._system.exists(self._path):
             return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
+        # The paths are joined in the JVM, because fetching each would be a call of its own.
+        entries = self._system.listStatus(self._path)
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        names = (path.rpartition("/")[2] for path in joined.split("\0") if path)
+        return sorted(name for name in names if not name.startswith((".", "_")))
 
     def globs(self, pattern: str) -> list[str]:
         """What to hand to a Spark reader for the entries that match ``pattern``.
@@ -43,9 +49,18 @@ class Folder:
         glob = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", self.uri) + f"/{pattern}"
         return [glob] if self._system.globStatus(self._to_path(glob)) else []
 
-    def touch(self, name: str) -> None:
-        """Create an empty file, which must not exist yet."""
-        self._system.create(self._path.suffix(f"/{name}"), False).close()
+    def publish(self, name: str, text: str) -> None:
+        """Create a small new file, which appears complete or not at all."""
+        draft = self._path.suffix(f"/.{name}.part")
+        with closing(self._system.create(draft, False)) as stream:
+            stream.write(text.encode())
+        if not self._system.rename(draft, self._path.suffix(f"/{name}")):
+            raise OSError(f"could not create {name} in {self.uri}")
+
+    def read_text(self, name: str) -> str:
+        """The contents of a small file."""
+        with closing(self._system.open(self._path.suffix(f"/{name}"))) as stream:
+            return bytes(stream.readAllBytes()).decode()
 
 
 @contextmanager

@@ -1,7 +1,14 @@
-"""Parquet tables that jobs keep up to date: by whole partitions, or row by row."""
+"""Parquet tables that jobs keep up to date: by whole partitions, or row by row.
+
+Parquet files cannot be edited, and overwriting them in place loses data if the job dies halfway.
+So every change is written to a new folder, as a numbered version that exists only once its marker
+file does. Readers see all of a change or none of it, and no file is ever deleted. A table has one
+writer at a time.
+"""
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
@@ -19,54 +26,82 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).where(F.lit(False))
 
 
-class PartitionedTable:
-    """A plain Parquet table with a folder per value of ``column``, replaced folder by folder."""
+class _Version(NamedTuple):
+    number: int
+    kind: str
+    attempt: str
+
+    @property
+    def name(self) -> str:
+        return f"{self.number:010d}-{self.kind}-{self.attempt}"
+
+
+class _VersionedTable:
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self._spark, self._schema = spark, StructType.fromDDL(schema)
+        self._data = f"{path}/data"
+        self._markers = Folder(spark, f"{path}/versions")
+
+    def next_version(self) -> int:
+        """The lowest version above all that exist; 0 for a new table."""
+        return max((version.number for version in self._versions()), default=-1) + 1
+
+    def _versions(self) -> list[_Version]:
+        parts = (name.split("-") for name in self._markers.names())
+        return [_Version(int(number), kind, attempt) for number, kind, attempt in parts]
+
+    def _folder(self, name: str) -> str:
+        return f"{self._data}/version={name}"
+
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, column: str):
-        self._spark, self._path, self._column = spark, str(path), column
-        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+class PartitionedTable(_VersionedTable):
+    """A table with a folder per value of ``column``, in which whole partitions are replaced.
 
-    def partitions(self) -> set[str]:
-        """The stored values of the partition column, as text."""
-        prefix = f"{self._column}="
-        names = Folder(self._spark, self._path).names()
-        return {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
+    A version holds only the partitions that it wrote. Its marker says which version each of the
+    table's partitions is in.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, column: str):
+        super().__init__(spark, path, schema)
+        self._column = column
+
+    def partitions(self) -> dict[str, str]:
+        """The stored values of the partition column, as text, each with its version's name."""
+        versions = self._versions()
+        return json.loads(self._markers.read_text(versions[-1].name)) if versions else {}
 
     def read(self) -> DataFrame:
-        """The stored rows; none before the first write."""
-        if not self.partitions():
+        """The stored rows. A condition on the partition column skips the other folders."""
+        folders = [
+            f"{self._folder(name)}/{self._column}={value}"
+            for value, name in self.partitions().items()
+        ]
+        if not folders:
             return empty_frame(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(self._path).select(*self._schema.names)
+        reader = self._spark.read.schema(self._schema).option("basePath", self._data)
+        return reader.parquet(*folders).select(*self._schema.names)
 
-    def replace(self, rows: DataFrame, emptied: Iterable = ()) -> None:
-        """Replace the partitions that ``rows`` has values for, and leave the others untouched.
+    def replace(self, rows: DataFrame, values: Iterable = ()) -> None:
+        """Make ``rows`` the new content of their partitions, and of those named in ``values``.
 
-        Nothing changes unless every task succeeds. Rows are rebalanced, so a large partition is
-        written by many tasks and a small one to a single file. ``emptied`` lists the values whose
-        new content is no rows at all.
+        Rows are rebalanced, so a large partition is written by many tasks and a small one by one.
         """
-        rows = rows.select(*self._schema.names)
-        writer = rows.hint("rebalance", self._column).write.partitionBy(self._column)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self._path, mode="overwrite")
-        for value in self.partitions() & set(map(str, emptied)):
-            nothing = empty_frame(self._spark, self._schema).drop(self._column)
-            nothing.write.parquet(f"{self._path}/{self._column}={value}", mode="overwrite")
-
-
-class _Commit(NamedTuple):
-    version: int
-    kind: str
-    name: str
+        name = _Version(self.next_version(), "partitions", uuid.uuid4().hex).name
+        balanced = rows.select(*self._schema.names).hint("rebalance", self._column)
+        balanced.write.partitionBy(self._column).parquet(self._folder(name))
+        replaced = set(map(str, values))
+        kept = {value: old for value, old in self.partitions().items() if value not in replaced}
+        folders = Folder(self._spark, self._folder(name)).names()
+        written = {folder.removeprefix(f"{self._column}="): name for folder in folders}
+        self._markers.publish(name, json.dumps(kept | written))
 
 
-class UpsertTable:
-    """A table in which rows are added, replaced and removed by key, one numbered version at a time.
+class UpsertTable(_VersionedTable):
+    """A table in which rows are added, replaced and removed by key.
 
-    Parquet files cannot be edited, so each version writes only its changes, to a new folder, and
-    a read keeps the newest row of every key. A version exists once its marker file does, which
-    makes it all-or-nothing; writing a version again does nothing, which makes a replayed stream
-    batch harmless. Every ``compact_after`` versions the whole table is written out, so that reads
-    stay short. There is one writer at a time, and no file is ever deleted.
+    A version holds only its changes, and a read keeps the newest row of every key. Writing a
+    version again does nothing, which makes a replayed stream batch harmless. Every
+    ``compact_after`` versions the whole table is written out, so that reads stay short.
 
     Without a ``key`` rows are only added. ``cluster`` is a whole number computed from key columns.
     Files are sorted by it, which lets :meth:`rows_for` skip the parts that it does not need.
@@ -78,34 +113,29 @@ class UpsertTable:
         self,
         spark: SparkSession,
         path: str,
-        schema: StructType | str,
+        schema: str,
         key: Sequence[str] = (),
         cluster: Column | None = None,
         compact_after: int = 64,
     ):
-        self._spark, self._path, self._key = spark, path, list(key)
-        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        super().__init__(spark, path, schema)
+        self._key, self._compact_after = list(key), compact_after
+        self._stored_schema = f"{schema}, _present boolean, _version bigint, _cluster int"
         cluster = F.lit(0) if cluster is None else F.zeroifnull(cluster)
         self._cluster = F.pmod(cluster, F.lit(self.CLUSTERS)).cast("int")
-        self._compact_after = compact_after
-        self._markers = Folder(spark, f"{path}/versions")
-
-    def next_version(self) -> int:
-        """The lowest version above all that exist; 0 for a new table."""
-        return max((commit.version for commit in self._commits()), default=-1) + 1
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were ``before`` a version."""
-        return self._current(self._changes(before))
+        return self._current(self._changes(self._live(before)))
 
     def rows_for(self, wanted: DataFrame, *columns: str, before: int | None = None) -> DataFrame:
         """The rows that equal a row of ``wanted`` in ``columns``, which must fix the cluster."""
-        changes = self._changes(before)
-        if self._live(before):
-            clusters = wanted.agg(F.collect_set(self._cluster)).first()[0]
-            nearby = changes.where(F.col("_cluster").isin(clusters))
-            changes = matching(nearby, wanted.select(*columns).distinct(), *columns)
-        return self._current(changes)
+        live = self._live(before)
+        if not live:
+            return empty_frame(self._spark, self._schema)
+        clusters = wanted.agg(F.collect_set(self._cluster)).first()[0]
+        nearby = self._changes(live).where(F.col("_cluster").isin(clusters))
+        return self._current(matching(nearby, wanted.select(*columns).distinct(), *columns))
 
     def upsert(
         self, rows: DataFrame, version: int | None = None, remove: DataFrame | None = None
@@ -123,35 +153,29 @@ class UpsertTable:
         if len(self._live()) > self._compact_after:
             self._commit(self.read().withColumn("_present", F.lit(True)), version, "whole")
 
-    def _commit(self, changes: DataFrame, version: int, kind: str) -> None:
-        name = f"{version:010d}-{kind}-{uuid.uuid4().hex}"
+    def _commit(self, changes: DataFrame, number: int, kind: str) -> None:
+        name = _Version(number, kind, uuid.uuid4().hex).name
         stored = changes.select(
-            *[F.col(field.name).cast(field.dataType) for field in self._schema],
+            *[F.col(field.name).cast(field.dataType.simpleString()) for field in self._schema],
             "_present",
-            F.lit(version).cast("bigint").alias("_version"),
+            F.lit(number).cast("bigint").alias("_version"),
             self._cluster.alias("_cluster"),
         )
         clustered = stored.hint("rebalance", "_cluster").sortWithinPartitions("_cluster")
-        clustered.write.parquet(f"{self._path}/data/{name}")
-        self._markers.touch(name)
-
-    def _commits(self) -> list[_Commit]:
-        names = ((name, name.split("-")) for name in self._markers.names())
-        return [_Commit(int(parts[0]), parts[1], name) for name, parts in names]
+        clustered.write.parquet(self._folder(name))
+        self._markers.publish(name, "")
 
-    def _live(self, before: int | None = None) -> list[_Commit]:
+    def _live(self, before: int | None = None) -> list[_Version]:
         """The newest whole copy, if there is one, and the changes since."""
-        commits = [c for c in self._commits() if before is None or c.version < before]
-        wholes = [index for index, commit in enumerate(commits) if commit.kind == "whole"]
-        return commits[max(wholes, default=0) :]
-
-    def _changes(self, before: int | None) -> DataFrame:
-        bookkeeping = StructType.fromDDL("_present boolean, _version bigint, _cluster int")
-        schema = StructType([*self._schema, *bookkeeping])
-        paths = [f"{self._path}/data/{commit.name}" for commit in self._live(before)]
-        if not paths:
-            return empty_frame(self._spark, schema)
-        return self._spark.read.schema(schema).parquet(*paths)
+        versions = [one for one in self._versions() if before is None or one.number < before]
+        wholes = [index for index, version in enumerate(versions) if version.kind == "whole"]
+        return versions[max(wholes, default=0) :]
+
+    def _changes(self, versions: list[_Version]) -> DataFrame:
+        if not versions:
+            return empty_frame(self._spark, self._stored_schema)
+        folders = [self._folder(version.name) for version in versions]
+        return self._spark.read.schema(self._stored_schema).parquet(*folders)
 
     def _current(self, changes: DataFrame) -> DataFrame:
         if self._key:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulbook.conventions import CHARGE_CODES, CHARGE_COLUMNS
-from haulbook.functions.money import SHARE, TOTAL, total
+from haulbook.functions.money import TOTAL, total
 from haulbook.functions.notes import has_marker, trip_number
 from haulbook.operators.charges import charge_sums
 from haulbook.plans import report
@@ -23,20 +23,13 @@ class LiveReport(StreamJob):
     a later batch produces again is recognised and stored once.
     """
 
-    _SCHEMA = (
-        "dt_processo date, nr_cte bigint, nm_negocio string, nm_local_op string, nm_cliente string,"
-        " equipamento_tracao string, vr_total decimal(15,2), "
-        + "".join(f"{name} {SHARE}, " for name in CHARGE_COLUMNS)
-        + "fatura_id bigint, nr_cnpj_filial string, dc_observacao string"
-    )
-
     def __init__(
         self, spark: SparkSession, root: str, tables: Tables, request: report.ReportRequest
     ):
         super().__init__(spark, root)
         self._tables, self._request = tables, request
         self._rows = UpsertTable(
-            spark, f"{root}/rows", self._SCHEMA, cluster=F.unix_date("dt_processo")
+            spark, f"{root}/rows", report.SOURCE_SCHEMA, cluster=F.unix_date("dt_processo")
         )
 
     def store(self, batch: DataFrame, number: int, scratch: str) -> None:

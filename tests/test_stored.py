@@ -12,7 +12,7 @@ from haulbook.period import Period
 from haulbook.plans.closing import BilledLegs, close_months, mark_late
 from haulbook.plans.history import WaybillHistory
 from haulbook.session import CHECKPOINT_DIR, work_folder
-from haulbook.sources.stored import UpsertTable
+from haulbook.sources.stored import PartitionedTable, UpsertTable
 from haulbook.sources.tables import SCHEMAS, Tables, open_tables
 from tests import spreadsheets as naive
 from tests.scenario import TABLES, shipment
@@ -22,8 +22,10 @@ SCHEMA = "k bigint, v string"
 JANUARY, FEBRUARY, MARCH = (date(2025, month, 1) for month in (1, 2, 3))
 
 
-def file_times(folder):
-    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+def file_times(folder, pattern="*"):
+    times = {path: path.stat().st_mtime_ns for path in folder.rglob(pattern) if path.is_file()}
+    assert times
+    return times
 
 
 def test_work_goes_to_the_shared_folder_and_a_cluster_must_name_one(spark):
@@ -55,16 +57,31 @@ def test_a_failed_upsert_leaves_no_trace(spark, tmp_path):
     assert_rows(table.read(), [(0, "v")])
 
 
+def test_partitions_are_replaced_all_or_nothing(spark, tmp_path, capsys):
+    table = PartitionedTable(spark, tmp_path, SCHEMA, "k")
+    first = [(1, "a"), (2, "b"), (3, "c")]
+    table.replace(frame(spark, SCHEMA, first))
+    failing = spark.range(3).selectExpr("id AS k", "string(assert_true(id < 2)) AS v")
+    with pytest.raises(PySparkException):
+        table.replace(failing, [3])
+    opened_before = table.read()
+    table.replace(frame(spark, SCHEMA, [(1, "new")]), [2])
+    assert_rows(table.read(), [(1, "new"), (3, "c")])
+    assert_rows(opened_before, first)
+    table.read().where("k = 3").explain("formatted")
+    assert "PartitionFilters: [isnotnull(k" in capsys.readouterr().out
+
+
 def test_closing_a_month_again_touches_no_other(spark, make_tables, tmp_path):
     book = [shipment(1, "2025-01-15"), shipment(2, "2025-02-01"), shipment(9, "2025-03-31")]
     close_months(open_tables(spark, make_tables(**TABLES | {"processo": book})), tmp_path)
-    january = file_times(tmp_path / "month=2025-01-01")
+    january = file_times(tmp_path, "month=2025-01-01/*")
     corrected = make_tables(**TABLES | {"processo": [shipment(2, "2025-02-02")]})
     closed = close_months(
         open_tables(spark, corrected), tmp_path, Period.parse("9/2/2025", "1/3/2025")
     )
     assert_rows(closed.select("dt_processo"), [(date(2025, 1, 15),)] * 2 + [(date(2025, 2, 2),)])
-    assert file_times(tmp_path / "month=2025-01-01") == january
+    assert file_times(tmp_path, "month=2025-01-01/*") == january
 
 
 def test_late_shipments_merge_repeatably(spark, tmp_path):
@@ -82,7 +99,7 @@ def test_late_shipments_merge_repeatably(spark, tmp_path):
     legs = Tables.of(processo_rodoviario=legs).legs
     table = BilledLegs(spark, tmp_path)
     table.merge(book.where("NOT late"), legs)
-    february = file_times(tmp_path / "month=2025-02-01")
+    february = file_times(tmp_path, "month=2025-02-01/*")
     for _ in range(2):
         table.merge(book.where("late"), legs)
     settled = [(JANUARY, 1, None, None, False), (FEBRUARY, 2, None, None, False)]
@@ -91,7 +108,7 @@ def test_late_shipments_merge_repeatably(spark, tmp_path):
 
     table.merge(marked(shipment(4, "2025-01-09")), legs)
     assert_rows(table.read(), [*settled, (JANUARY, 4, None, None, False)])
-    assert file_times(tmp_path / "month=2025-02-01") == february
+    assert file_times(tmp_path, "month=2025-02-01/*") == february
 
 
 def test_history_takes_each_waybill_from_its_newest_file(spark, data_root, tmp_path):
