@@ -9,7 +9,7 @@ from haulbook.conventions import MONEY_COLUMNS, REPORT_HEADER
 from haulbook.functions.dates import parse_day_first, parse_report_day
 from haulbook.functions.identifiers import whole_number
 from haulbook.functions.money import MONEY, parse_money
-from haulbook.functions.text import capture
+from haulbook.functions.text import as_column, capture
 from haulbook.operators.intervals import merge_periods
 from haulbook.operators.joins import lookup
 from haulbook.operators.reconcile import with_tracker_keys
@@ -26,25 +26,33 @@ from haulbook.sources.workbooks import cell, is_data_row
 # The two dates in a report's file name, as the user typed them.
 NAMED_PERIOD_PATTERN = "_([0-9/-]+)_a_([0-9/-]+)"
 
+# How each column of the typed table is read from its cell. What cannot be read becomes null.
+CELL_READERS = {
+    "dt_processo": parse_report_day,
+    "nr_cte": whole_number,
+    "nm_cliente": as_column,
+    "equipamento_tracao": as_column,
+    **dict.fromkeys(MONEY_COLUMNS, parse_money),
+    "fatura_id": whole_number,
+    "nr_cnpj_filial": as_column,
+    "dc_observacao": as_column,
+    "viagem": whole_number,
+}
 
-def typed_cells() -> dict[str, Column]:
-    """A report row's values by column. A cell that cannot be read as its type is null."""
 
-    def money(name: str) -> Column:
-        as_number = F.when(workbooks.is_number_cell(name), cell(name).try_cast(MONEY))
-        return as_number.otherwise(parse_money(cell(name)))
+def named_cells(report_sheets: DataFrame) -> DataFrame:
+    """The data rows, with the text of each cell in :data:`CELL_READERS` as a column."""
+    texts = [cell(TITLES[name]).alias(name) for name in CELL_READERS]
+    numeric = [workbooks.is_number_cell(name).alias(f"{name}_is_number") for name in MONEY_COLUMNS]
+    return report_sheets.where(is_data_row()).select(*FILE_KEY, "linha", *texts, *numeric)
 
-    return {
-        "dt_processo": parse_report_day(cell("dt_processo")),
-        "nr_cte": whole_number(cell("nr_cte")),
-        "nm_cliente": cell("nm_cliente"),
-        "equipamento_tracao": cell("equipamento_tracao"),
-        **{name: money(name) for name in MONEY_COLUMNS},
-        "fatura_id": whole_number(cell("fatura_id")),
-        "nr_cnpj_filial": cell("nr_cnpj_filial"),
-        "dc_observacao": cell("dc_observacao"),
-        "viagem": whole_number(cell("Viagem")),
-    }
+
+def typed_cell(name: str) -> Column:
+    """The value of a column of :func:`named_cells`. Money may also be stored as a number."""
+    value = CELL_READERS[name](name)
+    if name in MONEY_COLUMNS:
+        value = F.when(F.col(f"{name}_is_number"), F.col(name).try_cast(MONEY)).otherwise(value)
+    return value.alias(name)
 
 
 def load_report_rows(files: DataFrame, output_root: str) -> DataFrame:
@@ -53,8 +61,7 @@ def load_report_rows(files: DataFrame, output_root: str) -> DataFrame:
         read = materialize(sheets.report_sheets(files), scratch)
         unreadable = sheets.refused_files(read).where(F.col("reason") == "unreadable")
         write_table(sheets.with_bytes(unreadable, files), f"{output_root}/quarantine")
-        typed = [value.alias(name) for name, value in typed_cells().items()]
-        rows = read.where(is_data_row()).select(*FILE_KEY, "linha", *typed)
+        rows = named_cells(read).select(*FILE_KEY, "linha", *map(typed_cell, CELL_READERS))
         return write_table(rows, f"{output_root}/rows")
 
 
@@ -181,10 +188,10 @@ def folder_period_gaps(spark: SparkSession, source: Source) -> DataFrame:
 def workbook_cell_faults(spark: SparkSession, source: Source) -> DataFrame:
     """The hand-edited cells whose text is lost when the reports are loaded as a typed table."""
 
-    def fault(title: str, value: Column) -> Column:
-        found = F.struct(F.lit(title).alias("title"), cell(title).alias("text"))
-        return F.when(value.isNull(), found)
+    def fault(name: str) -> Column:
+        found = F.struct(F.lit(TITLES[name]).alias("title"), F.col(name).alias("text"))
+        return F.when(typed_cell(name).isNull(), found)
 
-    faults = [fault(TITLES[name], value) for name, value in typed_cells().items()]
-    rows = sheets.report_sheets(open_tables(spark, source).files).where(is_data_row())
-    return rows.select(*FILE_KEY, "linha", F.inline(F.array(*faults))).dropna(subset="text")
+    rows = named_cells(sheets.report_sheets(open_tables(spark, source).files))
+    faults = F.inline(F.array(*map(fault, CELL_READERS)))
+    return rows.select(*FILE_KEY, "linha", faults).dropna(subset="text")

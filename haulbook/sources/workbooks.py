@@ -96,7 +96,7 @@ def cell(name: str) -> Column:
 
 def is_number_cell(name: str) -> Column:
     """Whether the cell under ``name`` is stored as a number."""
-    return F.substr("kinds", _position(name), F.lit(1)) == NUMBER
+    return F.left("kinds", _position(name)).endswith(NUMBER)
 
 
 def with_text_cells(rows: DataFrame, values: Mapping[str, ColumnOrName]) -> DataFrame:
@@ -145,7 +145,8 @@ def header_rows(files: DataFrame, header: Sequence[str]) -> DataFrame:
 
 
 def _position(name: str) -> Column:
-    return F.nullif(F.array_position("header", name), F.lit(0)).cast("int")
+    """A header's position from 1; 0, at which there is no cell, if it is absent."""
+    return F.array_position("header", name).cast("int")
 
 
 def _unpack_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
