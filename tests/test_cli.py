@@ -1,18 +1,23 @@
 """The command line, from tables to a workbook to its audited version."""
 
 import json
+from datetime import date
 from pathlib import Path
 
 import pytest
 
 from haulbook import cli
-from haulbook.session import CHECKPOINT_DIR, materialize
-from haulbook.sources.tables import read_rules
+from haulbook.plans.closing import closed_months
+from haulbook.session import materialize, work_folder
+from haulbook.sources.tables import SCHEMAS, read_rules
+from haulbook.streaming.billing import ChargeTotals
 from haulbook.streaming.folders import LiveFolderAudit
 from tests.odd_folders import REPORT, TRACKER
 from tests.scenario import RULE, TABLES
 from tests.spreadsheets import audit_rows, file, read_sheet, workbook
-from tests.support import assert_rows
+from tests.support import assert_rows, frame
+
+PERIOD = "--start 1/1/2025 --end 01-02-2025"
 
 
 def test_an_impossible_date_is_refused_before_anything_is_read(capsys):
@@ -24,7 +29,7 @@ def test_an_impossible_date_is_refused_before_anything_is_read(capsys):
 
 def test_report_then_audit(make_tables, tmp_path, capsys):
     desk, results, rules = tmp_path / "desk", tmp_path / "results", tmp_path / "rules.json"
-    request = "--customer building --start 1/1/2025 --end 01-02-2025"
+    request = f"--customer building {PERIOD}"
     cli.main(f"report --tables {make_tables(**TABLES)} {request} --by-date --output {desk}".split())
     assert json.loads(capsys.readouterr().out)["row_count"] == 4
 
@@ -62,8 +67,41 @@ def test_a_watched_folder_is_audited_when_its_tracker_lands(spark, tmp_path):
 
 def test_a_command_removes_only_its_own_intermediate_tables(spark, make_tables, tmp_path):
     kept = materialize(spark.range(3))
-    shared = Path(spark.conf.get(CHECKPOINT_DIR), "haulbook")
+    shared = Path(work_folder(spark, "any").removeprefix("file:")).parent
     before = set(shared.iterdir())
     options = f"--tables {make_tables(**TABLES)} --format csv --output {tmp_path}/o"
     cli.main(f"analyse waybill_number_breaks {options}".split())
     assert set(shared.iterdir()) == before and kept.count() == 3
+
+
+def test_report_audit_prints_its_summary(make_tables, tmp_path, capsys):
+    tables, rules = make_tables(**TABLES), tmp_path / "rules.json"
+    rules.write_text(json.dumps([RULE]))
+    inputs = f"--tables {tables} --rules {rules} --tracker {tables}/grid_viagem.parquet"
+    cli.main(f"report-audit {inputs} --customer build {PERIOD} --output {tmp_path}".split())
+    assert json.loads(capsys.readouterr().out)["mismatch"] == 1
+
+
+def test_closed_months_can_be_read_by_other_jobs(spark, make_tables, tmp_path):
+    cli.main(f"close --tables {make_tables(**TABLES)} {PERIOD} --output {tmp_path}".split())
+    per_month = closed_months(spark, tmp_path).read().groupBy("month").count()
+    assert_rows(per_month, [(date(2025, 1, 1), 3), (date(2025, 2, 1), 1)])
+
+
+def test_a_stream_takes_what_has_landed_in_batches(spark, tmp_path):
+    feed = tmp_path / "processo_comp_valor_c"
+    for _ in range(2):
+        frame(
+            spark, SCHEMAS[feed.name], [(1, 1, None)]
+        ).coalesce(1).write.parquet(str(feed), "append")
+    options = f"--feeds {tmp_path} --files-per-batch 1 --output {tmp_path}/totals"
+    cli.main(f"stream charge-totals {options}".split())
+    totals = ChargeTotals(spark, f"{tmp_path}/totals").read()
+    assert_rows(totals.select("processo_id", "lines"), [(1, 2)])
+
+
+def test_a_folder_without_reports_is_no_error(spark, tmp_path):
+    (tmp_path / "rules.json").write_text("[]")
+    cli.main(f"audit {tmp_path} --rules {tmp_path}/rules.json --output {tmp_path}/audit".split())
+    cli.main(f"history {tmp_path} --output {tmp_path}/history".split())
+    assert [path.name for path in tmp_path.iterdir()] == ["rules.json"]

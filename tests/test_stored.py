@@ -28,9 +28,10 @@ def file_times(folder, pattern="*"):
     return times
 
 
-def test_work_goes_to_the_shared_folder_and_a_cluster_must_name_one(spark):
-    assert work_folder(spark, "x").startswith(spark.conf.get(CHECKPOINT_DIR))
+def test_work_goes_to_the_shared_folder_and_a_cluster_must_name_one():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    configured = SimpleNamespace(conf={CHECKPOINT_DIR: "hdfs:///work/"}, sparkContext=cluster)
+    assert work_folder(configured, "x").startswith("hdfs:///work/haulbook/x-")
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
         work_folder(SimpleNamespace(conf={}, sparkContext=cluster), "x")
 
