@@ -11,6 +11,7 @@ from haulbook.functions.text import contains_ignoring_case, customer_label
 from haulbook.operators.intervals import fill_gaps, merge_periods
 from haulbook.operators.joins import key_spans, lookup
 from haulbook.operators.rows import with_computed_once
+from haulbook.session import materialize
 from haulbook.sources.tables import Tables
 
 
@@ -43,14 +44,21 @@ def customer_labels(tables: Tables, name_fragment: str | None = None) -> DataFra
     return customers.select("pessoa_cliente_id", label.alias("nm_cliente"))
 
 
-def with_customer(
-    shipments: DataFrame, tables: Tables, name_fragment: str | None = None
+def with_customer(shipments: DataFrame, tables: Tables) -> DataFrame:
+    """Add ``nm_cliente``, null if the customer is unknown."""
+    return lookup(shipments, customer_labels(tables), "pessoa_cliente_id", spread_by="processo_id")
+
+
+def of_customers(
+    shipments: DataFrame, tables: Tables, name_fragment: str, scratch: str | None = None
 ) -> DataFrame:
-    """Add ``nm_cliente``. With a fragment, keep only the shipments of customers so named."""
-    labels = customer_labels(tables, name_fragment)
-    if name_fragment is None:
-        return lookup(shipments, labels, "pessoa_cliente_id", spread_by="processo_id")
-    return lookup(shipments, labels, "pessoa_cliente_id", "inner")
+    """The shipments of the customers so named, with ``nm_cliente``.
+
+    The customers are written out first. Spark then sees how few they are before it plans the
+    join, and need not shuffle every shipment to find out.
+    """
+    named = materialize(customer_labels(tables, name_fragment), scratch)
+    return lookup(shipments, named, "pessoa_cliente_id", "inner")
 
 
 def with_known_parents(shipments: DataFrame, tables: Tables) -> DataFrame:

@@ -75,8 +75,11 @@ def select_shipments(
     shipments = tables.dated_billable
     if period:
         shipments = shipments.where(in_period("day", period))
-    of_customer = lookups.with_customer(shipments, tables, customer)
-    return materialize(lookups.with_known_parents(of_customer, tables), scratch)
+    if customer is None:
+        shipments = lookups.with_customer(shipments, tables)
+    else:
+        shipments = lookups.of_customers(shipments, tables, customer, scratch)
+    return materialize(lookups.with_known_parents(shipments, tables), scratch)
 
 
 def candidate_rows(tables: Tables, selected: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ def shipments_of_customers(
 ) -> DataFrame:
     """The shipments that pass the customer test, with the customer's label."""
     tables = open_tables(spark, source)
-    labelled = lookups.with_customer(tables.shipments, tables, request.customer)
+    labelled = lookups.of_customers(tables.shipments, tables, request.customer)
     return labelled.select("processo_id", "nm_cliente")
 
 

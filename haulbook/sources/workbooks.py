@@ -35,17 +35,18 @@ _ROWS_PER_BLOCK = 128
 _LARGEST_EXACT_NUMBER = 10**15 - 1
 
 
-def read_sheets(files: DataFrame) -> DataFrame:
+def read_sheets(files: DataFrame, *, already_spread: bool = False) -> DataFrame:
     """The sheet rows of the first tab of each file in ``conteudo``; other columns are carried.
 
-    Unpacking costs far more than moving the bytes, so files are first dealt out over all tasks,
-    whichever folder they are in. A file that is no xlsx workbook, or breaks off halfway, yields
-    only a header row with its ``error``.
+    Unpacking costs far more than moving the bytes, so unless they are ``already_spread``, files
+    are first dealt out over all tasks, whichever folder they are in. A file that is no xlsx
+    workbook, or breaks off halfway, yields only a header row with its ``error``.
     """
     carried = files.drop("conteudo")
+    if not already_spread:
+        files = files.repartition(task_count(files), *carried.columns)
     schema = StructType([*carried.schema, *StructType.fromDDL(_SHEET_SCHEMA)])
-    spread = files.repartition(task_count(files), *carried.columns)
-    return spread.mapInArrow(_unpack_files, schema)
+    return files.mapInArrow(_unpack_files, schema)
 
 
 def write_sheets(rows: DataFrame, root: str) -> None:

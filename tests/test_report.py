@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from haulbook.conventions import REPORT_HEADER
 from haulbook.operators.reconcile import SystemNames
 from haulbook.plans.audit import audit_rows, run_report_audit, summarize
+from haulbook.plans.charges import leg_charge_proration, proration_balance
 from haulbook.plans.report import (
     ReportRequest,
     export_quarters,
@@ -160,6 +161,14 @@ def test_each_vehicle_of_a_plate_gives_its_lines_or_a_blank(spark, make_tables):
     )
 
 
+def test_shares_add_up_to_the_charges_when_the_legs_add_up(spark, data_root):
+    source = data_root / "sf0.001"
+    balanced = proration_balance(spark, source).where("verdict = 'balanced'")
+    shares = leg_charge_proration(spark, source).groupBy("processo_id").sum("share")
+    totals = tuples(balanced.join(shares, "processo_id").select("charges_total", "sum(share)"))
+    assert totals and all(abs(whole - parts) < Decimal("0.000001") for whole, parts in totals)
+
+
 def test_awkward_notes_and_long_numbers_read_back_unchanged(spark, make_tables):
     note = " <b>a & b</b>\r\n\x01 _x0041_ 🚚 VG-9223372036854775807\t"
     folder = make_tables(**TABLES | {"processo": [shipment(9, "2025-01-02", note=note)]})

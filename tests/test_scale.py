@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from haulbook.operators.joins import join_children, lookup
 from haulbook.plans import charges, fleet, plates, trips
 from haulbook.plans.audit import audit_rows
+from haulbook.plans.lookups import of_customers
 from haulbook.plans.report import STANDING_REQUEST, report_rows
 from haulbook.plans.stages.report import shipments_in_period
 from haulbook.sources.stored import UpsertTable
@@ -94,6 +95,15 @@ def test_the_period_and_the_columns_reach_the_scan(spark, dirty_dir, plan_of):
     assert "ReadSchema: struct<id:bigint,dt_processo:timestamp_ntz>" in plan
 
 
+def test_few_customers_of_a_large_table_do_not_make_shipments_shuffle(
+    spark, data_root, configure, plan_of
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10k"})
+    tables = open_tables(spark, data_root / "sf0.1")
+    assert "hashpartitioning" not in plan_of(of_customers(tables.shipments, tables, "quinzaro"))
+    assert "Broadcast" not in plan_of(of_customers(tables.shipments, tables, ""))
+
+
 def test_a_report_reads_only_the_charges_near_its_shipments(spark, dirty_dir, plan_of):
     plan = plan_of(report_rows(open_tables(spark, dirty_dir), STANDING_REQUEST))
     assert re.search(r"PushedFilters:.*LessThanOrEqual\(processo_id.*In\(comp_valor_id", plan)
