@@ -1,7 +1,7 @@
 """Joins in which no single key can overload a task.
 
-Nothing here forces a broadcast: Spark broadcasts a side when its measured size allows, and
-shuffles otherwise. Adaptive execution then splits an oversized partition of a shuffled join, but
+Nothing here broadcasts blindly: a side is broadcast when its measured size allows, and
+shuffled otherwise. Adaptive execution then splits an oversized partition of a shuffled join, but
 only if both sides come straight from a shuffle, no later step relies on the join's partitioning,
 and the large side is not the optional side of an outer join. These joins are shaped so that all
 three conditions hold.
@@ -16,6 +16,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
+
+BROADCAST_BYTES = 32 << 20
 
 
 def lookup(
@@ -60,6 +63,19 @@ def unmatched(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
     return lookup(rows, table.select(*keys).distinct(), keys, "left_anti")
 
 
+def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """Measure a stored table, and mark it for broadcast if it holds at most ``limit`` bytes.
+
+    This is for joins whose other side is so large that sparing its shuffle is worth more than
+    Spark's general threshold allows. A session that has turned broadcasts off gets none.
+    """
+    if table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return table
+    row_bytes = sum(map(_stored_bytes, table.schema), F.lit(24).cast("long"))
+    size = table.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(table) if size <= limit else table
+
+
 def key_spans(rows: DataFrame, *keys: str) -> dict[str, list]:
     """The lowest and highest value of each key, for conditions that let a scan skip files."""
     return rows.agg(*[F.array(F.min(key), F.max(key)).alias(key) for key in keys]).first().asDict()
@@ -111,3 +127,12 @@ def _typed_as_in(table: DataFrame, rows: DataFrame, key: str) -> Column:
     """The key of ``rows`` in the type it has in ``table``, so that equal values hash alike."""
     wanted = table.schema[key].dataType
     return F.col(key) if rows.schema[key].dataType == wanted else F.col(key).try_cast(wanted)
+
+
+def _stored_bytes(field: StructField) -> Column:
+    if isinstance(field.dataType, StringType | BinaryType):
+        return F.coalesce(F.octet_length(field.name), F.lit(0)) + 16
+    if isinstance(field.dataType, AtomicType):
+        return F.lit(8)
+    # A nested value takes at most four times the room of its text, in which a number has a comma.
+    return F.coalesce(F.octet_length(F.to_json(field.name)), F.lit(0)).cast("long") * 4 + 16

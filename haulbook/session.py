@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,17 +48,16 @@ def task_count(source: DataFrame) -> int:
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    A local session without that setting gets a temporary folder. A cluster must name one.
+    A session that has no checkpoint folder works under its warehouse, which is shared as well.
     """
     name = f"{purpose}-{uuid.uuid4().hex}"
     if of_job := spark.conf.get(JOB_FOLDER, None):
         return f"{of_job}/{name}"
-    shared = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if spark.sparkContext.master.split("[")[0] != "local":
-            raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="haulbook-"))
-        shared = spark.sparkContext.getCheckpointDir()
+    shared = (
+        spark.conf.get(CHECKPOINT_DIR, None)
+        or spark.sparkContext.getCheckpointDir()
+        or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/work.checkpoints"
+    )
     return f"{shared.rstrip('/')}/haulbook/{name}"
 
 
