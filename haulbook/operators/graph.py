@@ -1,111 +1,99 @@
 """Connected groups and distances in undirected graphs given as ``(a, b)`` edges.
 
-Both operators shrink the graph with aggregates and joins, so a long chain takes a logarithmic
-number of passes and a node with very many edges never sits in one task. Only a piece that has
-been counted and found to hold at most ``task_edges`` edges is finished inside a task. Every pass
-is written to a shared table, which keeps lineage short and survives lost executors.
+Both operators shrink the graph with aggregates and joins, in the same way at every size, so a long
+chain takes a logarithmic number of passes and a node with very many edges never sits in one task.
+Every pass is written to a shared table, which keeps lineage short and survives lost executors.
 """
 
 from __future__ import annotations
 
 import itertools
-import math
-from collections import defaultdict, deque
-from collections.abc import Hashable, Iterable, Iterator
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.operators.joins import lookup, matching, unmatched
-from haulbook.session import materialize, task_count
+from haulbook.session import materialize
 from haulbook.sources.storage import scratch_folder
 
-TASK_EDGES = 200_000
 
-
-def connected_groups(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+def connected_groups(edges: DataFrame, folder: str | None = None) -> DataFrame:
     """For every node with an edge to another: ``node`` and ``origin``, its group's lowest node.
 
-    In each pass every node merges into the neighbour that a fresh hash ranks first (Bögeholz,
-    Brand and Todor, "In-database connected component analysis", 2020).
+    In each pass every node merges into the node within two edges that a fresh hash ranks first
+    (Łącki, Mirrokni and Włodarczyk, "Connected components at scale via local contractions", 2018),
+    so a star of any size takes one pass. The result is stored, under ``folder`` if given.
     """
     with scratch_folder(edges.sparkSession, "groups") as scratch:
         remaining = materialize(_simple(edges), scratch)
         merges = []
         for seed in itertools.count():
-            first = F.min(F.least(_ranked("node", seed), _ranked("peer", seed)))["node"]
-            merge = _arcs(remaining).groupBy("node").agg(first.alias("label"))
-            merges.append(materialize(merge, scratch))
+            merges.append(materialize(_first_within_two_edges(remaining, seed), scratch))
             merged = _relabel(_relabel(remaining, "a", merges[-1]), "b", merges[-1])
             remaining = materialize(_simple(merged), scratch)
-            if remaining.count() <= task_edges:
+            if remaining.isEmpty():
                 break
 
-        labels = _label_remainder(remaining)
+        labels = merges.pop()
         for merge in reversed(merges):
             labels = materialize(_relabel(merge, "label", labels), scratch)
         origins = labels.groupBy("label").agg(F.min("node").alias("origin"))
-        return materialize(lookup(labels, origins, "label", "inner").select("node", "origin"))
+        grouped = lookup(labels, origins, "label", "inner").select("node", "origin")
+        return materialize(grouped, folder)
 
 
-def hops_from_origin(
-    edges: DataFrame, groups: DataFrame, task_edges: int = TASK_EDGES
-) -> DataFrame:
-    """Add ``hops``, the fewest edges to its origin, to the result of :func:`connected_groups`."""
-    with scratch_folder(edges.sparkSession, "hops") as scratch:
-        placed = lookup(_simple(edges), groups.withColumnRenamed("node", "a"), "a", "inner")
-        placed = materialize(placed, scratch)
-        sizes = placed.groupBy("origin").count()
-        total, largest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
-        large = sizes.where(F.col("count") > task_edges)
-        packs = max(task_count(placed), math.ceil(total / max(task_edges, 1)))
-        if largest <= task_edges:
-            return materialize(_hops_in_packs(placed, packs))
-        near = _hops_in_packs(unmatched(placed, large, "origin"), packs)
-        origins = large.select(F.col("origin").alias("node"))
-        far = _hops_by_joins(matching(placed, large, "origin"), origins, scratch)
-        return materialize(near.unionByName(lookup(far, groups, "node", "inner")))
-
-
-def _hops_by_joins(edges: DataFrame, origins: DataFrame, scratch: str) -> DataFrame:
-    """Distances in groups of any size.
+def hops_from_origin(edges: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add ``hops``, the fewest edges to its origin, to the result of :func:`connected_groups`.
 
     Nodes with one or two neighbours are taken out pass by pass, with a weighted shortcut left in
     their place (the rake and compress steps of Miller and Reif, 1985). Distances then spread
     through the well-connected core, and the removed nodes are put back in reverse order.
     """
-    origins = materialize(origins, scratch)
-    arcs = materialize(_arcs(edges.select("a", "b", F.lit(1).alias("length"))), scratch)
-    removed = []
-    for seed in itertools.count():
-        leaving = materialize(_arcs_of_thin_nodes(arcs, origins, seed), scratch)
-        if leaving.isEmpty():
-            break
-        removed.append(leaving)
-        arcs = materialize(_bypass(arcs, leaving), scratch)
-
-    known = frontier = origins.withColumn("hops", F.lit(0))
-    while True:
-        offers = lookup(_step(arcs, frontier), known.withColumnRenamed("hops", "best"), "node")
-        shorter = offers.where(F.isnull("best") | (F.col("hops") < F.col("best")))
-        frontier = materialize(shorter.drop("best"), scratch)
-        if frontier.isEmpty():
-            break
-        known = materialize(unmatched(known, frontier, "node").unionByName(frontier), scratch)
-
-    for leaving in reversed(removed):
-        known = known.unionByName(materialize(_step(leaving, known), scratch))
-    return known
+    with scratch_folder(edges.sparkSession, "hops") as scratch:
+        origins = groups.where(F.col("node") == F.col("origin")).select("node")
+        arcs = materialize(_arcs(_simple(edges).withColumn("length", F.lit(1))), scratch)
+        removed = []
+        for seed in itertools.count():
+            leaving = materialize(_arcs_of_thin_nodes(arcs, origins, seed), scratch)
+            if leaving.isEmpty():
+                break
+            removed.append(leaving)
+            arcs = materialize(_bypass(arcs, leaving), scratch)
+
+        # Each step adds only the distances that it found or shortened to this folder.
+        log = f"{scratch}/distances"
+        frontier = materialize(origins.withColumn("hops", F.lit(0)), log)
+        reader = edges.sparkSession.read.schema(frontier.schema).option("recursiveFileLookup", True)
+        while not frontier.isEmpty():
+            known = reader.parquet(log).withColumnRenamed("hops", "best")
+            as_short = F.col("best") <= F.col("hops")
+            shorter = lookup(_step(arcs, frontier), known, "node", "left_anti", where=as_short)
+            frontier = materialize(shorter, log)
+        for leaving in reversed(removed):
+            materialize(_step(leaving, reader.parquet(log)), log)
+
+        best = reader.parquet(log).groupBy("node").agg(F.min("hops").alias("hops"))
+        return materialize(lookup(groups, best, "node", "inner"))
+
+
+def _first_within_two_edges(edges: DataFrame, seed: int) -> DataFrame:
+    arcs = _arcs(edges)
+    beside = arcs.groupBy("peer").agg(
+        F.min(F.least(_ranked("node", seed), _ranked("peer", seed))).alias("first")
+    )
+    around = lookup(arcs, beside, "peer", "inner")
+    return around.groupBy("node").agg(F.min("first")["node"].alias("label"))
 
 
 def _arcs_of_thin_nodes(arcs: DataFrame, origins: DataFrame, seed: int) -> DataFrame:
-    """The arcs of some nodes with at most two neighbours, of which no two are adjacent."""
+    """The arcs of all leaves and of some nodes with two neighbours, no two of them adjacent."""
     thin = unmatched(arcs.groupBy("node").count().where(F.col("count") <= 2), origins, "node")
-    candidates = matching(arcs, thin, "node")
-    beside_thin = matching(candidates, thin.withColumnRenamed("node", "peer"), "peer")
-    outranked = beside_thin.where(_ranked("peer", seed) < _ranked("node", seed))
-    return unmatched(candidates, outranked, "node")
+    thin = thin.select("node", F.struct("count", _ranked("node", seed).alias("draw")).alias("turn"))
+    candidates = lookup(arcs, thin, "node", "inner")
+    rivals = thin.toDF("peer", "peer_turn")
+    sooner = F.col("peer_turn") < F.col("turn")
+    outranked = lookup(candidates, rivals, "peer", "left_semi", where=sooner)
+    return matching(arcs, unmatched(thin, outranked, "node"), "node")
 
 
 def _bypass(arcs: DataFrame, leaving: DataFrame) -> DataFrame:
@@ -131,43 +119,6 @@ def _step(arcs: DataFrame, reached: DataFrame) -> DataFrame:
     return by_peer.groupBy("node").agg(F.min(F.col("hops") + F.col("length")).alias("hops"))
 
 
-def _hops_in_packs(edges: DataFrame, packs: int) -> DataFrame:
-    """Distances in small groups, many of which share one call."""
-
-    def measure(pack: pd.DataFrame) -> pd.DataFrame:
-        found = _breadth_first(pack, pack["origin"].unique().tolist())
-        return pd.DataFrame(found, columns=["node", "origin", "hops"])
-
-    kind = edges.schema["a"].dataType.simpleString()
-    packed = edges.withColumn("pack", F.pmod(F.xxhash64("origin"), F.lit(packs)))
-    spread = packed.repartition(task_count(edges), "pack")
-    return spread.groupBy("pack").applyInPandas(measure, f"node {kind}, origin {kind}, hops int")
-
-
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    def label(piece: pd.DataFrame) -> pd.DataFrame:
-        found = _breadth_first(piece, piece["a"].tolist())
-        return pd.DataFrame(found, columns=["node", "label", "hops"])[["node", "label"]]
-
-    kind = edges.schema["a"].dataType.simpleString()
-    return edges.groupBy().applyInPandas(label, f"node {kind}, label {kind}")
-
-
-def _breadth_first(edges: pd.DataFrame, starts: Iterable[Hashable]) -> Iterator[tuple]:
-    """Yield ``(node, start, hops)`` for each node and the first start that reaches it."""
-    peers = defaultdict(list)
-    for a, b in zip(edges["a"].tolist(), edges["b"].tolist()):
-        peers[a].append(b)
-        peers[b].append(a)
-    for start in starts:
-        queue = deque([(start, 0)])
-        while queue:
-            node, hops = queue.popleft()
-            if node in peers:
-                queue.extend((peer, hops + 1) for peer in peers.pop(node))
-                yield node, start, hops
-
-
 def _simple(edges: DataFrame) -> DataFrame:
     """Each edge once, without loops or null ends."""
     ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")

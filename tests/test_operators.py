@@ -176,10 +176,24 @@ def origins_and_hops(edges):
     return [(node, *found) for node, found in best.items()]
 
 
-@pytest.mark.parametrize("task_edges", [12, 10_000], ids=["by joins", "in tasks"])
-def test_groups_and_hops(spark, task_edges):
-    edges, expected = awkward_graph(), origins_and_hops(awkward_graph())
-    links = frame(spark, "a bigint, b bigint", edges)
-    groups = connected_groups(links, task_edges)
+def mesh(side):
+    cells = list(itertools.product(range(side), repeat=2))
+    right = [(side * x + y, side * x + y + 1) for x, y in cells if y + 1 < side]
+    return right + [(side * x + y, side * (x + 1) + y) for x, y in cells if x + 1 < side]
+
+
+GRAPHS = {
+    "mixed": awkward_graph(),
+    "long chain": list(itertools.pairwise(range(300))),
+    "star": [(500, leaf) for leaf in range(400)],
+    "mesh": mesh(6),
+}
+
+
+@pytest.mark.parametrize("shape", GRAPHS)
+def test_groups_and_hops(spark, shape):
+    expected = origins_and_hops(GRAPHS[shape])
+    links = frame(spark, "a bigint, b bigint", GRAPHS[shape])
+    groups = connected_groups(links)
     assert_rows(groups, [row[:2] for row in expected])
-    assert_rows(hops_from_origin(links, groups, task_edges), expected)
+    assert_rows(hops_from_origin(links, groups), expected)
