@@ -9,10 +9,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from haulbook.llm.expressions import text_of
+
 SLICE_BYTES = 2 << 20
 
 # What a row counts besides its text, which bounds the number of rows in a slice.
@@ -21,12 +23,6 @@ ROW_BYTES = 128
 SliceWorker = Callable[[pa.Array], list]
 
 
-def text_of(column: str | Column) -> Column:
-    """A column as valid text. Null is the empty text, and a broken byte becomes U+FFFD."""
-    value = F.col(column) if isinstance(column, str) else column
-    return F.make_valid_utf8(F.coalesce(value.cast("string"), F.lit("")))
-
-
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Cut a batch into runs of whole texts that hold at most ``size`` bytes plus one text."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64) + ROW_BYTES)

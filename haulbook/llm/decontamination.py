@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.llm.expressions import let, lower_ascii
+from haulbook.llm.expressions import fingerprint, let, lower_ascii
 from haulbook.llm.positional_index import PositionalIndex, words_of
-from haulbook.operators.joins import lookup
+from haulbook.operators.joins import broadcast_if_small, lookup
 from haulbook.session import materialize
 from haulbook.sources.storage import scratch_folder
 
+_LISTS = ("items", "near_items", "passages")
+
 
 def find_contamination(
     documents: DataFrame,
@@ -66,7 +68,21 @@ def find_contamination(
         return materialize(report)
 
 
-_LISTS = ("items", "near_items", "passages")
+def drop_contaminated(
+    documents: DataFrame,
+    benchmark: DataFrame,
+    window: int = 10,
+    *,
+    key: str = "doc_id",
+    text: str = "text",
+) -> DataFrame:
+    """Keep the rows in which :func:`find_contamination` hits no word, with all their columns."""
+    source = fingerprint(key, text).alias("source")
+    named = documents.select(source, F.col(text).alias("text"))
+    found = find_contamination(named, benchmark, window, key="source")
+    contaminated = broadcast_if_small(found.where(F.col("n_hit") > 0).select("source").distinct())
+    marked = documents.select(F.struct("*").alias("row"), source)
+    return marked.join(contaminated, "source", "anti").select("row.*")
 
 
 def _windows(benchmark: DataFrame, window: int, key: str, text: str) -> DataFrame:

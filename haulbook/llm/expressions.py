@@ -9,6 +9,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def text_of(column: str | Column) -> Column:
+    """A column as valid text. Null is the empty text, and a broken byte becomes U+FFFD."""
+    value = F.col(column) if isinstance(column, str) else column
+    return F.make_valid_utf8(F.coalesce(value.cast("string"), F.lit("")))
+
+
+def fingerprint(key: str, text: str) -> Column:
+    """128 bits that tell rows apart by key and text together, even if keys are null or repeat."""
+    name = F.coalesce(F.col(key).cast("string"), F.lit(""))
+    return F.unhex(F.md5(F.concat_ws(":", F.length(name), name, F.col(text))))
+
+
 def lower_ascii(text: Column) -> Column:
     """Lower-case A to Z and nothing else. Text that is all ASCII takes a faster way there."""
     plain = F.octet_length(text) == F.length(text)

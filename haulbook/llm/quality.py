@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulbook.llm.batches import hashed_words, scramble, text_of, with_text_results
+from haulbook.llm.batches import hashed_words, scramble, with_text_results
+from haulbook.llm.expressions import text_of
 
 GRAM_LENGTHS = (2, 3, 4)
 

@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulbook.llm.batches import text_of
 from haulbook.llm.decontamination import find_contamination
+from haulbook.llm.embedding_dedup import embedding_classes
+from haulbook.llm.expressions import text_of
+from haulbook.llm.html_extraction import deduce_templates, extract_main_text
+from haulbook.llm.jaccard_join import jaccard_classes
+from haulbook.llm.language_model import score_texts, train_language_model
 from haulbook.llm.quality import score_quality, train_quality_model
 from haulbook.llm.secret_scan import (
     MODEL_KIND,
@@ -18,11 +22,20 @@ from haulbook.llm.secret_scan import (
 from haulbook.llm.sentence_pieces import PieceModel, encode_texts
 from haulbook.llm.tables import in_fold, read_table
 from haulbook.llm.token_counts import BytePairs, count_tokens
+from haulbook.llm.url_filter import ALLOW, BLOCK, filter_urls
+from haulbook.llm.vocabularies import BYTE_PAIRS, PIECE_MODEL
 
-PIECE_MODEL = "piece_bpe_32k.model"
-BYTE_PAIRS = "byte_bpe_50k.json"
 TOKEN_LIMIT = 1024
 
+# The URL rules in force: verdict, host and the start of the path.
+URL_RULES = (
+    (ALLOW, "org", "/"),
+    (BLOCK, "example.org", "/es/"),
+    (BLOCK, "example.org", "/en/1"),
+    (ALLOW, "com", "/fr/"),
+    (BLOCK, "com", "/de/"),
+)
+
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the words and benchmark items that share a passage of ten words with it.
@@ -62,6 +75,18 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def near_equal_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector, its links at cosine 0.98 within its label, its class, and whether it stays."""
+    classes = embedding_classes(read_table(spark, folder, "embeddings"), 0.98)
+    return classes.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def near_equal_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its class and links at a Jaccard similarity of 0.9 on three-word shingles."""
+    classes = jaccard_classes(read_table(spark, folder, "documents"), width=3, threshold=0.9)
+    return classes.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the number of SentencePiece ids and digests of them and of their decoding."""
     documents = read_table(spark, folder, "documents")
@@ -84,6 +109,37 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page, whether a rule or else its host's trust and distrust allow or block it."""
+    listed = F.array(*[F.struct(*map(F.lit, rule)) for rule in URL_RULES])
+    rules = spark.range(1).select(F.inline(listed)).toDF("verdict", "host", "path")
+    return filter_urls(read_table(spark, folder, "pages"), rules)
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page, the article that is left once its host's template is taken away."""
+    pages = read_table(spark, folder, "pages")
+    return extract_main_text(pages, deduce_templates(pages)).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "has_template"
+    )
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its unigram and context-mixing log probabilities; a seventh is held out."""
+    documents, held_out = read_table(spark, folder, "documents"), in_fold(2, 7)
+    model = train_language_model(documents.where(~held_out))
+    return score_texts(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.total).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "bits_per_byte",
+    )
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the probability of good quality; a third of the labels is held out."""
     documents, held_out = read_table(spark, folder, "documents"), in_fold(1, 3)

@@ -15,8 +15,7 @@ from string import ascii_letters, digits
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.llm.batches import text_of
-from haulbook.llm.expressions import let, running
+from haulbook.llm.expressions import let, running, text_of
 
 # Each known kind: its pattern, the group that holds the secret, and the secret's least length.
 PATTERNS = {

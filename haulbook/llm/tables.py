@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``documents``, ``labels``, ``benchmark``, ``pages`` or ``embeddings`` from a folder."""

@@ -5,6 +5,10 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
+# The tokenizers in production use.
+PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_PAIRS = "byte_bpe_50k.json"
+
 
 def read_vocabulary(name: str, folder: str | None = None) -> bytes:
     """The contents of a tokenizer file, which only the machine that submits the job must have.
