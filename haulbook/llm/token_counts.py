@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import json
+import re
+import sys
+from collections.abc import Callable
 from dataclasses import dataclass
 from heapq import heapify, heappop, heappush
+from itertools import groupby
 
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from tokenizers.pre_tokenizers import ByteLevel
 
 from haulbook.llm.batches import Memo, SliceWorker, with_text_results
 from haulbook.llm.vocabularies import read_vocabulary
@@ -19,10 +24,14 @@ CHUNK = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 @dataclass(frozen=True)
 class BytePairs:
-    """The rank of each merge of two byte strings, and the strings that are one token as a whole."""
+    """The rank of each merge of two byte strings, and the strings that are one token as a whole.
+
+    ``too_new`` holds the letters and digits that the library's Unicode tables lack.
+    """
 
     ranks: dict[tuple[bytes, bytes], int]
     specials: tuple[str, ...] = ()
+    too_new: str = ""
 
     @classmethod
     def load(cls, name: str, folder: str | None = None) -> BytePairs:
@@ -35,7 +44,8 @@ class BytePairs:
         for rank, merge in enumerate(config["model"]["merges"]):
             sides = merge.split(" ") if isinstance(merge, str) else merge
             ranks[tuple(side.translate(to_latin).encode("latin-1") for side in sides)] = rank
-        return cls(ranks, tuple(token["content"] for token in config["added_tokens"]))
+        specials = tuple(token["content"] for token in config["added_tokens"])
+        return cls(ranks, specials, _unknown_to_library())
 
     def count(self, chunk: str) -> int:
         """The tokens of one chunk: its bytes less the merges made, in O(n log n).
@@ -75,15 +85,15 @@ def count_tokens(rows: DataFrame, vocabulary: BytePairs, text: str = "text") ->
     A null or empty text has none, and a special string inside a text is one token. Repeated rows
     stay, other columns pass through, and an existing ``n_tokens`` is replaced.
     """
-    shared = rows.sparkSession.sparkContext.broadcast((vocabulary.ranks, vocabulary.specials))
+    shared = rows.sparkSession.sparkContext.broadcast(vars(vocabulary))
     return with_text_results(
-        rows, text, lambda: _counter(BytePairs(*shared.value)), "n_tokens long"
+        rows, text, lambda: _counter(BytePairs(**shared.value)), "n_tokens long"
     )
 
 
 def _counter(vocabulary: BytePairs) -> SliceWorker:
     counted = Memo(vocabulary.count).__getitem__
-    chunks = regex.compile(CHUNK).findall
+    chunks = _chunker(vocabulary.too_new)
     longest_first = sorted(vocabulary.specials, key=len, reverse=True)
     special = regex.compile("|".join(map(regex.escape, longest_first)) or "(?!)")
 
@@ -94,6 +104,29 @@ def _counter(vocabulary: BytePairs) -> SliceWorker:
     return lambda texts: [pa.array(map(count, texts.to_pylist()), pa.int64())]
 
 
+def _chunker(too_new: str) -> Callable[[str], list[str]]:
+    """Cut as the library does. The few texts with too new characters need a slower pattern."""
+    usual = regex.compile(CHUNK).findall
+    if not too_new:
+        return usual
+    runs = (list(run) for _, run in groupby(enumerate(too_new), lambda at: ord(at[1]) - at[0]))
+    listed = "".join(f"{run[0][1]}-{run[-1][1]}" for run in runs)
+    narrowed = re.sub(r"\\p\{.\}", lambda kind: f"[{kind[0]}--[{listed}]]", CHUNK)
+    careful = regex.compile(narrowed, regex.VERSION1).findall
+    suspects, unknown = re.compile(f"[{too_new[0]}-{too_new[-1]}]").findall, frozenset(too_new)
+    return lambda text: usual(text) if unknown.isdisjoint(suspects(text)) else careful(text)
+
+
+def _unknown_to_library() -> str:
+    """In a row of all letters, or digits, every second chunk is one that the library misjudges."""
+    every, unknown = "".join(map(chr, range(sys.maxunicode + 1))), []
+    for kind in "LN":
+        row = "".join(regex.findall(rf"\p{{{kind}}}+", every))
+        chunks = ByteLevel(add_prefix_space=False).pre_tokenize_str(row)
+        unknown += "".join(row[start:end] for _, (start, end) in chunks[1::2])
+    return "".join(sorted(unknown))
+
+
 def _is_plain_byte_level(config: dict) -> bool:
     model, cutter = config["model"], config.get("pre_tokenizer") or {}
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
