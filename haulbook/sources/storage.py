@@ -30,6 +30,10 @@ class Folder:
         """The full location, which means the same folder on every machine."""
         return self._system.makeQualified(self._path).toString()
 
+    def create(self) -> None:
+        """Make the folder, unless it exists."""
+        self._system.mkdirs(self._path)
+
     def names(self) -> list[str]:
         """The sorted names of the entries that Spark does not treat as hidden, if there are any."""
         if not self._system.exists(self._path):
@@ -51,7 +55,7 @@ class Folder:
 
     def publish(self, name: str, text: str) -> None:
         """Create a small new file, which appears complete or not at all."""
-        draft = self._path.suffix(f"/.{name}.part")
+        draft = self._path.suffix(f"/.{uuid.uuid4().hex}.part")
         with closing(self._system.create(draft, False)) as stream:
             stream.write(text.encode())
         if not self._system.rename(draft, self._path.suffix(f"/{name}")):
@@ -93,7 +97,10 @@ def task_file_system(uri: str) -> tuple[fs.FileSystem, str]:
     scheme, _, location = uri.partition(":")
     if scheme == "file":
         return fs.LocalFileSystem(), "/" + location.lstrip("/")
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{location}")
+    # Hadoop leaves a path unencoded, so only the scheme and the authority are parsed as a URI.
+    authority, path = re.fullmatch(r"(?s)(//[^/]*|)/?(.*)", location).groups()
+    system, top = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{authority}/")
+    return system, posixpath.join(top, path)
 
 
 @contextmanager

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,37 +19,49 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from haulbook.operators.joins import matching
+from haulbook.session import write_table
 from haulbook.sources.storage import Folder
 
+# The session setting that says how many clusters a new table gets.
+CLUSTERS = "haulbook.table.clusters"
+
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A DataFrame without rows, which the optimizer can drop from any plan."""
     return spark.createDataFrame([], schema).where(F.lit(False))
 
 
-class _Version(NamedTuple):
-    number: int
-    kind: str
-    attempt: str
-
-    @property
-    def name(self) -> str:
-        return f"{self.number:010d}-{self.kind}-{self.attempt}"
+class _VersionedTable:
+    """Each marker describes the whole table. Markers lie on shelves, to keep listings short."""
 
+    _SHELF = 1_000
 
-class _VersionedTable:
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self._spark, self._schema = spark, StructType.fromDDL(schema)
-        self._data = f"{path}/data"
-        self._markers = Folder(spark, f"{path}/versions")
+        self._data, self._markers = f"{path}/data", f"{path}/versions"
 
     def next_version(self) -> int:
         """The lowest version above all that exist; 0 for a new table."""
-        return max((version.number for version in self._versions()), default=-1) + 1
+        return next(self._newest_first(), -1) + 1
+
+    def _newest_first(self) -> Iterator[int]:
+        for shelf in reversed(Folder(self._spark, self._markers).names()):
+            yield from map(int, reversed(self._shelf(int(shelf)).names()))
 
-    def _versions(self) -> list[_Version]:
-        parts = (name.split("-") for name in self._markers.names())
-        return [_Version(int(number), kind, attempt) for number, kind, attempt in parts]
+    def _shelf(self, number: int) -> Folder:
+        return Folder(self._spark, f"{self._markers}/{number - number % self._SHELF:010d}")
+
+    def _marker(self, before: int | None = None) -> dict:
+        for number in self._newest_first():
+            if before is None or number < before:
+                return json.loads(self._shelf(number).read_text(f"{number:010d}"))
+        return {}
+
+    def _publish(self, number: int, marker: dict) -> None:
+        self._shelf(number).publish(f"{number:010d}", json.dumps(marker))
+
+    def _new_name(self, number: int) -> str:
+        return f"{number:010d}-{uuid.uuid4().hex}"
 
     def _folder(self, name: str) -> str:
         return f"{self._data}/version={name}"
@@ -67,8 +80,7 @@ class PartitionedTable(_VersionedTable):
 
     def partitions(self) -> dict[str, str]:
         """The stored values of the partition column, as text, each with its version's name."""
-        versions = self._versions()
-        return json.loads(self._markers.read_text(versions[-1].name)) if versions else {}
+        return self._marker()
 
     def read(self) -> DataFrame:
         """The stored rows. A condition on the partition column skips the other folders."""
@@ -86,28 +98,44 @@ class PartitionedTable(_VersionedTable):
 
         Rows are rebalanced, so a large partition is written by many tasks and a small one by one.
         """
-        name = _Version(self.next_version(), "partitions", uuid.uuid4().hex).name
+        number = self.next_version()
+        name = self._new_name(number)
         balanced = rows.select(*self._schema.names).hint("rebalance", self._column)
         balanced.write.partitionBy(self._column).parquet(self._folder(name))
         replaced = set(map(str, values))
         kept = {value: old for value, old in self.partitions().items() if value not in replaced}
         folders = Folder(self._spark, self._folder(name)).names()
         written = {folder.removeprefix(f"{self._column}="): name for folder in folders}
-        self._markers.publish(name, json.dumps(kept | written))
+        self._publish(number, kept | written)
+
+
+class _Part(NamedTuple):
+    """A folder of changes: its rows per cluster, and the clusters since merged into newer parts."""
+
+    name: str
+    rows: dict[int, int]
+    merged: tuple[int, ...] = ()
+
+    def without(self, clusters: Collection[int]) -> _Part:
+        rows = {cluster: count for cluster, count in self.rows.items() if cluster not in clusters}
+        return _Part(self.name, rows, tuple(sorted({*self.merged, *self.rows} - rows.keys())))
 
 
 class UpsertTable(_VersionedTable):
     """A table in which rows are added, replaced and removed by key.
 
     A version holds only its changes, and a read keeps the newest row of every key. Writing a
-    version again does nothing, which makes a replayed stream batch harmless. Every
-    ``compact_after`` versions the whole table is written out, so that reads stay short.
+    version again does nothing, which makes a replayed stream batch harmless. Without a ``key``
+    rows are only added.
 
-    Without a ``key`` rows are only added. ``cluster`` is a whole number computed from key columns.
-    Files are sorted by it, which lets :meth:`rows_for` skip the parts that it does not need.
-    """
+    ``cluster`` is a whole number computed from key columns, which is folded into ``clusters``
+    values; a table keeps the count that it was created with. Files are sorted by cluster, which
+    lets :meth:`rows_for` skip what it does not need.
 
-    CLUSTERS = 1024
+    A cluster that lies in more than ``compact_after`` parts has its newest ones merged, and an older
+    part joins them only once they outweigh it. So a row is rewritten a logarithmic number of times,
+    and clusters that did not change are never rewritten.
+    """
 
     def __init__(
         self,
@@ -116,25 +144,29 @@ class UpsertTable(_VersionedTable):
         schema: str,
         key: Sequence[str] = (),
         cluster: Column | None = None,
-        compact_after: int = 64,
+        compact_after: int = 16,
+        clusters: int | None = None,
     ):
         super().__init__(spark, path, schema)
         self._key, self._compact_after = list(key), compact_after
         self._stored_schema = f"{schema}, _present boolean, _version bigint, _cluster int"
+        wanted = clusters or int(spark.conf.get(CLUSTERS, "1024"))
+        self._clusters = self._marker().get("clusters", wanted)
         cluster = F.lit(0) if cluster is None else F.zeroifnull(cluster)
-        self._cluster = F.pmod(cluster, F.lit(self.CLUSTERS)).cast("int")
+        self._cluster = F.pmod(cluster, F.lit(self._clusters)).cast("int")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were ``before`` a version."""
-        return self._current(self._changes(self._live(before)))
+        return self._current(self._changes(self._parts(before)))
 
     def rows_for(self, wanted: DataFrame, *columns: str, before: int | None = None) -> DataFrame:
         """The rows that equal a row of ``wanted`` in ``columns``, which must fix the cluster."""
-        live = self._live(before)
-        if not live:
+        parts = self._parts(before)
+        clusters = set(wanted.agg(F.collect_set(self._cluster)).first()[0] if parts else ())
+        parts = [part for part in parts if not clusters.isdisjoint(part.rows)]
+        if not parts:
             return empty_frame(self._spark, self._schema)
-        clusters = wanted.agg(F.collect_set(self._cluster)).first()[0]
-        nearby = self._changes(live).where(F.col("_cluster").isin(clusters))
+        nearby = self._changes(parts).where(_among(clusters))
         return self._current(matching(nearby, wanted.select(*columns).distinct(), *columns))
 
     def upsert(
@@ -149,37 +181,65 @@ class UpsertTable(_VersionedTable):
         if remove is not None:
             gone = remove.select(*self._key, F.lit(False).alias("_present"))
             changes = changes.unionByName(gone, allowMissingColumns=True)
-        self._commit(changes, version, "changes")
-        if len(self._live()) > self._compact_after:
-            self._commit(self.read().withColumn("_present", F.lit(True)), version, "whole")
-
-    def _commit(self, changes: DataFrame, number: int, kind: str) -> None:
-        name = _Version(number, kind, uuid.uuid4().hex).name
         stored = changes.select(
             *[F.col(field.name).cast(field.dataType.simpleString()) for field in self._schema],
             "_present",
-            F.lit(number).cast("bigint").alias("_version"),
+            F.lit(version).cast("bigint").alias("_version"),
             self._cluster.alias("_cluster"),
         )
-        clustered = stored.hint("rebalance", "_cluster").sortWithinPartitions("_cluster")
-        clustered.write.parquet(self._folder(name))
-        self._markers.publish(name, "")
-
-    def _live(self, before: int | None = None) -> list[_Version]:
-        """The newest whole copy, if there is one, and the changes since."""
-        versions = [one for one in self._versions() if before is None or one.number < before]
-        wholes = [index for index, version in enumerate(versions) if version.kind == "whole"]
-        return versions[max(wholes, default=0) :]
-
-    def _changes(self, versions: list[_Version]) -> DataFrame:
-        if not versions:
-            return empty_frame(self._spark, self._stored_schema)
-        folders = [self._folder(version.name) for version in versions]
-        return self._spark.read.schema(self._stored_schema).parquet(*folders)
+        parts = self._compact([*self._parts(), self._write(stored, version)], version)
+        listed = [(name, list(rows.items()), merged) for name, rows, merged in parts if rows]
+        self._publish(version, {"clusters": self._clusters, "parts": listed})
+
+    def _parts(self, before: int | None = None) -> list[_Part]:
+        """The parts that make up the table, oldest first."""
+        listed = self._marker(before).get("parts", ())
+        return [_Part(name, dict(rows), tuple(merged)) for name, rows, merged in listed]
+
+    def _write(self, changes: DataFrame, version: int) -> _Part:
+        name = self._new_name(version)
+        clustered = changes.hint("rebalance", "_cluster").sortWithinPartitions("_cluster")
+        sizes = write_table(clustered, self._folder(name)).groupBy("_cluster").count()
+        return _Part(name, dict(sizes.collect()))
+
+    def _compact(self, parts: list[_Part], version: int) -> list[_Part]:
+        taken, whole = {part.name: set() for part in parts}, set()
+        for cluster in parts[-1].rows:
+            older = [part for part in parts if cluster in part.rows]
+            if len(older) > self._compact_after:
+                newer = [older.pop(), older.pop()]
+                while older and older[-1].rows[cluster] <= sum(one.rows[cluster] for one in newer):
+                    newer.append(older.pop())
+                for part in newer:
+                    taken[part.name].add(cluster)
+                if not older:
+                    whole.add(cluster)
+        sources = [one.without(one.rows.keys() - taken[one.name]) for one in parts if taken[one.name]]
+        if not sources:
+            return parts
+        # A removal must be remembered for as long as an older part may hold its key.
+        needed = self._newest(self._changes(sources)).where(F.col("_present") | ~_among(whole))
+        return [*(part.without(taken[part.name]) for part in parts), self._write(needed, version)]
+
+    def _changes(self, parts: list[_Part]) -> DataFrame:
+        alike: dict[tuple[int, ...], list[str]] = {}
+        for part in parts:
+            alike.setdefault(part.merged, []).append(self._folder(part.name))
+        reader = self._spark.read.schema(self._stored_schema)
+        scans = [reader.parquet(*paths).where(~_among(merged)) for merged, paths in alike.items()]
+        return reduce(DataFrame.union, scans or [empty_frame(self._spark, self._stored_schema)])
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        if not self._key:
+            return changes
+        # A key has at most two rows per part, so this window is always small.
+        newest = Window.partitionBy(*self._key).orderBy(F.desc("_version"), F.desc("_present"))
+        return changes.withColumn("_age", F.row_number().over(newest)).where("_age = 1").drop("_age")
 
     def _current(self, changes: DataFrame) -> DataFrame:
-        if self._key:
-            # A key has at most two rows per live version, so this window is always small.
-            newest = Window.partitionBy(*self._key).orderBy(F.desc("_version"), F.desc("_present"))
-            changes = changes.withColumn("_age", F.row_number().over(newest)).where("_age = 1")
-        return changes.where("_present").select(*self._schema.names)
+        return self._newest(changes).where("_present").select(*self._schema.names)
+
+
+def _among(clusters: Collection[int]) -> Column:
+    listed = ", ".join(map(str, sorted(clusters)))
+    return F.expr(f"_cluster IN ({listed})") if clusters else F.lit(False)

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from haulbook.sources.storage import scratch_folder
+from haulbook.sources.storage import Folder, scratch_folder
 from haulbook.sources.tables import SCHEMAS
 
 # Shipment ids and trip numbers rise with time, so a batch falls into few ranges of this size.
 IDS_PER_CLUSTER = 1_000_000
 
 
+class CheckpointError(RuntimeError):
+    """A job's tables were written under another checkpoint than the one that is there now."""
+
+
 def read_feed(
     spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -30,7 +35,8 @@ class StreamJob(ABC):
     Billing data may come any time late, so there is no watermark and nothing is ever dropped.
     State that grows with the data is therefore kept in the result tables instead of in executors,
     and a batch reads back only the keys that it touches. Each batch writes the table versions that
-    bear its number, so a batch that is replayed after a failure changes nothing twice.
+    bear its number, so a batch that is replayed after a failure changes nothing twice. Those
+    numbers mean something under one checkpoint only, so the job refuses to go on under another.
     """
 
     output_mode = "append"
@@ -40,6 +46,7 @@ class StreamJob(ABC):
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume: run ``every`` interval, or else until all that has landed is stored."""
+        self._check_checkpoint()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(feed)
@@ -52,6 +59,7 @@ class StreamJob(ABC):
 
     def take_batch(self, batch: DataFrame, number: int) -> None:
         """Store one batch of the prepared stream."""
+        self._check_checkpoint()
         with scratch_folder(self.spark, "batch") as scratch:
             self.store(batch, number, scratch)
 
@@ -66,3 +74,17 @@ class StreamJob(ABC):
     @abstractmethod
     def read(self) -> DataFrame:
         """The stored result so far."""
+
+    def _check_checkpoint(self) -> None:
+        """Note the stream's id beside the tables, or compare it with the one that is noted."""
+        root, checkpoint = (Folder(self.spark, f"{self.root}{to}") for to in ("", "/checkpoint"))
+        started = "metadata" in checkpoint.names()
+        stream = json.loads(checkpoint.read_text("metadata"))["id"] if started else None
+        if "stream" not in root.names():
+            if started:
+                root.publish("stream", stream)
+        elif root.read_text("stream") != stream:
+            raise CheckpointError(
+                f"the tables in {self.root} belong to a checkpoint that is no longer there;"
+                " restore it, or start again with a new output folder"
+            )
