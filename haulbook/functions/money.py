@@ -53,7 +53,9 @@ def format_money(value: ColumnOrName) -> Column:
     2.675 prints as ``2,67`` and -0.001 as ``-0,00``.
     """
     number = as_column(value).try_cast("double")
-    printed = F.translate(F.format_number(number, 2), ",.", ".,")
+    is_huge = F.abs(number).between(2.0**46, 2.0**112)
+    digits = F.when(is_huge, _all_digits(number)).otherwise(F.format_number(number, 2))
+    printed = F.translate(digits, ",.", ".,")
     return F.when((number != 0) & (F.abs(number) < float("inf")), printed).otherwise("0,00")
 
 
@@ -61,3 +63,12 @@ def parse_money(text: ColumnOrName) -> Column:
     """Read text shaped like ``-1.234,56`` back into money; anything else is null."""
     well_formed = as_column(text).rlike(r"\A-?[0-9]{1,3}(?:\.[0-9]{3})*+,[0-9]{2}\z")
     return F.when(well_formed, F.translate(text, ",.", ".").try_cast(MONEY))
+
+
+def _all_digits(number: Column) -> Column:
+    """A double that is coarser than cents, of which Java would print only the shortest digits."""
+    unit = 1 << 50
+    high, low = (number / unit).cast("bigint"), (number % unit).cast("bigint")
+    whole = high.cast("decimal(19,0)") * F.lit(Decimal(unit)) + low
+    cents = F.right(F.format_number(F.abs(number % 1), 2), F.lit(3))
+    return F.concat(F.format_number(whole, 0), cents)

@@ -20,8 +20,6 @@ from haulbook.plans.lookups import with_trip_key
 from haulbook.session import materialize
 from haulbook.sources.tables import Source, Tables, open_tables
 
-_REASONS = 3
-
 
 def shipment_evidence(tables: Tables) -> DataFrame:
     """Each billable shipment with a summary of its charges, legs, tracker row and price level."""
@@ -34,26 +32,27 @@ def shipment_evidence(tables: Tables) -> DataFrame:
             F.bit_or(F.expr("shiftleft(1L, comp_valor_id)")).alias("codes"),
         )
     )
+    seen = sightings(tables.tracker).select("trip_key", "linha", "tracker_plate", "dt_registro")
+    first_seen = first_per_key(seen, ["trip_key"], "linha")
+    shipments = with_trip_key(tables.billable).drop("dc_observacao")
+    shipments = materialize(lookup(shipments, first_seen, "trip_key", spread_by="processo_id"))
     plate = F.when(is_given("plate"), F.col("plate"))
     legs = (
-        tables.legs.withColumn("plate", clean_plate("equipamento_tracao"))
+        lookup(tables.legs, shipments.select("processo_id", "tracker_plate"), "processo_id", "inner")
+        .withColumn("plate", clean_plate("equipamento_tracao"))
         .groupBy("processo_id")
         .agg(
             total("vr_total").alias("carried"),
             F.count("*").alias("legs"),
-            F.min(plate).alias("lowest_plate"),
-            F.max(plate).alias("highest_plate"),
+            (F.min(plate) == F.max(plate)).alias("one_truck"),
+            F.bool_or(plate == F.col("tracker_plate")).alias("truck_seen"),
         )
     )
-    seen = sightings(tables.tracker).select("trip_key", "linha", "tracker_plate", "dt_registro")
     usual = (
         tables.billable.where(F.col("vr_receber") > 0)
         .groupBy("pessoa_cliente_id")
         .agg(F.exp(steady_sum(F.log("vr_receber")) / F.count("*")).alias("usual"))
     )
-    first_seen = first_per_key(seen, ["trip_key"], "linha")
-    shipments = with_trip_key(tables.billable)
-    shipments = lookup(shipments, first_seen, "trip_key", spread_by="processo_id")
     shipments = lookup(shipments, usual, "pessoa_cliente_id", spread_by="processo_id")
     return shipments.join(charges, "processo_id", "left").join(legs, "processo_id", "left")
 
@@ -61,8 +60,6 @@ def shipment_evidence(tables: Tables) -> DataFrame:
 def signals() -> dict[str, Column]:
     """What is looked at, each as a coarse class. A missing value is a class of its own."""
     receivable = F.col("vr_receber").cast("double")
-    lowest, highest = F.col("lowest_plate"), F.col("highest_plate")
-    plates = F.concat_ws(" ", lowest == highest, F.col("tracker_plate").isin(lowest, highest))
     return {
         "amount_for_customer": _ratio_class(F.try_divide(receivable, "usual")),
         "charges_to_receivable": _ratio_class(F.try_divide("charged", receivable)),
@@ -72,11 +69,11 @@ def signals() -> dict[str, Column]:
         "leg_count": _count_class(F.col("legs")),
         "time_of_week": F.concat_ws(" ", F.weekday("day") >= 5, F.floor(F.hour("dt_processo") / 6)),
         "tracker_delay": _count_class(F.datediff("day", "dt_registro")),
-        "tracker_plate": plates,
+        "tracker_plate": F.concat_ws(" ", "one_truck", "truck_seen"),
     }
 
 
-def learn_billing_anomalies(spark: SparkSession, source: Source) -> DataFrame:
+def learn_billing_anomalies(spark: SparkSession, source: Source, reasons: int = 3) -> DataFrame:
     """Every billable shipment's anomaly ``score``, its ``rank`` from 1, and the main ``reasons``.
 
     The score adds up how rare the shipment's class is on each of the :func:`signals`, measured
@@ -88,7 +85,7 @@ def learn_billing_anomalies(spark: SparkSession, source: Source) -> DataFrame:
     evidence = shipment_evidence(open_tables(spark, source)).withColumns(classes)
     described = materialize(evidence.select("processo_id", *classes).fillna(""))
     parts = [F.struct(F.col(name).alias("rarity"), F.lit(name).alias("signal")) for name in classes]
-    strongest = F.slice(F.sort_array(F.array(*parts), asc=False), 1, _REASONS)
+    strongest = F.slice(F.sort_array(F.array(*parts), asc=False), 1, reasons)
     explained = described.withColumns(_rarities(described, list(classes))).select(
         "processo_id",
         sum(map(F.col, classes)).alias("score"),

@@ -138,6 +138,14 @@ def test_money_text_rounds_every_half_cent_like_a_double(spark):
         assert printed == f"{float(amount):,.2f}".translate(str.maketrans(",.", ".,"))
 
 
+def test_money_text_keeps_every_digit_of_a_huge_double(spark):
+    sizes = [Decimal("1.428571425714285715714286") * 3**power for power in range(25, 61)]
+    texts = [f"{sign}{size:.9f}" for size in [*sizes, 2**46, 2**50, 2**63] for sign in "+-"]
+    amounts = frame(spark, f"amount {money.SHARE}", [(Decimal(text),) for text in texts])
+    for amount, printed in tuples(amounts.select("amount", money.format_money("amount"))):
+        assert printed == f"{float(amount):,.2f}".translate(str.maketrans(",.", ".,"))
+
+
 def exact_share(amount, part, whole, places):
     if None in (amount, part, whole) or whole == 0:
         return 0

@@ -164,6 +164,17 @@ def test_a_shipment_that_is_odd_in_several_ways_ranks_first(spark, make_tables):
     assert (ranked[2].score, ranked[2].reasons) == (0, [])
 
 
+def test_a_match_on_any_leg_counts_as_tracker_evidence(spark, make_tables):
+    seen = dict(enumerate("AAAAAACCCCBZ", 1))
+    folder = make_tables(
+        processo=[shipment(n, "2025-01-06 10:00", note=f"VG - {n}") for n in seen],
+        processo_rodoviario=[(n, plate, Decimal(30)) for n in seen for plate in "ABC"],
+        grid_viagem=[(n, str(n), plate, datetime(2025, 1, 5)) for n, plate in seen.items()],
+    )
+    odd = learn_billing_anomalies(spark, folder).where("score > 0")
+    assert_rows(odd.select("processo_id", "reasons"), [(12, ("tracker_plate",))])
+
+
 @pytest.mark.parametrize("model", MODELS)
 def test_models_answer_for_dirty_and_empty_tables(spark, dirty_dir, empty_dir, model):
     rows = tuples(model(spark, dirty_dir))
