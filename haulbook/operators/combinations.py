@@ -1,4 +1,4 @@
-"""Several one-to-many outer joins on the same key, done as one aggregate."""
+"""Joins that multiply the rows of one key, laid out so that a large product is shared by tasks."""
 
 from __future__ import annotations
 
@@ -7,12 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.operators.joins import lookup
-from haulbook.session import task_count
+from haulbook.operators.joins import lookup, unmatched
+from haulbook.session import materialize, task_count
 
 # A key with more combinations than this is divided over several tasks.
 UNSPLIT_COMBINATIONS = 1024
 
+# In a many-to-many join, about so many rows of either side meet in one tile.
+TILE_ROWS = 128
+
 
 def combinations(
     parents: DataFrame,
@@ -52,6 +55,30 @@ def combinations(
     return picked
 
 
+def pair_up(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join in which one key may have many rows, even equal ones, on both sides.
+
+    Adaptive execution sees the bytes that go into a join, not their product. So the rows of a
+    frequent key are dealt into parts on each side, and every two parts meet in a tile of their own.
+    The dealt rows are stored, so a task that runs again cannot deal them differently.
+    """
+    sides = {"_left": left, "_right": right}
+    keys = [rows.select(key, F.lit(name).alias("side")) for name, rows in sides.items()]
+    counts = [F.ceil(F.count_if(F.col("side") == name) / TILE_ROWS).alias(name) for name in sides]
+    parts = keys[0].union(keys[1]).dropna().groupBy(key).agg(*counts)
+    large = materialize(parts.where(F.col("_left") * F.col("_right") > 1))
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def tiled(own: str, other: str) -> DataFrame:
+        rows = lookup(sides[own], large, key, "inner")
+        dealt = materialize(rows.withColumn(own, F.pmod(F.monotonically_increasing_id(), own)))
+        copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        return copied.repartition(tasks, key, *sides)
+
+    tiles = tiled("_left", "_right").join(tiled("_right", "_left").hint("merge"), [key, *sides])
+    return lookup(unmatched(left, large, key), right, key, "inner").unionByName(tiles.drop(*sides))
+
+
 def _grids(items: DataFrame, key: str, axes: int, unsplit: int) -> DataFrame:
     """For each large key the ``parts`` of every axis, and their running products, ``strides``."""
     sizes = F.array(*[F.count_if(F.expr(f"axis = {index}")) for index in range(axes)])

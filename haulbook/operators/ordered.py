@@ -9,7 +9,8 @@ tells rows apart.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from haulbook.functions.text import ColumnOrName
 from haulbook.operators.joins import lookup
 from haulbook.session import materialize
+from haulbook.sources.storage import scratch_folder
 
 Aggregate = Callable[[ColumnOrName], Column]
 
@@ -30,8 +32,8 @@ def number_rows(
 ) -> DataFrame:
     """Add ``name``, the row's position from 1 within its group."""
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
-    in_order = _slices(rows, order, by).sortWithinPartitions(*by, *order)
-    sliced = materialize(in_order.withColumn("_position", position))
+    with _slices(rows, order, by) as slices:
+        sliced = materialize(slices.sortWithinPartitions(*by, *order).withColumn("_position", position))
     starts = materialize(
         sliced.groupBy(*by, "_slice")
         .agg(F.count("*").alias("_rows"), F.min("_position").alias("_first"))
@@ -60,7 +62,8 @@ def look_back(
         **{name: (F.sum, column) for name, column in sums.items()},
         **{name: (F.max, column) for name, column in maxima.items()},
     }
-    sliced = materialize(_slices(rows, order, by))
+    with _slices(rows, order, by) as slices:
+        sliced = materialize(slices)
     earlier = _earlier_slices(by)
     carried = (
         sliced.groupBy(*by, "_slice")
@@ -117,8 +120,14 @@ def exact_quantiles(
     )
 
 
-def _slices(rows: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str]) -> DataFrame:
-    return rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
+@contextmanager
+def _slices(
+    rows: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str]
+) -> Iterator[DataFrame]:
+    """The rows in ranges. They are stored first, or sampling would compute them a second time."""
+    with scratch_folder(rows.sparkSession, "unsorted") as scratch:
+        ranged = materialize(rows, scratch).repartitionByRange(*by, *order)
+        yield ranged.withColumn("_slice", F.spark_partition_id())
 
 
 def _earlier_slices(by: Sequence[str]) -> WindowSpec:

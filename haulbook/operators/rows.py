@@ -48,16 +48,16 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: ColumnOrName) ->
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """Repeat each row as often as its column ``copies`` (at least 1) says, and drop that column.
 
-    A row with many copies is first cut into pieces that go to different tasks.
+    Only a row with many copies is shuffled, in pieces that go to different tasks.
     """
+    few = F.col(copies) <= _SMALLEST_PIECE
     size = F.greatest(F.ceil(F.sqrt(copies)), F.lit(_SMALLEST_PIECE))
-    pieces = rows.withColumn("_from", F.explode(F.sequence(F.lit(0), F.col(copies) - 1, size)))
-    in_piece = F.least(size, F.col(copies) - F.col("_from")).cast("int")
-    return (
-        pieces.repartition(task_count(rows), *pieces.columns)
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), in_piece)))
-        .drop(copies, "_from", "_copy")
-    )
+    starts = F.explode(F.sequence(F.lit(0), F.col(copies) - 1, size))
+    pieces = rows.where(~few).withColumn("_from", starts)
+    spread = pieces.repartition(task_count(rows), *pieces.columns)
+    spread = spread.withColumn(copies, F.least(size, F.col(copies) - F.col("_from"))).drop("_from")
+    each = F.explode(F.array_repeat(F.lit(0), F.col(copies).cast("int")))
+    return rows.where(few).union(spread).withColumn(copies, each).drop(copies)
 
 
 def count_where(**conditions: Column) -> list[Column]:

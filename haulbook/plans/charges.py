@@ -12,6 +12,7 @@ from haulbook.conventions import CHARGE_CODES, CHARGE_COLUMNS
 from haulbook.functions.dates import month_of
 from haulbook.functions.money import TOTAL, format_money, or_zero, prorate, prorate_to_cents, total
 from haulbook.operators.charges import charge_totals, reported, widen_charges
+from haulbook.operators.combinations import pair_up
 from haulbook.operators.intervals import longest_periods
 from haulbook.operators.joins import join_effective, lookup, matching
 from haulbook.operators.ordered import exact_quantiles
@@ -30,9 +31,9 @@ def leg_charge_proration(spark: SparkSession, source: Source) -> DataFrame:
     """Each leg's share of each reported charge line of its shipment, as a number and as text."""
     tables = open_tables(spark, source)
     receivables = tables.shipments.select("processo_id", "vr_receber")
-    legs = lookup(tables.legs, receivables, "processo_id", "inner")
+    legs = materialize(lookup(tables.legs, receivables, "processo_id", "inner"))
     return (
-        lookup(reported(tables.charges), legs, "processo_id", "inner")
+        pair_up(reported(tables.charges), legs, "processo_id")
         .select(
             "processo_id",
             "equipamento_tracao",
