@@ -9,29 +9,43 @@ from haulbook.functions.identifiers import clean_plate, is_given
 from haulbook.functions.notes import trip_number
 from haulbook.functions.text import contains_ignoring_case, customer_label
 from haulbook.operators.intervals import fill_gaps, merge_periods
-from haulbook.operators.joins import key_spans, lookup
+from haulbook.operators.joins import broadcast_if_small, key_spans, lookup, matching
 from haulbook.operators.rows import with_computed_once
 from haulbook.session import materialize
 from haulbook.sources.tables import Tables
 
 
-def tables_near(tables: Tables, shipments: DataFrame) -> Tables:
-    """The tables without the rows that are too old or too new to belong to ``shipments``.
+def tables_of(tables: Tables, shipments: DataFrame, scratch: str | None = None) -> Tables:
+    """The tables cut down to what belongs to the stored ``shipments``, before anything shuffles.
 
-    Keys rise with time, so a month's report or a stream's batch skips most of the stored files.
+    Keys rise with time, so their ranges let a month's report or a stream's batch skip most files.
+    The keys themselves then filter each scan, by broadcast if they are few enough.
     """
-    referring = {
-        "processo_rodoviario": ("processo_id", "processo_id"),
-        "processo_comp_valor_c": ("processo_id", "processo_id"),
-        "cte": ("id", "cte_id"),
-        "finreceber_parcela": ("finreceber_id", "finreceber_id"),
-    }
-    spans = key_spans(shipments, "processo_id", "cte_id", "finreceber_id")
+    keys = shipments.select("processo_id", "cte_id", "finreceber_id")
+    spans, keys = key_spans(keys, *keys.columns), broadcast_if_small(keys)
+
+    def cut(name: str, column: str, wanted: DataFrame, span: list | None = None) -> DataFrame:
+        rows = tables.read(name).where(F.col(column).between(*span) if span else F.lit(True))
+        return matching(rows, wanted.toDF(column), column)
+
+    def of_shipments(name: str, column: str, key: str) -> DataFrame:
+        wanted = keys.select(key) if key == "processo_id" else keys.select(key).distinct()
+        return cut(name, column, wanted, spans[key])
+
+    instalments = of_shipments("finreceber_parcela", "finreceber_id", "finreceber_id")
+    instalments = materialize(instalments, scratch)
+    due, span = broadcast_if_small(instalments.select("id")), key_spans(instalments, "id")["id"]
+    legs = of_shipments("processo_rodoviario", "processo_id", "processo_id")
+    plates = legs.select("equipamento_tracao_nr_equipamento").distinct()
+    vehicles = materialize(cut("view_equipamento", "nr_equipamento", plates), scratch)
     return tables.replacing(
-        **{
-            name: tables.read(name).where(F.col(column).between(*spans[key]))
-            for name, (column, key) in referring.items()
-        }
+        processo_rodoviario=legs,
+        processo_comp_valor_c=of_shipments("processo_comp_valor_c", "processo_id", "processo_id"),
+        cte=of_shipments("cte", "id", "cte_id"),
+        finreceber_parcela=instalments,
+        fatura_receber_parcela=cut("fatura_receber_parcela", "finreceber_parcela_id", due, span),
+        view_equipamento=vehicles,
+        equipamento_negocio=cut("equipamento_negocio", "equipamento_id", vehicles.select("id")),
     )
 
 

@@ -16,11 +16,12 @@ from haulbook.functions.money import MONEY, SHARE, format_money, prorate
 from haulbook.functions.notes import has_marker, service_day, trip_number
 from haulbook.operators.charges import charge_items
 from haulbook.operators.combinations import combinations
-from haulbook.operators.joins import join_effective, lookup, matching
+from haulbook.operators.joins import join_effective, lookup
 from haulbook.operators.rows import count_where, map_present_columns
 from haulbook.period import Period
 from haulbook.plans import lookups
 from haulbook.session import materialize, work_folder
+from haulbook.sources.exports import current_exports
 from haulbook.sources.tables import Source, Tables, open_tables
 from haulbook.sources.volumes import ROWS_PER_VOLUME, read_volumes, write_volumes
 from haulbook.sources.workbooks import cell
@@ -59,10 +60,11 @@ STANDING_REQUEST = ReportRequest.parse("quinzaro", "01/02/2024", "30/11/2025")
 
 
 class ReportRun(NamedTuple):
-    """The rows that a report job wrote, and its closing counts by name."""
+    """A report job's rows, with their ``volume`` and ``linha``, its counts and its workbooks."""
 
     rows: DataFrame
     counts: dict[str, int]
+    paths: list[str]
 
 
 def select_shipments(
@@ -82,14 +84,14 @@ def select_shipments(
     return materialize(lookups.with_known_parents(shipments, tables), scratch)
 
 
-def candidate_rows(tables: Tables, selected: DataFrame) -> DataFrame:
+def candidate_rows(tables: Tables, selected: DataFrame, scratch: str | None = None) -> DataFrame:
     """The report's source columns for the selected shipments, typed, before equal rows merge.
 
     There is a row for each different leg of a shipment, business line of the leg's truck on that
     day, and different combination of the shipment's charges. ``zero_divisor`` marks the rows whose
     charges could not be prorated because the receivable is zero; their shares are 0.
     """
-    tables = lookups.tables_near(tables, selected)
+    tables = lookups.tables_of(tables, selected, scratch)
     shipments = lookups.with_line_name(selected, tables, "nm_local_op")
     shipments = lookups.with_latest_invoice(lookups.with_waybill(shipments, tables), tables)
     lines = lookups.plate_lines(tables)
@@ -101,15 +103,14 @@ def candidate_rows(tables: Tables, selected: DataFrame) -> DataFrame:
     zero_divisor = (F.col("vr_receber") == 0) & (F.col("vr_total") != 0) & has_charge
     computed = {name: prorate(name, "vr_total", "vr_receber") for name in CHARGE_COLUMNS}
     computed |= {"dt_processo": F.col("day"), "zero_divisor": zero_divisor}
-    return rows.withColumns(computed).select(*SOURCE_COLUMNS, "zero_divisor")
+    return rows.withColumns(computed).select("processo_id", *SOURCE_COLUMNS, "zero_divisor")
 
 
 def _legs_with_charges(tables: Tables, selected: DataFrame) -> DataFrame:
     """Each different leg of a shipment with each different choice of its six charges."""
     legs = tables.legs.withColumnRenamed("vr_total", "amount")
     legs = legs.withColumn("axis", F.lit(len(CHARGE_COLUMNS)))
-    items = charge_items(tables.charges).unionByName(legs, allowMissingColumns=True)
-    items = matching(items.distinct(), selected, "processo_id")
+    items = charge_items(tables.charges).unionByName(legs, allowMissingColumns=True).distinct()
     return combinations(selected, items, "processo_id", [*CHARGE_COLUMNS, "leg"]).selectExpr(
         "processo_id",
         "leg.equipamento_tracao",
@@ -124,7 +125,12 @@ def typed_report(tables: Tables, selected: DataFrame) -> DataFrame:
     Rows that are equal at this stage appear once, so two equal legs of a shipment are one row,
     while rows that only look alike once money is rounded stay apart.
     """
-    merged = candidate_rows(tables, selected).groupBy(*SOURCE_COLUMNS)
+    return merge_equal_rows(candidate_rows(tables, selected))
+
+
+def merge_equal_rows(candidates: DataFrame, *within: str) -> DataFrame:
+    """Each different candidate row once per value of ``within``, with the fields of its note."""
+    merged = candidates.groupBy(*within, *SOURCE_COLUMNS)
     return merged.agg(F.max("zero_divisor").alias("zero_divisor")).transform(with_note_fields)
 
 
@@ -198,7 +204,9 @@ def run_report(
     zero_divisors = count_where(zero_divisors=F.col("zero_divisor"))
     counts = written.agg(*closing_counts(), *zero_divisors).first().asDict()
     log.info("wrote %s to %s: %s", workbook, output_folder, counts)
-    return ReportRun(written.orderBy("volume", "linha").select(*REPORT_COLUMNS), counts)
+    paths = current_exports(rows.sparkSession, output_folder)[workbook]
+    placed = written.select(*REPORT_COLUMNS, "volume", "linha")
+    return ReportRun(placed, counts, [f"{output_folder}/{path}" for path in paths])
 
 
 def export_quarters(
@@ -224,7 +232,8 @@ def billing_report(
     spark: SparkSession, source: Source, request: ReportRequest = STANDING_REQUEST
 ) -> DataFrame:
     """Run the report job into a new working folder, and return the rows of its workbook."""
-    return run_report(open_tables(spark, source), request, work_folder(spark, "report")).rows
+    run = run_report(open_tables(spark, source), request, work_folder(spark, "report"))
+    return run.rows.select(*REPORT_COLUMNS)
 
 
 def report_run_counts(

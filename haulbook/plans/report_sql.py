@@ -10,6 +10,13 @@ _AMOUNTS = sql.per_charge(
 _SHARES = sql.per_charge(sql.share("amount_{code}", "vr_total", "vr_receber", 9) + " AS {name}")
 
 
+def selected(condition: str) -> str:
+    """Whether a report with that condition takes a shipment."""
+    return f"""{sql.BILLABLE} AND {condition}
+        AND filial_id IN (SELECT id FROM {sql.listed("filial")})
+        AND config_id IN (SELECT id FROM {sql.listed("config_processo")})"""
+
+
 def candidate_rows(condition: str) -> str:
     """The sixteen source columns for each different leg, line and choice of charges."""
     return f"""(
@@ -18,9 +25,7 @@ def candidate_rows(condition: str) -> str:
         FROM (
             SELECT DISTINCT * EXCLUDE (equipamento_id, vehicle_line_id, dt_inicio, dt_final)
             FROM {sql.LEG_LINES}
-            WHERE {sql.BILLABLE} AND {condition}
-              AND filial_id IN (SELECT id FROM {sql.listed("filial")})
-              AND config_id IN (SELECT id FROM {sql.listed("config_processo")})
+            WHERE {selected(condition)}
         )
         {_AMOUNTS}
     )"""

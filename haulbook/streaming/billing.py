@@ -36,7 +36,7 @@ class LiveReport(StreamJob):
         tables, request = self._tables.replacing(processo=batch), self._request
         selected = report.select_shipments(tables, request.customer, request.period, scratch)
         days = selected.select(F.col("day").alias("dt_processo"))
-        rows = report.candidate_rows(tables, selected).select(*report.SOURCE_COLUMNS)
+        rows = report.candidate_rows(tables, selected, scratch).select(*report.SOURCE_COLUMNS)
         self._rows.upsert(rows.subtract(self._rows.rows_for(days, "dt_processo")), number)
 
     def read(self) -> DataFrame:
@@ -51,7 +51,6 @@ class DailyBilling(StreamJob):
     """
 
     output_mode = "update"
-    _STATE_STORES = 8
     _KEY = ("day", "filial_id")
     _SCHEMA = (
         f"day date, filial_id bigint, shipments bigint, amount {TOTAL}, with_trip bigint,"
@@ -62,16 +61,6 @@ class DailyBilling(StreamJob):
         super().__init__(spark, root)
         self._days = UpsertTable(spark, f"{root}/days", self._SCHEMA, self._KEY)
 
-    def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
-        # A stream gets one state store per shuffle partition, as set at the moment it starts.
-        setting = "spark.sql.shuffle.partitions"
-        usual = feed.sparkSession.conf.get(setting)
-        feed.sparkSession.conf.set(setting, min(int(usual), self._STATE_STORES))
-        try:
-            return super().start(feed, every)
-        finally:
-            feed.sparkSession.conf.set(setting, usual)
-
     def prepare(self, feed: DataFrame) -> DataFrame:
         return (
             Tables.of(processo=feed)

@@ -1,5 +1,7 @@
 """Helpers that write small tables and compare results."""
 
+import csv
+import json
 from collections import Counter
 from pathlib import Path
 
@@ -37,6 +39,18 @@ def read_rows(folder, name):
     return pq.read_table(Path(folder, f"{name}.parquet")).to_pylist()
 
 
+def published(folder):
+    """The paths that a folder's manifest names."""
+    manifest = json.loads(Path(folder, "current.json").read_text())
+    return [Path(folder, path) for paths in manifest.values() for path in paths]
+
+
+def read_csv(folder):
+    """The rows of a CSV table as dicts."""
+    texts = [path.read_text() for path in sorted(Path(folder).glob("*.csv"))]
+    return [row for text in texts for row in csv.DictReader(text.splitlines(keepends=True))]
+
+
 def run_sql(folder, statement):
     """A DuckDB statement's result over the tables in ``folder``."""
     with duckdb.connect() as connection:

@@ -2,6 +2,7 @@
 
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -18,10 +19,11 @@ from haulbook.plans.report import (
     run_report,
 )
 from haulbook.plans.stages.files import exported_report
+from haulbook.plans.stages.report import sorted_rows
 from haulbook.sources.tables import open_tables
 from tests.scenario import CUSTOMER, REQUEST, TABLES, shipment
 from tests.spreadsheets import UNDEFINED, read_sheet
-from tests.support import assert_rows, frame, tuples, write_tables
+from tests.support import assert_rows, frame, published, tuples, write_tables
 
 WORKBOOK = "CONSULTA_EMISSAO_01-01-2025_a_01-02-2025"
 
@@ -38,7 +40,7 @@ def audited(tables, tmp_path_factory):
 
 
 def days_by_file(folder):
-    sheets = {path.name: read_sheet(path.read_bytes()) for path in folder.iterdir()}
+    sheets = {path.name: read_sheet(path.read_bytes()) for path in published(folder)}
     assert all(header == list(REPORT_HEADER) for header, _ in sheets.values())
     return {
         name: {number: row["dt_processo"] for number, row in rows.items()}
@@ -89,22 +91,34 @@ def test_messages_use_the_given_system_names(tables, audited):
 def test_volumes_continue_and_a_rerun_leaves_no_stale_rows(tables, tmp_path, many_tasks):
     run = run_report(tables, REQUEST, tmp_path, rows_per_volume=3)
     assert run.counts == {"row_count": 4, "with_trip": 3, "with_marker": 2, "zero_divisors": 0}
-    assert tuples(run.rows.select("nr_cte")) == [(None,), (5001,), (5001,), (5002,)]
+    in_order = run.rows.orderBy("volume", "linha")
+    assert tuples(in_order.select("nr_cte")) == [(None,), (5001,), (5001,), (5002,)]
     assert days_by_file(tmp_path) == {
         f"{WORKBOOK}.xlsx": {2: "01-02-2025", 3: "15-01-2025", 4: "15-01-2025"},
         f"{WORKBOOK}_2.xlsx": {2: "20-01-2025"},
     }
-    last = read_sheet((tmp_path / f"{WORKBOOK}_2.xlsx").read_bytes())[1][2]
+    last = read_sheet(Path(run.paths[1]).read_bytes())[1][2]
     assert (last["nr_cte"], last["nm_cliente"], last["Viagem"]) == (5002, CUSTOMER, 102)
 
     run = run_report(tables, ReportRequest("nobody", REQUEST.period), tmp_path)
     assert set(run.counts.values()) == {0}
-    assert days_by_file(tmp_path) == {f"{WORKBOOK}.xlsx": {}, f"{WORKBOOK}_2.xlsx": {}}
+    assert days_by_file(tmp_path) == {f"{WORKBOOK}.xlsx": {}}
 
 
 def test_only_quarters_with_rows_get_a_workbook(tables, tmp_path):
     export_quarters(tables, ReportRequest.parse("BUILD", "1-10-2024", "31-12-2025"), tmp_path)
     assert list(days_by_file(tmp_path)) == ["CONSULTA_EMISSAO_01-01-2025_a_31-03-2025.xlsx"]
+    first = published(tmp_path)
+    export_quarters(tables, ReportRequest.parse("BUILD", "1-4-2025", "1-4-2025"), tmp_path)
+    assert published(tmp_path) == first
+    export_quarters(tables, ReportRequest.parse("nobody", "1-1-2025", "1-1-2025"), tmp_path)
+    assert published(tmp_path) == []
+
+
+def test_the_sorted_stage_is_in_workbook_order(spark, data_root):
+    keys = [row[:2] for row in tuples(sorted_rows(spark, data_root / "sf0.001"))]
+    assert len(keys) > 100
+    assert keys == sorted(keys, key=lambda key: (key[0], key[1] is None, key[1]))
 
 
 def test_dates_sort_as_text_unless_asked_otherwise(spark):
@@ -127,7 +141,7 @@ def test_repeats_multiply_copies_merge_and_zero_divisors_are_counted(spark, make
     tables = open_tables(spark, make_tables(**TABLES | changes))
     with pytest.raises(PySparkException, match="receivable of zero"):
         run_report(tables, REQUEST, tmp_path, strict=True)
-    assert days_by_file(tmp_path) == {}
+    assert list(tmp_path.iterdir()) == []
 
     run = run_report(tables, REQUEST, tmp_path)
     assert_rows(

@@ -1,6 +1,7 @@
 """Properties that matter on a cluster: hot keys are split, and scans read only what is needed."""
 
 import re
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,11 +9,14 @@ from pyspark.sql import functions as F
 from haulbook.operators.joins import join_children, lookup
 from haulbook.plans import charges, fleet, plates, trips
 from haulbook.plans.audit import audit_rows
-from haulbook.plans.lookups import of_customers
-from haulbook.plans.report import STANDING_REQUEST, report_rows
+from haulbook.plans.lookups import of_customers, tables_of
+from haulbook.plans.report import STANDING_REQUEST, report_rows, select_shipments
 from haulbook.plans.stages.report import shipments_in_period
+from haulbook.plans.stages.values import freight_shares
 from haulbook.sources.stored import UpsertTable
 from haulbook.sources.tables import open_tables
+from tests.scenario import REQUEST, TABLES, shipment
+from tests.support import assert_rows
 
 ROWS = 90_000
 
@@ -109,6 +113,41 @@ def test_a_report_reads_only_the_charges_near_its_shipments(spark, dirty_dir, pl
     assert re.search(r"PushedFilters:.*LessThanOrEqual\(processo_id.*In\(comp_valor_id", plan)
 
 
+def test_a_report_drops_foreign_charges_before_it_merges_equal_ones(spark, dirty_dir, small_cluster):
+    rows = report_rows(open_tables(spark, dirty_dir), STANDING_REQUEST)
+    steps = rows._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    scans = [at for at, step in enumerate(steps) if re.search("Relation.*vl_comp", step)]
+    assert scans
+    for at in scans:
+        above = next(step for step in reversed(steps[:at]) if re.search("Join|Aggregate", step))
+        assert "Join LeftSemi" in above
+
+
+def test_invoice_links_and_the_fleet_are_cut_to_the_selection(spark, make_tables, small_cluster):
+    foreign = {
+        "finreceber_parcela": [(10, 1), (11, 4), (12, 3)],
+        "fatura_receber_parcela": [(9, 10), (7, 11), (8, 12)],
+        "view_equipamento": [(1, "ABC-1234"), (2, "IDLE")],
+        "equipamento_negocio": [(1, 5), (2, 6)],
+    }
+    tables = open_tables(spark, make_tables(**TABLES | foreign))
+    cut = tables_of(tables, select_shipments(tables, REQUEST.customer, REQUEST.period))
+    assert_rows(cut.invoice_links, [(9, 10), (8, 12)])
+    assert_rows(cut.assignments, [(1, 5, None, None)])
+
+
+@pytest.mark.parametrize("analysis", [charges.leg_charge_proration, freight_shares])
+def test_many_legs_times_many_charges_are_shared_by_tasks(spark, make_tables, configure, analysis):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "32"})
+    folder = make_tables(
+        processo=[shipment(n, "2025-01-02") for n in (1, 2)],
+        processo_rodoviario=[(1, "A", Decimal(1))] * 2_000 + [(2, "B", Decimal(1))],
+        processo_comp_valor_c=[(1, 1, Decimal(5))] * 2_000 + [(2, 1, Decimal(5))],
+    )
+    sizes = [row[1] for row in analysis(spark, folder).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4_000_001 and max(sizes) < sum(sizes) / 10
+
+
 def test_a_batch_reads_only_its_clusters_of_a_stored_table(spark, tmp_path, plan_of):
     table = UpsertTable(spark, tmp_path, "id bigint", ["id"], F.floor(F.col("id") / 10))
     table.upsert(spark.range(100))
