@@ -67,7 +67,7 @@ def load_report_rows(files: DataFrame, output_root: str) -> DataFrame:
 
 def quarantine_reports(files: DataFrame, path: str) -> DataFrame:
     """Write the report files that the audit refuses, with bytes and reasons, as a new table."""
-    refused = sheets.refused_files(sheets.report_sheets(files))
+    refused = sheets.refused_files(sheets.report_headers(files))
     return write_table(sheets.with_bytes(refused, files), path)
 
 

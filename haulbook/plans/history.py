@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulbook.functions.dates import wall_clock_seconds
 from haulbook.functions.identifiers import whole_number
-from haulbook.operators.joins import lookup, unmatched
+from haulbook.operators.joins import lookup
 from haulbook.session import materialize
-from haulbook.sources.files import is_report_file
+from haulbook.sources.files import FILE_KEY, is_report_file, latest_saves
 from haulbook.sources.storage import scratch_folder
 from haulbook.sources.stored import UpsertTable
 from haulbook.sources.workbooks import cell, is_data_row, read_sheets
@@ -21,52 +21,62 @@ EXPORT = ("pasta", "nome", "modificado_em")
 _WAYBILLS_PER_CLUSTER = 100_000
 
 _EXPORT_SCHEMA = "pasta string, nome string, modificado_em timestamp_ntz"
-_HOLDER_SCHEMA = f"{_EXPORT_SCHEMA}, nr_cnpj_filial string, nr_cte bigint"
-_ROW_SCHEMA = f"{_HOLDER_SCHEMA}, linha bigint, equipamento_tracao string, fatura_id bigint"
+_ROW_SCHEMA = (
+    f"{_EXPORT_SCHEMA}, nr_cnpj_filial string, nr_cte bigint, linha bigint,"
+    " equipamento_tracao string, fatura_id bigint"
+)
 
 
 class WaybillHistory:
     """A stored table in which each waybill has the rows of the newest file that holds it.
 
-    Files may be delivered in any order and any number of times. Ties between files go to the
-    first folder and name. ``without_waybill`` keeps the rows that lack a branch or a number.
+    A file is a folder and a name, and only its latest save counts. Files may be delivered in any
+    order and any number of times. Ties between files go to the first folder and name.
+    ``without_waybill`` keeps the rows that lack a branch or a number.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
-        near = F.floor(F.col("nr_cte") / _WAYBILLS_PER_CLUSTER)
-        self._merged = UpsertTable(spark, f"{root}/merged_files", _EXPORT_SCHEMA)
-        self._holders = UpsertTable(
-            spark, f"{root}/holders", _HOLDER_SCHEMA, [*WAYBILL, *EXPORT], near
-        )
-        self._rows = UpsertTable(
-            spark, f"{root}/rows", f"{_ROW_SCHEMA}, versions bigint", [*WAYBILL, "linha"], near
-        )
-        self.without_waybill = UpsertTable(
-            spark, f"{root}/without_waybill", _ROW_SCHEMA, [*EXPORT, "linha"], F.hash(*EXPORT)
-        )
+        near, by_file = F.floor(F.col("nr_cte") / _WAYBILLS_PER_CLUSTER), F.hash(*FILE_KEY)
+
+        def table(name: str, schema: str, cluster: Column, *key: str) -> UpsertTable:
+            return UpsertTable(spark, f"{root}/{name}", schema, key, cluster)
+
+        claim = "pasta string, nome string, nr_cnpj_filial string, nr_cte bigint"
+        self._merged = table("merged_files", _EXPORT_SCHEMA, by_file, *FILE_KEY)
+        # Every waybill that any save of a file has held, which a newer save may take away again.
+        self._claims = table("claims", claim, by_file, *FILE_KEY, *WAYBILL)
+        self._held = table("held", _ROW_SCHEMA, near, *WAYBILL, *FILE_KEY, "linha")
+        self._rows = table("rows", f"{_ROW_SCHEMA}, versions bigint", near, *WAYBILL, "linha")
+        self.without_waybill = table("without_waybill", _ROW_SCHEMA, by_file, *FILE_KEY, "linha")
 
     def merge(self, files: DataFrame) -> None:
-        """Merge a delivery. Only the waybills that its new report files hold are rewritten.
+        """Merge a delivery. Only the waybills that its newer saves hold, or held, are rewritten.
 
         The files are recorded as merged last, and every earlier write gives the same result when
         repeated, so a delivery that was interrupted is simply made again.
         """
-        new = unmatched(files.where(is_report_file()), self._merged.read(), *EXPORT)
-        if new.isEmpty():
-            return
+        merged = self._merged.read().withColumnRenamed("modificado_em", "merged")
+        known = F.col("merged") >= F.col("modificado_em")
         with scratch_folder(self._spark, "delivery") as scratch:
+            newer = lookup(files.where(is_report_file()), merged, FILE_KEY, "left_anti", where=known)
+            new = materialize(latest_saves(newer), scratch)
+            if new.isEmpty():
+                return
             rows = materialize(_waybill_rows(new), scratch)
             has_waybill = F.isnotnull("nr_cnpj_filial") & F.isnotnull("nr_cte")
-            self.without_waybill.upsert(rows.where(~has_waybill))
+            set_aside = self.without_waybill.rows_for(new, *FILE_KEY)
+            self.without_waybill.upsert(rows.where(~has_waybill), remove=set_aside)
+
             rows = rows.where(has_waybill)
-            self._holders.upsert(rows.select(*EXPORT, *WAYBILL).distinct())
-            winners = _winners(self._holders.rows_for(rows, *WAYBILL))
-            stored = self._rows.rows_for(rows, *WAYBILL).drop("versions")
-            candidates = stored.unionByName(rows).distinct()
-            current = lookup(candidates, winners, [*WAYBILL, *EXPORT], "inner")
-            self._rows.upsert(current, remove=stored)
-        self._merged.upsert(new)
+            self._claims.upsert(rows.select(*FILE_KEY, *WAYBILL).distinct())
+            touched = materialize(self._claims.rows_for(new, *FILE_KEY), scratch)
+            self._held.upsert(rows, remove=self._held.rows_for(touched, *WAYBILL, *FILE_KEY))
+            held = self._held.rows_for(touched, *WAYBILL)
+            winners = _winners(held.select(*WAYBILL, *EXPORT).distinct())
+            current = lookup(held, winners, [*WAYBILL, *EXPORT], "inner")
+            self._rows.upsert(current, remove=self._rows.rows_for(touched, *WAYBILL))
+            self._merged.upsert(new)
 
     def read(self) -> DataFrame:
         """The history, with the number of files that held each waybill in ``versions``."""

@@ -31,6 +31,11 @@ def report_sheets(files: DataFrame) -> DataFrame:
     return read_sheets(files.where(is_report_file()))
 
 
+def report_headers(files: DataFrame) -> DataFrame:
+    """Of each report file only the header row, which also says whether the file can be read."""
+    return read_sheets(files.where(is_report_file()), headers_only=True)
+
+
 def tracker_sheets(files: DataFrame) -> DataFrame:
     """The sheet rows of each folder's tracker file, with the ``state`` of that file."""
     state = F.coalesce(_fault(TRACKER_REQUIRED_HEADER), F.lit("loaded"))

@@ -38,7 +38,7 @@ def folder_tracker_rows(spark: SparkSession, source: Source) -> DataFrame:
 
 def header_checks(spark: SparkSession, source: Source) -> DataFrame:
     """For each readable report, whether it has the columns that the audit needs."""
-    headers = sheets.report_sheets(open_tables(spark, source).files).where(~is_data_row())
+    headers = sheets.report_headers(open_tables(spark, source).files)
     return headers.where(F.isnull("error")).select(
         *FILE_KEY,
         sheets.refusal().isNull().alias("accepted"),

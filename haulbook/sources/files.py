@@ -63,15 +63,11 @@ def read_folders(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     return _as_files(filled.where(_folder_uri().isin(*places)).unionByName(empty))
 
 
-def watch_folders(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the workbook files that appear at any depth under ``root``.
-
-    Spark reads each path once, so files must be moved into place complete and under a new name.
-    """
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return _as_files(
-        reader.load(str(root), recursiveFileLookup=True, pathGlobFilter=_WORKBOOK_GLOB)
-    )
+def latest_saves(files: DataFrame, *tie_breaks: str) -> DataFrame:
+    """Of several saves under one name, the last; on equal times, the highest in ``tie_breaks``."""
+    order = F.struct("modificado_em", *tie_breaks, F.xxhash64("conteudo"))
+    latest = F.max_by(F.struct(*files.drop(*FILE_KEY).columns), order).alias("latest")
+    return files.groupBy(*FILE_KEY).agg(latest).select(*FILE_KEY, "latest.*")
 
 
 def output_path() -> Column:
@@ -88,7 +84,7 @@ def output_path() -> Column:
     return path
 
 
-def with_contents(files: DataFrame, root: str) -> DataFrame:
+def with_contents(files: DataFrame, root: str, *, skip_missing: bool = False) -> DataFrame:
     """Add ``conteudo``, the bytes at each ``path`` under ``root``. No folder is listed."""
     root_uri = Folder(files.sparkSession, root).uri
 
@@ -96,8 +92,14 @@ def with_contents(files: DataFrame, root: str) -> DataFrame:
         system, folder = task_file_system(root_uri)
         for batch in batches:
             for index, path in enumerate(batch["path"].to_pylist()):
-                with system.open_input_file(f"{folder}/{path}") as stream:
-                    yield batch.slice(index, 1).append_column("conteudo", pa.array([stream.read()]))
+                try:
+                    with system.open_input_file(f"{folder}/{path}") as stream:
+                        content = pa.array([stream.read()])
+                except FileNotFoundError:
+                    if not skip_missing:
+                        raise
+                else:
+                    yield batch.slice(index, 1).append_column("conteudo", content)
 
     schema = StructType(list(files.schema)).add("conteudo", "binary")
     return files.repartition(task_count(files), "path").mapInArrow(fetch, schema)

@@ -35,18 +35,21 @@ _ROWS_PER_BLOCK = 128
 _LARGEST_EXACT_NUMBER = 10**15 - 1
 
 
-def read_sheets(files: DataFrame, *, already_spread: bool = False) -> DataFrame:
+def read_sheets(
+    files: DataFrame, *, already_spread: bool = False, headers_only: bool = False
+) -> DataFrame:
     """The sheet rows of the first tab of each file in ``conteudo``; other columns are carried.
 
     Unpacking costs far more than moving the bytes, so unless they are ``already_spread``, files
     are first dealt out over all tasks, whichever folder they are in. A file that is no xlsx
-    workbook, or breaks off halfway, yields only a header row with its ``error``.
+    workbook, or breaks off halfway, yields only a header row with its ``error``. With
+    ``headers_only`` each file is still read to its end, but its data rows stay in the task.
     """
     carried = files.drop("conteudo")
     if not already_spread:
         files = files.repartition(task_count(files), *carried.columns)
     schema = StructType([*carried.schema, *StructType.fromDDL(_SHEET_SCHEMA)])
-    return files.mapInArrow(_unpack_files, schema)
+    return files.mapInArrow(lambda batches: _unpack_files(batches, headers_only), schema)
 
 
 def write_sheets(rows: DataFrame, root: str) -> None:
@@ -90,16 +93,23 @@ def missing_columns(names: Sequence[str]) -> Column:
     return F.array_except(F.lit(list(names)), "header")
 
 
-def cell(name: str) -> Column:
+def cell(name: str | Column) -> Column:
     """The text under the first header that equals ``name``; null if it is blank or absent."""
     return F.get("cells", _position(name) - 1)
 
 
-def is_number_cell(name: str) -> Column:
+def is_number_cell(name: str | Column) -> Column:
     """Whether the cell under ``name`` is stored as a number."""
     return F.left("kinds", _position(name)).endswith(NUMBER)
 
 
+def shortest_cell(name: str | Column) -> Column:
+    """Like :func:`cell`, but a number is in its shortest form, so that ``12.0`` reads ``12``."""
+    trimmed = F.regexp_replace(cell(name), r"(\.[0-9]*[1-9])0+\z|\.0*\z", "$1")
+    number = F.regexp_replace(trimmed, r"\A(?:-(?=0+\z)|\+|(-))?(?:0(?=[0-9]))*", "$1")
+    return F.when(is_number_cell(name), number).otherwise(cell(name))
+
+
 def with_text_cells(rows: DataFrame, values: Mapping[str, ColumnOrName]) -> DataFrame:
     """Put ``values`` under their header names: in place where they exist, else at the right."""
     header = F.concat("header", missing_columns(list(values)))
@@ -145,12 +155,14 @@ def header_rows(files: DataFrame, header: Sequence[str]) -> DataFrame:
     )
 
 
-def _position(name: str) -> Column:
+def _position(name: str | Column) -> Column:
     """A header's position from 1; 0, at which there is no cell, if it is absent."""
     return F.array_position("header", name).cast("int")
 
 
-def _unpack_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _unpack_files(
+    batches: Iterable[pa.RecordBatch], headers_only: bool
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         carried = batch.drop_columns("conteudo")
         for index, content in enumerate(batch["conteudo"]):
@@ -161,7 +173,7 @@ def _unpack_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                     "error": pa.array([error], pa.string()),
                 }
             )
-            for chunk in chunks:
+            for chunk in chunks[:1] if headers_only else chunks:
                 first = pa.repeat(0, chunk.num_rows)
                 parts = carried.slice(index, 1).take(first), chunk, about_file.take(first)
                 yield pa.record_batch(

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from haulbook.conventions import AUDIT_HEADER
 from haulbook.operators.joins import lookup, unmatched
 from haulbook.operators.reconcile import SystemNames
+from haulbook.operators.rows import stack
 from haulbook.operators.rules import classify
 from haulbook.plans import sheets
+from haulbook.plans.audit_record import AuditRecord, publish_record
+from haulbook.plans.folder_audit import FolderAudit
 from haulbook.session import materialize
-from haulbook.sources.files import FILE_KEY, tracker_files
+from haulbook.sources.files import FILE_KEY, is_report_file, is_tracker_file, latest_saves, tracker_files
 from haulbook.sources.stored import UpsertTable
 from haulbook.sources.tables import SCHEMAS
 from haulbook.sources.workbooks import is_data_row
@@ -47,6 +50,7 @@ class LiveFolderAudit(StreamJob):
         self.quarantine = table("quarantine", sheets.QUARANTINE_SCHEMA, *FILE_KEY)
 
     def store(self, batch: DataFrame, number: int, scratch: str) -> None:
+        batch = materialize(latest_saves(batch), scratch)
         trackers, retracked = self._update_trackers(batch, number, scratch)
         read = materialize(sheets.report_sheets(batch), scratch)
         reports = read.where(~is_data_row())
@@ -74,3 +78,41 @@ class LiveFolderAudit(StreamJob):
         self._trackers.upsert(new, number)
         current = unmatched(known, new, "pasta").unionByName(new)
         return materialize(sheets.tracker_sheets(current), scratch), new
+
+
+class LiveWorkbooks(StreamJob):
+    """Keeps the audited workbooks current while reports and trackers are saved again.
+
+    It is fed with saves (``pasta_arquivo``) in any order. A file's current save is its latest, and
+    an optional column ``precedence`` settles equal times. A batch hands the current saves of its
+    folders to :attr:`audit`, which audits a report again only if it or its tracker has changed. A
+    refused save is quarantined, and no earlier save stands in for it.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, rules: DataFrame, names: SystemNames = SystemNames()
+    ):
+        super().__init__(spark, root)
+        schema = f"{SCHEMAS['pasta_arquivo']}, precedence bigint"
+        self.saves = UpsertTable(spark, f"{root}/saves", schema, FILE_KEY, F.hash("pasta"))
+        self.audit = FolderAudit(spark, root, rules, names)
+
+    def prepare(self, feed: DataFrame) -> DataFrame:
+        return feed.where(is_report_file() | is_tracker_file())
+
+    def store(self, batch: DataFrame, number: int, scratch: str) -> None:
+        known = self.saves.rows_for(batch, *FILE_KEY)
+        self.saves.upsert(latest_saves(stack(known, batch), "precedence"), number)
+        current = materialize(self.saves.rows_for(batch, "pasta").drop("precedence"), scratch)
+        for _ in self.audit.steps(current, resume=True, scratch=scratch):
+            pass
+
+    def publish(self) -> AuditRecord:
+        """Export the manifest of current workbooks, the superseded ones and the refusals."""
+        return publish_record(self.audit, self.saves.read())
+
+    def read(self) -> DataFrame:
+        """Each report file's current save and outcome, with what its published workbook holds."""
+        reports = self.audit.finished.read()
+        reports = reports.select(*FILE_KEY, "modificado_em", "outcome", "tracker_nome")
+        return lookup(reports, self.audit.describe_outputs().drop("header"), FILE_KEY).fillna(0)

@@ -9,7 +9,7 @@ import pytest
 
 from haulbook.conventions import MONEY_COLUMNS, REPORT_HEADER
 from haulbook.operators.reconcile import OUTCOMES
-from haulbook.plans import folder_audit, folders
+from haulbook.plans import audit_record, folder_audit, folders
 from haulbook.plans.stages import files as stages
 from haulbook.sources.tables import open_tables
 from tests import spreadsheets as naive
@@ -142,15 +142,36 @@ def test_quarantine_keeps_bytes_and_reasons(spark, source, files, tmp_path):
 
 
 def test_trackers(spark, source, files):
-    expected, loaded_rows = [], 0
+    expected, loaded_rows = [], []
     for folder in {one["pasta"] for one in files}:
         name, state, rows, plates = naive.tracker_of(files, folder)
         bad, blank = sum(key is None for key, _ in rows), list(plates.values()).count("")
         expected.append((folder, name, state, len(rows), bad, len(plates), blank))
-        loaded_rows += len(rows)
+        if state == "loaded":
+            [chosen] = [one for one in files if (one["pasta"], one["nome"]) == (folder, name)]
+            for number, row in naive.read_sheet(chosen["conteudo"])[1].items():
+                cells = [str(row[title]) if title in row else None for title in ("Id", "Placa")]
+                loaded_rows.append((folder, number, *cells))
     assert {row[2] for row in expected} == {"absent", "unreadable", "missing_columns", "loaded"}
     assert_rows(folders.tracker_snapshot_load(spark, source), expected)
-    assert stages.folder_tracker_rows(spark, source).count() == loaded_rows
+    assert_rows(stages.folder_tracker_rows(spark, source), loaded_rows)
+
+
+def test_the_totals_of_the_record(spark, source, files, rules):
+    counts = {folder: Counter() for folder in {one["pasta"] for one in files}}
+    audited = naive.audit(files, rules)
+    for folder, name, sheet in named(files):
+        outcome = "audited" if (folder, name) in audited else "missing_columns"
+        counts[folder].update(["reports", outcome if sheet else "unreadable"])
+        counts[folder]["unusable_trackers"] = int(naive.tracker_of(files, folder)[1] != "loaded")
+        for row, _, _, status, _ in audited.get((folder, name), ((), {}))[1].values():
+            has_trip = naive.key_of(row.get("Viagem")) is not None
+            counts[folder].update({"row_count": 1, status: 1, "with_trip": int(has_trip)})
+    counts[None] = sum(counts.values(), Counter())
+    totals = audit_record.audit_run_report(spark, source)
+    names = totals.columns[1:]
+    assert set(names) == set(counts[None])
+    assert_rows(totals, [(folder, *[of[name] for name in names]) for folder, of in counts.items()])
 
 
 def test_header_drift(spark, source, files):

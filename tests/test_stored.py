@@ -4,6 +4,7 @@ from datetime import date
 from decimal import Decimal
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from haulbook.period import Period
 from haulbook.plans.closing import BilledLegs, close_months, mark_late
 from haulbook.plans.history import WaybillHistory
 from haulbook.session import CHECKPOINT_DIR, work_folder
+from haulbook.sources.storage import replace_file, task_file_system
 from haulbook.sources.stored import PartitionedTable, UpsertTable
 from haulbook.sources.tables import SCHEMAS, Tables, open_tables
 from tests import spreadsheets as naive
@@ -28,12 +30,21 @@ def file_times(folder, pattern="*"):
     return times
 
 
-def test_work_goes_to_the_shared_folder_and_a_cluster_must_name_one():
-    cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    configured = SimpleNamespace(conf={CHECKPOINT_DIR: "hdfs:///work/"}, sparkContext=cluster)
-    assert work_folder(configured, "x").startswith("hdfs:///work/haulbook/x-")
-    with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
-        work_folder(SimpleNamespace(conf={}, sparkContext=cluster), "x")
+def test_work_goes_to_the_checkpoint_folder_or_else_the_warehouse():
+    def session(settings):
+        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(getCheckpointDir=str))
+
+    warehouse = {"spark.sql.warehouse.dir": "hdfs:///warehouse"}
+    both = warehouse | {CHECKPOINT_DIR: "hdfs:///work/"}
+    assert work_folder(session(both), "x").startswith("hdfs:///work/haulbook/x-")
+    assert work_folder(session(warehouse), "x").startswith("hdfs:///warehouse/")
+
+
+def test_a_remote_folder_may_have_spaces_and_accents():
+    system, folder = task_file_system("mock://store/faturas/março 2025/100% #1")
+    with replace_file(system, f"{folder}/a.xlsx") as stream:
+        stream.write(b"done")
+    assert system.open_input_file("faturas/março 2025/100% #1/a.xlsx").read() == b"done"
 
 
 @pytest.mark.parametrize("compact_after", [1, 64])
@@ -49,6 +60,24 @@ def test_upserts_removals_and_replays(spark, tmp_path, compact_after):
     assert_rows(table.rows_for(frame(spark, SCHEMA, first[1:3] * 2), "k"), [(3, "c")])
 
 
+def test_compaction_rewrites_only_changed_clusters_and_spares_a_large_base(spark, tmp_path):
+    table = UpsertTable(spark, tmp_path, SCHEMA, ["k"], F.floor(F.col("k") / 100), 2, clusters=7)
+    expected = dict.fromkeys([*range(200), 200], "first")
+    table.upsert(frame(spark, SCHEMA, expected.items()), 997)
+    base = set(file_times(tmp_path, "*.parquet"))
+    for step in range(5):
+        rows, gone = [(100, f"v{step}"), (201 + step, "new")], [(101 + step, None), (200, None)]
+        table.upsert(frame(spark, SCHEMA, rows), remove=frame(spark, SCHEMA, gone))
+        expected = {k: v for k, v in (expected | dict(rows)).items() if k not in dict(gone)}
+
+    reopened = UpsertTable(spark, tmp_path, SCHEMA, ["k"], F.floor(F.col("k") / 100), clusters=2)
+    assert_rows(reopened.read(), list(expected.items()))
+    assert_rows(reopened.rows_for(frame(spark, SCHEMA, [(205, None)]), "k"), [(205, "new")])
+    assert len({path.rpartition("/")[0] for path in reopened.read().inputFiles()}) <= 4
+    later = set(file_times(tmp_path, "*.parquet")) - base
+    assert "first" not in [v for path in later for v in pq.read_table(path)["v"].to_pylist()]
+
+
 def test_a_failed_upsert_leaves_no_trace(spark, tmp_path):
     table = UpsertTable(spark, tmp_path, SCHEMA, ["k"])
     rows = spark.range(5).select(F.col("id").alias("k"), F.lit("v").alias("v"))
@@ -112,11 +141,12 @@ def test_late_shipments_merge_repeatably(spark, tmp_path):
     assert file_times(tmp_path, "month=2025-02-01/*") == february
 
 
-def test_history_takes_each_waybill_from_its_newest_file(spark, data_root, tmp_path):
-    def export(folder, name, day, *rows):
-        header = ["nr_cnpj_filial", "nr_cte", "equipamento_tracao"]
-        return naive.file(folder, f"CONSULTA {name}.xlsx", naive.workbook(header, *rows), day)
+def export(folder, name, day, *rows):
+    header = ["nr_cnpj_filial", "nr_cte", "equipamento_tracao"]
+    return naive.file(folder, f"CONSULTA {name}.xlsx", naive.workbook(header, *rows), day)
 
+
+def test_history_takes_each_waybill_from_its_newest_file(spark, data_root, tmp_path):
     files = [
         export(
             "b", "old", 1, ["B", 1, "x"], ["B", 1, "y"], ["B", 1, "y"], ["B", 2, "omitted later"]
@@ -138,3 +168,17 @@ def test_history_takes_each_waybill_from_its_newest_file(spark, data_root, tmp_p
     stored = file_times(tmp_path)
     history.merge(deliveries[0])
     assert file_times(tmp_path) == stored
+
+
+def test_a_newer_save_takes_the_place_of_its_file_in_the_history(spark, tmp_path):
+    other = export("a", "other", 1, ["B", 1, "comes back"])
+    first = export("a", "same", 2, ["B", 1, "x"], ["B", 2, "x"], ["B", 3, "x"], ["B", None, "x"])
+    second = export("a", "same", 3, ["B", 2, "edited"])
+    history = WaybillHistory(spark, tmp_path)
+    for delivery in ([other, first], [second], [first]):
+        history.merge(frame(spark, SCHEMAS["pasta_arquivo"], delivery))
+    assert_rows(
+        history.read().select("nome", "linha", "nr_cte", "equipamento_tracao", "versions"),
+        [(other["nome"], 2, 1, "comes back", 1), (second["nome"], 2, 2, "edited", 1)],
+    )
+    assert history.without_waybill.read().isEmpty()

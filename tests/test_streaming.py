@@ -1,6 +1,7 @@
 """The streaming jobs, fed out of order, stopped between batches and made to replay one."""
 
 import re
+import shutil
 from collections import defaultdict
 from datetime import datetime, timedelta
 
@@ -15,12 +16,12 @@ from haulbook.plans.report_sql import BILLING_REPORT
 from haulbook.sources.stored import UpsertTable
 from haulbook.sources.tables import LIST_SCHEMAS, SCHEMAS, open_tables
 from haulbook.streaming.billing import ChargeTotals, DailyBilling, LiveReport
-from haulbook.streaming.folders import LiveFolderAudit
-from haulbook.streaming.job import read_feed
+from haulbook.streaming.folders import LiveFolderAudit, LiveWorkbooks
+from haulbook.streaming.job import CheckpointError, read_feed
 from haulbook.streaming.tracker import LivePlateCheck, TripPlates, WorkSpells
 from tests import spreadsheets as naive
 from tests.dirty_tables import dirty_tables
-from tests.odd_folders import ODD_FILES, REPORT
+from tests.odd_folders import HEADER, ODD_FILES, REPORT, TRACKER
 from tests.scenario import RULE
 from tests.support import arrow_table, assert_matches_sql, assert_rows, frame, read_rows
 
@@ -165,3 +166,34 @@ def test_a_late_tracker_revises_its_folder(spark, deliver, root):
     stored = deliver(job, pasta_arquivo=(early + superseded, late + outranked))
     assert_rows(stored, naive.audit_rows(ODD_FILES, [RULE]))
     assert job.quarantine.read().count() == 4
+
+
+def test_workbooks_follow_the_latest_saves(spark, deliver, root):
+    def report(folder, content, day):
+        return naive.file(folder, "CONSULTA.xlsx", content, day)
+
+    first = [report(folder, REPORT, 2) for folder in ("edited", "kept", "spoilt", "tracked")]
+    first += [naive.file("tracked", "Grid.xlsx", b"")]
+    second = [report("edited", naive.workbook(HEADER), 3), report("kept", b"", 1)]
+    second += [report("spoilt", b"", 3), naive.file("tracked", "Grid.xlsx", TRACKER, 2)]
+    job = LiveWorkbooks(spark, root, frame(spark, LIST_SCHEMAS["regra"], [RULE]))
+    assert_rows(
+        deliver(job, pasta_arquivo=(first, second)).drop("nome"),
+        [
+            ("edited", datetime(2023, 1, 3), "audited", None, 0, 0, 0),
+            ("kept", datetime(2023, 1, 2), "audited", None, 6, 3, 0),
+            ("spoilt", datetime(2023, 1, 3), "unreadable", None, 0, 0, 0),
+            ("tracked", datetime(2023, 1, 2), "audited", "Grid.xlsx", 6, 3, 2),
+        ],
+    )
+    assert_rows(job.audit.superseded().select("pasta"), [("spoilt",)])
+    assert_rows(job.audit.manifest().where("attempt = 1").select("pasta"), [("kept",)])
+
+
+def test_tables_without_their_checkpoint_take_no_more_batches(spark, deliver, root, tmp_path):
+    lines = [(1, 1, None)]
+    deliver(ChargeTotals(spark, root), processo_comp_valor_c=(lines, lines))
+    orphan = shutil.copytree(root, f"{root}-copy", ignore=shutil.ignore_patterns("checkpoint"))
+    feed = read_feed(spark, "processo_comp_valor_c", tmp_path / "processo_comp_valor_c")
+    with pytest.raises(CheckpointError):
+        ChargeTotals(spark, orphan).start(feed)
