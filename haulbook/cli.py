@@ -5,32 +5,40 @@ from __future__ import annotations
 import argparse
 import importlib
 import inspect
+import itertools
 import json
 import logging
 import pkgutil
+import re
+import time
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from haulbook import learning, plans
 from haulbook.operators.reconcile import SystemNames
 from haulbook.period import Period, parse_day
 from haulbook.plans.audit import run_report_audit
+from haulbook.plans.audit_record import AuditRecord, publish_record
 from haulbook.plans.closing import close_months
-from haulbook.plans.extract import extract_shipments
+from haulbook.plans.extract import extract_report_sources, extract_shipments
 from haulbook.plans.folder_audit import FolderAudit
 from haulbook.plans.history import WaybillHistory
 from haulbook.plans.report import ReportRequest, export_quarters, run_report
+from haulbook.plans.requests import TypedRequest, serve_requests
+from haulbook.plans.restatement import Restatement
+from haulbook.plans.worklist import write_worklists
 from haulbook.session import build_session, materialize
-from haulbook.sources.files import read_folders, watch_folders
+from haulbook.sources.exports import current_exports, export_csv, write_csv
+from haulbook.sources.files import read_folders
 from haulbook.sources.jdbc import Database, database_tables
 from haulbook.sources.storage import job_scope
 from haulbook.sources.tables import SCHEMAS, Tables, open_tables, read_rules
+from haulbook.sources.watcher import FolderWatcher
 from haulbook.streaming.billing import ChargeTotals, DailyBilling, LiveReport
-from haulbook.streaming.folders import LiveFolderAudit
+from haulbook.streaming.folders import LiveFolderAudit, LiveWorkbooks
 from haulbook.streaming.job import read_feed
 from haulbook.streaming.tracker import LivePlateCheck, TripPlates, WorkSpells
 
@@ -42,6 +50,9 @@ _PLAIN_STREAMS = {
     "work-spells": (WorkSpells, "grid_viagem"),
 }
 
+# The streaming jobs that watch folders of workbooks.
+_FOLDER_STREAMS = {"audit": LiveFolderAudit, "workbooks": LiveWorkbooks}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job. Arguments, dates included, are checked before Spark is started."""
@@ -68,24 +79,35 @@ def analyses() -> dict[str, Callable[..., DataFrame]]:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write one customer's billing report for a period as a workbook."""
-    tables, request = _tables(spark, args), _request(args)
+    tables, request = _tables(spark, args, args.customer), _request(args)
     run = run_report(tables, request, args.output, chronological=args.by_date, strict=args.strict)
-    print(json.dumps(run.counts))
+    print(json.dumps(run.counts | {"workbooks": run.paths}))
 
 
 def _quarters(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the billing report as one workbook per quarter."""
-    export_quarters(_tables(spark, args), _request(args), args.output)
+    export_quarters(_tables(spark, args, args.customer), _request(args), args.output)
+    print(json.dumps(current_exports(spark, args.output)))
+
+
+def _requests(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the reports of many requests in one run; a request with a bad date fails alone."""
+    serve_requests(_tables(spark, args), args.requests, args.output)
+    print(json.dumps(current_exports(spark, args.output)))
+
+
+def _worklists(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write each branch's ranked list of shipments with findings."""
+    print(json.dumps(write_worklists(_tables(spark, args), args.output).counts))
 
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
     """Audit the report workbooks in some folders, each against its folder's tracker export."""
     audit = FolderAudit(spark, args.output, read_rules(spark, args.rules), _names(args))
-    for _ in audit.steps(_files(spark, args), resume=args.resume):
+    files = _files(spark, args)
+    for _ in audit.steps(files, resume=args.resume):
         logging.getLogger(__name__).info("finished a step")
-    audit.finished.read().drop("modificado_em").show(truncate=False)
-    audit.quarantine.read().select("pasta", "nome", "detail").show(truncate=False)
-    audit.trackers.read().where(F.col("state") != "loaded").show(truncate=False)
+    _print_record(publish_record(audit, files))
 
 
 def _report_audit(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -100,12 +122,25 @@ def _report_audit(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _close(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store all customers' report rows, replacing the whole months that the period touches."""
-    close_months(_tables(spark, args), args.output, Period(args.start, args.end))
+    close_months(_tables(spark, args), args.output, _period(args))
+
+
+def _restate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Apply corrections to closed months, and list the reports that must be sent again."""
+    restatement = Restatement(spark, _tables(spark, args), args.close, args.output)
+    paths = args.shipments, args.legs, args.links
+    restatement.apply(*[path and spark.read.parquet(path) for path in paths])
+    print(json.dumps(export_csv(args.output, resend=restatement.reports_to_resend())))
+
+
+def _sources(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy just the source rows that one report rests on, so that it can be proved later."""
+    print(extract_report_sources(spark, args.tables or _database(args), _request(args), args.output))
 
 
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy a period's billable shipments from the database into a table."""
-    extract_shipments(spark, _database(args), Period(args.start, args.end), args.output)
+    extract_shipments(spark, _database(args), _period(args), args.output)
 
 
 def _history(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -115,8 +150,16 @@ def _history(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _analyse(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one analysis and write its result as a new table."""
-    result = analyses()[args.name](spark, _tables(spark, args))
-    result.write.save(args.output, args.format, header=True)
+    analysis, compound = analyses()[args.name], {"request": _request, "period": _period}
+    given = {
+        name: compound[name](args) if name in compound else getattr(args, name)
+        for name in _settings(analysis)
+    }
+    result = analysis(spark, _tables(spark, args), **given)
+    if args.format == "csv":
+        write_csv(result, args.output)
+    else:
+        result.write.save(args.output, args.format)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -131,13 +174,26 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     elif args.job == "plate-check":
         job = LivePlateCheck(spark, args.output, _tables(spark, args))
         stream = job.feed(feed("processo"), feed("grid_viagem"))
-    elif args.job == "audit":
-        job = LiveFolderAudit(spark, args.output, read_rules(spark, args.rules), _names(args))
-        stream = watch_folders(spark, args.feeds)
     else:
         kind, table = _PLAIN_STREAMS[args.job]
         job, stream = kind(spark, args.output), feed(table)
-    job.start(stream, args.every).awaitTermination()
+    job.start(stream, args.every and f"{args.every.total_seconds():.0f} seconds").awaitTermination()
+
+
+def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Feed a job with every save of a workbook under FEEDS."""
+    job = _FOLDER_STREAMS[args.job](spark, args.output, read_rules(spark, args.rules), _names(args))
+    watcher = FolderWatcher(spark, args.feeds, f"{args.output}/watcher")
+    for turn in itertools.count():
+        watcher.poll()
+        stream = job.start(read_feed(spark, "pasta_arquivo", watcher.inbox, args.files_per_batch))
+        stream.awaitTermination()
+        has_news = turn == 0 or any(batch.numInputRows for batch in stream.recentProgress)
+        if has_news and isinstance(job, LiveWorkbooks):
+            _print_record(job.publish())
+        if not args.every:
+            return
+        time.sleep(args.every.total_seconds())
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -158,7 +214,7 @@ def _parser() -> argparse.ArgumentParser:
     rules.add_argument("--tracker-name", default=SystemNames.tracker, help="used in the messages")
     folders.add_argument("folders", nargs="+", help="folders of workbooks; subfolders are not read")
     feeds.add_argument("--feeds", required=True, help="folder under which the files arrive")
-    feeds.add_argument("--every", help='keep running, with a batch every, say, "5 minutes"')
+    feeds.add_argument("--every", type=_duration, help='keep running, say every "5 minutes"')
     feeds.add_argument("--files-per-batch", type=int, help="most files to take in one batch")
 
     parser = argparse.ArgumentParser(prog="haulbook", description=__doc__)
@@ -175,6 +231,10 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--by-date", action="store_true", help="sort by date, not by its text")
     report.add_argument("--strict", action="store_true", help="fail on a receivable of zero")
     command("quarters", _quarters, source, customer, period, output)
+    command("requests", _requests, source, output).add_argument(
+        "requests", type=_typed_requests, help='JSON list of {"customer", "start", "end"}'
+    )
+    command("worklists", _worklists, source, output)
     command("audit", _audit, folders, rules, output).add_argument(
         "--resume", action="store_true", help="skip the files that an earlier run finished"
     )
@@ -182,18 +242,63 @@ def _parser() -> argparse.ArgumentParser:
         "--tracker", help="the tracker's export as Parquet; without it plates are not checked"
     )
     command("close", _close, source, period, output)
+    restate = command("restate", _restate, source, output)
+    restate.add_argument("--close", required=True, help="the output of the command close")
+    restate.add_argument("--shipments", help="Parquet table of changed shipments")
+    restate.add_argument("--legs", help="Parquet table with all legs of the corrected shipments")
+    restate.add_argument("--links", help="Parquet table of new links from invoices to instalments")
+    command("sources", _sources, source, customer, period, output)
     command("extract", _extract, database, period, output)
     command("history", _history, folders, output)
-    analyse = command("analyse", _analyse, source, output)
-    analyse.add_argument("name", choices=sorted(analyses()), metavar="NAME", help="%(choices)s")
-    analyse.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
+
+    by_name = command("analyse", _analyse).add_subparsers(dest="name", required=True, metavar="NAME")
+    for name, analysis in sorted(analyses().items()):
+        settings = _settings(analysis)
+        shared = [customer, period] if "request" in settings else [period] * ("period" in settings)
+        summary = inspect.getdoc(analysis).splitlines()[0].replace("%", "%%")
+        added = by_name.add_parser(name, parents=[source, *shared, output], help=summary)
+        added.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
+        for setting in sorted(settings.keys() - {"request", "period"}):
+            _add_setting(added, setting, settings[setting])
+
     streams = command("stream", _stream).add_subparsers(dest="job", required=True)
-    needs = {"report": [source, customer, period], "plate-check": [source], "audit": [rules]}
+    needs = {"report": [source, customer, period], "plate-check": [source]}
     for name in (*needs, *_PLAIN_STREAMS):
         streams.add_parser(name, parents=[feeds, *needs.get(name, []), output])
+    for name in _FOLDER_STREAMS:
+        streams.add_parser(name, parents=[feeds, rules, output]).set_defaults(run=_watch)
     return parser
 
 
+def _settings(analysis: Callable) -> dict[str, object]:
+    """An analysis's parameters beyond the session and the source, with their defaults."""
+    parameters = list(inspect.signature(analysis).parameters.values())[2:]
+    return {parameter.name: parameter.default for parameter in parameters}
+
+
+def _add_setting(parser: argparse.ArgumentParser, name: str, default: object) -> None:
+    """Dates and requests are the user's to give. Other settings keep their defaults."""
+    readers = {date: _day, timedelta: _duration, tuple: _typed_requests}
+    required = isinstance(default, date | tuple)
+    parser.add_argument(
+        f"--{name.replace('_', '-')}",
+        type=readers.get(type(default), type(default)),
+        required=required,
+        default=default,
+        help=None if required else "default: %(default)s",
+    )
+
+
+def _duration(text: str) -> timedelta:
+    if not (match := re.fullmatch(r"([0-9]+) ?(second|minute|hour|day)s?", text)):
+        raise argparse.ArgumentTypeError(f'{text!r} is not written like "5 minutes"')
+    return timedelta(**{f"{match[2]}s": int(match[1])})
+
+
+def _typed_requests(path: str) -> list[TypedRequest]:
+    return [TypedRequest(**one) for one in json.loads(Path(path).read_text(encoding="utf-8"))]
+
+
 def _day(text: str) -> date:
     try:
         return parse_day(text)
@@ -205,11 +310,12 @@ def _database(args: argparse.Namespace) -> Database:
     return Database(**json.loads(args.database.read_text(encoding="utf-8")))
 
 
-def _tables(spark: SparkSession, args: argparse.Namespace) -> Tables:
+def _tables(spark: SparkSession, args: argparse.Namespace, customer: str | None = None) -> Tables:
+    """The source. Naming a ``customer`` lets a database send only what that report needs."""
     if args.tables:
         return open_tables(spark, args.tables)
-    period = Period(args.start, args.end) if "start" in args else None
-    return database_tables(spark, _database(args), focus=period)
+    period = _period(args) if "start" in args else None
+    return database_tables(spark, _database(args), period, customer)
 
 
 def _files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -217,8 +323,16 @@ def _files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return materialize(read_folders(spark, args.folders))
 
 
+def _print_record(record: AuditRecord) -> None:
+    print(json.dumps({"totals": record.overall, "lists": record.paths}, ensure_ascii=False))
+
+
 def _request(args: argparse.Namespace) -> ReportRequest:
-    return ReportRequest(args.customer, Period(args.start, args.end))
+    return ReportRequest(args.customer, _period(args))
+
+
+def _period(args: argparse.Namespace) -> Period:
+    return Period(args.start, args.end)
 
 
 def _names(args: argparse.Namespace) -> SystemNames:

@@ -33,7 +33,7 @@ OFFSETS = [timedelta(0), timedelta(0), timedelta(days=1, microseconds=-1), timed
 
 CUSTOMERS = [
     (1, "QUINZARO A", "C-1"),
-    (2, "quinzaro b", "C-2"),
+    (2, "quinzaro b Trelvano", "C-2"),
     (3, "Quinzáro", "C-3"),
     (4, "50%_off ", "C-4"),
     (5, "Moinho Quinzaro " + "x" * 100, "C-5"),

@@ -12,10 +12,10 @@ from haulbook.session import materialize, work_folder
 from haulbook.sources.tables import SCHEMAS, read_rules
 from haulbook.streaming.billing import ChargeTotals
 from haulbook.streaming.folders import LiveFolderAudit
-from tests.odd_folders import REPORT, TRACKER
+from tests.odd_folders import EDITED_REPORT, REPORT, TRACKER
 from tests.scenario import RULE, TABLES
 from tests.spreadsheets import audit_rows, file, read_sheet, workbook
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, read_csv
 
 PERIOD = "--start 1/1/2025 --end 01-02-2025"
 
@@ -31,18 +31,49 @@ def test_report_then_audit(make_tables, tmp_path, capsys):
     desk, results, rules = tmp_path / "desk", tmp_path / "results", tmp_path / "rules.json"
     request = f"--customer building {PERIOD}"
     cli.main(f"report --tables {make_tables(**TABLES)} {request} --by-date --output {desk}".split())
-    assert json.loads(capsys.readouterr().out)["row_count"] == 4
+    printed = json.loads(capsys.readouterr().out)
+    assert printed["row_count"] == 4
+    [desk] = [Path(path).parent for path in printed["workbooks"]]
 
     rules.write_text(json.dumps([RULE]))
     (desk / "Grid.xlsx").write_bytes(workbook(["Id", "Placa"], [102, "abc 1234"]))
     (desk / "CONSULTA empty.xlsx").touch()
     cli.main(f"audit {desk} --rules {rules} --tracker-name GPS --output {results}".split())
-    assert "Not a readable xlsx workbook" in capsys.readouterr().out
+    [refusal] = read_csv(json.loads(capsys.readouterr().out)["lists"]["refusals"])
+    assert "Not a readable xlsx workbook" in refusal["detail"]
     [audited] = (results / "workbooks").rglob("*.xlsx")
     row = read_sheet(audited.read_bytes())[1][4]
     assert (row["Apontamento"], row["Validar Placa"]) == ("DIARIA HQ - A", "Placa ok no GPS")
 
 
+def test_the_audit_lists_every_file_however_many(tmp_path, capsys):
+    (tmp_path / "rules.json").write_text(json.dumps([RULE]))
+    names = {kind: [f"CONSULTA {kind} {n:02}.xlsx" for n in range(25)] for kind in ("fine", "cut")}
+    for fine, cut in zip(*names.values()):
+        (tmp_path / fine).write_bytes(REPORT)
+        (tmp_path / cut).write_bytes(REPORT[:99])
+    cli.main(f"audit {tmp_path} --rules {tmp_path}/rules.json --output {tmp_path}/out".split())
+    totals, lists = json.loads(capsys.readouterr().out).values()
+    assert (totals["reports"], totals["unreadable"], totals["not_checked"]) == (50, 25, 150)
+    summaries = [(row["nome"], row["row_count"]) for row in read_csv(lists["summaries"])]
+    assert summaries == [(name, "6") for name in names["fine"]]
+    assert [row["nome"] for row in read_csv(lists["refusals"])] == names["cut"]
+    assert [row["state"] for row in read_csv(lists["unusable_trackers"])] == ["absent"]
+
+
+def test_analyses_take_the_customer_and_period_and_write_lists_as_csv(make_tables, tmp_path):
+    fleet = {
+        "view_equipamento": [(1, "ABC-1234")],
+        "equipamento_negocio": [(1, line, date(2024, 1, 1), None) for line in (1, 2)],
+    }
+    options = f"--tables {make_tables(**TABLES | fleet)} {PERIOD} --format csv --output {tmp_path}"
+    cli.main(f"analyse shipment_selection --customer building {options}/selection".split())
+    assert sum("included" in row.values() for row in read_csv(tmp_path / "selection")) == 3
+    cli.main(f"analyse assignment_timeline {options}/timeline".split())
+    [stretch] = read_csv(tmp_path / "timeline")
+    assert {"2025-01-01", "2025-02-01", "[1,2]"} <= set(stretch.values())
+
+
 def test_an_analysis_is_run_by_name(spark, make_tables, tmp_path):
     cli.main(
         f"analyse trips_not_tracked --tables {make_tables(**TABLES)} --output {tmp_path}/o".split()
@@ -50,19 +81,20 @@ def test_an_analysis_is_run_by_name(spark, make_tables, tmp_path):
     assert [row.viagem for row in spark.read.parquet(f"{tmp_path}/o").collect()] == [102]
 
 
-def test_a_watched_folder_is_audited_when_its_tracker_lands(spark, tmp_path):
+def test_a_watched_folder_shows_late_trackers_new_saves_and_empty_files(spark, tmp_path):
     desk, results, rules = tmp_path / "desk", tmp_path / "results", tmp_path / "rules.json"
     rules.write_text(json.dumps([RULE]))
     (desk / "lote 1").mkdir(parents=True)
-    files = [
-        file(str(desk / "lote 1"), name, content)
-        for name, content in (("CONSULTA ç.xlsx", REPORT), ("Grid.xlsx", TRACKER))
-    ]
-    for one in files:
-        Path(one["pasta"], one["nome"]).write_bytes(one["conteudo"])
+    first = {"CONSULTA ç.xlsx": REPORT, "CONSULTA again.xlsx": REPORT}
+    second = {"Grid.xlsx": TRACKER, "CONSULTA again.xlsx": EDITED_REPORT, "CONSULTA 0.xlsx": b""}
+    for saves in ({}, first, second):
+        for name, content in saves.items():
+            (desk / "lote 1" / name).write_bytes(content)
         cli.main(f"stream audit --feeds {desk} --rules {rules} --output {results}".split())
-    stored = LiveFolderAudit(spark, results, read_rules(spark, str(rules))).read()
-    assert_rows(stored, audit_rows(files, [RULE]))
+    job = LiveFolderAudit(spark, results, read_rules(spark, str(rules)))
+    files = [file(str(desk / "lote 1"), *save) for save in (first | second).items()]
+    assert_rows(job.read(), audit_rows(files, [RULE]))
+    assert_rows(job.quarantine.read().select("nome"), [("CONSULTA 0.xlsx",)])
 
 
 def test_a_command_removes_only_its_own_intermediate_tables(spark, make_tables, tmp_path):
@@ -100,8 +132,9 @@ def test_a_stream_takes_what_has_landed_in_batches(spark, tmp_path):
     assert_rows(totals.select("processo_id", "lines"), [(1, 2)])
 
 
-def test_a_folder_without_reports_is_no_error(spark, tmp_path):
+def test_a_folder_without_reports_is_no_error(spark, tmp_path, capsys):
     (tmp_path / "rules.json").write_text("[]")
     cli.main(f"audit {tmp_path} --rules {tmp_path}/rules.json --output {tmp_path}/audit".split())
     cli.main(f"history {tmp_path} --output {tmp_path}/history".split())
-    assert [path.name for path in tmp_path.iterdir()] == ["rules.json"]
+    assert set(json.loads(capsys.readouterr().out)["totals"].values()) == {0}
+    assert [path.name for path in tmp_path.glob("*/*")] == ["record"]
