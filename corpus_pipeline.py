@@ -2,7 +2,7 @@
 
 Each stage takes all that the one before it kept. Null and empty texts go or stay as the classifier
 scores the empty text, and pass the later stages unchanged. Rows are told apart by id and text
-together, so null and repeated ids do no harm. Columns other than those of ``documents`` are dropped.
+together, so null and repeated ids do no harm. Only the columns of ``documents`` are passed on.
 
     spark-submit corpus_pipeline.py TABLES OUTPUT
 """
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulbook.llm.decontamination import drop_contaminated
+from haulbook.llm.expressions import text_of
 from haulbook.llm.jaccard_join import drop_near_duplicates
 from haulbook.llm.quality import score_quality, train_quality_model
 from haulbook.llm.secret_scan import corpus_samples, find_secrets, mask_spans, train_secret_model
@@ -51,9 +52,11 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's SentencePiece ``ids`` and their number, ``n_tokens``."""
-    encoded = encode_texts(docs.select(*DOCUMENT_COLUMNS), PieceModel.load(PIECE_MODEL))
-    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
+    """Add the SentencePiece ``ids``, their number, and whether decoding them is ``lossless``."""
+    model = PieceModel.load(PIECE_MODEL)
+    encoded = encode_texts(docs.select(*DOCUMENT_COLUMNS), model, decoded=True)
+    counted = encoded.withColumn("n_tokens", F.size("ids").cast("long"))
+    return counted.withColumn("lossless", text_of("text") == F.col("decoded")).drop("decoded")
 
 
 STAGES = [
