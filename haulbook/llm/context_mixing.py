@@ -79,7 +79,7 @@ class MixingModel:
         return [1 << min(bits, self.slot_bits) for _, bits in PREDICTORS]
 
     def locate(self, events: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For the eight bits of each event: every predictor's slot, the byte so far, and the bit."""
+        """For each bit of each event: every predictor's slot, the byte so far, and the bit."""
         marked = (events & 0xFF).astype(np.int32)[:, None] | 0x100
         partial, bits = marked >> np.arange(8, 0, -1), marked >> np.arange(7, -1, -1) & 1
         slots, first = [], 0

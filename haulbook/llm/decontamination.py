@@ -44,7 +44,8 @@ def find_contamination(
     with scratch_folder(documents.sparkSession, "contamination") as scratch:
         windows = materialize(_windows(benchmark, window, item_key, item_text), scratch)
         phrases = windows.select("terms").distinct()
-        phrases = materialize(phrases.withColumn("phrase", F.monotonically_increasing_id()), scratch)
+        numbered = phrases.withColumn("phrase", F.monotonically_increasing_id())
+        phrases = materialize(numbered, scratch)
         terms = phrases.select(F.explode("terms").alias("term"))
         index = PositionalIndex.build(documents, f"{scratch}/index", terms, key=key, text=text)
         matches = index.search(phrases, slop, scratch)

@@ -87,7 +87,8 @@ def _hashed_nodes(rows: DataFrame, hashing: CrossPolytope) -> DataFrame:
 
     def buckets(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for lists, salts in batches:
-            vectors, lengths = lists.to_numpy(zero_copy_only=False), lists.value_lengths().to_numpy()
+            vectors = lists.to_numpy(zero_copy_only=False)
+            lengths = lists.value_lengths().to_numpy()
             found = np.empty((len(vectors), width), np.int64)
             for length in np.unique(lengths):
                 alike = np.flatnonzero(lengths == length)

@@ -64,7 +64,8 @@ def deduce_templates(
             (F.sum("votes") / F.col("electorate")).alias("share")
         )
         is_class, share = F.col("slot").isNotNull(), F.col("share")
-        carried = tally.where(share >= F.when(is_class, evidence.agreement).otherwise(evidence.min_share))
+        quorum = F.when(is_class, evidence.agreement).otherwise(evidence.min_share)
+        carried = tally.where(share >= quorum)
         favourite = F.when(~is_class, F.struct(share, F.col("order")[0].alias("role")))
         return materialize(
             carried.groupBy("host").agg(

@@ -70,7 +70,8 @@ def jaccard_classes(
         nodes = materialize(_nodes(profiles), scratch)
         visits = _qualifying_groups(_shared_postings(profiles, nodes, scratch), least)
         weight = F.greatest("size", F.lit(BLOCK_TOKENS // BLOCK_SETS))
-        members = nodes.select("group", "node", F.least(weight, F.lit(BLOCK_TOKENS)).alias("weight"))
+        weight = F.least(weight, F.lit(BLOCK_TOKENS))
+        members = nodes.select("group", "node", weight.alias("weight"))
         places = materialize(members.unionByName(visits, allowMissingColumns=True), scratch)
         seats = materialize(seat_in_blocks(places, BLOCK_TOKENS), scratch)
 
@@ -95,9 +96,11 @@ def drop_near_duplicates(
     classes = jaccard_classes(documents, width, threshold, key=key, text=text)
     linked = classes.where(F.col("n_links") > 0).groupBy("fingerprint", "representative").count()
     surplus = materialize(linked.where(~F.col("representative") | (F.col("count") > 1)))
-    marked = documents.select(F.struct("*").alias("row"), fingerprint(key, text).alias("fingerprint"))
+    name = fingerprint(key, text).alias("fingerprint")
+    marked = documents.select(F.struct("*").alias("row"), name)
     single = marked.join(broadcast_if_small(surplus), "fingerprint", "anti")
-    repeated = marked.join(broadcast_if_small(surplus.where("representative")), "fingerprint", "semi")
+    once_more = broadcast_if_small(surplus.where("representative"))
+    repeated = marked.join(once_more, "fingerprint", "semi")
     return single.unionByName(repeated.dropDuplicates(["fingerprint"])).select("row.*")
 
 
@@ -157,11 +160,12 @@ def _shared_postings(profiles: DataFrame, nodes: DataFrame, folder: str) -> Data
     postings = leads.select("node", F.explode("lead").alias("token"))
     repeated = postings.groupBy("token").count().where(F.col("count") > 1)
     about = nodes.select("node", "group", "size", "need")
-    return materialize(lookup(matching(postings, repeated, "token"), about, "node", "inner"), folder)
+    shared = matching(postings, repeated, "token")
+    return materialize(lookup(shared, about, "node", "inner"), folder)
 
 
 def _qualifying_groups(postings: DataFrame, least: Fraction) -> DataFrame:
-    """Each ``node`` with every ``group`` but its own that could hold a partner of its size or more."""
+    """Each ``node`` with every other ``group`` that could hold a partner of its size or more."""
     matrix = postings.groupBy("token", F.col("group").alias("target")).agg(
         F.min("size").alias("smallest"), F.max("size").alias("largest")
     )
@@ -223,7 +227,8 @@ def _open_block(members: Sequence, least: Fraction) -> Callable[[Sequence], np.n
             at = at[union[at] == query.tokens]
             if len(at) * least.denominator >= size * least.numerator:
                 overlaps = holders[at].sum(axis=0)
-                similar = overlaps * least.denominator >= (size + sizes - overlaps) * least.numerator
+                unions = size + sizes - overlaps
+                similar = overlaps * least.denominator >= unions * least.numerator
                 linked[row] = similar & np.where(sizes == size, nodes > query.node, sizes > size)
         return linked
 

@@ -141,7 +141,7 @@ class PositionalIndex:
         second_terms = broadcast_if_small(second.select(F.col("second").alias("term")).distinct())
         listed = postings.join(second_terms, "term", "semi")
 
-        # Lists meet in stretches of positions, of which a term's range of places touches two at most.
+        # Lists meet in stretches of positions. The places allowed to a term touch two at most.
         width = 16 * slop + 1
         place = F.col("start") + F.col("second_offset")
         stretches = F.sequence(F.floor((place - slop) / width), F.floor((place + slop) / width))

@@ -88,4 +88,5 @@ def link_classes(ids, linked):
 
 
 def uses_python(result):
-    return bool(re.search("Python|Arrow|Pandas", result._jdf.queryExecution().sparkPlan().toString()))
+    plan = result._jdf.queryExecution().sparkPlan().toString()
+    return bool(re.search("Python|Arrow|Pandas", plan))

@@ -74,8 +74,9 @@ def test_a_stored_index_answers_later_phrases(spark, tmp_path):
     index = PositionalIndex(spark.read.parquet(str(tmp_path / "index")))
     phrases = [(1, ["red", "barn"]), (2, ["and"]), (3, ["red", "absent"]), (4, []), (5, None)]
     matches = index.search(frame(spark, "phrase int, terms array<string>", phrases), slop=1)
+    named = matches.join(index.documents(), "document")
     assert_rows(
-        matches.join(index.documents(), "document").select("phrase", "id", "first", "last", "exact"),
+        named.select("phrase", "id", "first", "last", "exact"),
         [(1, 1, 0, 2, False), (1, 2, 1, 2, True), (2, 3, 2, 2, True)],
     )
 

@@ -34,7 +34,7 @@ def unmarked_page(seed, blocks):
 def marked_page(seed, blocks):
     comments = "".join(f"<article><p>{prose(seed + n, 90)}</p></article>" for n in range(seed % 5))
     return (
-        f"<head><title>{seed}</title></head><body class='has-sidebar'><header><h1>Site</h1></header>"
+        f"<title>{seed}</title><body class='has-sidebar'><header><h1>Site</h1></header>"
         f"<div id='cookie-bar'>{prose(seed, 9)}</div><main><article>{paragraphs(blocks)}"
         f"<div class='ad'>{prose(seed, 7)}</div><form>Search</form></article>"
         f"<section class='comments'>{comments}</section></main><aside>{prose(seed, 300)}</aside>"
@@ -86,7 +86,7 @@ def test_the_sample_gives_its_articles(spark, data_root):
         ("<ul><li>one<li>two</ul></div><table><tr><td>a<td>b", ["one", "two", "a", "b"]),
         ("<p>go <button>Buy</button><span class=ad>now <span>x</span>!</span>on", ["go on"]),
         ("<p><a href=/>Home</a> | <a href=/a>About</a><p>see <a>it</a>", ["see it"]),
-        ("<article><header><h1>T</h1></header><h2 id=menu>Menu</h2>x</article>", ["T", "Menu", "x"]),
+        ("<article><header><h1>T</h1></header><h2 id=menu>Menu</h2>x", ["T", "Menu", "x"]),
         ("<div>" * 20_000 + "deep" + "</span></p>" * 20_000, ["deep"]),
     ],
     ids=lambda value: str(value)[:20],

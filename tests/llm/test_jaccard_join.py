@@ -24,13 +24,14 @@ def all_pairs(rows, width, percent):
 
 
 def hard_corpus():
-    """A crowd of near copies, a chain, a shared passage, exact ties and very short and long texts."""
+    """A crowd of near copies, a chain, a shared passage, exact ties, and short and long texts."""
     chain, counted, long = prose(2, 400).split(), [f"w{n}" for n in range(102)], prose(4, 90_000)
     texts = [edited(prose(1, 150), n, n % 5) for n in range(120)]
     texts += [" ".join(chain[at : at + 200]) for at in range(0, 200, 8)]
     texts += [f"{prose(3, 120)} {prose(100 + n, n)}" for n in range(40)]
     texts += [" ".join(counted[:size]) for size in (102, 92, 91, 82, 12, 11)]
-    texts += [long, edited(long, 1, 50), "ONE", "one two", "One\ttwo ", "two one", "x " * 9, "x x x"]
+    texts += [long, edited(long, 1, 50)]
+    texts += ["ONE", "one two", "One\ttwo ", "two one", "x " * 9, "x x x"]
     return [*ODD_ROWS, (None, prose(1, 150)), *zip(range(len(texts), 0, -1), texts)]
 
 

@@ -1,4 +1,4 @@
-"""Unigram scores against plain counting; the mixing model as a distribution and on held-out text."""
+"""Unigram scores against plain counting; the mixing model as a distribution and on new text."""
 
 import math
 import zlib
@@ -85,5 +85,6 @@ def test_costs_do_not_depend_on_memory_or_partitioning(spark, model):
 
 
 def test_an_untrained_model_knows_nothing(spark):
-    scored = score_texts(documents(spark, [(1, "A  b")]), train_language_model(documents(spark, [])))
+    untrained = train_language_model(documents(spark, []))
+    scored = score_texts(documents(spark, [(1, "A  b")]), untrained)
     assert_close(tuples(scored), [(1, 3, 0, 0.0, -32 * math.log10(2), 8.0)])

@@ -27,7 +27,8 @@ def test_planted_cases_go_and_clean_documents_stay(spark, tmp_path):
     planted = {200: clean[1], 201: edited(clean[2], 1, 2), 202: f"{prose(50, 150)} {item}"}
     # The key is made up for this test.
     leaky = {203: f"{prose(51, 300)} api_key = 0123456789abcdef0123 end"}
-    rows = [(n, text, "xx", "web", len(text)) for n, text in (clean | junk | planted | leaky).items()]
+    texts = clean | junk | planted | leaky
+    rows = [(n, text, "xx", "web", len(text)) for n, text in texts.items()]
     labels = [(n, int(n in clean)) for n in clean | junk if n % 2]
     folder = write_corpus(tmp_path, documents=rows, labels=labels, benchmark=[(1, item)])
 
@@ -35,7 +36,7 @@ def test_planted_cases_go_and_clean_documents_stay(spark, tmp_path):
     kept = clean | {203: f"{prose(51, 300)} api_key = [SECRET] end"}
     ids = {n: tuple(library.encode(text)) for n, text in kept.items()}
     expected = [(n, text, "xx", "web", len(text), ids[n], len(ids[n])) for n, text in kept.items()]
-    assert_rows(corpus_pipeline.run(spark, folder), expected)
+    assert_rows(corpus_pipeline.run(spark, folder), [(*row, True) for row in expected])
 
 
 @pytest.mark.parametrize("name", STAGES)
@@ -44,7 +45,7 @@ def test_a_stage_keeps_odd_rows(spark, tmp_path, name):
     folder = write_corpus(tmp_path, documents=rows)
     docs = with_clashes(read_table(spark, folder, "documents"), "score", "spans", "ids", "row")
     result = STAGES[name](spark, docs, folder)
-    assert tuple(result.drop("ids", "n_tokens").columns) == DOCUMENT_COLUMNS
+    assert tuple(result.drop("ids", "n_tokens", "lossless").columns) == DOCUMENT_COLUMNS
     once = STAGES[name] is corpus_pipeline.keep_one_per_group
     assert_rows(result.select("doc_id", "text"), list(dict.fromkeys(rows)) if once else rows)
 

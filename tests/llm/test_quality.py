@@ -14,7 +14,8 @@ QUICK = Training(steps=1_500, bucket_bits=16)
 def text_with_label(number):
     clean = prose(number, 60)
     stutter = " ".join(word for word in clean.split()[:8] for _ in range(9))
-    return [(stutter, 0), (clean.upper().replace(" ", "!! "), 0), (clean, 1), (clean, 1)][number % 4]
+    shouted = clean.upper().replace(" ", "!! ")
+    return [(stutter, 0), (shouted, 0), (clean, 1), (clean, 1)][number % 4]
 
 
 def trained(spark, numbers, settings=QUICK, more_labels=(), partitions=3):
