@@ -135,7 +135,8 @@ def _restate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _sources(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy just the source rows that one report rests on, so that it can be proved later."""
-    print(extract_report_sources(spark, args.tables or _database(args), _request(args), args.output))
+    source = args.tables or _database(args)
+    print(extract_report_sources(spark, source, _request(args), args.output))
 
 
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -251,7 +252,8 @@ def _parser() -> argparse.ArgumentParser:
     command("extract", _extract, database, period, output)
     command("history", _history, folders, output)
 
-    by_name = command("analyse", _analyse).add_subparsers(dest="name", required=True, metavar="NAME")
+    analyse = command("analyse", _analyse)
+    by_name = analyse.add_subparsers(dest="name", required=True, metavar="NAME")
     for name, analysis in sorted(analyses().items()):
         settings = _settings(analysis)
         shared = [customer, period] if "request" in settings else [period] * ("period" in settings)

@@ -33,7 +33,8 @@ def number_rows(
     """Add ``name``, the row's position from 1 within its group."""
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
     with _slices(rows, order, by) as slices:
-        sliced = materialize(slices.sortWithinPartitions(*by, *order).withColumn("_position", position))
+        in_order = slices.sortWithinPartitions(*by, *order)
+        sliced = materialize(in_order.withColumn("_position", position))
     starts = materialize(
         sliced.groupBy(*by, "_slice")
         .agg(F.count("*").alias("_rows"), F.min("_position").alias("_first"))

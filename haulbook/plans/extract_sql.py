@@ -11,7 +11,7 @@ _REQUESTED = (
 REPORT_SOURCE_EXTRACT = f"""
 WITH chosen AS (SELECT * FROM {sql.SHIPMENTS} WHERE {selected(_REQUESTED)}),
 legs AS (SELECT * FROM {sql.LEGS} JOIN chosen USING (processo_id)),
-due AS (SELECT id FROM finreceber_parcela WHERE finreceber_id IN (SELECT finreceber_id FROM chosen)),
+due AS (SELECT id FROM finreceber_parcela SEMI JOIN chosen USING (finreceber_id)),
 extracted(source_table, key_value) AS (
     SELECT 'processo', id FROM chosen
     UNION ALL SELECT 'processo_rodoviario', processo_id FROM legs

@@ -59,7 +59,8 @@ class WaybillHistory:
         merged = self._merged.read().withColumnRenamed("modificado_em", "merged")
         known = F.col("merged") >= F.col("modificado_em")
         with scratch_folder(self._spark, "delivery") as scratch:
-            newer = lookup(files.where(is_report_file()), merged, FILE_KEY, "left_anti", where=known)
+            reports = files.where(is_report_file())
+            newer = lookup(reports, merged, FILE_KEY, "left_anti", where=known)
             new = materialize(latest_saves(newer), scratch)
             if new.isEmpty():
                 return

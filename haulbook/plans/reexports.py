@@ -30,8 +30,7 @@ def workbook_reexport_changes(spark: SparkSession, source: Source) -> DataFrame:
     in time are compared, and only in the columns that both have.
     """
     usable = F.size(missing_columns(WAYBILL)) == 0
-    sheets = report_sheets(open_tables(spark, source).files).where(usable)
-    sheets = materialize(sheets)
+    sheets = materialize(report_sheets(open_tables(spark, source).files).where(usable))
     exports = _exports(sheets.where(~is_data_row()))
     held = _values(sheets.where(is_data_row()))
     held = materialize(lookup(held, exports.select(*FILE_KEY, "turn"), FILE_KEY, "inner"))
@@ -39,29 +38,29 @@ def workbook_reexport_changes(spark: SparkSession, source: Source) -> DataFrame:
     compared = _steps(held.select(*WAYBILL, "turn"), exports)
     for side, turn in (("old", "previous"), ("new", "turn")):
         export = F.struct(*FILE_KEY, "header").alias(side)
-        compared = lookup(compared, exports.select(F.col("turn").alias(turn), export), turn, "inner")
-        values = held.select(*WAYBILL, F.col("turn").alias(turn), F.col("lists").alias(f"{side}_lists"))
-        compared = lookup(compared, values, [*WAYBILL, turn])
+        key, lists = F.col("turn").alias(turn), F.col("lists").alias(f"{side}_lists")
+        compared = lookup(compared, exports.select(key, export), turn, "inner")
+        compared = lookup(compared, held.select(*WAYBILL, key, lists), [*WAYBILL, turn])
 
     compared = compared.where(~F.col("old_lists").eqNullSafe(F.col("new_lists")))
     columns = compared.select("*", F.posexplode(F.lit(list(COMPARED))).alias("at", "column_name"))
     old, new = (F.coalesce(F.get(f"{side}_lists", "at"), F.array()) for side in ("old", "new"))
     in_both = F.array_contains(F.array_intersect("old.header", "new.header"), F.col("column_name"))
-    change = F.when(F.size(old) == 0, "added").when(F.size(new) == 0, "removed").otherwise("changed")
+    change = F.when(F.size(old) == 0, "added").when(F.size(new) == 0, "removed")
     return columns.where((old != new) & in_both).select(
         *WAYBILL,
         "new.pasta",
         "new.nome",
         "column_name",
         *[F.col(f"old.{name}").alias(f"old_{name}") for name in FILE_KEY],
-        change.alias("change"),
+        change.otherwise("changed").alias("change"),
         old.alias("old_values"),
         new.alias("new_values"),
     )
 
 
 def _exports(headers: DataFrame) -> DataFrame:
-    """Each file's ``turn`` in time, its ``family`` of namesakes, and the family's ``previous`` turn."""
+    """Each file's ``turn`` in time, its ``family`` of namesakes and their ``previous`` turn."""
     family = F.struct("pasta", F.regexp_replace("nome", _COPY_MARK, "").alias("stem"))
     files = headers.select(*FILE_KEY, "modificado_em", "header", family.alias("family"))
     numbered = number_rows(files, ["modificado_em", F.desc("pasta"), F.desc("nome")], "turn")
@@ -73,7 +72,8 @@ def _values(rows: DataFrame) -> DataFrame:
 
     One sheet bounds these lists, so gathering them is safe.
     """
-    waybill = cell("nr_cnpj_filial").alias("nr_cnpj_filial"), whole_number(cell("nr_cte")).alias("nr_cte")
+    branch, number = WAYBILL
+    waybill = cell(branch).alias(branch), whole_number(cell(number)).alias(number)
     texts = F.transform(F.lit(list(COMPARED)), lambda title: F.nvl(shortest_cell(title), F.lit("")))
     gathered = (
         rows.select(*FILE_KEY, *waybill, texts.alias("texts"))
@@ -89,7 +89,7 @@ def _values(rows: DataFrame) -> DataFrame:
 
 
 def _steps(held: DataFrame, exports: DataFrame) -> DataFrame:
-    """Each waybill's neighbouring exports, ``previous`` and ``turn``, of which at least one holds it.
+    """Each waybill's neighbouring exports, ``previous`` and ``turn``, between which it may change.
 
     Nearly all waybills stay within one family, whose own order says who a holder's neighbours are.
     Only a waybill that several families hold needs their files merged into a sequence of its own.

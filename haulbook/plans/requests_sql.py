@@ -7,12 +7,14 @@ from haulbook.plans.requests import STANDING_REQUESTS
 
 def _outcome(number: int, customer: str, start: str, end: str) -> str:
     first, last = sql.day_first(f"'{start}'"), sql.day_first(f"'{end}'")
-    condition = f"day BETWEEN {first} AND {last} AND contains(lower(nm_fantasia), lower('{customer}'))"
+    named = f"contains(lower(nm_fantasia), lower('{customer}'))"
+    condition = f"day BETWEEN {first} AND {last} AND {named}"
     return f"""
     SELECT {number} AS request,
            CASE WHEN {first} IS NULL OR {last} IS NULL THEN 'bad_date'
                 WHEN count(*) = 0 THEN 'empty' ELSE 'written' END AS outcome,
-           if(count(*) > 0, replace('CONSULTA_EMISSAO_{start}_a_{end}.xlsx', '/', '-'), NULL) AS nome,
+           if(count(*) > 0, replace('CONSULTA_EMISSAO_{start}_a_{end}.xlsx', '/', '-'), NULL)
+               AS nome,
            (SELECT count(*) FROM {sql.SHIPMENTS} WHERE {selected(condition)}) AS shipments,
            count(*) AS row_count, count(viagem) AS with_trip, count({sql.MARKER}) AS with_marker
     FROM {typed_rows(candidate_rows(condition))}

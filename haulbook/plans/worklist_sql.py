@@ -13,7 +13,8 @@ WITH found(processo_id, finding, turn) AS (
     FROM ({PLATE_RECONCILE}) WHERE status <> 'ok'
     UNION SELECT processo_id, 'no_label', 5 FROM ({BILLING_LABEL_CLASSIFY}) l
     WHERE apontamento = 'NÃO DEFINIDO' AND EXISTS (
-        FROM {sql.listed("regra")} r WHERE r.nr_cnpj = nr_cnpj_filial AND r.nm_cliente = l.nm_cliente
+        FROM {sql.listed("regra")} r
+        WHERE r.nr_cnpj = nr_cnpj_filial AND r.nm_cliente = l.nm_cliente
     )
     UNION SELECT processo_id, 'unbalanced', 6 FROM ({PRORATION_BALANCE}) WHERE verdict <> 'balanced'
     UNION SELECT processo_id, 'billed_twice', 7 FROM ({TRIPS_BILLED_TWICE})

@@ -132,9 +132,9 @@ class UpsertTable(_VersionedTable):
     values; a table keeps the count that it was created with. Files are sorted by cluster, which
     lets :meth:`rows_for` skip what it does not need.
 
-    A cluster that lies in more than ``compact_after`` parts has its newest ones merged, and an older
-    part joins them only once they outweigh it. So a row is rewritten a logarithmic number of times,
-    and clusters that did not change are never rewritten.
+    A cluster that lies in more than ``compact_after`` parts has its newest ones merged, and an
+    older part joins them only once they outweigh it. So a large part is rewritten only when the
+    cluster has doubled, and clusters that did not change are never rewritten.
     """
 
     def __init__(
@@ -214,7 +214,8 @@ class UpsertTable(_VersionedTable):
                     taken[part.name].add(cluster)
                 if not older:
                     whole.add(cluster)
-        sources = [one.without(one.rows.keys() - taken[one.name]) for one in parts if taken[one.name]]
+        chosen = (part for part in parts if taken[part.name])
+        sources = [part.without(part.rows.keys() - taken[part.name]) for part in chosen]
         if not sources:
             return parts
         # A removal must be remembered for as long as an older part may hold its key.
@@ -234,7 +235,8 @@ class UpsertTable(_VersionedTable):
             return changes
         # A key has at most two rows per part, so this window is always small.
         newest = Window.partitionBy(*self._key).orderBy(F.desc("_version"), F.desc("_present"))
-        return changes.withColumn("_age", F.row_number().over(newest)).where("_age = 1").drop("_age")
+        aged = changes.withColumn("_age", F.row_number().over(newest))
+        return aged.where("_age = 1").drop("_age")
 
     def _current(self, changes: DataFrame) -> DataFrame:
         return self._newest(changes).where("_present").select(*self._schema.names)

@@ -64,7 +64,8 @@ class FolderWatcher:
                 folder = f"{top}/{path}".rstrip("/")
                 entries = system.get_file_info(fs.FileSelector(folder, allow_not_found=bool(path)))
                 if entries:
-                    yield pa.RecordBatch.from_pylist([_describe(one, top) for one in entries], _ENTRY)
+                    described = [_describe(entry, top) for entry in entries]
+                    yield pa.RecordBatch.from_pylist(described, _ENTRY)
 
         levels, folders = [], self._spark.range(1).select(F.lit("").alias("path"))
         while not folders.isEmpty():

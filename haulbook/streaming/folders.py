@@ -14,7 +14,13 @@ from haulbook.plans import sheets
 from haulbook.plans.audit_record import AuditRecord, publish_record
 from haulbook.plans.folder_audit import FolderAudit
 from haulbook.session import materialize
-from haulbook.sources.files import FILE_KEY, is_report_file, is_tracker_file, latest_saves, tracker_files
+from haulbook.sources.files import (
+    FILE_KEY,
+    is_report_file,
+    is_tracker_file,
+    latest_saves,
+    tracker_files,
+)
 from haulbook.sources.stored import UpsertTable
 from haulbook.sources.tables import SCHEMAS
 from haulbook.sources.workbooks import is_data_row

@@ -68,7 +68,7 @@ def test_analyses_take_the_customer_and_period_and_write_lists_as_csv(make_table
     }
     options = f"--tables {make_tables(**TABLES | fleet)} {PERIOD} --format csv --output {tmp_path}"
     cli.main(f"analyse shipment_selection --customer building {options}/selection".split())
-    assert sum("included" in row.values() for row in read_csv(tmp_path / "selection")) == 3
+    assert sum(row["verdict"] == "kept" for row in read_csv(tmp_path / "selection")) == 3
     cli.main(f"analyse assignment_timeline {options}/timeline".split())
     [stretch] = read_csv(tmp_path / "timeline")
     assert {"2025-01-01", "2025-02-01", "[1,2]"} <= set(stretch.values())

@@ -74,7 +74,8 @@ def test_corrections_change_only_their_rows_and_months(spark, make_tables, tmp_p
     book = TABLES | {"processo": [*TABLES["processo"], twin]}
     tables, close = open_tables(spark, make_tables(**book)), tmp_path / "close"
     close_months(tables, close)
-    job, versions = Restatement(spark, tables, close, tmp_path), closed_months(spark, close).partitions
+    job = Restatement(spark, tables, close, tmp_path)
+    versions = closed_months(spark, close).partitions
     february = versions()["2025-02-01"]
 
     def cancelled(number):

@@ -113,7 +113,7 @@ def test_a_report_reads_only_the_charges_near_its_shipments(spark, dirty_dir, pl
     assert re.search(r"PushedFilters:.*LessThanOrEqual\(processo_id.*In\(comp_valor_id", plan)
 
 
-def test_a_report_drops_foreign_charges_before_it_merges_equal_ones(spark, dirty_dir, small_cluster):
+def test_a_report_drops_foreign_charges_before_merging_equal_ones(spark, dirty_dir, small_cluster):
     rows = report_rows(open_tables(spark, dirty_dir), STANDING_REQUEST)
     steps = rows._jdf.queryExecution().optimizedPlan().toString().splitlines()
     scans = [at for at, step in enumerate(steps) if re.search("Relation.*vl_comp", step)]
@@ -144,7 +144,8 @@ def test_many_legs_times_many_charges_are_shared_by_tasks(spark, make_tables, co
         processo_rodoviario=[(1, "A", Decimal(1))] * 2_000 + [(2, "B", Decimal(1))],
         processo_comp_valor_c=[(1, 1, Decimal(5))] * 2_000 + [(2, 1, Decimal(5))],
     )
-    sizes = [row[1] for row in analysis(spark, folder).groupBy(F.spark_partition_id()).count().collect()]
+    tasks = analysis(spark, folder).groupBy(F.spark_partition_id()).count()
+    sizes = [task[1] for task in tasks.collect()]
     assert sum(sizes) == 4_000_001 and max(sizes) < sum(sizes) / 10
 
 

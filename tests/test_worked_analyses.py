@@ -12,6 +12,7 @@ from tests.support import assert_rows
 
 def test_a_missing_trip_is_the_trucks_latest_of_the_week(spark, make_tables):
     noon, week, tick = datetime(2025, 1, 10, 12), timedelta(hours=168), timedelta(microseconds=1)
+    notes = {1: "vg - 9", 2: "VG-" + "9" * 30}
     records = [
         ("1", "A1", noon - week - tick),
         ("2", "A1", noon - week),
@@ -23,11 +24,12 @@ def test_a_missing_trip_is_the_trucks_latest_of_the_week(spark, make_tables):
         ("6", "NAN", noon),
     ]
     folder = make_tables(
-        processo=[shipment(1, str(noon), note="vg - 9"), shipment(2, str(noon), note="VG-" + "9" * 30)],
+        processo=[shipment(n, str(noon), note=note) for n, note in notes.items()],
         processo_rodoviario=[(1, "a-1"), (1, "A1"), (1, "B2"), (1, "nan"), (2, "A1")],
         grid_viagem=[(line, *record) for line, record in enumerate(records)],
     )
-    assert_rows(missing_trip_recovery(spark, folder), [(1, "A1", "3", noon, 3), (1, "B2", None, None, 0)])
+    expected = [(1, "A1", "3", noon, 3), (1, "B2", None, None, 0)]
+    assert_rows(missing_trip_recovery(spark, folder), expected)
 
 
 def test_each_mismatch_gets_its_first_cause(spark, make_tables):
@@ -54,8 +56,12 @@ def test_each_mismatch_gets_its_first_cause(spark, make_tables):
 def test_each_leg_counts_once_under_its_trucks_latest_line(spark, make_tables):
     new_year, day = date(2025, 1, 1), date(2025, 1, 10)
     folder = make_tables(
-        processo=[shipment(1, str(day), 300), shipment(2, str(day), 0), shipment(3, str(day), status="03")],
-        processo_rodoviario=[(n, plate, Decimal(100)) for n, plate in zip((1, 1, 1, 2, 3), "AAaAA")],
+        processo=[
+            shipment(1, str(day), 300),
+            shipment(2, str(day), 0),
+            shipment(3, str(day), status="03"),
+        ],
+        processo_rodoviario=[(*leg, Decimal(100)) for leg in zip((1, 1, 1, 2, 3), "AAaAA")],
         processo_comp_valor_c=[
             (1, 1, Decimal(60)),
             (1, 1, Decimal(40)),
