@@ -60,7 +60,7 @@ def pair_up(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 
     Adaptive execution sees the bytes that go into a join, not their product. So the rows of a
     frequent key are dealt into parts on each side, and every two parts meet in a tile of their own.
-    The dealt rows are stored, so a task that runs again cannot deal them differently.
+    Equal rows are counted and their copies dealt in turn, so a retried task deals them alike.
     """
     sides = {"_left": left, "_right": right}
     keys = [rows.select(key, F.lit(name).alias("side")) for name, rows in sides.items()]
@@ -71,7 +71,14 @@ def pair_up(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 
     def tiled(own: str, other: str) -> DataFrame:
         rows = lookup(sides[own], large, key, "inner")
-        dealt = materialize(rows.withColumn(own, F.pmod(F.monotonically_increasing_id(), own)))
+        counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+        share = F.floor((F.col("_copies") - F.col("_turn")) / F.col(own)).cast("int") + 1
+        dealt = (
+            counted.withColumn("_turn", F.explode(F.sequence(F.lit(1), F.least("_copies", own))))
+            .withColumn("_copies", F.explode(F.array_repeat(F.lit(0), share)))
+            .withColumn(own, F.pmod(F.hash(*rows.columns) + F.col("_turn"), own))
+            .drop("_copies", "_turn")
+        )
         copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
         return copied.repartition(tasks, key, *sides)
 

@@ -56,10 +56,10 @@ class WaybillHistory:
         The files are recorded as merged last, and every earlier write gives the same result when
         repeated, so a delivery that was interrupted is simply made again.
         """
-        merged = self._merged.read().withColumnRenamed("modificado_em", "merged")
+        reports = files.where(is_report_file())
+        merged = self._merged.rows_for(reports, *FILE_KEY).toDF(*FILE_KEY, "merged")
         known = F.col("merged") >= F.col("modificado_em")
         with scratch_folder(self._spark, "delivery") as scratch:
-            reports = files.where(is_report_file())
             newer = lookup(reports, merged, FILE_KEY, "left_anti", where=known)
             new = materialize(latest_saves(newer), scratch)
             if new.isEmpty():

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from haulbook.conventions import AUDIT_REQUIRED_HEADER, TRACKER_REQUIRED_HEADER
 from haulbook.functions.identifiers import clean_plate, trip_key
-from haulbook.operators.joins import lookup, matching
+from haulbook.operators.joins import lookup
 from haulbook.operators.reconcile import (
     NOT_CHECKED,
     SystemNames,
@@ -68,7 +68,7 @@ def update_quarantine(
     quarantine: UpsertTable, sheets: DataFrame, files: DataFrame, version: int | None = None
 ) -> None:
     """Put the refused files among those read into a quarantine, and release the repaired ones."""
-    read_again = matching(sheets.where(~is_data_row()), quarantine.read(), *FILE_KEY)
+    read_again = quarantine.rows_for(sheets.where(~is_data_row()), *FILE_KEY)
     quarantine.upsert(with_bytes(refused_files(sheets), files), version, remove=read_again)
 
 
