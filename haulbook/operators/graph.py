@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.operators.joins import lookup, matching, unmatched
-from haulbook.session import materialize
+from haulbook.session import condense
 from haulbook.sources.storage import scratch_folder
 
 
@@ -25,21 +25,21 @@ def connected_groups(edges: DataFrame, folder: str | None = None) -> DataFrame:
     so a star of any size takes one pass. The result is stored, under ``folder`` if given.
     """
     with scratch_folder(edges.sparkSession, "groups") as scratch:
-        remaining = materialize(_simple(edges), scratch)
+        remaining = condense(_simple(edges), scratch)
         merges = []
         for seed in itertools.count():
-            merges.append(materialize(_first_within_two_edges(remaining, seed), scratch))
+            merges.append(condense(_first_within_two_edges(remaining, seed), scratch))
             merged = _relabel(_relabel(remaining, "a", merges[-1]), "b", merges[-1])
-            remaining = materialize(_simple(merged), scratch)
+            remaining = condense(_simple(merged), scratch)
             if remaining.isEmpty():
                 break
 
         labels = merges.pop()
         for merge in reversed(merges):
-            labels = materialize(_relabel(merge, "label", labels), scratch)
+            labels = condense(_relabel(merge, "label", labels), scratch)
         origins = labels.groupBy("label").agg(F.min("node").alias("origin"))
         grouped = lookup(labels, origins, "label", "inner").select("node", "origin")
-        return materialize(grouped, folder)
+        return condense(grouped, folder)
 
 
 def hops_from_origin(edges: DataFrame, groups: DataFrame) -> DataFrame:
@@ -51,29 +51,29 @@ def hops_from_origin(edges: DataFrame, groups: DataFrame) -> DataFrame:
     """
     with scratch_folder(edges.sparkSession, "hops") as scratch:
         origins = groups.where(F.col("node") == F.col("origin")).select("node")
-        arcs = materialize(_arcs(_simple(edges).withColumn("length", F.lit(1))), scratch)
+        arcs = condense(_arcs(_simple(edges).withColumn("length", F.lit(1))), scratch)
         removed = []
         for seed in itertools.count():
-            leaving = materialize(_arcs_of_thin_nodes(arcs, origins, seed), scratch)
+            leaving = condense(_arcs_of_thin_nodes(arcs, origins, seed), scratch)
             if leaving.isEmpty():
                 break
             removed.append(leaving)
-            arcs = materialize(_bypass(arcs, leaving), scratch)
+            arcs = condense(_bypass(arcs, leaving), scratch)
 
         # Each step adds only the distances that it found or shortened to this folder.
         log = f"{scratch}/distances"
-        frontier = materialize(origins.withColumn("hops", F.lit(0)), log)
+        frontier = condense(origins.withColumn("hops", F.lit(0)), log)
         reader = edges.sparkSession.read.schema(frontier.schema).option("recursiveFileLookup", True)
         while not frontier.isEmpty():
             known = reader.parquet(log).withColumnRenamed("hops", "best")
             as_short = F.col("best") <= F.col("hops")
             shorter = lookup(_step(arcs, frontier), known, "node", "left_anti", where=as_short)
-            frontier = materialize(shorter, log)
+            frontier = condense(shorter, log)
         for leaving in reversed(removed):
-            materialize(_step(leaving, reader.parquet(log)), log)
+            condense(_step(leaving, reader.parquet(log)), log)
 
         best = reader.parquet(log).groupBy("node").agg(F.min("hops").alias("hops"))
-        return materialize(lookup(groups, best, "node", "inner"))
+        return condense(lookup(groups, best, "node", "inner"))
 
 
 def _first_within_two_edges(edges: DataFrame, seed: int) -> DataFrame:

@@ -75,3 +75,16 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """
     path = f"{folder}/{uuid.uuid4().hex}" if folder else work_folder(rows.sparkSession, "stage")
     return write_table(rows, path)
+
+
+def condense(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Like :func:`materialize`, with at most one file per core or per megabyte of the inputs.
+
+    The shrinking tables of an iteration would otherwise be written as a file per shuffle partition,
+    each with a handful of rows, wherever adaptive execution does not merge partitions.
+    """
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (leaves.apply(at).computeStats().sizeInBytes() for at in range(leaves.size()))
+    megabytes = sum(int(str(size)) for size in sizes) >> 20
+    files = max(rows.sparkSession.sparkContext.defaultParallelism, min(megabytes, 2**31 - 1))
+    return materialize(rows.coalesce(files), folder)
