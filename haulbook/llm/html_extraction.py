@@ -26,7 +26,7 @@ from haulbook.llm.markup import PageReader
 from haulbook.llm.page_layout import arrangements, main_blocks, main_region, nest, regions
 from haulbook.llm.urls import host_of
 from haulbook.operators.joins import broadcast_if_small, lookup
-from haulbook.session import materialize
+from haulbook.session import condense
 from haulbook.sources.storage import scratch_folder
 
 
@@ -55,8 +55,8 @@ def deduce_templates(
     """
     with scratch_folder(pages.sparkSession, "templates") as scratch:
         hosted = pages.select(host_of(url).alias("host"), F.col(html).alias("html"))
-        outlines = materialize(_outlines(hosted.where(F.col("host") != "")).distinct(), scratch)
-        classes = materialize(_equivalence_classes(outlines, evidence), scratch)
+        outlines = condense(_outlines(hosted.where(F.col("host") != "")).distinct(), scratch)
+        classes = condense(_equivalence_classes(outlines, evidence), scratch)
         ballots = outlines.join(broadcast_if_small(classes), "host").mapInArrow(
             _vote, "host string, order array<long>, slot long, electorate long, votes long"
         )
@@ -67,7 +67,7 @@ def deduce_templates(
         quorum = F.when(is_class, evidence.agreement).otherwise(evidence.min_share)
         carried = tally.where(share >= quorum)
         favourite = F.when(~is_class, F.struct(share, F.col("order")[0].alias("role")))
-        return materialize(
+        return condense(
             carried.groupBy("host").agg(
                 F.collect_list(F.when(is_class, F.struct("order", "slot"))).alias("classes"),
                 F.sort_array(F.collect_list(favourite), asc=False)["role"].alias("favourites"),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from haulbook.llm.expressions import lower_ascii
 from haulbook.llm.urls import host_of, linked_hosts, path_of
 from haulbook.operators.joins import lookup
-from haulbook.session import materialize
+from haulbook.session import condense, materialize
 from haulbook.sources.storage import scratch_folder
 
 ALLOW, BLOCK = "allow", "block"
@@ -78,7 +78,7 @@ def filter_urls(
         )
         parsed = materialize(parsed, scratch)
         decided = _longest_rules(parsed.select("host", "path").distinct(), rules)
-        ruled = materialize(lookup(parsed.drop("targets"), decided, ["host", "path"]), scratch)
+        ruled = condense(lookup(parsed.drop("targets"), decided, ["host", "path"]), scratch)
 
         links = parsed.select(F.col("host").alias("source"), F.explode("targets").alias("target"))
         ranks = rank_hosts(links, _seeds(ruled, blocked_words), settings, scratch)
@@ -89,7 +89,7 @@ def filter_urls(
         )
         verdict = F.coalesce("verdict", F.when(suspect, BLOCK).otherwise(ALLOW)).alias("verdict")
         columns = F.col("id").alias(key), "host", "path", "rule", verdict, trust, distrust
-        return materialize(ranked.select(*columns))
+        return condense(ranked.select(*columns))
 
 
 def rank_hosts(
@@ -105,13 +105,13 @@ def rank_hosts(
     last wave with the edges and is stored. The result is stored too, under ``folder`` if given.
     """
     with scratch_folder(links.sparkSession, "ranks") as scratch:
-        arcs = materialize(_arcs(links), scratch)
-        waves = [materialize(seeds.select("host", "trusted", F.lit(1.0).alias("rank")), scratch)]
+        arcs = condense(_arcs(links), scratch)
+        waves = [condense(seeds.select("host", "trusted", F.lit(1.0).alias("rank")), scratch)]
         passed = F.sum(F.col("rank") * F.col("share")) * settings.damping
         while not waves[-1].where(F.col("rank") >= settings.tolerance).isEmpty():
             sent = lookup(arcs, waves[-1], ["host", "trusted"], "inner")
             wave = sent.groupBy(F.col("to").alias("host"), "trusted").agg(passed.alias("rank"))
-            waves.append(materialize(wave, scratch))
+            waves.append(condense(wave, scratch))
 
         def total(kind: Column) -> Column:
             return F.round(F.sum(F.when(kind, F.col("rank")).otherwise(0.0)), 12)
@@ -119,7 +119,7 @@ def rank_hosts(
         ranks = reduce(DataFrame.unionByName, waves).groupBy("host")
         trusted = F.col("trusted")
         sums = total(trusted).alias("trust"), total(~trusted).alias("distrust")
-        return materialize(ranks.agg(*sums), folder)
+        return condense(ranks.agg(*sums), folder)
 
 
 def _arcs(links: DataFrame) -> DataFrame:
