@@ -20,6 +20,11 @@ SLICE_BYTES = 2 << 20
 # What a row counts besides its text, which bounds the number of rows in a slice.
 ROW_BYTES = 128
 
+# 2⁶⁴ over the golden ratio, the base in which a sequence of values is hashed.
+ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
+_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+
 SliceWorker = Callable[[pa.Array], list]
 
 
@@ -80,24 +85,39 @@ def count_keys(
 def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word, in order, and the index of the text that holds it.
 
-    Words are what ASCII white space separates.
+    Words are what ASCII white space separates. All of them are hashed at once, eight bytes at a
+    time, except for the few very long ones.
     """
-    lists = pc.ascii_split_whitespace(texts)
-    words = lists.flatten()
-    present = pc.not_equal(words, "")
-    coded = words.filter(present).dictionary_encode()
-    distinct = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    owners = pc.list_parent_indices(lists).filter(present)
-    return hashes[coded.indices.to_numpy()], owners.to_numpy()
+    pieces = texts.cast(pa.large_binary()).to_pylist()
+    data = b" ".join([b"", *pieces, b" " * 8])
+    signs = np.frombuffer(data, np.uint8)
+    borders = np.flatnonzero(np.diff((signs == 32) | (signs - 9 < 5))) + 1
+    starts, lengths = borders[::2].copy(), borders[1::2] - borders[::2]
+    windows = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+
+    hashes = scramble(windows[starts] & _LOW_BYTES.take(lengths, mode="clip"))
+    longer = np.flatnonzero(lengths > 8)
+    for done in (8, 16, 24):
+        rest = windows[starts[longer] + done] & _LOW_BYTES.take(lengths[longer] - done, mode="clip")
+        hashes[longer] = scramble(hashes[longer] ^ rest)
+        longer = longer[lengths[longer] > done + 8]
+    for at in longer:
+        hashes[at] = xxhash.xxh3_64_intdigest(data[starts[at] : starts[at] + lengths[at]])
+
+    firsts = np.searchsorted(starts, np.cumsum([0, *(len(piece) + 1 for piece in pieces)]))
+    owners = np.repeat(np.arange(len(pieces)), np.diff(firsts))
+    return scramble(hashes + lengths.view(np.uint64)), owners
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """Map unsigned 64-bit values one to one onto values whose bits look independent."""
     # The shifts and multipliers of the SplitMix64 finaliser.
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
+    values = values ^ values >> 30
+    values *= np.uint64(0xBF58476D1CE4E5B9)
+    values ^= values >> 27
+    values *= np.uint64(0x94D049BB133111EB)
+    values ^= values >> 31
+    return values
 
 
 def lists_of(values: np.ndarray, lengths: np.ndarray | list[int]) -> pa.ListArray:

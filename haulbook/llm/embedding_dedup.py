@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from haulbook.llm.batches import lists_of
 from haulbook.llm.cross_polytope import CrossPolytope
-from haulbook.llm.links import classes_of, compare_in_blocks, seat_in_blocks
+from haulbook.llm.links import classes_of, compare_in_tiles, seat_in_blocks
 from haulbook.operators.joins import lookup
-from haulbook.session import materialize
+from haulbook.session import condense, materialize
 from haulbook.sources.storage import scratch_folder
 
 BLOCK_VECTORS = 1024
@@ -52,16 +52,16 @@ def embedding_classes(
     with scratch_folder(embeddings.sparkSession, "embeddings") as scratch:
         nodes = materialize(_hashed_nodes(rows, hashing), scratch)
         probed = nodes.select("node", F.posexplode("buckets").alias("probe", "group"))
-        weight = F.when(F.col("probe") % hashing.probes == 0, 1).alias("weight")
-        seats = seat_in_blocks(probed.select("group", "node", weight), BLOCK_VECTORS)
-        findings = compare_in_blocks(
-            seats,
-            nodes.select("node", "copies", "vector", "buckets"),
+        at_home = (F.col("probe") % hashing.probes == 0).alias("member")
+        places = probed.select("group", "node", at_home, F.lit(1).alias("weight"))
+        seats = seat_in_blocks(places, BLOCK_VECTORS)
+        findings = compare_in_tiles(
+            seats.join(nodes.select("node", "copies", "vector", "buckets"), "node"),
             lambda members: _open_block(members, threshold, hashing.probes),
         )
         slim = nodes.select("digest", "node", "copies", "first_id")
-        classes = classes_of(slim, materialize(findings, scratch), scratch)
-        return materialize(
+        classes = classes_of(slim, condense(findings, scratch), scratch)
+        return condense(
             lookup(rows.select("id", "digest"), classes, "digest", spread_by="id").select(
                 F.col("id").alias(key),
                 F.coalesce("n_links", F.lit(0)).alias("n_links"),
@@ -113,7 +113,7 @@ def _hashed_nodes(rows: DataFrame, hashing: CrossPolytope) -> DataFrame:
 
 def _open_block(
     members: Sequence, threshold: float, probes: int
-) -> Callable[[Sequence], np.ndarray]:
+) -> Callable[[Sequence, bool], np.ndarray]:
     """Verify visitors against a bucket. A link is reported in the first table that finds it."""
 
     def unpack(rows: Sequence) -> tuple[np.ndarray, ...]:
@@ -123,10 +123,10 @@ def _open_block(
     nodes, buckets, vectors, norms = unpack(members)
     here = int((buckets[:, 0, 0] == members[0].group).argmax())
 
-    def links_with(visitors: Sequence) -> np.ndarray:
+    def links_with(visitors: Sequence, outsiders: bool) -> np.ndarray:
         their_nodes, their_buckets, their_vectors, their_norms = unpack(visitors)
         linked = their_vectors @ vectors.T / np.outer(their_norms, norms) >= threshold
-        for table in range(here + 1):
+        for table in range(here + 1 if outsiders else here):
             if not linked.any():
                 break
             theirs, ours = their_buckets[table][:, :, None], buckets[table][:, None, :]

@@ -15,7 +15,7 @@ grouping costs time, but cannot lose a link.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from fractions import Fraction
 
 import numpy as np
@@ -24,12 +24,12 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulbook.llm.batches import lists_of, with_text_results
-from haulbook.llm.expressions import fingerprint
-from haulbook.llm.links import classes_of, compare_in_blocks, seat_in_blocks
+from haulbook.llm.batches import lists_of, slices, with_text_results
+from haulbook.llm.expressions import fingerprint, text_of
+from haulbook.llm.links import classes_of, compare_in_tiles, seat_in_blocks
 from haulbook.llm.shingles import common_shingles, shingle_sets, tier_lookup
-from haulbook.operators.joins import broadcast_if_small, lookup, matching
-from haulbook.session import materialize
+from haulbook.operators.joins import broadcast_if_small, lookup
+from haulbook.session import condense, materialize
 from haulbook.sources.storage import scratch_folder
 
 # A block holds about so many tokens, and so many sets at most on average.
@@ -63,22 +63,18 @@ def jaccard_classes(
     if width < 1 or not 0 < least <= 1:
         raise ValueError("width must be positive, and threshold above 0 and at most 1")
     rows = documents.select(
-        F.col(key).alias("id"), F.col(text).alias("text"), fingerprint(key, text).alias("source")
+        F.col(key).alias("id"), text_of(text).alias("text"), fingerprint(key, text).alias("source")
     )
     with scratch_folder(documents.sparkSession, "jaccard") as scratch:
         profiles = materialize(_profiles(rows, width, least), scratch)
-        nodes = materialize(_nodes(profiles), scratch)
-        visits = _qualifying_groups(_shared_postings(profiles, nodes, scratch), least)
-        weight = F.greatest("size", F.lit(BLOCK_TOKENS // BLOCK_SETS))
-        weight = F.least(weight, F.lit(BLOCK_TOKENS))
-        members = nodes.select("group", "node", weight.alias("weight"))
-        places = materialize(members.unionByName(visits, allowMissingColumns=True), scratch)
-        seats = materialize(seat_in_blocks(places, BLOCK_TOKENS), scratch)
-
-        sets = _whole_sets(rows, profiles, nodes, seats, width, scratch)
-        findings = compare_in_blocks(seats, sets, lambda block: _open_block(block, least))
-        classes = classes_of(nodes, materialize(findings, scratch), scratch)
-        return materialize(_per_row(profiles, materialize(classes, scratch), key))
+        nodes = condense(_nodes(profiles), scratch)
+        visits = _qualifying_groups(_shared_postings(profiles, nodes, least, scratch), least)
+        seated = _with_texts(_seats(nodes, visits, scratch), nodes, rows, scratch)
+        findings = compare_in_tiles(
+            seated, lambda block: _open_block(block, least), lambda batch: _with_sets(batch, width)
+        )
+        classes = classes_of(nodes, condense(findings, scratch), scratch)
+        return condense(_per_row(profiles, condense(classes, scratch), key))
 
 
 def drop_near_duplicates(
@@ -95,7 +91,7 @@ def drop_near_duplicates(
     """
     classes = jaccard_classes(documents, width, threshold, key=key, text=text)
     linked = classes.where(F.col("n_links") > 0).groupBy("fingerprint", "representative").count()
-    surplus = materialize(linked.where(~F.col("representative") | (F.col("count") > 1)))
+    surplus = condense(linked.where(~F.col("representative") | (F.col("count") > 1)))
     name = fingerprint(key, text).alias("fingerprint")
     marked = documents.select(F.struct("*").alias("row"), name)
     single = marked.join(broadcast_if_small(surplus), "fingerprint", "anti")
@@ -105,7 +101,7 @@ def drop_near_duplicates(
 
 
 def _profiles(rows: DataFrame, width: int, least: Fraction) -> DataFrame:
-    """Each row's set as a ``digest``, ``size``, ``group`` and ``lead``, with the ``need``.
+    """Each row's ``digest``, ``size``, ``group``, ``need`` and lead, ``rare`` or ``common``.
 
     A set lacks at most ``spare`` of its tokens in any partner. So with a lead of ``spare + need``
     tokens, at least ``need`` of them are also in the lead of each partner that is no smaller.
@@ -122,25 +118,26 @@ def _profiles(rows: DataFrame, width: int, least: Fraction) -> DataFrame:
             lengths = sizes - overlaps + needs
             cuts = np.cumsum(sizes)[:-1]
             sets, tiers = np.split(shingles, cuts), np.split(tiers_of(shingles), cuts)
-            groups, leads = zip(*map(_group_and_lead, sets, tiers, lengths))
+            groups, *lead = zip(*map(_group_and_lead, sets, tiers, lengths))
             digests = [xxhash.xxh3_128_digest(one) if len(one) else None for one in sets]
-            lead = lists_of(np.concatenate(leads), lengths)
-            return [pa.array(digests, pa.binary()), sizes, needs, np.array(groups), lead]
+            parts = [lists_of(np.concatenate(part), list(map(len, part))) for part in lead]
+            return [pa.array(digests, pa.binary()), sizes, needs, np.array(groups), *parts]
 
         return profile
 
-    fields = "digest binary, size long, need long, group long, lead array<long>"
+    fields = "digest binary, size long, need long, group long, rare array<long>, common array<long>"
     profiles = with_text_results(rows, "text", start, fields).drop("text")
     return profiles.withColumn("node", F.monotonically_increasing_id())
 
 
-def _group_and_lead(tokens: np.ndarray, tiers: np.ndarray, length: int) -> tuple[int, np.ndarray]:
+def _group_and_lead(tokens: np.ndarray, tiers: np.ndarray, length: int) -> tuple:
     """The group is the lowest hash in the set's median tier, which stray edits rarely change."""
     if not len(tokens):
-        return 0, tokens
+        return 0, tokens, tokens
     order = tiers.argsort(kind="stable")
     typical = tiers == tiers[order[len(order) // 2]]
-    return tokens[typical.argmax()], tokens[order[:length]]
+    lead, rare = tokens[order[:length]], len(tiers) - np.count_nonzero(tiers)
+    return tokens[typical.argmax()], lead[:rare], lead[rare:]
 
 
 def _nodes(profiles: DataFrame) -> DataFrame:
@@ -149,19 +146,31 @@ def _nodes(profiles: DataFrame) -> DataFrame:
         profiles.where(F.col("size") > 0)
         .groupBy("digest", "size", "need", "group")
         .agg(
-            F.min("node").alias("node"), F.count("*").alias("copies"), F.min("id").alias("first_id")
+            F.min(F.struct("node", "source")).alias("first"),
+            F.count("*").alias("copies"),
+            F.min("id").alias("first_id"),
         )
+        .select("*", "first.*")
+        .drop("first")
     )
 
 
-def _shared_postings(profiles: DataFrame, nodes: DataFrame, folder: str) -> DataFrame:
-    """Each ``token`` that leads more than one set, with those sets. Most tokens lead only one."""
+def _shared_postings(
+    profiles: DataFrame, nodes: DataFrame, least: Fraction, folder: str
+) -> DataFrame:
+    """Each ``token`` that leads several sets, for the few sets that have enough such tokens.
+
+    Common tokens are taken to be shared, so only rare ones, none of them a hot key, are counted.
+    """
     leads = profiles.join(broadcast_if_small(nodes.select("node")), "node", "semi")
-    postings = leads.select("node", F.explode("lead").alias("token"))
-    repeated = postings.groupBy("token").count().where(F.col("count") > 1)
-    about = nodes.select("node", "group", "size", "need")
-    shared = matching(postings, repeated, "token")
-    return materialize(lookup(shared, about, "node", "inner"), folder)
+    rare, common = (leads.select("node", F.explode(n).alias("token")) for n in ("rare", "common"))
+    counted = rare.withColumn("sets", F.count("*").over(Window.partitionBy("token")))
+    shared = counted.where(F.col("sets") > 1).drop("sets").union(common)
+    of_node = shared.groupBy("node").agg(F.collect_list("token").alias("tokens"))
+    # A set's smallest possible partner has at least the threshold's share of its need.
+    enough = F.size("tokens") >= F.floor(F.col("need") * least.numerator / least.denominator)
+    hopeful = of_node.join(nodes.select("node", "group", "size", "need"), "node").where(enough)
+    return condense(hopeful, folder).withColumn("token", F.explode("tokens")).drop("tokens")
 
 
 def _qualifying_groups(postings: DataFrame, least: Fraction) -> DataFrame:
@@ -186,40 +195,40 @@ def _qualifying_groups(postings: DataFrame, least: Fraction) -> DataFrame:
         & (F.col("smallest") * least.numerator <= F.col("size") * least.denominator)
     )
     hits = lookup(probes, matrix, "token", "inner", where=possible)
-    bounds = hits.groupBy("node", "need", "target").count()
+    bounds = hits.groupBy("node", "size", "need", "target").count()
     qualifying = bounds.where(F.col("count") + granted >= F.col("need"))
-    return qualifying.select(F.col("target").alias("group"), "node")
+    return qualifying.select(F.col("target").alias("group"), "node", "size")
 
 
-def _whole_sets(
-    rows: DataFrame,
-    profiles: DataFrame,
-    nodes: DataFrame,
-    seats: DataFrame,
-    width: int,
-    folder: str,
-) -> DataFrame:
-    """The ``tokens`` of the seated nodes. Making them again is cheaper than storing all sets."""
-    seated = matching(nodes.select("node", "copies"), seats.select("node").distinct(), "node")
-    wanted = materialize(lookup(seated, profiles.select("node", "source"), "node", "inner"), folder)
-    texts = rows.join(broadcast_if_small(wanted), "source").select("node", "copies", "text")
+def _seats(nodes: DataFrame, visits: DataFrame, folder: str) -> DataFrame:
+    members = nodes.select(*visits.columns, F.lit(True).alias("member"))
+    weight = F.least(F.greatest("size", F.lit(BLOCK_TOKENS // BLOCK_SETS)), F.lit(BLOCK_TOKENS))
+    places = members.union(visits.withColumn("member", F.lit(False))).withColumn("weight", weight)
+    return seat_in_blocks(condense(places, folder), BLOCK_TOKENS)
+
+
+def _with_texts(seats: DataFrame, nodes: DataFrame, rows: DataFrame, folder: str) -> DataFrame:
+    """Give the seated nodes their ``text``, which takes half the room of its set on the way."""
+    wanted = condense(seats.join(nodes.select("node", "copies", "source"), "node"), folder)
+    return rows.join(broadcast_if_small(wanted), "source").drop("id", "source").distinct()
 
-    def tokens(texts: pa.Array) -> list:
-        return [lists_of(*shingle_sets(texts, width))]
 
-    sets = with_text_results(texts.distinct(), "text", lambda: tokens, "tokens array<long>")
-    return sets.drop("text")
+def _with_sets(batch: pa.RecordBatch, width: int) -> Iterator[pa.RecordBatch]:
+    rest = batch.drop_columns("text")
+    for texts in slices(batch["text"]):
+        yield rest[: len(texts)].append_column("tokens", lists_of(*shingle_sets(texts, width)))
+        rest = rest[len(texts) :]
 
 
-def _open_block(members: Sequence, least: Fraction) -> Callable[[Sequence], np.ndarray]:
-    """Index a block by its token union. A link is reported for the smaller of its two sets."""
+def _open_block(members: Sequence, least: Fraction) -> Callable[[Sequence, bool], np.ndarray]:
+    """Index a block by its token union. Between groups, the smaller set reports a link."""
     nodes = np.array([member.node for member in members])
     sizes = np.array([len(member.tokens) for member in members])
     union, places = np.unique(np.concatenate([m.tokens for m in members]), return_inverse=True)
     holders = np.zeros((len(union), len(members)), bool)
     holders[places, np.repeat(np.arange(len(members)), sizes)] = True
 
-    def links_with(queries: Sequence) -> np.ndarray:
+    def links_with(queries: Sequence, outsiders: bool) -> np.ndarray:
         linked = np.zeros((len(queries), len(members)), bool)
         for row, query in enumerate(queries):
             size = len(query.tokens)
@@ -228,8 +237,9 @@ def _open_block(members: Sequence, least: Fraction) -> Callable[[Sequence], np.n
             if len(at) * least.denominator >= size * least.numerator:
                 overlaps = holders[at].sum(axis=0)
                 unions = size + sizes - overlaps
-                similar = overlaps * least.denominator >= unions * least.numerator
-                linked[row] = similar & np.where(sizes == size, nodes > query.node, sizes > size)
+                linked[row] = overlaps * least.denominator >= unions * least.numerator
+                if outsiders:
+                    linked[row] &= np.where(sizes == size, nodes > query.node, sizes > size)
         return linked
 
     return links_with

@@ -1,9 +1,9 @@
 """From groups of candidates to link counts and classes, without ever listing pairs.
 
 The similarity joins first merge equal rows into *nodes*, and then say which nodes are members of a
-group and which others visit it. Here a group is cut into blocks of bounded size, each block meets
-its visitors as a stream, and a node leaves a block with just a count and one edge of a spanning
-forest.
+group and which outsiders must be compared with it. Here a group's members are cut into blocks, and
+each block meets each other block, and each share of the outsiders, in a tile of bounded size. A
+node leaves a tile with just a count and one edge of a spanning forest.
 """
 
 from __future__ import annotations
@@ -22,54 +22,57 @@ from haulbook.operators.graph import connected_groups
 from haulbook.operators.joins import lookup
 
 # Takes a block's members, and gives the function that says which of them each visitor links with.
-BlockOpener = Callable[[Sequence], Callable[[Sequence], np.ndarray]]
+# That function is also told whether the visitors are outsiders. Two nodes may each be an outsider
+# to the other's group, and it must then report their link for one of them only.
+BlockOpener = Callable[[Sequence], Callable[[Sequence, bool], np.ndarray]]
 
-_VISITORS_AT_ONCE = 256
+_HOST, _FELLOW, _OUTSIDER = range(3)
+_TILE = ("group", "block", "lane")
 
 
 def seat_in_blocks(places: DataFrame, capacity: int) -> DataFrame:
-    """Deal each group's members into blocks, and send all of its other nodes to visit every block.
+    """Each ``node`` that has anyone to meet, with its ``seats``, one for each of its groups.
 
-    ``places`` has ``group``, ``node`` and ``weight``, which is null for a visitor. A block weighs
-    about ``capacity``. Groups in which nobody would meet a member are left out.
+    ``places`` has ``group``, ``node``, ``member`` and ``weight``. A block of members, like a share
+    of outsiders, weighs about ``capacity``.
     """
+    member, weight = F.col("member"), F.col("weight")
     groups = places.groupBy("group").agg(
-        F.ceil(F.sum("weight") / capacity).alias("blocks"), F.count("*").alias("nodes")
+        F.ceil(F.sum(F.when(member, weight)) / capacity).alias("blocks"),
+        F.floor(F.sum(F.when(member, 0).otherwise(weight)) / capacity).alias("more_lanes"),
+        F.count("*").alias("nodes"),
     )
     crowded = groups.where((F.col("nodes") > 1) & (F.col("blocks") > 0))
-    seats = lookup(places, crowded, "group", "inner").withColumn(
-        "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    )
-    home = F.col("weight").isNotNull() & (F.pmod(F.xxhash64("node"), "blocks") == F.col("block"))
-    return seats.select("group", "block", (~home).alias("visitor"), "node")
+    seat = F.struct("group", "member", "blocks", "more_lanes")
+    seated = lookup(places, crowded, "group", "inner")
+    return seated.groupBy("node").agg(F.collect_list(seat).alias("seats"))
 
 
-def compare_in_blocks(seats: DataFrame, nodes: DataFrame, open_block: BlockOpener) -> DataFrame:
-    """Compare every block with itself and its visitors; gives ``node``, ``root`` and ``links``.
+def compare_in_tiles(
+    seated: DataFrame,
+    open_block: BlockOpener,
+    unpack: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]] = lambda batch: [batch],
+) -> DataFrame:
+    """Bring the nodes together in their tiles; gives ``node``, ``root`` and ``links``.
 
-    ``nodes`` has ``node``, ``copies`` and whatever ``open_block`` reads. That must report each link
-    in one place only. ``links`` counts the rows behind the linked nodes, and ``root`` is a node of
-    the same class.
+    ``seated`` has ``node``, ``seats``, ``copies`` and whatever ``open_block`` reads, or ``unpack``
+    makes that from on arrival. ``links`` counts the rows behind the linked nodes, and ``root`` is a
+    node of the same class.
     """
-    seated = lookup(seats, nodes, "node", "inner")
-    names = seated.columns
+
+    def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for part in (part for batch in batches for part in unpack(batch)):
+            columns = (column.to_numpy(zero_copy_only=False) for column in part.columns)
+            yield from map(namedtuple("Seat", part.column_names), *columns)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seat = namedtuple("Seat", names)
-        rows = (
-            seat(*values)
-            for batch in batches
-            for values in zip(*(column.to_numpy(zero_copy_only=False) for column in batch))
-        )
-        blocks = groupby(rows, attrgetter("group", "block"))
-        found = (part for _, block in blocks for part in _findings(block, open_block))
+        tiles = groupby(rows_of(batches), attrgetter(*_TILE))
+        found = (part for _, tile in tiles for part in _findings(tile, open_block))
         for parts in batched(found, 512):
             yield pa.record_batch(list(np.hstack(parts)), ["node", "root", "links"])
 
-    tasks = int(seats.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = seated.repartition(tasks, "group", "block").sortWithinPartitions(
-        "group", "block", "visitor", "node"
-    )
+    tasks = int(seated.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = _to_tiles(seated).repartition(tasks, *_TILE).sortWithinPartitions(*_TILE, "role")
     return ordered.mapInArrow(compare, "node long, root long, links long")
 
 
@@ -79,38 +82,57 @@ def classes_of(nodes: DataFrame, findings: DataFrame, folder: str) -> DataFrame:
     ``nodes`` has ``node``, ``copies`` and ``first_id``; ``findings`` is a stored comparison.
     """
     origins = connected_groups(findings.select("node", "root").toDF("a", "b"), folder)
-    linked = lookup(origins, nodes.select("node", "first_id"), "node", "inner")
-    names = linked.groupBy("origin").agg(F.min("first_id").alias("class_id"))
     counts = findings.groupBy("node").agg(F.sum("links").alias("links"))
-    known = lookup(lookup(origins, names, "origin", "inner"), counts, "node")
+    known = nodes.join(origins, "node", "left").join(counts, "node", "left")
+    linked = nodes.select("node", "first_id").join(origins, "node")
+    names = linked.groupBy("origin").agg(F.min("first_id").alias("class_id"))
     added = {
         "n_links": F.coalesce("links", F.lit(0)) + F.col("copies") - 1,
         "origin": F.coalesce("origin", "node"),
         "component_id": F.coalesce("class_id", "first_id"),
     }
-    return lookup(nodes, known, "node").withColumns(added).drop("links", "class_id")
+    named = lookup(known, names, "origin", spread_by="node")
+    return named.withColumns(added).drop("links", "class_id")
+
 
+def _to_tiles(seated: DataFrame) -> DataFrame:
+    """Copy each node to its tiles. A block hosts the lanes from its own number upwards.
 
-def _findings(block: Iterable, open_block: BlockOpener) -> Iterator[np.ndarray]:
-    """The rows of one block, members first, as arrays of nodes, roots and link counts."""
-    parts = groupby(block, attrgetter("visitor"))
-    deserted, rows = next(parts)
-    if deserted:
+    A lane brings the members of the block of its number. The last block's lane and all further ones
+    bring the outsiders.
+    """
+    member, blocks, more = F.col("member"), F.col("blocks"), F.col("more_lanes")
+    draw, other = F.xxhash64("node"), F.col("other")
+    own = F.when(member, F.pmod(draw, blocks)).otherwise(blocks - 1 + F.pmod(draw, more + 1))
+    others = F.sequence(F.lit(0), blocks - 1 + F.when(member, more).otherwise(0))
+    role = F.when(~member, _OUTSIDER).when(other < own, _FELLOW).otherwise(_HOST)
+    carried = seated.drop("seats").columns
+    copied = seated.select(*carried, F.inline("seats")).withColumn("other", F.explode(others))
+    tile = "group", F.least(own, other).alias("block"), F.greatest(own, other).alias("lane")
+    return copied.select(*tile, role.alias("role"), *carried)
+
+
+def _findings(tile: Iterable, open_block: BlockOpener) -> Iterator[np.ndarray]:
+    """What one tile shows, as arrays of nodes, roots and link counts."""
+    guests = {role: list(rows) for role, rows in groupby(tile, attrgetter("role"))}
+    if not (hosts := guests.get(_HOST)):
         return
-    members = list(rows)
-    links_with = open_block(members)
-    nodes, copies = _nodes_and_copies(members)
-    roots, links = np.arange(len(members)), np.zeros(len(members), np.int64)
-
-    for guests in (members, next(parts, (True, ()))[1]):
-        for visitors in batched(guests, _VISITORS_AT_ONCE):
-            linked = links_with(visitors)
-            if (some := linked.any(axis=1)).any():
-                linked = linked[some]
-                their_nodes, their_copies = _nodes_and_copies(visitors)[:, some]
-                links += their_copies @ linked
-                roots = _merge(roots, linked)
-                yield np.stack([their_nodes, nodes[roots[linked.argmax(axis=1)]], linked @ copies])
+    if hosts[0].block != hosts[0].lane or len(hosts) == 1:
+        del guests[_HOST]
+    links_with = open_block(hosts)
+    nodes, copies = _nodes_and_copies(hosts)
+    roots, links = np.arange(len(hosts)), np.zeros(len(hosts), np.int64)
+
+    for role, visitors in guests.items():
+        linked = links_with(visitors, role == _OUTSIDER)
+        if role == _HOST:
+            linked = np.triu(linked, 1)
+        if (some := linked.any(axis=1)).any():
+            linked = linked[some]
+            their_nodes, their_copies = _nodes_and_copies(visitors)[:, some]
+            links += their_copies @ linked
+            roots = _merge(roots, linked)
+            yield np.stack([their_nodes, nodes[roots[linked.argmax(axis=1)]], linked @ copies])
     if links.any():
         yield np.stack([nodes, nodes[roots], links])[:, links > 0]
 

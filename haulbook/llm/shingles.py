@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -12,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.llm.batches import count_keys, hashed_words, scramble
+from haulbook.llm.batches import ODD_MULTIPLIER, count_keys, hashed_words
 
 COMMON_SHINGLES = 1 << 19
 
@@ -24,19 +23,21 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """
     words, owners = hashed_words(pc.ascii_lower(texts))
     lengths = np.bincount(owners, minlength=len(texts))
-    following = np.cumsum(lengths)[owners] - np.arange(len(words))
-    shingles = scramble(words)
+    # Zeros after each text keep shingles from spanning two, and complete that of a short text.
+    spaced = np.zeros(len(words) + width * len(texts), np.uint64)
+    spaced[np.arange(len(words)) + (width - 1) * owners] = words
+    shingles = spaced[: len(spaced) - width + 1].copy()
     for step in range(1, width):
-        longer = scramble(shingles[:-step] ^ words[step:])
-        shingles[:-step] = np.where(following[:-step] > step, longer, shingles[:-step])
-    whole = following >= np.minimum(lengths, width)[owners]
-    shingles, owners = shingles[whole].view(np.int64), owners[whole]
-
-    for start, stop in pairwise(np.searchsorted(owners, np.arange(len(texts) + 1)).tolist()):
-        shingles[start:stop].sort()
-    new = np.ones(len(shingles), bool)
-    new[1:] = (shingles[1:] != shingles[:-1]) | (owners[1:] != owners[:-1])
-    return shingles[new], np.bincount(owners[new], minlength=len(texts))
+        shingles *= ODD_MULTIPLIER
+        shingles += spaced[step:][: len(shingles)]
+
+    starts = np.cumsum(lengths + width - 1) - (lengths + width - 1)
+    stops = starts + np.maximum(lengths - width + 1, lengths > 0)
+    sets = [np.sort(shingles.view(np.int64)[start:stop]) for start, stop in zip(starts, stops)]
+    joined, ends = np.concatenate(sets), np.cumsum(stops - starts)
+    repeats = np.setdiff1d(np.flatnonzero(joined[1:] == joined[:-1]) + 1, ends)
+    sizes = np.diff(ends - np.searchsorted(repeats, ends), prepend=0)
+    return np.delete(joined, repeats), sizes
 
 
 def common_shingles(rows: DataFrame, text: str, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -56,6 +56,11 @@ def spaced_words(text):
     return re.findall(r"[^\x20\x09-\x0d]+", lower(text))
 
 
+def plain_shingles(text, width):
+    words = spaced_words(text)
+    return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
+
+
 def documents(spark, rows, *clashing):
     """Rows of id and text over several partitions, with further columns of the given names."""
     return with_clashes(frame(spark, DOCUMENTS, rows), *clashing)

@@ -4,16 +4,12 @@ import pytest
 
 from haulbook.llm import jaccard_join, queries
 from haulbook.llm.jaccard_join import drop_near_duplicates, jaccard_classes
-from tests.llm.corpus import ODD_ROWS, documents, edited, link_classes, prose, spaced_words
+from tests.llm.corpus import ODD_ROWS, documents, edited, link_classes, plain_shingles, prose
 from tests.support import assert_rows, read_rows
 
 
 def all_pairs(rows, width, percent):
-    lists = [spaced_words(text) for _, text in rows]
-    sets = [
-        {tuple(one[at : at + width]) for at in range(max(len(one) - width + 1, bool(one)))}
-        for one in lists
-    ]
+    sets = [plain_shingles(text, width) for _, text in rows]
 
     def linked(a, b):
         shared = len(sets[a] & sets[b])

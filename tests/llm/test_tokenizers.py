@@ -10,7 +10,6 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from haulbook.llm import queries
-from haulbook.llm.batches import Memo
 from haulbook.llm.sentence_pieces import Decoder, Encoder, PieceModel, decode_ids, encode_texts
 from haulbook.llm.token_counts import BytePairs, count_tokens
 from haulbook.llm.vocabularies import BYTE_PAIRS, PIECE_MODEL, read_vocabulary
@@ -111,9 +110,3 @@ def test_the_queries_on_the_sample(spark, data_root, byte_library, piece_library
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="byte-level"):
         BytePairs.load("word_bpe_49k.json")
-
-
-def test_a_memo_stays_bounded():
-    memo = Memo(str.upper, room=100)
-    assert [memo[f"w{n}"] for n in range(1_000)] == [f"W{n}" for n in range(1_000)]
-    assert len(memo) <= 11
