@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulbook.llm.batches import hashed_words, scramble, with_text_results
+from haulbook.llm.batches import ODD_MULTIPLIER, hashed_words, with_text_results
 from haulbook.llm.expressions import text_of
 
 GRAM_LENGTHS = (2, 3, 4)
@@ -67,6 +67,7 @@ def train_quality_model(
 
     random = np.random.default_rng(settings.seed)
     embeddings = np.zeros((1 << settings.bucket_bits, settings.dimensions), np.float32)
+    whole_vectors = embeddings.view(f"V{embeddings[0].nbytes}")
     output = random.normal(size=(settings.dimensions, 2)).astype(np.float32)
     bias = np.zeros(2, np.float32)
     for step in range(settings.steps if bags else 0):
@@ -78,7 +79,8 @@ def train_quality_model(
         hidden = shares @ vectors
         rate = settings.rate * (1 - step / settings.steps)
         error = rate * (targets[example] - _softmax(hidden @ output + bias))
-        embeddings[buckets] = vectors + np.outer(shares, output @ error)
+        vectors += np.dot(shares[:, None], (output @ error)[None])
+        whole_vectors.put(buckets, vectors.view(whole_vectors.dtype))
         output += np.outer(hidden, error)
         bias += error
     return QualityModel(embeddings, output, bias)
@@ -90,17 +92,19 @@ def score_quality(rows: DataFrame, model: QualityModel, text: str = "text") -> D
     A null text scores as the empty one, whose vector is zero, so the bias alone decides. Repeated
     rows stay, other columns pass through, and an existing ``score`` is replaced.
     """
-    # The softmax layer is linear, so it can be applied to each bucket before the averaging.
-    shared = rows.sparkSession.sparkContext.broadcast((model.embeddings @ model.output).T.copy())
+    # The softmax needs only the difference of its two logits. That is linear in the text's vector,
+    # so it can be worked out for each bucket before the averaging.
+    margins = model.embeddings @ (model.output[:, 1] - model.output[:, 0])
+    shared = rows.sparkSession.sparkContext.broadcast(margins)
     bias, bits = model.bias.astype(np.float64), len(model.embeddings).bit_length() - 1
 
     def score(texts: pa.Array) -> list:
         logits = np.tile(bias, (len(texts), 1))
-        for buckets, owners, weight in _features(texts, bits):
-            sizes = np.maximum(np.bincount(owners, minlength=len(texts)), 1)
-            for label, of_bucket in enumerate(shared.value):
-                totals = np.bincount(owners, of_bucket[buckets], len(texts))
-                logits[:, label] += weight * totals / sizes
+        for buckets, sizes, weight in _features(texts, bits):
+            some = np.flatnonzero(sizes)
+            starts = (np.cumsum(sizes) - sizes)[some]
+            totals = np.add.reduceat(shared.value.take(buckets), starts)
+            logits[some, 1] += weight * totals / sizes[some]
         return [_softmax(logits)[:, 1].copy()]
 
     return with_text_results(rows, text, lambda: score, "score double", _SLICE_BYTES)
@@ -115,6 +119,7 @@ def _labelled_sample(
         .groupBy("key")
         .agg(F.avg("label").alias("label"))
         .where(F.col("label").isin(0, 1))
+        .join(documents.select(F.col(key).alias("key")).distinct(), "key", "semi")
         .withColumn("draw", F.xxhash64("key", F.lit(settings.seed)))
         .orderBy("draw", "key")
         .limit(settings.max_examples)
@@ -135,37 +140,42 @@ def _labelled_sample(
 
 
 def _features(texts: pa.Array, bits: int) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
-    """For each kind of feature: its buckets, the text of each, and the kind's share of the mean.
+    """For each kind of feature: its buckets, how many each text has, and its share of the mean.
 
     Words, word pairs and character n-grams weigh a third each, although n-grams are far more.
     """
 
     def bucket(hashes: np.ndarray) -> np.ndarray:
-        return (scramble(hashes) >> (64 - bits)).view(np.int64)
+        return (hashes >> (64 - bits)).view(np.int64)
 
     words, owners = hashed_words(texts)
-    yield bucket(words), owners, 1 / 3
+    sizes = np.bincount(owners, minlength=len(texts))
+    yield bucket(words), sizes, 1 / 3
     # A pair is hashed by its difference, so all stutters share a bucket, whatever the word.
-    paired = owners[1:] == owners[:-1]
-    yield bucket(np.diff(words)[paired]), owners[1:][paired], 1 / 3
-
-    padded = [f" {one} " if one else "" for one in texts.to_pylist()]
-    points = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32).astype(np.uint64)
-    owners = np.repeat(np.arange(len(padded)), [len(one) for one in padded])
-    grams = points
-    for length in range(2, max(GRAM_LENGTHS) + 1):
-        grams = grams[:-1] * np.uint64(0x110003) + points[length - 1 :]
+    yield bucket(np.diff(words)[owners[1:] == owners[:-1]]), np.maximum(sizes - 1, 0), 1 / 3
+
+    # With this margin before each text, no n-gram that starts in one text sees the next.
+    margin = " " * (max(GRAM_LENGTHS) - 1)
+    padded = [f"{margin}{one} " if one else "" for one in texts.to_pylist()]
+    points = np.frombuffer(("".join(padded) + margin).encode("utf-32-le"), np.uint32)
+    sizes = np.array([len(one) for one in padded])
+    grams = np.zeros(sizes.sum(), np.uint64)
+    for length in range(1, max(GRAM_LENGTHS) + 1):
+        grams += points[length - 1 :][: len(grams)]
+        grams *= ODD_MULTIPLIER
         if length in GRAM_LENGTHS:
-            inside = owners[: len(grams)] == owners[length - 1 :]
-            yield bucket(grams[inside]), owners[length - 1 :][inside], 1 / 3 / len(GRAM_LENGTHS)
+            yield bucket(grams), sizes, 1 / 3 / len(GRAM_LENGTHS)
 
 
 def _bag(text: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct buckets of a single text, and the share of each in its average."""
-    kinds = [(buckets, weight) for buckets, _, weight in _features(text, bits)]
-    shares = [np.full(len(buckets), weight / max(len(buckets), 1)) for buckets, weight in kinds]
-    distinct, places = np.unique(np.concatenate([kind[0] for kind in kinds]), return_inverse=True)
-    return distinct.astype(np.int32), np.bincount(places, np.concatenate(shares)).astype(np.float32)
+    kinds = [(np.sort(buckets), weight) for buckets, _, weight in _features(text, bits)]
+    buckets = np.concatenate([found for found, _ in kinds])
+    shares = np.concatenate([np.full(len(found), weight) / len(found) for found, weight in kinds])
+    order = buckets.argsort(kind="stable")
+    firsts = np.flatnonzero(np.diff(buckets[order], prepend=-1))
+    summed = np.add.reduceat(shares[order], firsts)
+    return buckets[order[firsts]].astype(np.int32), summed.astype(np.float32)
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
