@@ -28,6 +28,9 @@ _MARKUP = re.compile(
 _NAMES = re.compile(r"""\s(?:class|id|role)\s*=\s*(?:"([^"]*)|'([^']*)|(\S+))""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""\shidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""")
 
+# A character reference with so many digits that Python would refuse to read them as a number.
+_ENDLESS_NUMBER = re.compile("&#[0-9]{640,};?")
+
 # Elements that come in rows of any length, with the open elements that each of them ends.
 _ITEMS = {
     "li": {"li"},
@@ -107,7 +110,7 @@ class PageReader:
 
     def _add_text(self, text: str) -> None:
         if not self._muted:
-            self._pieces.append(unescape(text))
+            self._pieces.append(unescape(_ENDLESS_NUMBER.sub("\ufffd", text)))
             if self._in_link:
                 self._link_chars += len("".join(self._pieces[-1].split()))
 

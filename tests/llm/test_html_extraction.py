@@ -87,6 +87,7 @@ def test_the_sample_gives_its_articles(spark, data_root):
         ("<p>go <button>Buy</button><span class=ad>now <span>x</span>!</span>on", ["go on"]),
         ("<p><a href=/>Home</a> | <a href=/a>About</a><p>see <a>it</a>", ["see it"]),
         ("<article><header><h1>T</h1></header><h2 id=menu>Menu</h2>x", ["T", "Menu", "x"]),
+        ("a&#" + "9" * 5_000 + ";b", ["a\ufffdb"]),
         ("<div>" * 20_000 + "deep" + "</span></p>" * 20_000, ["deep"]),
     ],
     ids=lambda value: str(value)[:20],
