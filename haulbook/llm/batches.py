@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import weakref
 from collections.abc import Callable, Hashable, Iterator
 from itertools import pairwise
+from types import MethodType
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +58,7 @@ def with_text_results(
         for batch in batches:
             for texts in slices(batch, size):
                 yield pa.StructArray.from_arrays(work(texts), names)
+        pa.default_memory_pool().release_unused()
 
     result = F.arrow_udf(compute, schema)(text_of(text))
     return rows.withColumns({name: result[name] for name in names})
@@ -127,10 +130,16 @@ def lists_of(values: np.ndarray, lengths: np.ndarray | list[int]) -> pa.ListArra
 
 
 class Memo(dict):
-    """Remembers a function's results, and starts afresh once its keys are ``room`` items long."""
+    """Remembers a function's results, and starts afresh once its keys are ``room`` items long.
+
+    A method's object is held weakly. It usually owns the memo, and such a cycle would keep both
+    alive in the Python worker, which Spark reuses, long after their task has ended.
+    """
 
     def __init__(self, function: Callable, room: int = 4_000_000):
         super().__init__()
+        if isinstance(function, MethodType):
+            function = MethodType(function.__func__, weakref.proxy(function.__self__))
         self._function, self._room, self._used = function, room, 0
 
     def __missing__(self, key: Hashable):
