@@ -4,6 +4,8 @@ Each stage takes all that the one before it kept. Null and empty texts go or sta
 scores the empty text, and pass the later stages unchanged. Rows are told apart by id and text
 together, so null and repeated ids do no harm. Only the columns of ``documents`` are passed on.
 
+Unless the session has its own bound on the size of Arrow batches, the stages set one and leave it.
+
     spark-submit corpus_pipeline.py TABLES OUTPUT
 """
 
@@ -14,6 +16,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulbook.llm.batches import bound_batches
 from haulbook.llm.decontamination import drop_contaminated
 from haulbook.llm.expressions import text_of
 from haulbook.llm.jaccard_join import drop_near_duplicates
@@ -28,12 +31,14 @@ from haulbook.sources.storage import job_scope
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, trained on the labelled ones, scores below one half."""
+    bound_batches(spark)
     model = train_quality_model(docs, read_table(spark, sf_dir, "labels"))
     return score_quality(docs, model).where(F.col("score") >= 0.5).select(*DOCUMENT_COLUMNS)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents whose five-word shingles are 80% alike, keep the one with the lowest id."""
+    bound_batches(spark)
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS), width=5, threshold=0.8)
 
 
@@ -53,6 +58,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add the SentencePiece ``ids``, their number, and whether decoding them is ``lossless``."""
+    bound_batches(spark)
     model = PieceModel.load(PIECE_MODEL)
     encoded = encode_texts(docs.select(*DOCUMENT_COLUMNS), model, decoded=True)
     counted = encoded.withColumn("n_tokens", F.size("ids").cast("long"))

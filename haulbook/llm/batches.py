@@ -11,13 +11,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from haulbook.llm.expressions import text_of
 
 SLICE_BYTES = 2 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # What a row counts besides its text, which bounds the number of rows in a slice.
 ROW_BYTES = 128
@@ -30,6 +31,16 @@ _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 SliceWorker = Callable[[pa.Array], list]
 
 
+def bound_batches(spark: SparkSession, size: int = 2 * SLICE_BYTES) -> None:
+    """Have Spark send Python about ``size`` bytes at a time, unless the session has its own bound.
+
+    A running task holds its batch several times over, all of it outside the JVM's heap, and texts
+    are worked on a slice at a time anyway. No result depends on the bound.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(size))
+
+
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Cut a batch into runs of whole texts that hold at most ``size`` bytes plus one text."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64) + ROW_BYTES)
