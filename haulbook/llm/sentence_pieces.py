@@ -9,9 +9,11 @@ that agrees with the previous one, and steps back when none does.
 from __future__ import annotations
 
 import re
+import weakref
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import ahocorasick
 import numpy as np
@@ -79,8 +81,10 @@ class Encoder:
             return array("i", [model.byte_ids[byte] for byte in piece.encode()]).tobytes()
 
         self._packed = Memo(packed_ids).__getitem__
-        self._agree = Memo(self._survive_merging)
-        self._encoded = Memo(self._encode_word).__getitem__
+        # A cycle would keep the memos alive in the reused Python worker long after their task.
+        weak_self = weakref.proxy(self)
+        self._agree = Memo(partial(Encoder._survive_merging, weak_self))
+        self._encoded = Memo(partial(Encoder._encode_word, weak_self)).__getitem__
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a whole text."""
