@@ -1,12 +1,15 @@
 """A bit-level language model by logistic context mixing (Mahoney, "Adaptive weighing", 2005).
 
-Each predictor looks up, under a hash of some preceding bytes, how often the next bit was 0 and 1.
+Each predictor looks up, under some of the preceding bytes, how often the next bit was 0 and 1.
 A mixer adds their logits under a set of weights that a gate picks, and an adaptive probability map
 refines the sum. Mixer and map learn online: they predict a few bits, see them, and adjust.
 
 Every prediction depends only on an *event*, a byte with the bytes before it. So the corpus is
 first reduced to the counts of its events, and no event is evaluated more often than needed. That
 also makes the model independent of how the corpus is partitioned.
+
+The counters are a stored table with a row for every context, so they grow with the corpus and no
+two contexts share one. The most frequent contexts are broadcast, and all others are joined.
 """
 
 from __future__ import annotations
@@ -16,19 +19,21 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.llm.batches import count_keys, scramble
-from haulbook.session import materialize
-from haulbook.sources.storage import scratch_folder
+from haulbook.llm.batches import count_keys, lists_of
+from haulbook.operators.joins import lookup
+from haulbook.session import materialize, task_count
 
 HISTORY = 4
 
-# Each predictor: a mask over the preceding bytes, the latest lowest, and log2 of its most slots.
-PREDICTORS = ((0, 8), (0xFFFF00, 18), (0xFF, 16), (0xFFFF, 18), (0xFFFFFF, 21), (0xFFFFFFFF, 22))
+# Each predictor is a mask over the preceding bytes, the latest lowest.
+PREDICTORS = (0, 0xFFFF00, 0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF)
+
+FREQUENT_COUNTERS = 1 << 20
 
 # Neither byte occurs in UTF-8. One fills the history before a text, and the other ends the text.
 _PAD, _END = b"\xfe" * 7, b"\xff"
@@ -60,43 +65,70 @@ def events_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 @dataclass(frozen=True)
-class MixingModel:
-    """The predictors' counters, the mixer's weight sets and the probability map's corrections.
-
-    :data:`PREDICTORS` bounds its size at 55 MB. ``slot_bits`` makes it smaller for a small corpus.
-    """
+class Mixer:
+    """The mixer's weight sets and the probability map's corrections."""
 
-    slot_bits: int
-    counters: np.ndarray | None = None
     weights: np.ndarray = field(
         default_factory=lambda: np.full((len(PREDICTORS), _GATES), 1 / len(PREDICTORS), np.float32)
     )
     corrections: np.ndarray = field(default_factory=lambda: np.zeros(256 * _KNOTS, np.float32))
 
-    @property
-    def table_sizes(self) -> list[int]:
-        """The number of slots of each predictor."""
-        return [1 << min(bits, self.slot_bits) for _, bits in PREDICTORS]
-
-    def locate(self, events: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each bit of each event: every predictor's slot, the byte so far, and the bit."""
-        marked = (events & 0xFF).astype(np.int32)[:, None] | 0x100
-        partial, bits = marked >> np.arange(8, 0, -1), marked >> np.arange(7, -1, -1) & 1
-        slots, first = [], 0
-        for (mask, _), size in zip(PREDICTORS, self.table_sizes):
-            context = scramble(events >> 8 & np.uint64(mask)).view(np.int64) >> 1
-            slots.append((first + (context[:, None] + partial & size - 1)).ravel())
-            first += size
-        return np.stack(slots), partial.ravel(), bits.ravel()
-
-    def costs(self, events: np.ndarray) -> np.ndarray:
-        """The bits that the model needs for each event."""
-        found = np.empty(len(events))
-        for at in range(0, len(events), _EVENTS_AT_ONCE):
-            step = _Prediction(self, events[at : at + _EVENTS_AT_ONCE])
-            nats = np.log1p(np.exp(np.where(step.bits, -step.refined, step.refined)))
-            found[at : at + _EVENTS_AT_ONCE] = nats.reshape(-1, 8).sum(axis=1) / math.log(2)
-        return found
+
+@dataclass(frozen=True)
+class MixingModel:
+    """The stored ``count`` of every training event, ``key``, with the counters and the mixer.
+
+    ``head`` holds the counters of the frequent contexts, and ``tail`` those of all others: a row
+    per ``context``, each of whose ``followers`` is a count with its byte in the lowest eight bits.
+    """
+
+    events: DataFrame
+    head: Broadcast[_Counters]
+    tail: DataFrame
+    mixer: Mixer = field(default_factory=Mixer)
+
+    def costs(self, events: DataFrame) -> DataFrame:
+        """The ``cost`` in bits of each different event, ``key``, seen in training or not."""
+        head, mixer = self.head, self.mixer
+
+        def cost(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part, counts in _with_counts(batch, head.value):
+                    step = _Prediction(mixer, part["key"].to_numpy(), counts)
+                    nats = np.log1p(np.exp(np.where(step.bits, -step.refined, step.refined)))
+                    bits = nats.reshape(-1, 8).sum(axis=1) / math.log(2)
+                    yield pa.record_batch([part["key"], bits], ["key", "cost"])
+
+        joined = _join_tail(events.select("key").distinct(), self)
+        return joined.mapInArrow(cost, "key long, cost double")
+
+
+class _Counters:
+    """Rows of counters in memory, as sorted pairs of context and byte with running counts."""
+
+    def __init__(self, contexts: pa.Array, followers: pa.ListArray):
+        packed = followers.flatten().to_numpy()
+        owners = np.repeat(contexts.to_numpy(), followers.value_lengths().to_numpy())
+        self._pairs, firsts = np.unique(owners << 8 | packed & 0xFF, return_index=True)
+        self._sums = np.concatenate([[0], np.cumsum(packed[firsts] >> 8)])
+
+    def holds(self, contexts: np.ndarray) -> np.ndarray:
+        """Whether each context has its counters here."""
+        return self._below(contexts + 1 << 8) > self._below(contexts << 8)
+
+    def bit_counts(self, pairs: np.ndarray) -> np.ndarray:
+        """For each bit of each pair's byte, how often 0 and 1 followed all that precedes it."""
+        counts = np.empty((len(pairs), 8, 2), np.float32)
+        low, high = self._below(pairs >> 8 << 8), self._below((pairs | 0xFF) + 1)
+        for at, shift in enumerate(range(7, -1, -1)):
+            middle = self._below((pairs >> shift | 1) << shift)
+            counts[:, at, 0], counts[:, at, 1] = middle - low, high - middle
+            is_one = pairs >> shift & 1
+            low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
+        return counts
+
+    def _below(self, pairs: np.ndarray) -> np.ndarray:
+        return self._sums[np.searchsorted(self._pairs, pairs)]
 
 
 class _Prediction:
@@ -106,119 +138,160 @@ class _Prediction:
     mixer learns how far to trust them on new text.
     """
 
-    def __init__(self, model: MixingModel, events: np.ndarray, unseen: bool = False):
-        slots, partial, self.bits = model.locate(events)
-        counts = model.counters.take(slots, axis=0)
+    def __init__(self, mixer: Mixer, events: np.ndarray, counts: np.ndarray, unseen: bool = False):
+        marked = (events & 0xFF)[:, None] | 0x100
+        partial = (marked >> np.arange(8, 0, -1)).ravel()
+        self.bits = (marked >> np.arange(7, -1, -1) & 1).ravel()
+        counts = counts.reshape(len(PREDICTORS), -1, 2)
         zeros, ones = counts[..., 0], counts[..., 1]
         if unseen:
             zeros, ones = zeros - (1 - self.bits), ones - self.bits
         self.inputs = np.log((ones + 0.25) / (zeros + 0.25))
         lower, highest = np.searchsorted(_CONFIDENCE, zeros[-2:] + ones[-2:], side="right")
         self.gates = (highest * _LEVELS + lower) * 8 + np.arange(len(partial)) % 8
-        mixed = (model.weights[:, self.gates] * self.inputs).sum(axis=0, dtype=np.float64)
+        mixed = (mixer.weights[:, self.gates] * self.inputs).sum(axis=0, dtype=np.float64)
         self.mixed = mixed.clip(-_REACH, _REACH)
 
         self.lean, below = np.modf((self.mixed + _REACH) / 2)
         self.knots = partial * _KNOTS + below.astype(np.int64)
-        left, right = model.corrections[self.knots], model.corrections[self.knots + 1]
+        left, right = mixer.corrections[self.knots], mixer.corrections[self.knots + 1]
         self.refined = self.mixed + left + self.lean * (right - left)
 
 
-class TextCoster:
-    """Adds up the bits of whole texts, remembering the costs of a bounded number of events."""
-
-    def __init__(self, model: MixingModel, room: int = 1 << 20):
-        self._model, self._room = model, room
-        self._events, self._costs = np.empty(0, np.uint64), np.empty(0)
-
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's bits, and the bytes that they encode."""
-        if len(self._events) > self._room:
-            self._events, self._costs = self._events[:0], self._costs[:0]
-        events, lengths = events_of(texts)
-        known = len(self._events)
-        codes, self._events = pd.factorize(np.concatenate([self._events, events]))
-        self._costs = np.concatenate([self._costs, self._model.costs(self._events[known:])])
-        return np.add.reduceat(self._costs[codes[known:]], np.cumsum(lengths) - lengths), lengths
-
-
-def train_mixing_model(rows: DataFrame, text: str = "text") -> MixingModel:
-    """Learn from every byte of the given texts. Without any, each byte costs eight bits."""
-    with scratch_folder(rows.sparkSession, "mixing") as scratch:
-        events = materialize(count_keys(rows, text, lambda texts: events_of(texts)[0]), scratch)
-        distinct, total = events.agg(F.count("*"), F.sum("count")).first()
-        model = MixingModel(slot_bits=max(8, (8 * distinct).bit_length()))
-        model = replace(model, counters=_count_bits(events, model))
-        return _learn_to_mix(events, model, distinct, total) if distinct else model
-
-
-def _count_bits(events: DataFrame, model: MixingModel) -> np.ndarray:
-    """Sum the counters in each task and then across tasks; the collected rows are the slots."""
-    size = 2 * sum(model.table_sizes)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(size, np.int64)
-        for batch in batches:
-            slots, _, bits = model.locate(batch["key"].to_numpy().view(np.uint64))
-            occurrences = np.repeat(batch["count"].to_numpy(), 8)
-            for of_predictor in slots:
-                np.add.at(totals, 2 * of_predictor + bits, occurrences)
-        for used in np.array_split(np.flatnonzero(totals), 64):
-            yield pa.record_batch([used.astype(np.int32), totals[used]], ["counter", "count"])
-
-    summed = events.mapInArrow(count, "counter int, count long").groupBy("counter")
-    table = summed.agg(F.sum("count").cast("float").alias("count")).toArrow()
-    counters = np.zeros(size, np.float32)
-    counters[table["counter"].to_numpy()] = table["count"].to_numpy()
-    return counters.reshape(-1, 2)
-
-
-def _learn_to_mix(events: DataFrame, model: MixingModel, distinct: int, total: int) -> MixingModel:
+def train_mixing_model(
+    rows: DataFrame, text: str = "text", frequent_counters: int = FREQUENT_COUNTERS
+) -> MixingModel:
+    """Learn from every byte of the given texts. Without any, each byte costs eight bits.
+
+    At most ``frequent_counters`` pairs of context and byte are broadcast. No cost depends on that.
+    """
+    events = materialize(count_keys(rows, text, lambda texts: events_of(texts)[0]))
+    distinct, total = events.agg(F.count("*"), F.sum("count")).first()
+    counters = materialize(_count_followers(events))
+    frequent = is_frequent(counters, frequent_counters, F.size("followers"))
+    listed = counters.where(frequent).select("context", "followers").toArrow()
+    head = _Counters(*(column.combine_chunks() for column in listed.columns))
+    tail = counters.where(~frequent).drop("count")
+    model = MixingModel(events, rows.sparkSession.sparkContext.broadcast(head), tail)
+    return replace(model, mixer=_learn_to_mix(model, distinct, total)) if distinct else model
+
+
+def is_frequent(counted: DataFrame, room: int, size: Column | int = 1) -> Column:
+    """A condition for the rows of highest ``count``, whose sizes add up to at most ``room``.
+
+    Rows are taken in whole bands of counts, four to a doubling, so the table needs no sorting.
+    """
+    bands = counted.groupBy(F.floor(4 * F.log2("count")))
+    sizes = bands.agg(F.max("count"), F.sum(F.lit(size))).collect()
+    for _, highest, needed in sorted(sizes, reverse=True):
+        room -= needed
+        if room < 0:
+            return F.col("count") > highest
+    return F.lit(True)
+
+
+def _contexts_of(events: np.ndarray) -> np.ndarray:
+    """Each predictor's context of each event: the predictor's number, then the bytes it sees."""
+    return np.stack([events >> 8 & mask | n << 8 * HISTORY for n, mask in enumerate(PREDICTORS)])
+
+
+def _count_followers(events: DataFrame) -> DataFrame:
+    """Every ``context`` with its ``count`` and its at most 256 ``followers``."""
+    history, byte = F.shiftright("key", 8), F.col("key").bitwiseAND(0xFF)
+    contexts = [history.bitwiseAND(mask) + (n << 8 * HISTORY) for n, mask in enumerate(PREDICTORS)]
+    follower = F.shiftleft("count", 8) + F.col("byte")
+    return (
+        events.select(F.explode(F.array(*contexts)).alias("context"), byte.alias("byte"), "count")
+        .groupBy("context", "byte")
+        .agg(F.sum("count").alias("count"))
+        .groupBy("context")
+        .agg(F.collect_list(follower).alias("followers"), F.sum("count").alias("count"))
+    )
+
+
+def _join_tail(events: DataFrame, model: MixingModel) -> DataFrame:
+    """Add to distinct events their ``tail``, the rows of their counters that the head lacks."""
+    head = model.head
+
+    def missing(keys: pa.Array) -> pa.Array:
+        contexts = _contexts_of(keys.to_numpy()).T
+        different, places = np.unique(contexts.ravel(), return_inverse=True)
+        absent = ~head.value.holds(different)[places].reshape(contexts.shape)
+        return lists_of(contexts[absent], absent.sum(axis=1))
+
+    asked = events.withColumn("context", F.arrow_udf(missing, "array<long>")("key"))
+    asked = asked.withColumn("context", F.explode_outer("context"))
+    # The lists take many times their stored size in memory, which Spark's size check would miss.
+    found = lookup(asked, model.tail.hint("merge"), "context", spread_by="key")
+    row = F.when(F.isnotnull("followers"), F.struct("context", "followers"))
+    return found.groupBy(*events.columns).agg(F.collect_list(row).alias("tail"))
+
+
+def _with_counts(
+    batch: pa.RecordBatch, head: _Counters
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Runs of joined events, each with its counts by predictor, event, bit and the bit's value."""
+    for at in range(0, len(batch), _EVENTS_AT_ONCE):
+        part = batch.slice(at, _EVENTS_AT_ONCE)
+        events, tail = part["key"].to_numpy(), _Counters(*part["tail"].flatten().flatten())
+        asked = _contexts_of(events) << 8 | events & 0xFF
+        pairs, places = np.unique(asked.ravel(), return_inverse=True)
+        counts = head.bit_counts(pairs) + tail.bit_counts(pairs)
+        yield part, counts.take(places.reshape(asked.shape), axis=0)
+
+
+def _learn_to_mix(model: MixingModel, distinct: int, total: int) -> Mixer:
     """Run the online learner over shards of all events, and average what the shards arrive at.
 
     A frequent event is visited several times rather than once with an outsized weight.
     """
-    shared = events.sparkSession.sparkContext.broadcast(model.counters)
-    slot_bits, shards = model.slot_bits, math.ceil(2 * distinct / _VISITS_PER_SHARD)
+    head, shards = model.head, math.ceil(2 * distinct / _VISITS_PER_SHARD)
 
     def learn(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("turn")
-        learner = MixingModel(slot_bits, shared.value)
-        _adapt(learner, shard["key"].to_numpy().view(np.uint64), shard["weight"].to_numpy())
-        values = np.concatenate([learner.weights.ravel(), learner.corrections])
+        batches = shard.sort_by("turn").combine_chunks().to_batches()
+        mixer = _adapt(run for batch in batches for run in _with_counts(batch, head.value))
+        values = np.concatenate([mixer.weights.ravel(), mixer.corrections])
         return pa.table({"parameter": np.arange(len(values)), "value": values})
 
-    visits = F.ceil(F.col("count") / (total / distinct))
+    events, visits = _join_tail(model.events, model), F.ceil(F.col("count") / (total / distinct))
     stream = events.withColumn("visit", F.explode(F.sequence(F.lit(1), visits))).select(
-        "key", (F.col("count") / visits).alias("weight"), F.xxhash64("key", "visit").alias("turn")
+        "key",
+        "tail",
+        (F.col("count") / visits).alias("weight"),
+        F.xxhash64("key", "visit").alias("turn"),
     )
     learnt = (
         stream.withColumn("shard", F.pmod("turn", F.lit(shards)))
+        .repartition(task_count(model.events), "shard")
         .groupBy("shard")
         .applyInArrow(learn, "parameter long, value float")
     )
     means = learnt.groupBy("parameter").agg(F.avg("value").cast("float").alias("value")).toArrow()
     weights, corrections = np.split(
-        means.sort_by("parameter")["value"].to_numpy(), [model.weights.size]
+        means.sort_by("parameter")["value"].to_numpy(), [model.mixer.weights.size]
     )
-    shared.destroy()
-    return replace(model, weights=weights.reshape(model.weights.shape), corrections=corrections)
+    return Mixer(weights.reshape(model.mixer.weights.shape), corrections)
 
 
-def _adapt(model: MixingModel, events: np.ndarray, importance: np.ndarray) -> None:
+def _adapt(runs: Iterator[tuple[pa.RecordBatch, np.ndarray]]) -> Mixer:
     """Predict the events in turn, following the log-loss gradient with AdaGrad steps."""
-    mixer_energy, map_energy = np.ones(model.weights.shape), np.ones(model.corrections.shape)
-    for at in range(0, len(events), _EVENTS_PER_UPDATE):
-        step = _Prediction(model, events[at : at + _EVENTS_PER_UPDATE], unseen=True)
-        weight = np.repeat(importance[at : at + _EVENTS_PER_UPDATE], 8)
-
-        error = weight * (step.bits - 1 / (1 + np.exp(-step.mixed)))
-        slope = np.stack([np.bincount(step.gates, error * one, _GATES) for one in step.inputs])
-        mixer_energy += slope**2
-        model.weights[:] += _MIXER_RATE * slope / np.sqrt(mixer_energy)
-
-        error = weight * (step.bits - 1 / (1 + np.exp(-step.refined)))
-        slope = np.bincount(step.knots, error * (1 - step.lean), len(map_energy))
-        slope += np.bincount(step.knots + 1, error * step.lean, len(map_energy))
-        map_energy += slope**2
-        model.corrections[:] += _MAP_RATE * slope / np.sqrt(map_energy)
+    mixer = Mixer()
+    mixer_energy, map_energy = np.ones(mixer.weights.shape), np.ones(mixer.corrections.shape)
+    for part, counts in runs:
+        events, importance = part["key"].to_numpy(), part["weight"].to_numpy()
+        for at in range(0, len(events), _EVENTS_PER_UPDATE):
+            few = slice(at, at + _EVENTS_PER_UPDATE)
+            step = _Prediction(mixer, events[few], counts[:, few], unseen=True)
+            weight = np.repeat(importance[few], 8)
+
+            error = weight * (step.bits - 1 / (1 + np.exp(-step.mixed)))
+            slope = np.stack([np.bincount(step.gates, error * one, _GATES) for one in step.inputs])
+            mixer_energy += slope**2
+            mixer.weights[:] += _MIXER_RATE * slope / np.sqrt(mixer_energy)
+
+            error = weight * (step.bits - 1 / (1 + np.exp(-step.refined)))
+            slope = np.bincount(step.knots, error * (1 - step.lean), len(map_energy))
+            slope += np.bincount(step.knots + 1, error * step.lean, len(map_energy))
+            map_energy += slope**2
+            mixer.corrections[:] += _MAP_RATE * slope / np.sqrt(map_energy)
+    return mixer

@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.llm.batches import count_keys, hashed_words, lists_of, with_text_results
-from haulbook.llm.context_mixing import MixingModel, TextCoster, train_mixing_model
+from haulbook.llm.context_mixing import MixingModel, events_of, is_frequent, train_mixing_model
 from haulbook.operators.joins import lookup
 from haulbook.session import materialize
 from haulbook.sources.storage import scratch_folder
 
 FREQUENT_WORDS = 1 << 18
+FREQUENT_EVENTS = 1 << 20
 
 _SLICE_BYTES = 1 << 20
 
@@ -50,6 +51,7 @@ def score_texts(
     key: str = "doc_id",
     text: str = "text",
     frequent_words: int = FREQUENT_WORDS,
+    frequent_events: int = FREQUENT_EVENTS,
 ) -> DataFrame:
     """Score each whole text. Gives, per input row, its key and:
 
@@ -58,13 +60,14 @@ def score_texts(
       that training saw.
 
     The counts of the ``frequent_words`` commonest tokens travel to the tasks, so they are no hot
-    keys, and all rarer tokens are looked up by a join. A null or empty text is just an end mark.
+    keys, and all rarer tokens are looked up by a join. The same goes for the costs of at most
+    ``frequent_events`` events of the mixing model. A null or empty text is just an end mark.
     Rows with null or repeated keys are scored one by one, and other columns are ignored.
     """
     denominator = math.log10(model.total + model.distinct + 1)
     with scratch_folder(rows.sparkSession, "scores") as scratch:
         texts = rows.select(F.col(key).alias("id"), F.col(text).alias("text"))
-        scored = _score_in_tasks(texts, model, frequent_words).drop("text")
+        scored = _score_in_tasks(texts, model, frequent_words, frequent_events).drop("text")
         scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), scratch)
 
         rare = scored.select("row", F.explode("rare").alias("key"))
@@ -75,7 +78,16 @@ def score_texts(
             .groupBy("row")
             .agg(F.count("*").alias("rare_known"), F.sum(gain).cast("double").alias("rare_gain"))
         )
-        both = lookup(scored.drop("rare"), of_rare, "row").fillna(0, ["rare_known", "rare_gain"])
+        events = scored.select("row", F.explode("rare_events").alias("key"))
+        costs = materialize(model.mixing.costs(events), scratch)
+        of_events = (
+            lookup(events, costs, "key")
+            .groupBy("row")
+            .agg(F.sum(F.col("cost").cast("decimal(18,14)")).cast("double").alias("rare_bits"))
+        )
+        both = lookup(lookup(scored.drop("rare", "rare_events"), of_rare, "row"), of_events, "row")
+        both = both.fillna(0, ["rare_known", "rare_gain", "rare_bits"])
+        bits = F.col("bits") + F.col("rare_bits")
         base = F.col("gain") + F.col("rare_gain") - F.col("n_tokens") * denominator
         return materialize(
             both.select(
@@ -83,22 +95,36 @@ def score_texts(
                 "n_tokens",
                 (F.col("known") + F.col("rare_known")).alias("n_known"),
                 base.alias("base_score"),
-                (F.col("bits") * -math.log10(2)).alias("score"),
-                (F.col("bits") / F.col("bytes")).alias("bits_per_byte"),
+                (bits * -math.log10(2)).alias("score"),
+                (bits / F.col("bytes")).alias("bits_per_byte"),
             )
         )
 
 
-def _score_in_tasks(texts: DataFrame, model: LanguageModel, frequent_words: int) -> DataFrame:
-    """Add the mixing model's bits, the sums over frequent tokens, and the list of all others."""
+def _score_in_tasks(
+    texts: DataFrame, model: LanguageModel, frequent_words: int, frequent_events: int
+) -> DataFrame:
+    """Add the sums over frequent events and over frequent tokens, and the lists of all others."""
     head = model.tokens.orderBy(F.desc("count"), "key").limit(frequent_words).toArrow()
-    shared = texts.sparkSession.sparkContext.broadcast(
-        (vars(model.mixing), head["key"].to_numpy(), np.log10(head["count"].to_numpy() + 1))
-    )
+    seen = model.mixing.events
+    costed = model.mixing.costs(seen.where(is_frequent(seen, frequent_events))).toArrow()
+    broadcast = texts.sparkSession.sparkContext.broadcast
+    of_tokens = broadcast((head["key"].to_numpy(), np.log10(head["count"].to_numpy() + 1)))
+    of_events = broadcast((costed["key"].to_numpy(), costed["cost"].to_numpy()))
 
     def start():
-        mixing, keys, gains = shared.value
-        cost, frequent = TextCoster(MixingModel(**mixing)), pd.Index(keys)
+        (keys, gains), (event_keys, costs) = of_tokens.value, of_events.value
+        frequent, common = pd.Index(keys), pd.Index(event_keys)
+        # An event that is not found has the place -1, and gets its cost from the join instead.
+        costs = np.append(costs, 0.0)
+
+        def cost(texts: pa.Array) -> list:
+            events, lengths = events_of(texts)
+            events, ends = events.view(np.int64), np.cumsum(lengths)
+            places = common.get_indexer(events)
+            rare = np.flatnonzero(places < 0)
+            others = lists_of(events[rare], np.diff(np.searchsorted(rare, ends), prepend=0))
+            return [np.add.reduceat(costs[places], ends - lengths), lengths, others]
 
         def score(texts: pa.Array) -> list:
             tokens, owners = _tokens_of(texts)
@@ -111,7 +137,10 @@ def _score_in_tasks(texts: DataFrame, model: LanguageModel, frequent_words: int)
 
         return score
 
-    fields = "bits double, bytes long, n_tokens long, known long, gain double, rare array<long>"
+    fields = (
+        "bits double, bytes long, rare_events array<long>, "
+        "n_tokens long, known long, gain double, rare array<long>"
+    )
     return with_text_results(texts, "text", start, fields, _SLICE_BYTES)
 
 

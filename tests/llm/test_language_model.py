@@ -1,6 +1,7 @@
 """Unigram scores against plain counting; the mixing model as a distribution and on new text."""
 
 import math
+import random
 import zlib
 from collections import Counter
 from dataclasses import replace
@@ -10,10 +11,10 @@ import pyarrow as pa
 import pytest
 
 from haulbook.llm import queries
-from haulbook.llm.context_mixing import MixingModel, TextCoster, events_of, train_mixing_model
+from haulbook.llm.context_mixing import Mixer, events_of, train_mixing_model
 from haulbook.llm.language_model import score_texts, train_language_model
 from tests.llm.corpus import ODD_ROWS, documents, prose, spaced_words, write_corpus
-from tests.support import tuples
+from tests.support import frame, tuples
 
 TRAINING = [*ODD_ROWS, *[(n, prose(n, 150)) for n in range(100)]]
 UNSEEN = pa.array([prose(n, 150) for n in range(500, 520)])
@@ -36,6 +37,36 @@ def assert_close(found, expected):
         assert one[0] == other[0] and one[1:] == pytest.approx(other[1:], rel=1e-10)
 
 
+def plain_even_mix(training, texts):
+    def steps(text):
+        data = b"\xfe" * 4 + b" ".join((text or "").encode().lower().split()) + b"\xff"
+        for at in range(4, len(data)):
+            contexts = [data[at - 3 : at - 1], *(data[at - order : at] for order in range(5))]
+            bits = f"{data[at]:08b}"
+            for n, bit in enumerate(bits):
+                yield [(*context, bits[:n]) for context in enumerate(contexts)], int(bit)
+
+    counts = Counter((one, bit) for text in training for all_, bit in steps(text) for one in all_)
+
+    def cost(contexts, bit):
+        odds = [(counts[one, 1 - bit] + 0.25) / (counts[one, bit] + 0.25) for one in contexts]
+        return math.log2(1 + math.prod(odds) ** (1 / len(odds)))
+
+    return [math.fsum(cost(*step) for step in steps(text)) for text in texts]
+
+
+def text_costs(spark, model, texts, **options):
+    """Each text's bits, and the bytes that they encode."""
+    scored = score_texts(documents(spark, list(enumerate(texts))), model, **options)
+    found = scored.toArrow().sort_by("doc_id")
+    bits = found["score"].to_numpy() / -math.log10(2)
+    return bits, bits / found["bits_per_byte"].to_numpy()
+
+
+def evenly_mixed(model):
+    return replace(model, mixing=replace(model.mixing, mixer=Mixer()))
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     return train_language_model(documents(spark, TRAINING, "key", "count"))
@@ -60,28 +91,50 @@ def test_rare_words_get_the_same_counts_by_the_join(spark, model):
     assert_close(tuples(scored.drop("score", "bits_per_byte")), plain_unigram(TRAINING, rows))
 
 
-def test_the_next_byte_is_a_distribution(model):
-    for event in events_of(pa.array(["tion ver", "\x01\x02\x03\x04"]))[0]:
-        followers = event >> 8 << 8 | np.arange(256, dtype=np.uint64)
-        assert np.exp2(-model.mixing.costs(followers)).sum() == pytest.approx(1)
+def test_the_next_byte_is_a_distribution(spark, model):
+    events = events_of(pa.array(["tion ver", "\x01\x02\x03\x04"]))[0].tolist()
+    followers = [[event >> 8 << 8 | byte for byte in range(256)] for event in events]
+    asked = frame(spark, "key long", [(key,) for keys in followers for key in keys])
+    costs = dict(model.mixing.costs(asked).collect())
+    for keys in followers:
+        assert sum(2 ** -costs[key] for key in keys) == pytest.approx(1)
 
 
-def test_learning_to_mix_pays_on_unseen_text_and_junk_costs_more(model):
-    def bits_per_byte(mixing, texts):
-        bits, lengths = TextCoster(mixing)(texts)
+def test_learning_to_mix_pays_on_unseen_text_and_junk_costs_more(spark, model):
+    def bits_per_byte(model, texts):
+        bits, lengths = text_costs(spark, model, texts)
         return bits.sum() / lengths.sum()
 
-    evenly_mixed = replace(MixingModel(model.mixing.slot_bits), counters=model.mixing.counters)
-    learnt = bits_per_byte(model.mixing, UNSEEN)
-    assert learnt < 2.2 and learnt < 0.95 * bits_per_byte(evenly_mixed, UNSEEN)
-    assert bits_per_byte(model.mixing, pa.array([t[::-1] for t in UNSEEN.to_pylist()])) > 2 * learnt
+    texts = UNSEEN.to_pylist()
+    learnt = bits_per_byte(model, texts)
+    assert bits_per_byte(model, [text[::-1] for text in texts]) > 2 * learnt
+    assert learnt < 2.2 and learnt < 0.95 * bits_per_byte(evenly_mixed(model), texts)
 
 
 def test_costs_do_not_depend_on_memory_or_partitioning(spark, model):
-    other = train_mixing_model(documents(spark, TRAINING[::-1]).repartition(5))
-    forgetful = TextCoster(other, room=1_000)
-    one_by_one = [forgetful(UNSEEN[at : at + 1])[0][0] for at in range(len(UNSEEN))]
-    assert one_by_one == pytest.approx(TextCoster(model.mixing)(UNSEEN)[0], rel=1e-9)
+    shuffled = documents(spark, TRAINING[::-1]).repartition(5)
+    other = replace(model, mixing=train_mixing_model(shuffled, frequent_counters=300))
+    assert model.mixing.tail.isEmpty() and not other.mixing.tail.isEmpty()
+    joined = text_costs(spark, other, UNSEEN.to_pylist(), frequent_events=1_000)[0]
+    assert joined == pytest.approx(text_costs(spark, model, UNSEEN.to_pylist())[0], rel=1e-9)
+
+
+def test_every_context_keeps_its_own_counts(spark, model):
+    # The junk is made up for the test, to give many contexts that occur only once.
+    junk = random.Random(1).randbytes(1_500).decode("latin-1")
+    training = [junk[:1_000], prose(1, 200), "", None]
+    mixing = train_mixing_model(documents(spark, list(enumerate(training))), frequent_counters=0)
+    texts = [*training, junk[1_000:], prose(2, 50)]
+    even = evenly_mixed(replace(model, mixing=mixing))
+    found = text_costs(spark, even, texts, frequent_events=0)[0]
+    assert found == pytest.approx(plain_even_mix(training, texts), rel=1e-6)
+
+
+def test_unseen_contexts_read_no_counts_of_others(spark, model):
+    # Made-up junk of bytes that training never saw, so that nothing tells the texts apart.
+    rng = random.Random(2)
+    texts = [bytes(rng.choices(range(0x10, 0x18), k=50)).decode() for _ in range(30)]
+    assert np.ptp(text_costs(spark, model, texts)[0]) < 1e-9
 
 
 def test_an_untrained_model_knows_nothing(spark):
