@@ -34,8 +34,9 @@ class Propagation:
     """How rank spreads, and the thresholds at which a host is blocked.
 
     A seed starts with rank 1 whatever the size of the graph, so the thresholds need no scaling.
-    Spreading ends once no host would gain ``tolerance``. A host is blocked if its distrust reaches
-    ``min_distrust`` and is more than ``distrust_share`` of its trust and distrust together.
+    Spreading ends once all hosts together can gain less than ``tolerance`` of either rank. A host
+    is blocked if its distrust reaches ``min_distrust`` and is more than ``distrust_share`` of its
+    trust and distrust together.
     """
 
     damping: float = 0.85
@@ -108,7 +109,7 @@ def rank_hosts(
         arcs = condense(_arcs(links), scratch)
         waves = [condense(seeds.select("host", "trusted", F.lit(1.0).alias("rank")), scratch)]
         passed = F.sum(F.col("rank") * F.col("share")) * settings.damping
-        while not waves[-1].where(F.col("rank") >= settings.tolerance).isEmpty():
+        while _rank_to_come(waves[-1], settings.damping) >= settings.tolerance:
             sent = lookup(arcs, waves[-1], ["host", "trusted"], "inner")
             wave = sent.groupBy(F.col("to").alias("host"), "trusted").agg(passed.alias("rank"))
             waves.append(condense(wave, scratch))
@@ -122,6 +123,15 @@ def rank_hosts(
         return condense(ranks.agg(*sums), folder)
 
 
+def _rank_to_come(wave: DataFrame, damping: float) -> float:
+    """A bound on the trust, and on the distrust, that all waves after this one hold together.
+
+    Each wave holds at most ``damping`` times the one before, and all of it may meet in one host.
+    """
+    totals = wave.groupBy("trusted").agg(F.sum("rank")).collect()
+    return max((total for _, total in totals), default=0.0) * damping / (1 - damping)
+
+
 def _arcs(links: DataFrame) -> DataFrame:
     """The ``share`` of a host's trust, or distrust, that goes ``to`` each other host."""
     between = (F.col("source") != F.col("target")) & (F.least("source", "target") != "")

@@ -59,6 +59,15 @@ def test_links_decide_where_no_rule_fits(spark):
     assert_rows(judged.select("page_id", "verdict"), list(enumerate(web.values())))
 
 
+def test_rank_spread_thinly_over_a_farm_still_reaches_its_hub(spark):
+    farm = [f"farm{n}" for n in range(1_200)]
+    web = [page("hub", *farm), page("bad"), *(page(host, "bad") for host in farm)]
+    pages = frame(spark, SCHEMAS["pages"], [(n, *one) for n, one in enumerate(web)])
+    judged = filter_urls(pages, frame(spark, RULES, [("block", "bad", "/")]))
+    hub = judged.where("host = 'hub'").first()
+    assert (hub.verdict, hub.distrust) == ("block", pytest.approx(0.85**2))
+
+
 def test_ranks_solve_the_pagerank_equations(spark):
     rng = random.Random(4)
     links = [(rng.randrange(15), rng.choice([0, rng.randrange(20)])) for _ in range(70)]
