@@ -43,12 +43,14 @@ class SecretModel:
     """For each transition, the log2 of its probability in secrets over that in identifiers.
 
     A token of at least ``min_length`` characters, a letter among them, is a secret if its
-    transitions average ``threshold`` bits or more.
+    transitions average ``threshold`` bits or more and add up to ``min_bits`` or more. The latter
+    keeps a few odd transitions from condemning a short word.
     """
 
     ratios: tuple[float, ...]
     threshold: float = 1.0
-    min_length: int = 20
+    min_length: int = 12
+    min_bits: float = 20.0
 
     def log_ratio(self, token: Column) -> Column:
         """The log-likelihood ratio of a token, in bits per character."""
@@ -132,7 +134,8 @@ def find_secrets(rows: DataFrame, model: SecretModel, text: str = "text") -> Dat
 
     def looks_random(match: Column) -> Column:
         token = match["secret"]
-        return token.rlike("[A-Za-z]") & (model.log_ratio(token) >= model.threshold)
+        needed = F.greatest(F.lit(model.threshold), model.min_bits / F.length(token))
+        return token.rlike("[A-Za-z]") & (model.log_ratio(token) >= needed)
 
     def spans_of(whole: Column) -> Column:
         known = [_pattern_spans(whole, kind) for kind in PATTERNS]

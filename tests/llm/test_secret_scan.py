@@ -9,7 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from haulbook.llm import queries
-from haulbook.llm.secret_scan import corpus_samples, find_secrets, mask_spans, train_secret_model
+from haulbook.llm.secret_scan import (
+    SecretModel,
+    corpus_samples,
+    find_secrets,
+    mask_spans,
+    train_secret_model,
+)
 from tests.llm.corpus import ODD_ROWS, documents, prose, uses_python, write_corpus
 from tests.support import assert_rows, frame, tuples
 
@@ -91,6 +97,29 @@ def test_the_model_finds_unseen_keys_and_spares_identifiers(spark, model):
     assert not any(found[len(keys) + n] for n in range(len(names)))
 
 
+def test_short_keys_are_masked_and_short_identifiers_are_not(spark, model):
+    # The keys are made up for the test.
+    rng, lengths = random.Random(6), [*range(12, 20)] * 50
+    keys = ["".join(rng.choices(ascii_letters + digits, k=length)) for length in lengths]
+    words = [(prose(2_000 + n, 12).split(), length) for n, length in enumerate(lengths)]
+    names = [
+        form[:length]
+        for w, length in words
+        for form in ("_".join(w), "".join(w), "".join(map(str.title, w)))
+    ]
+    rows = [(n, f"é {token}, more") for n, token in enumerate(keys + names)]
+    found = find_secrets(documents(spark, rows), model)
+    masked = dict(tuples(found.select("doc_id", mask_spans(F.col("text"), F.col("spans"), "#"))))
+    assert sum(masked[n] == "é #, more" for n in range(len(keys))) >= 0.98 * len(keys)
+    assert all(masked[n] == text for n, text in rows[len(keys) :])
+
+
+def test_a_short_token_needs_as_many_bits_in_all_as_a_long_one(spark, model):
+    even = SecretModel((1.25,) * len(model.ratios))
+    found = find_secrets(documents(spark, [(n, "x" * n) for n in range(10, 22)]), even)
+    assert_rows(found.select("doc_id", F.size("spans")), [(n, int(n >= 16)) for n in range(10, 22)])
+
+
 def test_the_labels_decide_what_counts_as_random(spark):
     samples = [("ab" * 30, True), ("aabb" * 15, False), (None, True), ("x", None), ("é", False)]
     labelled = frame(spark, "token string, is_secret boolean", samples * 20)
