@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulbook.llm.collocations import find_collocations
 from haulbook.llm.decontamination import find_contamination
 from haulbook.llm.embedding_dedup import embedding_classes
-from haulbook.llm.expressions import text_of
+from haulbook.llm.exact_dedup import copy_classes
+from haulbook.llm.expressions import lower_ascii, text_of
+from haulbook.llm.hard_negatives import mine_hard_negatives
 from haulbook.llm.html_extraction import deduce_templates, extract_main_text
 from haulbook.llm.jaccard_join import jaccard_classes
 from haulbook.llm.language_model import score_texts, train_language_model
@@ -152,6 +155,31 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its group of texts that differ only in the case of A to Z; the last id stays."""
+    lowered = lower_ascii(text_of("text")).alias("text")
+    documents = read_table(spark, folder, "documents").select("doc_id", lowered)
+    digested = documents.withColumn("text_sha256", F.sha2("text", 256))
+    return copy_classes(digested, keep=F.max, carry=["text_sha256"])
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language, the 2,000 tightest phrases of two to five words that occur 100 times."""
+    documents = read_table(spark, folder, "documents")
+    return find_collocations(documents, longest=5, min_count=100, top=2000)
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """For every hundredth vector, five positives with ten hard negatives each, out of all vectors.
+
+    Every seventh vector counts under the next of the ten labels, as noisy labels would have it.
+    """
+    number, label = F.col("vec_id"), F.col("label").cast("long")
+    noisy = F.when(number % 7 == 0, (label + 1) % 10).otherwise(label)
+    embeddings = read_table(spark, folder, "embeddings").withColumn("label", noisy)
+    return mine_hard_negatives(embeddings, is_anchor=number % 100 == 0)
+
+
 def _count(values: str | Column) -> Column:
     return F.size(values).cast("long")
 

@@ -1,0 +1,26 @@
+"""The first rows of each group, where one group may hold most of the table."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+# The heats into which each stage of the tournament divides a group.
+_HEATS = (4096, 64, 1)
+
+
+def first_of_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int, identity: str
+) -> DataFrame:
+    """The first ``count`` rows of each group, with their ``rank`` from 1.
+
+    A group is dealt into heats by the column ``identity``, and only the first rows of each heat go
+    on. After the first stage no window sees more than 64 times ``count`` rows.
+    """
+    for heats in _HEATS:
+        heat = Window.partitionBy(*keys, F.pmod(F.xxhash64(identity), F.lit(heats)))
+        ranked = rows.withColumn("rank", F.row_number().over(heat.orderBy(*order)))
+        rows = ranked.where(F.col("rank") <= count)
+    return rows
