@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import operator
 import zlib
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
@@ -69,11 +69,28 @@ def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_BYTES) -> DataFr
     This is for joins whose other side is so large that sparing its shuffle is worth more than
     Spark's general threshold allows. A session that has turned broadcasts off gets none.
     """
-    if table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+    spark = table.sparkSession
+    if not may_broadcast(spark, 0):
         return table
-    row_bytes = sum(map(_stored_bytes, table.schema), F.lit(24).cast("long"))
-    size = table.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(table) if size <= limit else table
+    [size] = table.agg(broadcast_size(table.schema)).first()
+    return F.broadcast(table) if may_broadcast(spark, size, limit) else table
+
+
+def broadcast_size(fields: Iterable[StructField]) -> Column:
+    """Aggregate: the bytes that these columns of all rows would take in a broadcast."""
+    return F.zeroifnull(F.sum(sum(map(_stored_bytes, fields), F.lit(24).cast("long"))))
+
+
+def may_broadcast(spark: SparkSession, size: int, limit: int = BROADCAST_BYTES) -> bool:
+    """Whether a measured ``size`` is within the limit, in a session that allows broadcasts."""
+    turned_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return size <= limit and not turned_off
+
+
+def spark_would_broadcast(stored: DataFrame) -> bool:
+    """Whether a stored table's files are so small that Spark broadcasts it without being asked."""
+    threshold = stored.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(str(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
 def key_spans(rows: DataFrame, *keys: str) -> dict[str, list]:

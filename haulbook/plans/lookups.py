@@ -9,44 +9,52 @@ from haulbook.functions.identifiers import clean_plate, is_given
 from haulbook.functions.notes import trip_number
 from haulbook.functions.text import contains_ignoring_case, customer_label
 from haulbook.operators.intervals import fill_gaps, merge_periods
-from haulbook.operators.joins import broadcast_if_small, key_spans, lookup, matching
+from haulbook.operators.joins import lookup, matching, spark_would_broadcast
+from haulbook.operators.keys import KeySet, key_sets
 from haulbook.operators.rows import with_computed_once
 from haulbook.session import materialize
 from haulbook.sources.tables import Tables
 
 
+def keys_to_follow(
+    tables: Tables, shipments: DataFrame, scratch: str | None = None
+) -> tuple[dict[str, tuple[str, KeySet]], DataFrame]:
+    """For each large table, the column that ties it to the stored ``shipments``, and their keys.
+
+    The shipments' instalments are stored on the way to their invoice links, and are returned too.
+    """
+    columns = "processo_id", "cte_id", "finreceber_id"
+    ids, waybills, receivables = key_sets(shipments, *columns, folder=scratch)
+    instalments = receivables.select(tables.read("finreceber_parcela"), "finreceber_id")
+    instalments = materialize(instalments, scratch)
+    [due] = key_sets(instalments, "id", folder=scratch)
+    followed = {
+        "processo_rodoviario": ("processo_id", ids),
+        "processo_comp_valor_c": ("processo_id", ids),
+        "cte": ("id", waybills),
+        "finreceber_parcela": ("finreceber_id", receivables),
+        "fatura_receber_parcela": ("finreceber_parcela_id", due),
+    }
+    return followed, instalments
+
+
 def tables_of(tables: Tables, shipments: DataFrame, scratch: str | None = None) -> Tables:
     """The tables cut down to what belongs to the stored ``shipments``, before anything shuffles.
 
     Keys rise with time, so their ranges let a month's report or a stream's batch skip most files.
-    The keys themselves then filter each scan, by broadcast if they are few enough.
+    The keys then filter each scan: by broadcast if they are few, and else by a Bloom filter.
     """
-    keys = shipments.select("processo_id", "cte_id", "finreceber_id")
-    spans, keys = key_spans(keys, *keys.columns), broadcast_if_small(keys)
-
-    def cut(name: str, column: str, wanted: DataFrame, span: list | None = None) -> DataFrame:
-        rows = tables.read(name).where(F.col(column).between(*span) if span else F.lit(True))
-        return matching(rows, wanted.toDF(column), column)
+    followed, instalments = keys_to_follow(tables, shipments, scratch)
+    cut = {name: keys.select(tables.read(name), by) for name, (by, keys) in followed.items()}
+    cut["finreceber_parcela"] = instalments
 
-    def of_shipments(name: str, column: str, key: str) -> DataFrame:
-        wanted = keys.select(key) if key == "processo_id" else keys.select(key).distinct()
-        return cut(name, column, wanted, spans[key])
+    def of_fleet(name: str, column: str, wanted: DataFrame) -> DataFrame:
+        return matching(tables.read(name), wanted.toDF(column), column)
 
-    instalments = of_shipments("finreceber_parcela", "finreceber_id", "finreceber_id")
-    instalments = materialize(instalments, scratch)
-    due, span = broadcast_if_small(instalments.select("id")), key_spans(instalments, "id")["id"]
-    legs = of_shipments("processo_rodoviario", "processo_id", "processo_id")
-    plates = legs.select("equipamento_tracao_nr_equipamento").distinct()
-    vehicles = materialize(cut("view_equipamento", "nr_equipamento", plates), scratch)
-    return tables.replacing(
-        processo_rodoviario=legs,
-        processo_comp_valor_c=of_shipments("processo_comp_valor_c", "processo_id", "processo_id"),
-        cte=of_shipments("cte", "id", "cte_id"),
-        finreceber_parcela=instalments,
-        fatura_receber_parcela=cut("fatura_receber_parcela", "finreceber_parcela_id", due, span),
-        view_equipamento=vehicles,
-        equipamento_negocio=cut("equipamento_negocio", "equipamento_id", vehicles.select("id")),
-    )
+    plates = cut["processo_rodoviario"].select("equipamento_tracao_nr_equipamento").distinct()
+    vehicles = materialize(of_fleet("view_equipamento", "nr_equipamento", plates), scratch)
+    assignments = of_fleet("equipamento_negocio", "equipamento_id", vehicles.select("id"))
+    return tables.replacing(**cut, view_equipamento=vehicles, equipamento_negocio=assignments)
 
 
 def customer_labels(tables: Tables, name_fragment: str | None = None) -> DataFrame:
@@ -69,9 +77,13 @@ def of_customers(
     """The shipments of the customers so named, with ``nm_cliente``.
 
     The customers are written out first. Spark then sees how few they are before it plans the
-    join, and need not shuffle every shipment to find out.
+    join, and need not shuffle every shipment to find out. If they are too many to broadcast, a
+    Bloom filter keeps the other customers' shipments out of the shuffle.
     """
     named = materialize(customer_labels(tables, name_fragment), scratch)
+    if not spark_would_broadcast(named):
+        [customers] = key_sets(named, "pessoa_cliente_id", folder=scratch)
+        shipments = customers.screen(shipments, "pessoa_cliente_id")
     return lookup(shipments, named, "pessoa_cliente_id", "inner")
 
 
