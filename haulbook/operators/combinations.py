@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.operators.joins import lookup, unmatched
+from haulbook.operators.joins import broadcast_if_small, lookup
+from haulbook.operators.skew import TURN, heavy_keys, with_turns
 from haulbook.session import materialize, task_count
 
 # A key with more combinations than this is divided over several tasks.
@@ -16,6 +17,9 @@ UNSPLIT_COMBINATIONS = 1024
 # In a many-to-many join, about so many rows of either side meet in one tile.
 TILE_ROWS = 128
 
+# Tiles grow beyond that once a single key has so many for each task.
+TILES_PER_TASK = 16
+
 
 def combinations(
     parents: DataFrame,
@@ -55,35 +59,54 @@ def combinations(
     return picked
 
 
-def pair_up(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+def pair_up(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    parents: DataFrame | None = None,
+    folder: str | None = None,
+) -> DataFrame:
     """An inner join in which one key may have many rows, even equal ones, on both sides.
 
-    Adaptive execution sees the bytes that go into a join, not their product. So the rows of a
-    frequent key are dealt into parts on each side, and every two parts meet in a tile of their own.
-    Equal rows are counted and their copies dealt in turn, so a retried task deals them alike.
+    Adaptive execution sees the bytes that go into a join, not their product. So a sketch first
+    finds the frequent keys. Their rows are dealt into parts on each side, and every two parts meet
+    in a tile of their own, while any other key is a single tile. ``parents``, which hold each key
+    at most once, are joined in the same step.
+
+    Each side is scanned twice, for its keys and for its rows, and shuffled once. A side that is not
+    read straight from Parquet files is stored first. Stored tables go under ``folder``, if given.
     """
-    sides = {"_left": left, "_right": right}
-    keys = [rows.select(key, F.lit(name).alias("side")) for name, rows in sides.items()]
-    counts = [F.ceil(F.count_if(F.col("side") == name) / TILE_ROWS).alias(name) for name in sides]
-    parts = keys[0].union(keys[1]).dropna().groupBy(key).agg(*counts)
-    large = materialize(parts.where(F.col("_left") * F.col("_right") > 1))
+    sides = {"_left": with_turns(left, folder), "_right": with_turns(right, folder)}
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def tiled(own: str, other: str) -> DataFrame:
-        rows = lookup(sides[own], large, key, "inner")
-        counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-        share = F.floor((F.col("_copies") - F.col("_turn")) / F.col(own)).cast("int") + 1
-        dealt = (
-            counted.withColumn("_turn", F.explode(F.sequence(F.lit(1), F.least("_copies", own))))
-            .withColumn("_copies", F.explode(F.array_repeat(F.lit(0), share)))
-            .withColumn(own, F.pmod(F.hash(*rows.columns) + F.col("_turn"), own))
-            .drop("_copies", "_turn")
-        )
-        copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-        return copied.repartition(tasks, key, *sides)
-
-    tiles = tiled("_left", "_right").join(tiled("_right", "_left").hint("merge"), [key, *sides])
-    return lookup(unmatched(left, large, key), right, key, "inner").unionByName(tiles.drop(*sides))
+    large = broadcast_if_small(materialize(_parts(sides, key, TILES_PER_TASK * tasks), folder))
+
+    def tiled(rows: DataFrame, own: str | None = None) -> DataFrame:
+        sized = lookup(rows.dropna(subset=key), large, key).fillna(1, list(sides))
+        down, across = map(F.col, sides)
+        first, step, count = {
+            "_left": (F.pmod(TURN, down) * across, F.lit(1), across),
+            "_right": (F.pmod(TURN, across), across, down),
+            None: (F.lit(0), F.lit(1), down * across),
+        }[own]
+        tiles = F.sequence(first, first + (count - 1) * step, step)
+        copied = sized.withColumn("_tile", F.explode(tiles)).drop(TURN, *sides)
+        return copied.repartition(tasks, key, "_tile").hint("merge")
+
+    joined = tiled(sides["_right"], "_right")
+    if parents is not None:
+        joined = joined.join(tiled(parents), [key, "_tile"])
+    return tiled(sides["_left"], "_left").join(joined, [key, "_tile"]).drop("_tile")
+
+
+def _parts(sides: dict[str, DataFrame], key: str, most_tiles: int) -> DataFrame:
+    """For each key that needs more than one tile, the number of parts on each side."""
+    left, right = (rows.select(key, F.lit(name).alias("_side")) for name, rows in sides.items())
+    frequent = heavy_keys(left.union(right), key, ["_side"]).where(F.col("estimate") > TILE_ROWS)
+    wanted = F.ceil(F.col("estimate") / TILE_ROWS)
+    parts = [F.max(F.when(F.col("_side") == name, wanted).otherwise(1)) for name in sides]
+    excess = F.greatest(F.sqrt(parts[0] / most_tiles * parts[1]), F.lit(1))
+    granted = (F.least(F.ceil(count / excess), F.lit(most_tiles)) for count in parts)
+    return frequent.groupBy(key).agg(*[count.alias(name) for count, name in zip(granted, sides)])
 
 
 def _grids(items: DataFrame, key: str, axes: int, unsplit: int) -> DataFrame:

@@ -31,9 +31,8 @@ def leg_charge_proration(spark: SparkSession, source: Source) -> DataFrame:
     """Each leg's share of each reported charge line of its shipment, as a number and as text."""
     tables = open_tables(spark, source)
     receivables = tables.shipments.select("processo_id", "vr_receber")
-    legs = lookup(tables.legs, receivables, "processo_id", "inner")
     return (
-        pair_up(reported(tables.charges), legs, "processo_id")
+        pair_up(reported(tables.charges), tables.legs, "processo_id", receivables)
         .select(
             "processo_id",
             "equipamento_tracao",

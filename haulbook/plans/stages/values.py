@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from haulbook.conventions import FREIGHT_CODE, PLAIN_TRIP_PREFIXES, TRIP_KEYWORD
 from haulbook.functions import dates, identifiers, money, notes, text
 from haulbook.operators.combinations import pair_up
-from haulbook.operators.joins import lookup
 from haulbook.sources.tables import Source, open_tables
 
 NOTE = "dc_observacao"
@@ -56,10 +55,8 @@ def freight_shares(spark: SparkSession, source: Source) -> DataFrame:
     """Each leg's share of each freight line, with the three amounts that it is computed from."""
     tables = open_tables(spark, source)
     freight = tables.charges.where(F.col("comp_valor_id") == FREIGHT_CODE)
-    legs = lookup(tables.legs, tables.shipments, "processo_id", "inner")
-    legs = legs.select("processo_id", "vr_total", "vr_receber")
     amounts = ["vl_comp", "vr_total", "vr_receber"]
-    return pair_up(freight, legs, "processo_id").select(
+    return pair_up(freight, tables.legs, "processo_id", tables.shipments).select(
         "processo_id", *amounts, money.prorate(*amounts).alias("share")
     )
 
