@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from haulbook.functions.identifiers import clean_plate, is_given
 from haulbook.operators.intervals import merge_periods
-from haulbook.operators.joins import join_children, join_effective, lookup, unmatched
+from haulbook.operators.joins import join_effective, lookup, unmatched
 from haulbook.operators.rows import first_per_key
 from haulbook.period import Period
 from haulbook.plans.lookups import with_line_name
@@ -21,9 +21,8 @@ BOOKED_YEARS = Period(date(2024, 1, 1), date(2025, 12, 31))
 
 def legs_with_vehicles(tables: Tables) -> DataFrame:
     """Each shipment's legs, or one empty leg, with every vehicle that has exactly that plate."""
-    shipments = tables.shipments.select("processo_id", "day", "tipo_negocio_id")
-    shipments = with_line_name(shipments, tables, "nm_local_op")
-    legs = join_children(shipments, tables.legs, "processo_id")
+    legs = tables.shipment_legs(lambda rows: with_line_name(rows, tables, "nm_local_op"))
+    legs = legs.select("processo_id", "equipamento_tracao", "vr_total", "day", "nm_local_op")
     return lookup(legs, tables.vehicles, "equipamento_tracao", spread_by="processo_id")
 
 

@@ -14,7 +14,7 @@ from haulbook.functions.identifiers import (
     one_edit_apart,
 )
 from haulbook.operators.graph import connected_groups
-from haulbook.operators.joins import join_children, lookup
+from haulbook.operators.joins import lookup
 from haulbook.operators.reconcile import check_plates, first_plates, outcome_counts, sightings
 from haulbook.operators.rows import count_where
 from haulbook.plans.lookups import given_plates, on_trips, with_trip_key
@@ -23,7 +23,7 @@ from haulbook.sources.tables import Source, Tables, open_tables
 
 def checked_legs(tables: Tables) -> DataFrame:
     """Every leg, or one empty leg for a shipment without, with its shipment and plate check."""
-    legs = join_children(with_trip_key(tables.shipments), tables.legs, "processo_id")
+    legs = tables.shipment_legs(with_trip_key)
     cleaned = legs.withColumn("plate", clean_plate("equipamento_tracao"))
     return check_plates(cleaned, first_plates(tables.tracker), spread_by="processo_id")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulbook.operators.joins import join_children, unmatched
+from haulbook.operators.joins import unmatched
 from haulbook.operators.reconcile import first_plates, sightings
 from haulbook.operators.rules import RULE_KEY, classify
 from haulbook.plans.audit import summarize, with_plate_check
@@ -63,5 +63,4 @@ def _classified(tables: Tables) -> DataFrame:
 
 
 def _legs(tables: Tables) -> DataFrame:
-    trips = with_trip(tables.shipments).select("processo_id", "viagem")
-    return join_children(trips, tables.legs.drop("vr_total"), "processo_id")
+    return tables.shipment_legs(with_trip).select("processo_id", "equipamento_tracao", "viagem")

@@ -9,7 +9,6 @@ from haulbook.conventions import MONEY_COLUMNS
 from haulbook.functions.dates import in_period
 from haulbook.functions.money import format_money
 from haulbook.operators.charges import widen_charges
-from haulbook.operators.joins import join_children
 from haulbook.operators.rows import map_present_columns
 from haulbook.plans import fleet, lookups, report
 from haulbook.plans.report import STANDING_REQUEST, ReportRequest
@@ -54,8 +53,8 @@ def shipments_with_parents(spark: SparkSession, source: Source) -> DataFrame:
 
 def shipment_legs(spark: SparkSession, source: Source) -> DataFrame:
     """Each shipment's legs; one that has none keeps a single empty row."""
-    tables = open_tables(spark, source)
-    return join_children(tables.shipments.select("processo_id", "day"), tables.legs, "processo_id")
+    legs = open_tables(spark, source).shipment_legs()
+    return legs.select("processo_id", "equipamento_tracao", "vr_total", "day")
 
 
 def leg_vehicles(spark: SparkSession, source: Source) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from haulbook.conventions import BILLABLE_STATUSES
 from haulbook.functions.dates import day_of
+from haulbook.operators.joins import join_children
 
 SCHEMAS = {
     "processo": (
@@ -94,6 +95,16 @@ class Tables:
         legs = self.read("processo_rodoviario")
         return legs.withColumnRenamed("equipamento_tracao_nr_equipamento", "equipamento_tracao")
 
+    def shipment_legs(
+        self, describe: Callable[[DataFrame], DataFrame] = lambda shipments: shipments
+    ) -> DataFrame:
+        """Each leg with its shipment, and one empty leg for a shipment that has none.
+
+        ``describe`` adds columns that depend on the shipment alone. It may be applied before or
+        after the join, so it must keep all rows and the columns that it does not know.
+        """
+        return join_children(describe(self.shipments), self.legs, "processo_id")
+
     @property
     def charges(self) -> DataFrame:
         """Charge lines of every code."""
