@@ -11,9 +11,9 @@ from datetime import date
 DAY_FIRST_PATTERN = r"([0-9]{1,2})[-/]([0-9]{1,2})[-/]([0-9]{4})"
 
 
-def parse_day(text: str) -> date:
+def parse_day(text: object) -> date:
     """Read a day-first date such as ``01/02/2025`` or ``1-2-2025``, or raise ``ValueError``."""
-    match = re.fullmatch(DAY_FIRST_PATTERN, text)
+    match = isinstance(text, str) and re.fullmatch(DAY_FIRST_PATTERN, text)
     if not match:
         raise ValueError(f"{text!r} is not written as DD-MM-YYYY or DD/MM/YYYY")
     day, month, year = map(int, match.groups())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +22,12 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for each expression triples the time taken to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A task holds each batch for Python several times over, outside the JVM's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
+    # The streams keep state for every shipment and trip, which belongs on disk and not in the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
 }
 
@@ -45,19 +52,26 @@ def task_count(source: DataFrame) -> int:
     return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+class NoSharedFolder(RuntimeError):
+    """The session runs on several machines, and names no folder that all of them can reach."""
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    A session that has no checkpoint folder works under its warehouse, which is shared as well.
+    A session that has no checkpoint folder works under its warehouse. On a cluster that must be on
+    shared storage: executors would each write to their own disk, and rows would go missing.
     """
     name = f"{purpose}-{uuid.uuid4().hex}"
     if of_job := spark.conf.get(JOB_FOLDER, None):
         return f"{of_job}/{name}"
-    shared = (
-        spark.conf.get(CHECKPOINT_DIR, None)
-        or spark.sparkContext.getCheckpointDir()
-        or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/work.checkpoints"
-    )
+    shared = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
+    if not shared:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        on_one_machine = spark.sparkContext.master.startswith("local")
+        if not on_one_machine and urlsplit(warehouse).scheme in ("", "file"):
+            raise NoSharedFolder(f"set {CHECKPOINT_DIR} to a folder that all executors share")
+        shared = f"{warehouse.rstrip('/')}/work.checkpoints"
     return f"{shared.rstrip('/')}/haulbook/{name}"
 
 
