@@ -41,8 +41,13 @@ def shipment_selection(
 ) -> DataFrame:
     """For every shipment, ``kept`` if the report takes it, else the first test that it fails."""
     tables = open_tables(spark, source)
+    return with_verdict(tables.shipments, tables, request).select("processo_id", "day", "verdict")
+
+
+def with_verdict(shipments: DataFrame, tables: Tables, request: ReportRequest) -> DataFrame:
+    """Add the ``verdict`` of :func:`shipment_selection`."""
+    columns = shipments.columns
     tests = {"status": is_billable(), "period": in_period("day", request.period)}
-    shipments = tables.shipments
     for name, key, accepted in (
         ("branch", "filial_id", tables.branches),
         ("config", "config_id", tables.configurations),
@@ -53,7 +58,7 @@ def shipment_selection(
         tests[name] = F.col(name)
     failures = [F.when(~test.eqNullSafe(True), name) for name, test in tests.items()]
     verdict = F.coalesce(*failures, F.lit("kept"))
-    return shipments.select("processo_id", "day", verdict.alias("verdict"))
+    return shipments.select(*columns, verdict.alias("verdict"))
 
 
 def reference_integrity(spark: SparkSession, source: Source) -> DataFrame:

@@ -11,11 +11,15 @@ from haulbook.conventions import CHARGE_COLUMNS
 from haulbook.functions.dates import month_of
 from haulbook.functions.money import TOTAL, or_zero, total
 from haulbook.operators.charges import charge_totals
+from haulbook.operators.combinations import pair_up
 from haulbook.operators.graph import connected_groups
 from haulbook.operators.joins import lookup
-from haulbook.plans.lookups import invoice_ties, with_latest_invoice
+from haulbook.operators.keys import among
+from haulbook.plans.controls import with_verdict
+from haulbook.plans.lookups import invoice_ties, latest_invoices, with_latest_invoice
+from haulbook.plans.report import STANDING_REQUEST, ReportRequest, select_shipments
 from haulbook.session import materialize
-from haulbook.sources.tables import Source, open_tables
+from haulbook.sources.tables import Source, Tables, open_tables
 
 # The day on which the books were last closed.
 CLOSING_DAY = date(2025, 12, 31)
@@ -132,3 +136,52 @@ def invoice_settlement_groups(spark: SparkSession, source: Source) -> DataFrame:
         F.count("*").alias("invoices"), F.sum("anchored").alias("receivables")
     )
     return lookup(invoices.select("fatura_id", "group_id"), groups, "group_id", "inner")
+
+
+def invoice_report_gaps(
+    spark: SparkSession, source: Source, request: ReportRequest = STANDING_REQUEST
+) -> DataFrame:
+    """The shipments that an invoice in the report covers but that are not shown under it, and why.
+
+    A customer who checks an invoice against the report misses these. The ``reason`` is the test
+    that kept the shipment out of the report, or ``later_invoice`` if it is ``shown_under`` a higher
+    one. ``covered`` and ``shown`` count the invoice's shipments. Each step from the report to its
+    invoices and back to their shipments reads only the rows that the step before leads to.
+    """
+    tables = open_tables(spark, source)
+    selected = select_shipments(tables, request.customer, request.period)
+    printed = materialize(latest_invoices(_billing_of_receivables(tables, selected)))
+    ties = materialize(invoice_ties(_billing_of_invoices(tables, printed)).distinct())
+
+    shipments = among(tables.shipments, "finreceber_id", ties, "finreceber_id")
+    judged = lookup(with_verdict(shipments, tables, request), printed, "finreceber_id")
+    is_kept = F.col("verdict") == "kept"
+    judged = judged.select(
+        "finreceber_id",
+        "processo_id",
+        F.when(is_kept, "later_invoice").otherwise(F.col("verdict")).alias("reason"),
+        F.when(is_kept, F.col("fatura_id")).alias("shown_under"),
+        "vr_receber",
+    )
+    covered = materialize(pair_up(ties, judged, "finreceber_id").drop("finreceber_id"))
+    is_shown = F.col("shown_under").eqNullSafe(F.col("fatura_id"))
+    counts = covered.groupBy("fatura_id").agg(
+        F.count("*").alias("covered"), F.count_if(is_shown).alias("shown")
+    )
+    return lookup(covered.where(~is_shown), counts, "fatura_id", "inner")
+
+
+def _billing_of_receivables(tables: Tables, stored: DataFrame) -> Tables:
+    """The tables with only the instalments and invoice links of each ``finreceber_id``."""
+    due = among(tables.read("finreceber_parcela"), "finreceber_id", stored, "finreceber_id")
+    due = materialize(due)
+    links = among(tables.read("fatura_receber_parcela"), "finreceber_parcela_id", due, "id")
+    return tables.replacing(finreceber_parcela=due, fatura_receber_parcela=links)
+
+
+def _billing_of_invoices(tables: Tables, stored: DataFrame) -> Tables:
+    """The tables with only the invoice links and instalments of each ``fatura_id``."""
+    links = among(tables.read("fatura_receber_parcela"), "faturareceber_id", stored, "fatura_id")
+    links = materialize(links)
+    due = among(tables.read("finreceber_parcela"), "id", links, "finreceber_parcela_id")
+    return tables.replacing(finreceber_parcela=due, fatura_receber_parcela=links)

@@ -1,6 +1,7 @@
 """What the analyses of invoices return, in DuckDB SQL."""
 
 from haulbook.plans import sql_fragments as sql
+from haulbook.plans.controls_sql import SHIPMENT_SELECTION
 from haulbook.plans.charges_sql import CHARGE_TOTALS
 
 SHIPMENT_LATEST_INVOICE = f"""
@@ -62,3 +63,17 @@ arcs AS (
 )
 SELECT * FROM members JOIN sizes USING (group_id)
 """
+
+INVOICE_REPORT_GAPS = f"""
+WITH covers AS (
+    SELECT fatura_id, processo_id, verdict, vr_receber,
+           if(verdict = 'kept', max(fatura_id) OVER (PARTITION BY processo_id), NULL) AS shown_under
+    FROM ({SHIPMENT_SELECTION}) JOIN processo ON id = processo_id
+    JOIN {sql.TIES} USING (finreceber_id)
+)
+SELECT fatura_id, processo_id, if(verdict = 'kept', 'later_invoice', verdict) AS reason,
+       shown_under, vr_receber, count(*) OVER invoice AS covered,
+       count(*) FILTER (shown_under = fatura_id) OVER invoice AS shown
+FROM covers WINDOW invoice AS (PARTITION BY fatura_id)
+QUALIFY shown > 0 AND shown_under IS DISTINCT FROM fatura_id
+"""
