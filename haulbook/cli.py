@@ -29,14 +29,16 @@ from haulbook.plans.history import WaybillHistory
 from haulbook.plans.report import ReportRequest, export_quarters, run_report
 from haulbook.plans.requests import TypedRequest, serve_requests
 from haulbook.plans.restatement import Restatement
+from haulbook.plans.search import search_customers
+from haulbook.plans.transfers import RevenueTransfers
 from haulbook.plans.worklist import write_worklists
 from haulbook.session import build_session, materialize
+from haulbook.sources.buckets import BucketedTables, bucket_sources
 from haulbook.sources.exports import current_exports, export_csv, write_csv
-from haulbook.sources.files import read_folders
+from haulbook.sources.files import folder_names, read_folders
 from haulbook.sources.jdbc import Database, database_tables
-from haulbook.sources.storage import job_scope
+from haulbook.sources.storage import job_scope, scratch_folder
 from haulbook.sources.tables import SCHEMAS, Tables, open_tables, read_rules
-from haulbook.sources.watcher import FolderWatcher
 from haulbook.streaming.billing import ChargeTotals, DailyBilling, LiveReport
 from haulbook.streaming.folders import LiveFolderAudit, LiveWorkbooks
 from haulbook.streaming.job import read_feed
@@ -96,6 +98,26 @@ def _requests(spark: SparkSession, args: argparse.Namespace) -> None:
     print(json.dumps(current_exports(spark, args.output)))
 
 
+def _search(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the customers that each text selects in the database, with what they were billed."""
+    found = search_customers(spark, _database(args), args.texts, _period(args))
+    lists = export_csv(args.output, customers=found.customers)
+    print(json.dumps({"delivered": found.delivered, "lists": lists}, ensure_ascii=False))
+
+
+def _transfers(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Move leg revenue to the trucks that the tracker saw, for the months of the period."""
+    transfers = RevenueTransfers(spark, f"{args.output}/journal")
+    transfers.post(_tables(spark, args), _period(args))
+    lists = {"balances": transfers.balances(), "set_aside": transfers.set_aside()}
+    print(json.dumps(export_csv(args.output, **lists)))
+
+
+def _bucket(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store shipments and legs bucketed by shipment id, for the --buckets of later jobs."""
+    bucket_sources(_tables(spark, args), args.output, args.count)
+
+
 def _worklists(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write each branch's ranked list of shipments with findings."""
     print(json.dumps(write_worklists(_tables(spark, args), args.output).counts))
@@ -103,8 +125,9 @@ def _worklists(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
     """Audit the report workbooks in some folders, each against its folder's tracker export."""
-    audit = FolderAudit(spark, args.output, read_rules(spark, args.rules), _names(args))
-    files = _files(spark, args)
+    rules = materialize(read_rules(spark, args.rules))
+    audit, files = FolderAudit(spark, args.output, rules, _names(args)), _files(spark, args)
+    audit.withdraw_missing(folder_names(spark, args.folders), files)
     for _ in audit.steps(files, resume=args.resume):
         logging.getLogger(__name__).info("finished a step")
     _print_record(publish_record(audit, files))
@@ -182,16 +205,14 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Feed a job with every save of a workbook under FEEDS."""
-    job = _FOLDER_STREAMS[args.job](spark, args.output, read_rules(spark, args.rules), _names(args))
-    watcher = FolderWatcher(spark, args.feeds, f"{args.output}/watcher")
+    """Keep a job up with the workbooks under FEEDS and with the rules, which may be edited."""
     for turn in itertools.count():
-        watcher.poll()
-        stream = job.start(read_feed(spark, "pasta_arquivo", watcher.inbox, args.files_per_batch))
-        stream.awaitTermination()
-        has_news = turn == 0 or any(batch.numInputRows for batch in stream.recentProgress)
-        if has_news and isinstance(job, LiveWorkbooks):
-            _print_record(job.publish())
+        with scratch_folder(spark, "rules") as scratch:
+            rules = materialize(read_rules(spark, args.rules), scratch)
+            job = _FOLDER_STREAMS[args.job](spark, args.output, rules, _names(args))
+            has_news = job.watch(args.feeds, args.files_per_batch) or turn == 0
+            if has_news and isinstance(job, LiveWorkbooks):
+                _print_record(job.publish())
         if not args.every:
             return
         time.sleep(args.every.total_seconds())
@@ -201,11 +222,12 @@ def _parser() -> argparse.ArgumentParser:
     output, source, database, period, customer, rules, folders, feeds = (
         argparse.ArgumentParser(add_help=False) for _ in range(8)
     )
-    about_database = 'JSON file with the JDBC "url" and, if needed, "options" and "connections"'
+    about_database = 'JSON file with the JDBC "url" and maybe "options", "connections", "dialect"'
     output.add_argument("--output", required=True, help="folder for the results")
     either = source.add_mutually_exclusive_group(required=True)
     either.add_argument("--tables", help="folder that holds <table>.parquet for each source table")
     either.add_argument("--database", type=Path, help=about_database)
+    source.add_argument("--buckets", help="take shipments and legs from the output of bucket")
     database.add_argument("--database", type=Path, required=True, help=about_database)
     period.add_argument("--start", type=_day, required=True, help="first day")
     period.add_argument("--end", type=_day, required=True, help="last day")
@@ -235,9 +257,16 @@ def _parser() -> argparse.ArgumentParser:
     command("requests", _requests, source, output).add_argument(
         "requests", type=_typed_requests, help='JSON list of {"customer", "start", "end"}'
     )
+    command("search", _search, database, period, output).add_argument(
+        "texts", nargs="+", help="parts of trade names, in any case"
+    )
     command("worklists", _worklists, source, output)
+    command("transfers", _transfers, source, period, output)
+    command("bucket", _bucket, source, output).add_argument(
+        "--count", type=int, help="number of buckets; default: the shuffle partitions"
+    )
     command("audit", _audit, folders, rules, output).add_argument(
-        "--resume", action="store_true", help="skip the files that an earlier run finished"
+        "--resume", action="store_true", help="skip the files whose results are still current"
     )
     command("report-audit", _report_audit, source, customer, period, rules, output).add_argument(
         "--tracker", help="the tracker's export as Parquet; without it plates are not checked"
@@ -298,7 +327,8 @@ def _duration(text: str) -> timedelta:
 
 
 def _typed_requests(path: str) -> list[TypedRequest]:
-    return [TypedRequest(**one) for one in json.loads(Path(path).read_text(encoding="utf-8"))]
+    listed = json.loads(Path(path).read_text(encoding="utf-8"))
+    return [TypedRequest(*map(one.get, TypedRequest._fields)) for one in listed]
 
 
 def _day(text: str) -> date:
@@ -315,9 +345,11 @@ def _database(args: argparse.Namespace) -> Database:
 def _tables(spark: SparkSession, args: argparse.Namespace, customer: str | None = None) -> Tables:
     """The source. Naming a ``customer`` lets a database send only what that report needs."""
     if args.tables:
-        return open_tables(spark, args.tables)
-    period = _period(args) if "start" in args else None
-    return database_tables(spark, _database(args), period, customer)
+        tables = open_tables(spark, args.tables)
+    else:
+        period = _period(args) if "start" in args else None
+        tables = database_tables(spark, _database(args), period, customer)
+    return BucketedTables(spark, args.buckets, tables) if args.buckets else tables
 
 
 def _files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

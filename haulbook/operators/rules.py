@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from haulbook.conventions import PLAIN_TRIP_WORD, UNDEFINED
 from haulbook.functions.notes import service_word
 from haulbook.functions.text import ColumnOrName, normalize, starts_with_any
-from haulbook.operators.joins import lookup
+from haulbook.operators.joins import lookup, matching
 from haulbook.operators.rows import first_per_key
 
 RULE_KEY = ("nr_cnpj_filial", "nm_cliente")
 
+# The type of a row's trace: hashes of its rule key and of what the rules said about that key.
+RULE_USED = "struct<key: bigint, terms: bigint>"
+
 
 def effective_rules(rules: DataFrame) -> DataFrame:
     """One rule per branch tax id and customer label: the one with the lowest id."""
@@ -27,14 +30,17 @@ def label_word(note: ColumnOrName, trip_prefixes: ColumnOrName) -> Column:
     return F.when(is_plain_trip, PLAIN_TRIP_WORD).otherwise(service_word(note))
 
 
-def classify(rows: DataFrame, rules: DataFrame) -> DataFrame:
+def classify(rows: DataFrame, rules: DataFrame, *, trace: bool = False) -> DataFrame:
     """Add or replace ``operacao`` and the billing label ``apontamento``.
 
     A row's rule equals it exactly in ``nr_cnpj_filial`` and ``nm_cliente``. The label is the
     :func:`label_word` of ``dc_observacao``, followed by the rule's ending. Whatever cannot be
-    determined reads ``NÃO DEFINIDO``. No row is added or lost.
+    determined reads ``NÃO DEFINIDO``. No row is added or lost. With ``trace``, a column
+    ``rule_used`` is added, by which :func:`judged_by_other_rules` can tell outdated rows later.
     """
     ruled = lookup(rows.drop("operacao", "apontamento"), effective_rules(rules), RULE_KEY)
+    if trace:
+        ruled = ruled.withColumn("rule_used", F.struct(_key_hash(), _terms_hash()))
     label = F.concat(label_word("dc_observacao", "prefixos"), F.lit(" "), "sufixo")
     return ruled.withColumns(
         {
@@ -42,3 +48,27 @@ def classify(rows: DataFrame, rules: DataFrame) -> DataFrame:
             "apontamento": F.coalesce(F.when(F.isnotnull("sufixo"), label), F.lit(UNDEFINED)),
         }
     ).drop("prefixos", "sufixo")
+
+
+def judged_by_other_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """The rows whose ``rule_used`` has since been added, changed or withdrawn in ``rules``.
+
+    The order of rules and of prefixes, their ids, and rules that others outrank do not matter.
+    """
+    current = effective_rules(rules).select(_key_hash(), "operacao", "prefixos", "sufixo")
+    uses = lookup(rows.select("rule_used.*").distinct(), current, "key")
+    outdated = uses.where(F.col("terms") != _terms_hash()).select("key", "terms")
+    traced = rows.withColumns({name: F.col("rule_used")[name] for name in outdated.columns})
+    return matching(traced, outdated, *outdated.columns).drop(*outdated.columns)
+
+
+def _key_hash() -> Column:
+    branch, customer = map(F.col, RULE_KEY)
+    complete = branch.isNotNull() & customer.isNotNull()
+    return F.when(complete, F.xxhash64(branch, customer)).alias("key")
+
+
+def _terms_hash() -> Column:
+    prefixes = F.array_compact(F.coalesce("prefixos", F.array()))
+    terms = F.struct("operacao", "sufixo", F.sort_array(F.array_distinct(prefixes)))
+    return F.xxhash64(F.to_json(terms)).alias("terms")

@@ -18,7 +18,7 @@ WAYBILL = ("nr_cnpj_filial", "nr_cte")
 EXPORT = ("pasta", "nome", "modificado_em")
 
 # Waybills are numbered in sequence, so those of one delivery fall into few ranges of this size.
-_WAYBILLS_PER_CLUSTER = 100_000
+_WAYBILLS_PER_RANGE = 100_000
 
 _EXPORT_SCHEMA = "pasta string, nome string, modificado_em timestamp_ntz"
 _ROW_SCHEMA = (
@@ -37,7 +37,7 @@ class WaybillHistory:
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
-        near, by_file = F.floor(F.col("nr_cte") / _WAYBILLS_PER_CLUSTER), F.hash(*FILE_KEY)
+        near, by_file = F.floor(F.col("nr_cte") / _WAYBILLS_PER_RANGE), F.hash(*FILE_KEY)
 
         def table(name: str, schema: str, cluster: Column, *key: str) -> UpsertTable:
             return UpsertTable(spark, f"{root}/{name}", schema, key, cluster)

@@ -65,11 +65,15 @@ def with_bytes(refused: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def update_quarantine(
-    quarantine: UpsertTable, sheets: DataFrame, files: DataFrame, version: int | None = None
+    quarantine: UpsertTable,
+    sheets: DataFrame,
+    files: DataFrame,
+    changed: DataFrame,
+    batch: int | None = None,
 ) -> None:
-    """Put the refused files among those read into a quarantine, and release the repaired ones."""
-    read_again = quarantine.rows_for(sheets.where(~is_data_row()), *FILE_KEY)
-    quarantine.upsert(with_bytes(refused_files(sheets), files), version, remove=read_again)
+    """Release the ``changed`` files from a quarantine, and put in the refused ones among sheets."""
+    released = quarantine.rows_for(changed, *FILE_KEY)
+    quarantine.upsert(with_bytes(refused_files(sheets), files), batch, remove=released)
 
 
 def tracker_states(trackers: DataFrame, folders: DataFrame) -> DataFrame:

@@ -63,9 +63,20 @@ def read_folders(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     return _as_files(filled.where(_folder_uri().isin(*places)).unionByName(empty))
 
 
+def folder_names(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """The ``pasta`` that :func:`read_folders` gives the files of each folder, if it has any."""
+    uris = spark.createDataFrame(pa.table({"uri": [Folder(spark, one).uri for one in folders]}))
+    return uris.select(_absolute_path(F.col("uri")).alias("pasta"))
+
+
 def latest_saves(files: DataFrame, *tie_breaks: str) -> DataFrame:
-    """Of several saves under one name, the last; on equal times, the highest in ``tie_breaks``."""
-    order = F.struct("modificado_em", *tie_breaks, F.xxhash64("conteudo"))
+    """Of several saves under one name, the last; on equal times, the highest in ``tie_breaks``.
+
+    Where a watcher has numbered its looks at the folders as ``poll``, that comes before the time: a
+    file that is renamed over another keeps its older time, and a removal has none.
+    """
+    seen = ["poll"] if "poll" in files.columns else []
+    order = F.struct(*seen, "modificado_em", *tie_breaks, F.xxhash64("conteudo"))
     latest = F.max_by(F.struct(*files.drop(*FILE_KEY).columns), order).alias("latest")
     return files.groupBy(*FILE_KEY).agg(latest).select(*FILE_KEY, "latest.*")
 
@@ -121,9 +132,13 @@ def _folder_uri() -> Column:
     return F.regexp_replace("path", r"/[^/]*\z", "")
 
 
+def _absolute_path(uri: Column) -> Column:
+    return F.regexp_replace(uri, r"\A[^/]*:/+", "/")
+
+
 def _as_files(found: DataFrame) -> DataFrame:
     return found.select(
-        F.regexp_replace(_folder_uri(), r"\A[^/]*:/+", "/").alias("pasta"),
+        _absolute_path(_folder_uri()).alias("pasta"),
         F.substring_index("path", "/", -1).alias("nome"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modificado_em"),
         F.col("content").alias("conteudo"),

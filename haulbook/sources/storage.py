@@ -30,13 +30,17 @@ class Folder:
         """The full location, which means the same folder on every machine."""
         return self._system.makeQualified(self._path).toString()
 
+    def exists(self) -> bool:
+        """Whether the folder is there, even if it is empty."""
+        return self._system.exists(self._path)
+
     def create(self) -> None:
         """Make the folder, unless it exists."""
         self._system.mkdirs(self._path)
 
     def names(self) -> list[str]:
         """The sorted names of the entries that Spark does not treat as hidden, if there are any."""
-        if not self._system.exists(self._path):
+        if not self.exists():
             return []
         # The paths are joined in the JVM, because fetching each would be a call of its own.
         entries = self._system.listStatus(self._path)

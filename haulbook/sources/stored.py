@@ -1,29 +1,29 @@
-"""Parquet tables that jobs keep up to date: by whole partitions, or row by row.
+"""Partitioned Parquet tables that jobs keep up to date by replacing whole partitions.
 
-Parquet files cannot be edited, and overwriting them in place loses data if the job dies halfway.
-So every change is written to a new folder, as a numbered version that exists only once its marker
-file does. Readers see all of a change or none of it, and no file is ever deleted. A table has one
-writer at a time.
+Overwriting files in place loses data if the job dies halfway. So new partitions are written to a
+new folder, and count only once a small numbered marker names them. Readers see all of a change or
+none of it, and no file is ever deleted. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Iterable, Iterator, Sequence
-from functools import reduce
-from typing import NamedTuple
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from haulbook.operators.joins import matching
-from haulbook.session import write_table
-from haulbook.sources.storage import Folder
+from haulbook.session import materialize
+from haulbook.sources.storage import Folder, scratch_folder
 
-# The session setting that says how many clusters a new table gets.
-CLUSTERS = "haulbook.table.clusters"
+# The session setting that says into how many partitions a new keyed table is divided.
+PARTITIONS = "haulbook.table.partitions"
+
+# Markers lie on shelves of so many, to keep listings short.
+_SHELF = 1_000
 
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -31,43 +31,7 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).where(F.lit(False))
 
 
-class _VersionedTable:
-    """Each marker describes the whole table. Markers lie on shelves, to keep listings short."""
-
-    _SHELF = 1_000
-
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self._spark, self._schema = spark, StructType.fromDDL(schema)
-        self._data, self._markers = f"{path}/data", f"{path}/versions"
-
-    def next_version(self) -> int:
-        """The lowest version above all that exist; 0 for a new table."""
-        return next(self._newest_first(), -1) + 1
-
-    def _newest_first(self) -> Iterator[int]:
-        for shelf in reversed(Folder(self._spark, self._markers).names()):
-            yield from map(int, reversed(self._shelf(int(shelf)).names()))
-
-    def _shelf(self, number: int) -> Folder:
-        return Folder(self._spark, f"{self._markers}/{number - number % self._SHELF:010d}")
-
-    def _marker(self, before: int | None = None) -> dict:
-        for number in self._newest_first():
-            if before is None or number < before:
-                return json.loads(self._shelf(number).read_text(f"{number:010d}"))
-        return {}
-
-    def _publish(self, number: int, marker: dict) -> None:
-        self._shelf(number).publish(f"{number:010d}", json.dumps(marker))
-
-    def _new_name(self, number: int) -> str:
-        return f"{number:010d}-{uuid.uuid4().hex}"
-
-    def _folder(self, name: str) -> str:
-        return f"{self._data}/version={name}"
-
-
-class PartitionedTable(_VersionedTable):
+class PartitionedTable:
     """A table with a folder per value of ``column``, in which whole partitions are replaced.
 
     A version holds only the partitions that it wrote. Its marker says which version each of the
@@ -75,66 +39,69 @@ class PartitionedTable(_VersionedTable):
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, column: str):
-        super().__init__(spark, path, schema)
-        self._column = column
+        self._spark, self._schema, self._column = spark, StructType.fromDDL(schema), column
+        self._data, self._markers = f"{path}/data", f"{path}/versions"
+
+    def next_version(self) -> int:
+        """The lowest version above all that exist; 0 for a new table."""
+        for shelf in reversed(Folder(self._spark, self._markers).names()):
+            if numbers := self._shelf(int(shelf)).names():
+                return int(numbers[-1]) + 1
+        return 0
 
     def partitions(self) -> dict[str, str]:
         """The stored values of the partition column, as text, each with its version's name."""
-        return self._marker()
+        return self._marker()["partitions"]
 
-    def read(self) -> DataFrame:
-        """The stored rows. A condition on the partition column skips the other folders."""
-        folders = [
-            f"{self._folder(name)}/{self._column}={value}"
-            for value, name in self.partitions().items()
-        ]
+    def notes(self) -> dict[str, int]:
+        """What the writers have noted along with their changes."""
+        return self._marker()["notes"]
+
+    def read(self, values: Iterable | None = None) -> DataFrame:
+        """The stored rows, of all partitions or of some. No other folder is listed or opened."""
+        stored = self.partitions()
+        wanted = stored if values is None else sorted(stored.keys() & set(map(str, values)))
+        folders = [f"{self._folder(stored[value])}/{self._column}={value}" for value in wanted]
         if not folders:
             return empty_frame(self._spark, self._schema)
         reader = self._spark.read.schema(self._schema).option("basePath", self._data)
         return reader.parquet(*folders).select(*self._schema.names)
 
-    def replace(self, rows: DataFrame, values: Iterable = ()) -> None:
+    def replace(self, rows: DataFrame, values: Iterable = (), **notes: int) -> None:
         """Make ``rows`` the new content of their partitions, and of those named in ``values``.
 
         Rows are rebalanced, so a large partition is written by many tasks and a small one by one.
         """
-        number = self.next_version()
-        name = self._new_name(number)
+        number, before = self.next_version(), self._marker()
+        name = f"{number:010d}-{uuid.uuid4().hex}"
         balanced = rows.select(*self._schema.names).hint("rebalance", self._column)
         balanced.write.partitionBy(self._column).parquet(self._folder(name))
         replaced = set(map(str, values))
-        kept = {value: old for value, old in self.partitions().items() if value not in replaced}
+        kept = {value: old for value, old in before["partitions"].items() if value not in replaced}
         folders = Folder(self._spark, self._folder(name)).names()
         written = {folder.removeprefix(f"{self._column}="): name for folder in folders}
-        self._publish(number, kept | written)
-
-
-class _Part(NamedTuple):
-    """A folder of changes: its rows per cluster, and the clusters since merged into newer parts."""
-
-    name: str
-    rows: dict[int, int]
-    merged: tuple[int, ...] = ()
+        marker = {"partitions": kept | written, "notes": before["notes"] | notes}
+        self._shelf(number).publish(f"{number:010d}", json.dumps(marker))
 
-    def without(self, clusters: Collection[int]) -> _Part:
-        rows = {cluster: count for cluster, count in self.rows.items() if cluster not in clusters}
-        return _Part(self.name, rows, tuple(sorted({*self.merged, *self.rows} - rows.keys())))
+    def _marker(self) -> dict:
+        if (number := self.next_version() - 1) < 0:
+            return {"partitions": {}, "notes": {}}
+        return json.loads(self._shelf(number).read_text(f"{number:010d}"))
 
+    def _shelf(self, number: int) -> Folder:
+        return Folder(self._spark, f"{self._markers}/{number - number % _SHELF:010d}")
 
-class UpsertTable(_VersionedTable):
-    """A table in which rows are added, replaced and removed by key.
+    def _folder(self, name: str) -> str:
+        return f"{self._data}/version={name}"
 
-    A version holds only its changes, and a read keeps the newest row of every key. Writing a
-    version again does nothing, which makes a replayed stream batch harmless. Without a ``key``
-    rows are only added.
 
-    ``cluster`` is a whole number computed from key columns, which is folded into ``clusters``
-    values; a table keeps the count that it was created with. Files are sorted by cluster, which
-    lets :meth:`rows_for` skip what it does not need.
+class UpsertTable:
+    """A :class:`PartitionedTable` in which rows are added, replaced and removed by ``key``.
 
-    A cluster that lies in more than ``compact_after`` parts has its newest ones merged, and an
-    older part joins them only once they outweigh it. So a large part is rewritten only when the
-    cluster has doubled, and clusters that did not change are never rewritten.
+    A change rewrites the partitions that it touches and no others, and reading is a plain scan.
+    ``place`` is a whole number computed from key columns, such as a range of ids. It is folded into
+    ``partitions`` values: by default the setting :data:`PARTITIONS`, or else the number of shuffle
+    partitions. A table keeps the count that it was created with.
     """
 
     def __init__(
@@ -142,106 +109,65 @@ class UpsertTable(_VersionedTable):
         spark: SparkSession,
         path: str,
         schema: str,
-        key: Sequence[str] = (),
-        cluster: Column | None = None,
-        compact_after: int = 16,
-        clusters: int | None = None,
+        key: Sequence[str],
+        place: Column,
+        partitions: int | None = None,
     ):
-        super().__init__(spark, path, schema)
-        self._key, self._compact_after = list(key), compact_after
-        self._stored_schema = f"{schema}, _present boolean, _version bigint, _cluster int"
-        wanted = clusters or int(spark.conf.get(CLUSTERS, "1024"))
-        self._clusters = self._marker().get("clusters", wanted)
-        cluster = F.lit(0) if cluster is None else F.zeroifnull(cluster)
-        self._cluster = F.pmod(cluster, F.lit(self._clusters)).cast("int")
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were ``before`` a version."""
-        return self._current(self._changes(self._parts(before)))
-
-    def rows_for(self, wanted: DataFrame, *columns: str, before: int | None = None) -> DataFrame:
-        """The rows that equal a row of ``wanted`` in ``columns``, which must fix the cluster."""
-        parts = self._parts(before)
-        clusters = set(wanted.agg(F.collect_set(self._cluster)).first()[0] if parts else ())
-        parts = [part for part in parts if not clusters.isdisjoint(part.rows)]
-        if not parts:
+        self._spark, self._schema, self._key = spark, StructType.fromDDL(schema), key
+        self._table = PartitionedTable(spark, path, f"{schema}, part int", "part")
+        configured = spark.conf.get(PARTITIONS, spark.conf.get("spark.sql.shuffle.partitions"))
+        self._count = self._table.notes().get("partitions", partitions or int(configured))
+        self._part = F.pmod(F.zeroifnull(place), F.lit(self._count)).cast("int").alias("part")
+
+    def exists(self) -> bool:
+        """Whether anything was ever written."""
+        return self._table.next_version() > 0
+
+    def last_batch(self) -> int:
+        """The highest batch that has been stored, or -1."""
+        return self._table.notes().get("batch", -1)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._table.read().drop("part")
+
+    def rows_for(self, wanted: DataFrame, *columns: str) -> DataFrame:
+        """The rows that equal a row of ``wanted`` in ``columns``, which must fix the partition."""
+        if not self._table.partitions():
             return empty_frame(self._spark, self._schema)
-        nearby = self._changes(parts).where(_among(clusters))
-        return self._current(matching(nearby, wanted.select(*columns).distinct(), *columns))
+        nearby = self._table.read(self._parts_of(wanted)).drop("part")
+        return matching(nearby, wanted.select(*columns).distinct(), *columns)
 
     def upsert(
-        self, rows: DataFrame, version: int | None = None, remove: DataFrame | None = None
+        self, rows: DataFrame, batch: int | None = None, remove: DataFrame | None = None
     ) -> None:
-        """Remove the keys of ``remove``, then store ``rows``, which hold each key at most once."""
-        following = self.next_version()
-        version = following if version is None else version
-        if version < following:
+        """Store ``rows`` in place of all that have their keys or the keys of ``remove``.
+
+        Null keys equal each other. A numbered ``batch`` that is stored already is passed over,
+        which makes a stream's replay harmless.
+        """
+        if batch is not None and batch <= self.last_batch():
+            return
+        notes = {"partitions": self._count} | ({} if batch is None else {"batch": batch})
+        typed = [F.col(field.name).cast(field.dataType.simpleString()) for field in self._schema]
+        changes = rows.select(*typed, F.lit(True).alias("_stays"))
+        if not self._table.partitions():
+            self._table.replace(changes.select("*", self._part), **notes)
             return
-        changes = rows.select(*self._schema.names, F.lit(True).alias("_present"))
         if remove is not None:
-            gone = remove.select(*self._key, F.lit(False).alias("_present"))
-            changes = changes.unionByName(gone, allowMissingColumns=True)
-        stored = changes.select(
-            *[F.col(field.name).cast(field.dataType.simpleString()) for field in self._schema],
-            "_present",
-            F.lit(version).cast("bigint").alias("_version"),
-            self._cluster.alias("_cluster"),
-        )
-        parts = self._compact([*self._parts(), self._write(stored, version)], version)
-        listed = [(name, list(rows.items()), merged) for name, rows, merged in parts if rows]
-        self._publish(version, {"clusters": self._clusters, "parts": listed})
-
-    def _parts(self, before: int | None = None) -> list[_Part]:
-        """The parts that make up the table, oldest first."""
-        listed = self._marker(before).get("parts", ())
-        return [_Part(name, dict(rows), tuple(merged)) for name, rows, merged in listed]
-
-    def _write(self, changes: DataFrame, version: int) -> _Part:
-        name = self._new_name(version)
-        clustered = changes.hint("rebalance", "_cluster").sortWithinPartitions("_cluster")
-        sizes = write_table(clustered, self._folder(name)).groupBy("_cluster").count()
-        return _Part(name, dict(sizes.collect()))
-
-    def _compact(self, parts: list[_Part], version: int) -> list[_Part]:
-        taken, whole = {part.name: set() for part in parts}, set()
-        for cluster in parts[-1].rows:
-            older = [part for part in parts if cluster in part.rows]
-            if len(older) > self._compact_after:
-                newer = [older.pop(), older.pop()]
-                while older and older[-1].rows[cluster] <= sum(one.rows[cluster] for one in newer):
-                    newer.append(older.pop())
-                for part in newer:
-                    taken[part.name].add(cluster)
-                if not older:
-                    whole.add(cluster)
-        chosen = (part for part in parts if taken[part.name])
-        sources = [part.without(part.rows.keys() - taken[part.name]) for part in chosen]
-        if not sources:
-            return parts
-        # A removal must be remembered for as long as an older part may hold its key.
-        needed = self._newest(self._changes(sources)).where(F.col("_present") | ~_among(whole))
-        return [*(part.without(taken[part.name]) for part in parts), self._write(needed, version)]
-
-    def _changes(self, parts: list[_Part]) -> DataFrame:
-        alike: dict[tuple[int, ...], list[str]] = {}
-        for part in parts:
-            alike.setdefault(part.merged, []).append(self._folder(part.name))
-        reader = self._spark.read.schema(self._stored_schema)
-        scans = [reader.parquet(*paths).where(~_among(merged)) for merged, paths in alike.items()]
-        return reduce(DataFrame.union, scans or [empty_frame(self._spark, self._stored_schema)])
-
-    def _newest(self, changes: DataFrame) -> DataFrame:
-        if not self._key:
-            return changes
-        # A key has at most two rows per part, so this window is always small.
-        newest = Window.partitionBy(*self._key).orderBy(F.desc("_version"), F.desc("_present"))
-        aged = changes.withColumn("_age", F.row_number().over(newest))
-        return aged.where("_age = 1").drop("_age")
-
-    def _current(self, changes: DataFrame) -> DataFrame:
-        return self._newest(changes).where("_present").select(*self._schema.names)
-
-
-def _among(clusters: Collection[int]) -> Column:
-    listed = ", ".join(map(str, sorted(clusters)))
-    return F.expr(f"_cluster IN ({listed})") if clusters else F.lit(False)
+            changes = changes.unionByName(remove.select(*self._key), allowMissingColumns=True)
+        with scratch_folder(self._spark, "changes") as scratch:
+            changes = materialize(changes, scratch)
+            if (touched := self._parts_of(changes)) or batch is not None:
+                keys = changes.select(*self._key).toDF(*[f"_{name}" for name in self._key])
+                same = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in self._key]
+                kept = self._table.read(touched).join(keys, same, "left_anti")
+                added = changes.where("_stays").select(*self._schema.names, self._part)
+                self._table.replace(kept.unionByName(added), touched, **notes)
+
+    def remove(self, keys: DataFrame) -> None:
+        """Remove the rows that have these keys."""
+        self.upsert(empty_frame(self._spark, self._schema), remove=keys)
+
+    def _parts_of(self, rows: DataFrame) -> list[int]:
+        return [part for (part,) in rows.select(self._part).distinct().collect()]

@@ -1,8 +1,7 @@
-"""Noticing workbooks that are new, empty or saved again, which Spark's file stream passes over."""
+"""Noticing workbooks that are empty, saved again or gone, which Spark's file stream passes over."""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -10,14 +9,14 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulbook.operators.joins import unmatched
 from haulbook.operators.rows import stack
-from haulbook.session import materialize, task_count, write_table
-from haulbook.sources.files import is_report_file, is_tracker_file, with_contents
+from haulbook.session import materialize, task_count
+from haulbook.sources.files import FILE_KEY, is_report_file, is_tracker_file, with_contents
 from haulbook.sources.storage import Folder, scratch_folder, task_file_system
 from haulbook.sources.stored import UpsertTable
 
-_SAVE = ("path", "modificado_em", "size")
+_SEEN = "path string, pasta string, nome string, modificado_em timestamp_ntz, size bigint"
+_DELIVERY = f"{_SEEN}, conteudo binary, poll bigint"
 _ENTRY_DDL = (
     "path string, pasta string, nome string, modificado_em timestamp, size bigint,"
     " is_folder boolean"
@@ -29,30 +28,55 @@ _ENTRY = pa.schema(
 
 
 class FolderWatcher:
-    """Turns the saves of reports and trackers, at any depth under ``root``, into deliveries.
+    """Turns what happens to reports and trackers, at any depth under ``root``, into deliveries.
 
-    A delivery is a Parquet table of files under :attr:`inbox`, from which a stream can be fed. The
-    inbox and the list of the saves that were delivered are kept under ``state``.
+    Each poll compares a listing with the last one, both ways. A file that is new or has another
+    time or size is delivered with its bytes. A file that is gone, alone or with its folder, is
+    delivered without any. The deliveries and the last listing are kept under ``state``, so what
+    happens while nothing is watching shows at the next poll.
+
+    A missing ``root`` is an error, so that a drive that is not mounted removes nothing.
     """
 
     def __init__(self, spark: SparkSession, root: str, state: str):
-        self._spark, self._root = spark, Folder(spark, root).uri
-        self.inbox = f"{state}/inbox"
-        schema = "path string, modificado_em timestamp_ntz, size bigint"
-        self._seen = UpsertTable(spark, f"{state}/seen", schema, ["path"], F.hash("path"))
+        self._spark, self._root, self._inbox = spark, Folder(spark, root).uri, f"{state}/inbox"
+        self._seen = UpsertTable(spark, f"{state}/seen", _SEEN, FILE_KEY, F.hash("pasta"))
 
     def poll(self) -> None:
-        """Deliver every file whose time or size has changed. Tasks do the listing and the reading.
-
-        A save is noted as seen only after its delivery, so a stop can repeat it but not lose it.
-        """
-        Folder(self._spark, self.inbox).create()
+        """Deliver all differences since the last poll. Tasks do the listing and the reading."""
+        Folder(self._spark, self._inbox).create()
+        number = self._note_deliveries()
         with scratch_folder(self._spark, "listing") as scratch:
             listed = self._listing(scratch).where(is_report_file() | is_tracker_file())
-            changed = materialize(unmatched(listed, self._seen.read(), *_SAVE), scratch)
-            if not changed.isEmpty():
-                saves = with_contents(changed, self._root, skip_missing=True)
-                self._seen.upsert(write_table(saves, f"{self.inbox}/{uuid.uuid4().hex}"))
+            changes = materialize(_differences(self._seen.read(), listed), scratch)
+            if not changes.isEmpty():
+                saves = with_contents(changes.dropna(subset="size"), self._root, skip_missing=True)
+                delivery = stack(saves, changes.where(F.isnull("size")))
+                numbered = delivery.withColumn("poll", F.lit(number).cast("bigint"))
+                numbered.write.parquet(self._delivery(number))
+        self._note_deliveries()
+
+    def feed(self, files_per_batch: int | None = None) -> DataFrame:
+        """The deliveries as a stream of files, each with the number of the ``poll`` that saw it."""
+        reader = self._spark.readStream.schema(_DELIVERY).option("recursiveFileLookup", True)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        return reader.parquet(self._inbox).drop("path", "size")
+
+    def _note_deliveries(self) -> int:
+        """Bring the last listing up to what was delivered, and return the next delivery's number.
+
+        The listing is made from the deliveries themselves, so no stop can make the two disagree.
+        """
+        number = self._seen.last_batch() + 1
+        while Folder(self._spark, self._delivery(number)).exists():
+            delivered = self._spark.read.schema(_SEEN).parquet(self._delivery(number))
+            self._seen.upsert(delivered.dropna(subset="size"), number, remove=delivered)
+            number += 1
+        return number
+
+    def _delivery(self, number: int) -> str:
+        return f"{self._inbox}/{number:010d}"
 
     def _listing(self, scratch: str) -> DataFrame:
         """All files, found level by level so that the folders of a level are listed in parallel."""
@@ -76,6 +100,13 @@ class FolderWatcher:
         return files.withColumn("modificado_em", F.col("modificado_em").cast("timestamp_ntz"))
 
 
+def _differences(before: DataFrame, now: DataFrame) -> DataFrame:
+    """The files that differ between two listings, as they are now; a removed one has no size."""
+    names, save = ["path", *FILE_KEY], F.struct("modificado_em", "size")
+    both = now.join(before.select(*names, save.alias("before")), names, "full")
+    return both.where(~F.col("before").eqNullSafe(save)).drop("before")
+
+
 def _describe(entry: fs.FileInfo, top: str) -> dict:
     return {
         "path": entry.path.removeprefix(top).lstrip("/"),

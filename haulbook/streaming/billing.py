@@ -13,7 +13,7 @@ from haulbook.plans import report
 from haulbook.session import materialize
 from haulbook.sources.stored import UpsertTable
 from haulbook.sources.tables import Tables
-from haulbook.streaming.job import IDS_PER_CLUSTER, StreamJob
+from haulbook.streaming.job import IDS_PER_RANGE, StreamJob
 
 
 class LiveReport(StreamJob):
@@ -28,16 +28,14 @@ class LiveReport(StreamJob):
     ):
         super().__init__(spark, root)
         self._tables, self._request = tables, request
-        self._rows = UpsertTable(
-            spark, f"{root}/rows", report.SOURCE_SCHEMA, cluster=F.unix_date("dt_processo")
-        )
+        key, day = report.SOURCE_COLUMNS, F.unix_date("dt_processo")
+        self._rows = UpsertTable(spark, f"{root}/rows", report.SOURCE_SCHEMA, key, day)
 
     def store(self, batch: DataFrame, number: int, scratch: str) -> None:
         tables, request = self._tables.replacing(processo=batch), self._request
         selected = report.select_shipments(tables, request.customer, request.period, scratch)
-        days = selected.select(F.col("day").alias("dt_processo"))
         rows = report.candidate_rows(tables, selected, scratch).select(*report.SOURCE_COLUMNS)
-        self._rows.upsert(rows.subtract(self._rows.rows_for(days, "dt_processo")), number)
+        self._rows.upsert(rows.distinct(), number)
 
     def read(self) -> DataFrame:
         return report.present(report.with_note_fields(self._rows.read()))
@@ -59,7 +57,7 @@ class DailyBilling(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._days = UpsertTable(spark, f"{root}/days", self._SCHEMA, self._KEY)
+        self._days = UpsertTable(spark, f"{root}/days", self._SCHEMA, self._KEY, F.year("day"))
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return (
@@ -82,29 +80,28 @@ class DailyBilling(StreamJob):
 
 
 class ChargeTotals(StreamJob):
-    """Each shipment's charge totals, fed with charge lines (``processo_comp_valor_c``)."""
+    """Each shipment's charge totals, fed with charge lines (``processo_comp_valor_c``).
+
+    Spark's aggregation state holds the totals, and each batch upserts the shipments it changed.
+    """
 
+    output_mode = "update"
     _AMOUNTS = (*CHARGE_COLUMNS, "unreported")
     _SCHEMA = "processo_id bigint, lines bigint, " + ", ".join(f"{n} {TOTAL}" for n in _AMOUNTS)
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        near = F.floor(F.col("processo_id") / IDS_PER_CLUSTER)
+        near = F.floor(F.col("processo_id") / IDS_PER_RANGE)
         self._totals = UpsertTable(spark, f"{root}/totals", self._SCHEMA, ["processo_id"], near)
 
-    def store(self, batch: DataFrame, number: int, scratch: str) -> None:
+    def prepare(self, feed: DataFrame) -> DataFrame:
         code = F.col("comp_valor_id")
         unreported = F.when(code.isNull() | ~code.isin(*CHARGE_CODES), F.col("vl_comp"))
-        sums = *charge_sums(), total(unreported).alias("unreported")
-        totals = (
-            batch.dropna(subset="processo_id")
-            .groupBy("processo_id")
-            .agg(F.count("*").alias("lines"), *sums)
-            .unionByName(self._totals.rows_for(batch, "processo_id"))
-            .groupBy("processo_id")
-            .agg(*[F.sum(name).alias(name) for name in ("lines", *self._AMOUNTS)])
-        )
-        self._totals.upsert(totals, number)
+        sums = F.count("*").alias("lines"), *charge_sums(), total(unreported).alias("unreported")
+        return feed.dropna(subset="processo_id").groupBy("processo_id").agg(*sums)
+
+    def store(self, batch: DataFrame, number: int, scratch: str) -> None:
+        self._totals.upsert(materialize(batch, scratch), number)
 
     def read(self) -> DataFrame:
         return self._totals.read()

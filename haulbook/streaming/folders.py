@@ -1,15 +1,22 @@
-"""The workbook audit, kept current while files land in the billing folders."""
+"""The workbook audit, kept equal to the billing folders and the rules as they are now.
+
+These jobs are fed with files (``pasta_arquivo``). A file whose ``conteudo`` is null has been
+removed, so a renamed file is one removal and one save.
+"""
 
 from __future__ import annotations
 
+from abc import abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from haulbook.conventions import AUDIT_HEADER
+from haulbook.conventions import AUDIT_HEADER, AUDIT_REQUIRED_HEADER
 from haulbook.operators.joins import lookup, unmatched
 from haulbook.operators.reconcile import SystemNames
 from haulbook.operators.rows import stack
-from haulbook.operators.rules import classify
+from haulbook.operators.rules import RULE_USED, classify, judged_by_other_rules
 from haulbook.plans import sheets
 from haulbook.plans.audit_record import AuditRecord, publish_record
 from haulbook.plans.folder_audit import FolderAudit
@@ -19,106 +26,171 @@ from haulbook.sources.files import (
     is_report_file,
     is_tracker_file,
     latest_saves,
-    tracker_files,
+    tracker_names,
 )
+from haulbook.sources.storage import scratch_folder
 from haulbook.sources.stored import UpsertTable
 from haulbook.sources.tables import SCHEMAS
+from haulbook.sources.watcher import FolderWatcher
 from haulbook.sources.workbooks import is_data_row
 from haulbook.streaming.job import StreamJob
 
 
-class LiveFolderAudit(StreamJob):
-    """Audits report workbooks as they arrive, fed with files (``pasta_arquivo``).
+class FolderJob(StreamJob):
+    """An audit that can watch real folders, and that applies changed rules whenever it starts."""
+
+    def __init__(
+        self, spark: SparkSession, root: str, rules: DataFrame, names: SystemNames = SystemNames()
+    ):
+        super().__init__(spark, root)
+        self._rules, self._names = rules, names
+
+    def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
+        self.follow_rules()
+        return super().start(feed, every)
+
+    def watch(self, folder: str, files_per_batch: int | None = None) -> bool:
+        """Catch up with the rules and with all files under ``folder``; says if anything changed.
+
+        Call it as often as wanted, also after a stop of any length.
+        """
+        relabelled = self.follow_rules()
+        watcher = FolderWatcher(self.spark, folder, f"{self.root}/watcher")
+        watcher.poll()
+        stream = super().start(watcher.feed(files_per_batch))
+        stream.awaitTermination()
+        return relabelled or any(batch.numInputRows for batch in stream.recentProgress)
+
+    def follow_rules(self) -> bool:
+        """Revise what was judged under other rules than the job's; says if there was any."""
+        self._check_checkpoint()
+        with scratch_folder(self.spark, "rules") as scratch:
+            return self._relabel(scratch)
+
+    def prepare(self, feed: DataFrame) -> DataFrame:
+        return feed.where(is_report_file() | is_tracker_file())
+
+    def _table(self, name: str, schema: str, *key: str) -> UpsertTable:
+        return UpsertTable(self.spark, f"{self.root}/{name}", schema, key, F.hash("pasta"))
 
-    A report is unpacked once, and its rows are stored with what the plate check needs. When a
-    folder gets a tracker file that comes first by name, only that folder's stored rows are checked
-    again. A file that arrives again in a later batch replaces its earlier self. Refused files go
-    to the table ``quarantine``.
+    @abstractmethod
+    def _relabel(self, scratch: str) -> bool:
+        """Do the work of :meth:`follow_rules`."""
+
+
+class LiveFolderAudit(FolderJob):
+    """Keeps a table of the audit's verdict on every row of every report.
+
+    A report is unpacked once, and its rows are stored with what the rules and the plate check need.
+    When another tracker file comes first in a folder, only that folder's stored rows are checked
+    again, and when a rule changes, only its rows are labelled again. A file that arrives again in a
+    later batch replaces its earlier self. Refused files go to the table ``quarantine``.
     """
 
-    _UNCHECKED = (*FILE_KEY, "linha", "operacao", "apontamento", "trip_key", "plate")
     _SCHEMA = (
-        "pasta string, nome string, linha bigint, operacao string, apontamento string,"
-        " trip_key string, plate string, validar_placa string"
+        "pasta string, nome string, linha bigint, "
+        + "".join(f"{name} string, " for name in (*AUDIT_REQUIRED_HEADER, *AUDIT_HEADER))
+        + f"trip_key string, plate string, rule_used {RULE_USED}"
     )
 
     def __init__(
         self, spark: SparkSession, root: str, rules: DataFrame, names: SystemNames = SystemNames()
     ):
-        super().__init__(spark, root)
-        self._rules, self._names = rules, names
-
-        def table(name: str, schema: str, *key: str) -> UpsertTable:
-            return UpsertTable(spark, f"{root}/{name}", schema, key, F.hash("pasta"))
-
-        self._trackers = table("trackers", SCHEMAS["pasta_arquivo"], "pasta")
-        self._rows = table("rows", self._SCHEMA, *FILE_KEY, "linha")
-        self.quarantine = table("quarantine", sheets.QUARANTINE_SCHEMA, *FILE_KEY)
+        super().__init__(spark, root, rules, names)
+        self._trackers = self._table("trackers", SCHEMAS["pasta_arquivo"], *FILE_KEY)
+        self._rows = self._table("rows", self._SCHEMA, *FILE_KEY, "linha")
+        self.quarantine = self._table("quarantine", sheets.QUARANTINE_SCHEMA, *FILE_KEY)
 
     def store(self, batch: DataFrame, number: int, scratch: str) -> None:
         batch = materialize(latest_saves(batch), scratch)
+        saved, reports = batch.dropna(subset="conteudo"), batch.where(is_report_file())
         trackers, retracked = self._update_trackers(batch, number, scratch)
-        read = materialize(sheets.report_sheets(batch), scratch)
-        reports = read.where(~is_data_row())
-        sheets.update_quarantine(self.quarantine, read, batch, number)
+        read = materialize(sheets.report_sheets(saved), scratch)
+        sheets.update_quarantine(self.quarantine, read, saved, reports, number)
 
         accepted = read.where(is_data_row() & sheets.refusal().isNull())
-        arrived = classify(sheets.with_audit_fields(accepted), self._rules)
+        arrived = classify(sheets.with_audit_fields(accepted), self._rules, trace=True)
         outdated = unmatched(self._rows.rows_for(retracked, "pasta"), reports, *FILE_KEY)
-        unchecked = arrived.select(*self._UNCHECKED).union(outdated.select(*self._UNCHECKED))
+        outdated = outdated.drop("validar_placa")
+        unchecked = arrived.select(*outdated.columns).union(outdated)
         checked = sheets.check_folder_plates(unchecked, trackers, self._names)
         self._rows.upsert(checked, number, remove=self._rows.rows_for(reports, *FILE_KEY))
 
     def read(self) -> DataFrame:
         return self._rows.read().select(*FILE_KEY, "linha", *AUDIT_HEADER)
 
+    def _relabel(self, scratch: str) -> bool:
+        if not self._rows.exists():
+            return False
+        outdated = materialize(judged_by_other_rules(self._rows.read(), self._rules), scratch)
+        if outdated.isEmpty():
+            return False
+        self._rows.upsert(classify(outdated, self._rules, trace=True))
+        return True
+
     def _update_trackers(
         self, batch: DataFrame, number: int, scratch: str
     ) -> tuple[DataFrame, DataFrame]:
-        """The tracker sheet rows of the batch's folders, and the folders whose tracker is new."""
-        known = self._trackers.rows_for(batch, "pasta", before=number)
-        earlier = known.select("pasta", F.col("nome").alias("earlier"))
-        beaten = F.col("earlier") < F.col("nome")
-        unbeaten = lookup(tracker_files(batch), earlier, "pasta", "left_anti", where=beaten)
-        new = materialize(unbeaten, scratch)
-        self._trackers.upsert(new, number)
-        current = unmatched(known, new, "pasta").unionByName(new)
-        return materialize(sheets.tracker_sheets(current), scratch), new
-
-
-class LiveWorkbooks(StreamJob):
-    """Keeps the audited workbooks current while reports and trackers are saved again.
-
-    It is fed with saves (``pasta_arquivo``) in any order. A file's current save is its latest, and
-    an optional column ``precedence`` settles equal times. A batch hands the current saves of its
-    folders to :attr:`audit`, which audits a report again only if it or its tracker has changed. A
-    refused save is quarantined, and no earlier save stands in for it.
+        """The tracker sheet rows of the batch's folders, and the folders whose tracker changed."""
+        changed = batch.where(is_tracker_file())
+        self._trackers.upsert(changed.dropna(subset="conteudo"), number, remove=changed)
+        current = self._trackers.rows_for(batch, "pasta")
+        firsts = tracker_names(current).withColumnRenamed("nome", "first")
+        outranked = F.col("first") < F.col("nome")
+        retracked = lookup(changed.select(*FILE_KEY), firsts, "pasta", "left_anti", where=outranked)
+        return materialize(sheets.tracker_sheets(current), scratch), retracked
+
+
+class LiveWorkbooks(FolderJob):
+    """Keeps the audited workbooks current while files are saved again, renamed and removed.
+
+    Saves and removals may come in any order: the latest counts, and an optional column
+    ``precedence`` settles equal times. A batch hands the current saves of its folders to
+    :attr:`audit`, which audits a report again only if it, its tracker or its rules have changed. A
+    refused save is quarantined, and no earlier save stands in for it. A removed report is withdrawn
+    with its summary and its refusal.
     """
 
     def __init__(
         self, spark: SparkSession, root: str, rules: DataFrame, names: SystemNames = SystemNames()
     ):
-        super().__init__(spark, root)
-        schema = f"{SCHEMAS['pasta_arquivo']}, precedence bigint"
-        self.saves = UpsertTable(spark, f"{root}/saves", schema, FILE_KEY, F.hash("pasta"))
+        super().__init__(spark, root, rules, names)
+        schema = f"{SCHEMAS['pasta_arquivo']}, precedence bigint, poll bigint"
+        self.saves = self._table("saves", schema, *FILE_KEY)
         self.audit = FolderAudit(spark, root, rules, names)
 
-    def prepare(self, feed: DataFrame) -> DataFrame:
-        return feed.where(is_report_file() | is_tracker_file())
-
     def store(self, batch: DataFrame, number: int, scratch: str) -> None:
         known = self.saves.rows_for(batch, *FILE_KEY)
         self.saves.upsert(latest_saves(stack(known, batch), "precedence"), number)
-        current = materialize(self.saves.rows_for(batch, "pasta").drop("precedence"), scratch)
-        for _ in self.audit.steps(current, resume=True, scratch=scratch):
-            pass
+        self._audit_folders(batch, scratch)
 
     def publish(self) -> AuditRecord:
         """Export the manifest of current workbooks, the superseded ones and the refusals."""
-        return publish_record(self.audit, self.saves.read())
+        return publish_record(self.audit, self.saves.read().dropna(subset="conteudo"))
 
     def read(self) -> DataFrame:
         """Each report file's current save and outcome, with what its published workbook holds."""
+        return self.describe("labelled", "plates_ok")
+
+    def describe(self, *counts: str) -> DataFrame:
+        """Like :meth:`read`, with the chosen counts of :meth:`FolderAudit.describe_outputs`."""
         reports = self.audit.finished.read()
         reports = reports.select(*FILE_KEY, "modificado_em", "outcome", "tracker_nome")
-        return lookup(reports, self.audit.describe_outputs().drop("header"), FILE_KEY).fillna(0)
+        published = self.audit.describe_outputs(counts).drop("header")
+        return lookup(reports, published, FILE_KEY).fillna(0)
+
+    def _relabel(self, scratch: str) -> bool:
+        if not self.audit.finished.exists():
+            return False
+        outdated = materialize(self.audit.outdated(), scratch)
+        if outdated.isEmpty():
+            return False
+        self._audit_folders(outdated, scratch)
+        return True
+
+    def _audit_folders(self, folders: DataFrame, scratch: str) -> None:
+        saves = self.saves.rows_for(folders, "pasta").drop("precedence", "poll")
+        saves = materialize(saves, scratch)
+        self.audit.withdraw(saves.where(F.isnull("conteudo")))
+        for _ in self.audit.steps(saves.dropna(subset="conteudo"), resume=True, scratch=scratch):
+            pass

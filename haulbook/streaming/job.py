@@ -12,7 +12,7 @@ from haulbook.sources.storage import Folder, scratch_folder
 from haulbook.sources.tables import SCHEMAS
 
 # Shipment ids and trip numbers rise with time, so a batch falls into few ranges of this size.
-IDS_PER_CLUSTER = 1_000_000
+IDS_PER_RANGE = 1_000_000
 
 
 class CheckpointError(RuntimeError):
@@ -33,10 +33,10 @@ class StreamJob(ABC):
     """A stream whose result lives in tables under ``root``, next to its checkpoint.
 
     Billing data may come any time late, so there is no watermark and nothing is ever dropped.
-    State that grows with the data is therefore kept in the result tables instead of in executors,
-    and a batch reads back only the keys that it touches. Each batch writes the table versions that
-    bear its number, so a batch that is replayed after a failure changes nothing twice. Those
-    numbers mean something under one checkpoint only, so the job refuses to go on under another.
+    Running totals are held in Spark's own state store. A job that revises earlier rows reads back
+    just the partitions that its batch touches. Each table notes the number of its last batch along
+    with the rows, so a batch that is replayed after a failure changes nothing twice. Those numbers
+    mean something under one checkpoint only, so the job refuses to go on under another.
     """
 
     output_mode = "append"
@@ -69,7 +69,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def store(self, batch: DataFrame, number: int, scratch: str) -> None:
-        """Write version ``number`` of the job's tables. ``scratch`` lasts as long as the call."""
+        """Write batch ``number`` to the job's tables. ``scratch`` lasts as long as the call."""
 
     @abstractmethod
     def read(self) -> DataFrame:

@@ -16,49 +16,51 @@ from haulbook.plans.lookups import with_trip_key
 from haulbook.session import materialize
 from haulbook.sources.stored import UpsertTable
 from haulbook.sources.tables import SCHEMAS, Tables
-from haulbook.streaming.job import IDS_PER_CLUSTER, StreamJob
+from haulbook.streaming.job import IDS_PER_RANGE, StreamJob
 
 
 class TripPlates(StreamJob):
     """Each trip's first and latest plate by position in the export, fed with ``grid_viagem``.
 
-    Rows whose id is no trip number are kept in the table ``without_trip``.
+    Spark's aggregation state holds the plates, and each batch upserts the trips that it changed.
+    Rows whose id is no trip number each form a group of their own, and are kept in the table
+    ``without_trip``.
     """
 
+    output_mode = "update"
     _SCHEMA = (
         "trip_key string, first_linha bigint, first_plate string, last_linha bigint,"
         " last_plate string, row_count bigint"
     )
+    _EXPORTED = ("linha", "id", "placa", "dt_registro")
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self._trips = UpsertTable(spark, f"{root}/trips", self._SCHEMA, ["trip_key"], _near_trips())
-        self.without_trip = UpsertTable(spark, f"{root}/without_trip", SCHEMAS["grid_viagem"])
+        near = F.floor(F.col("linha") / IDS_PER_RANGE)
+        self.without_trip = UpsertTable(
+            spark, f"{root}/without_trip", SCHEMAS["grid_viagem"], self._EXPORTED, near
+        )
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        return with_tracker_keys(feed)
-
-    def store(self, batch: DataFrame, number: int, scratch: str) -> None:
-        batch = materialize(batch, scratch)
-        self.without_trip.upsert(batch.where(F.isnull("trip_key")), number)
-        added = batch.dropna(subset="trip_key").select(
-            "trip_key",
-            *[F.col("linha").alias(name) for name in ("first_linha", "last_linha")],
-            *[F.col("tracker_plate").alias(name) for name in ("first_plate", "last_plate")],
-            F.lit(1).alias("row_count"),
-        )
-        trips = (
-            added.unionByName(self._trips.rows_for(added, "trip_key"))
-            .groupBy("trip_key")
+        stray = F.when(F.isnull("trip_key"), F.struct(*self._EXPORTED)).alias("stray")
+        return (
+            with_tracker_keys(feed)
+            .groupBy("trip_key", stray)
             .agg(
-                F.min("first_linha").alias("first_linha"),
-                F.min_by("first_plate", "first_linha").alias("first_plate"),
-                F.max("last_linha").alias("last_linha"),
-                F.max_by("last_plate", "last_linha").alias("last_plate"),
-                F.sum("row_count").alias("row_count"),
+                F.min("linha").alias("first_linha"),
+                F.min_by("tracker_plate", "linha").alias("first_plate"),
+                F.max("linha").alias("last_linha"),
+                F.max_by("tracker_plate", "linha").alias("last_plate"),
+                F.count("*").alias("row_count"),
             )
         )
-        self._trips.upsert(trips, number)
+
+    def store(self, batch: DataFrame, number: int, scratch: str) -> None:
+        batch = materialize(batch, scratch)
+        strays = batch.dropna(subset="stray").select("stray.*", "row_count")
+        self.without_trip.upsert(repeat_rows(strays, "row_count"), number)
+        self._trips.upsert(batch.dropna(subset="trip_key"), number)
 
     def read(self) -> DataFrame:
         return self._trips.read()
@@ -96,11 +98,10 @@ class LivePlateCheck(StreamJob):
 
     def store(self, batch: DataFrame, number: int, scratch: str) -> None:
         batch = materialize(batch, scratch)
-        known = self._trips.rows_for(batch, "trip_key", before=number)
+        known = self._trips.rows_for(batch, "trip_key")
         seen = batch.dropna(subset="linha").select(*known.columns, F.lit(True).alias("changed"))
         trips = materialize(first_per_key(stack(seen, known), ["trip_key"], "linha"), scratch)
         changed = trips.where("changed")
-        self._trips.upsert(changed, number)
 
         shipments = batch.dropna(subset="processo_id").select("processo_id", "trip_key")
         legs = children_of(shipments, self._tables.legs, "processo_id")
@@ -111,8 +112,10 @@ class LivePlateCheck(StreamJob):
             .agg(F.count("*").alias("legs"))
         )
         outdated = self._verdicts.rows_for(changed, "trip_key").select(*arrived.columns)
-        verdicts = check_plates(arrived.union(outdated), trips, spread_by="processo_id")
-        self._verdicts.upsert(verdicts, number)
+        unchecked = arrived.union(outdated).distinct()
+        self._verdicts.upsert(check_plates(unchecked, trips, spread_by="processo_id"), number)
+        # The trips come last, so that a replayed batch still sees which of them it changes.
+        self._trips.upsert(changed, number)
 
     def read(self) -> DataFrame:
         return repeat_rows(self._verdicts.read(), "legs").select(
@@ -166,4 +169,4 @@ class WorkSpells(StreamJob):
 
 
 def _near_trips() -> Column:
-    return F.floor(F.col("trip_key").try_cast("bigint") / IDS_PER_CLUSTER)
+    return F.floor(F.col("trip_key").try_cast("bigint") / IDS_PER_RANGE)
