@@ -37,7 +37,8 @@ def find_contamination(
 
     A null text has no words. Rows with null or repeated keys are judged one by one. Items that
     share a key are listed once, and one with a null key hits words without being listed. An empty
-    benchmark hits nothing. Other columns of either table are ignored.
+    benchmark hits nothing, and an empty table of documents gives no rows. Texts of any length are
+    indexed whole. Other columns of either table are ignored.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
@@ -46,8 +47,7 @@ def find_contamination(
         phrases = windows.select("terms").distinct()
         numbered = phrases.withColumn("phrase", F.monotonically_increasing_id())
         phrases = materialize(numbered, scratch)
-        terms = phrases.select(F.explode("terms").alias("term"))
-        index = PositionalIndex.build(documents, f"{scratch}/index", terms, key=key, text=text)
+        index = PositionalIndex.build(documents, f"{scratch}/index", key=key, text=text)
         matches = index.search(phrases, slop, scratch)
 
         owners = lookup(windows, phrases, "terms", "inner").select("phrase", "item")

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haulbook.llm.expressions import lower_ascii
+from haulbook.operators.combinations import pair_up
 from haulbook.operators.joins import broadcast_if_small, lookup
 from haulbook.session import materialize, write_table
 from haulbook.sources.storage import scratch_folder
@@ -33,27 +34,23 @@ def words_of(text: str) -> Column:
 class PositionalIndex:
     """Postings of ``term``, ``document`` and ``position``; closing ones also hold the row's ``id``.
 
-    ``document`` numbers the indexed rows, so rows with null or repeated ids stay apart. To open a
-    stored index again, pass its Parquet table.
+    ``document`` numbers the indexed rows, so rows with null or repeated ids stay apart. The small
+    ``summary`` beside the postings has the ``count`` of each term, and the closing postings again.
     """
 
     postings: DataFrame
+    summary: DataFrame
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> PositionalIndex:
+        """The index that was built at ``path``."""
+        return cls(spark.read.parquet(f"{path}/postings"), spark.read.parquet(f"{path}/summary"))
 
     @classmethod
     def build(
-        cls,
-        rows: DataFrame,
-        path: str,
-        terms: DataFrame | None = None,
-        *,
-        key: str = "doc_id",
-        text: str = "text",
+        cls, rows: DataFrame, path: str, *, key: str = "doc_id", text: str = "text"
     ) -> PositionalIndex:
-        """Index whole texts, with A to Z in lower case, into a new table at ``path``.
-
-        Where the phrases are known beforehand, their ``terms`` (a column ``term``) spare the room
-        that all other words would take. That is done only if the list is small enough to broadcast.
-        """
+        """Index every word of whole texts, with A to Z in lower case, in a new folder ``path``."""
         numbered = rows.select(
             F.col(key).alias("id"),
             F.monotonically_increasing_id().alias("document"),
@@ -67,17 +64,14 @@ class PositionalIndex:
             "position",
             F.when(F.col("word") == END, F.col("id")).alias("id"),
         )
-        with scratch_folder(rows.sparkSession, "terms") as scratch:
-            if terms is not None:
-                closing = rows.sparkSession.range(1).select(F.lit(END).alias("term"))
-                wanted = materialize(terms.select("term").union(closing).distinct(), scratch)
-                if (small := broadcast_if_small(wanted)) is not wanted:
-                    postings = postings.join(small, postings.term.eqNullSafe(small.term), "semi")
-            return cls(write_table(postings, path))
+        postings = write_table(postings, f"{path}/postings")
+        of_end = [F.when(F.col("term") == END, F.col(n)).alias(n) for n in ("document", "position")]
+        summary = postings.groupBy("term", *of_end, "id").count()
+        return cls(postings, write_table(summary, f"{path}/summary"))
 
     def documents(self) -> DataFrame:
         """Every indexed row's ``document``, ``id`` and ``n_words``."""
-        ends = self.postings.where(F.col("term") == END)
+        ends = self.summary.where(F.col("term") == END)
         return ends.select("document", "id", F.col("position").cast("long").alias("n_words"))
 
     def search(self, phrases: DataFrame, slop: int = 0, folder: str | None = None) -> DataFrame:
@@ -95,7 +89,7 @@ class PositionalIndex:
             raise ValueError("slop must not be negative")
         with scratch_folder(phrases.sparkSession, "search") as scratch:
             slots = materialize(self._rarest_first(phrases), scratch)
-            starts = materialize(self._starts(slots, slop), scratch)
+            starts = materialize(self._starts(slots, slop, scratch), scratch)
             needs = lookup(starts, slots, "phrase", "inner")
             needs = materialize(_places(needs, F.col("start") + F.col("offset"), slop), scratch)
             places = materialize(needs.select("document", "position").distinct(), scratch)
@@ -120,26 +114,28 @@ class PositionalIndex:
         slots = phrases.select(
             "phrase", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term")
         )
-        counted = lookup(slots, self.postings.groupBy("term").count(), "term")
+        counts = self.summary.where(F.col("term") != END).select("term", "count")
+        counted = lookup(slots, counts, "term")
         by_rarity = Window.partitionBy("phrase").orderBy(F.asc_nulls_first("count"), "offset")
         return counted.withColumn("turn", F.row_number().over(by_rarity)).drop("count")
 
-    def _starts(self, slots: DataFrame, slop: int) -> DataFrame:
-        """Where each phrase could start, judging by its two rarest terms."""
-        postings = self.postings.drop("id")
+    def _starts(self, slots: DataFrame, slop: int, folder: str) -> DataFrame:
+        """Where each phrase could start, judging by its two rarest terms' lists, read in one scan."""
         rarest = slots.where(F.col("turn") == 1).select("phrase", "term", "offset")
         second = slots.where(F.col("turn") == F.least(F.lit(2), "length")).select(
             "phrase", F.col("term").alias("second"), F.col("offset").alias("second_offset")
         )
-        proposed = postings.join(broadcast_if_small(rarest.join(second, "phrase")), "term").select(
+        leading = slots.where(F.col("turn") <= 2).groupBy("term").agg(F.min("turn").alias("turn"))
+        leading = broadcast_if_small(materialize(leading, folder))
+        lists = materialize(self.postings.drop("id").join(leading, "term"), folder)
+        listed, of_rarest = lists.drop("turn"), lists.where(F.col("turn") == 1).drop("turn")
+        proposed = pair_up(of_rarest, rarest.join(second, "phrase"), "term", folder=folder).select(
             "phrase",
             "document",
             (F.col("position") - F.col("offset")).alias("start"),
             F.col("second").alias("term"),
             "second_offset",
         )
-        second_terms = broadcast_if_small(second.select(F.col("second").alias("term")).distinct())
-        listed = postings.join(second_terms, "term", "semi")
 
         # Lists meet in stretches of positions. The places allowed to a term touch two at most.
         width = 16 * slop + 1

@@ -4,6 +4,8 @@ import hashlib
 import random
 import re
 
+import pytest
+
 from haulbook.llm import queries
 from haulbook.llm.decontamination import drop_contaminated, find_contamination
 from haulbook.llm.positional_index import PositionalIndex
@@ -68,10 +70,14 @@ def test_passages_and_near_items(spark):
     ]
 
 
-def test_a_stored_index_answers_later_phrases(spark, tmp_path):
+@pytest.mark.parametrize("broadcasts", ["10m", "-1"])
+def test_a_stored_index_answers_later_phrases(spark, tmp_path, configure, broadcasts):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcasts})
     rows = documents(spark, [(1, "red old barn"), (2, "old red barn"), (3, "barn, red and old")])
     PositionalIndex.build(rows, str(tmp_path / "index"))
-    index = PositionalIndex(spark.read.parquet(str(tmp_path / "index")))
+    index = PositionalIndex.open(spark, str(tmp_path / "index"))
+    counts = index.summary.where("term <> ''").select("term", "count")
+    assert_rows(counts, [("red", 3), ("old", 3), ("barn", 3), ("and", 1)])
     phrases = [(1, ["red", "barn"]), (2, ["and"]), (3, ["red", "absent"]), (4, []), (5, None)]
     matches = index.search(frame(spark, "phrase int, terms array<string>", phrases), slop=1)
     named = matches.join(index.documents(), "document")
