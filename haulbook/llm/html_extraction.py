@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from heapq import nlargest
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -22,8 +23,8 @@ from pyspark.sql.types import StructType
 
 from haulbook.llm.batches import slices, with_text_results
 from haulbook.llm.expressions import text_of
-from haulbook.llm.markup import PageReader
-from haulbook.llm.page_layout import arrangements, main_blocks, main_region, nest, regions
+from haulbook.llm.markup import HEADINGS, Page, PageReader
+from haulbook.llm.page_layout import arrangements, main_blocks, nest
 from haulbook.llm.urls import host_of
 from haulbook.operators.joins import broadcast_if_small, lookup
 from haulbook.session import condense
@@ -50,29 +51,22 @@ def deduce_templates(
     """The template of each ``host`` that has one, from all of its pages.
 
     ``classes`` lists the valid classes, each with the ``order`` of its tokens and the ``slot`` that
-    it is nested in. ``favourites`` lists the elements that hold the article, commonest first.
-    Equal pages count once, and pages without a host belong to no template.
+    it is nested in. Pages with the same headings and the same longest block are copies of one
+    article and count once. Pages without a host belong to no template, and an empty table gives
+    none.
     """
     with scratch_folder(pages.sparkSession, "templates") as scratch:
         hosted = pages.select(host_of(url).alias("host"), F.col(html).alias("html"))
-        outlines = condense(_outlines(hosted.where(F.col("host") != "")).distinct(), scratch)
-        classes = condense(_equivalence_classes(outlines, evidence), scratch)
+        outlines = condense(page_outlines(hosted.where(F.col("host") != "")), scratch)
+        classes = condense(equivalence_classes(outlines, evidence), scratch)
         ballots = outlines.join(broadcast_if_small(classes), "host").mapInArrow(
             _vote, "host string, order array<long>, slot long, electorate long, votes long"
         )
         tally = ballots.groupBy("host", "order", "slot", "electorate").agg(
             (F.sum("votes") / F.col("electorate")).alias("share")
         )
-        is_class, share = F.col("slot").isNotNull(), F.col("share")
-        quorum = F.when(is_class, evidence.agreement).otherwise(evidence.min_share)
-        carried = tally.where(share >= quorum)
-        favourite = F.when(~is_class, F.struct(share, F.col("order")[0].alias("role")))
-        return condense(
-            carried.groupBy("host").agg(
-                F.collect_list(F.when(is_class, F.struct("order", "slot"))).alias("classes"),
-                F.sort_array(F.collect_list(favourite), asc=False)["role"].alias("favourites"),
-            )
-        )
+        carried = tally.where(F.col("share") >= evidence.agreement).groupBy("host")
+        return condense(carried.agg(F.collect_list(F.struct("order", "slot")).alias("classes")))
 
 
 def extract_main_text(
@@ -85,11 +79,13 @@ def extract_main_text(
 ) -> DataFrame:
     """Give, per input row, its key and URL, its main ``text`` and whether it ``has_template``.
 
-    The text is what fills the slots of the main region, without the parts that the markup declares
-    to be menus, adverts, comments and the like. Character references are decoded, white space in a
-    block becomes one space, and blocks are joined by an empty line. A page whose host is missing
-    or has no template is judged by itself. Null or empty HTML gives the empty text, repeated rows
-    stay, and other columns are ignored.
+    The text is what fills the template's content slots, by the rules of :func:`main_blocks`.
+    Character references are decoded, white space in a block becomes one space, and blocks are
+    joined by an empty line. A page whose host is missing or has no template is judged by itself.
+
+    Null or empty HTML gives the empty text, and a page of any length is read whole. Of equally good
+    headlines or articles the first counts. Repeated rows stay, other columns are ignored, and an
+    empty table gives no rows.
     """
     rows = pages.select(
         F.col(key).alias("id"),
@@ -102,23 +98,31 @@ def extract_main_text(
     return joined.mapInArrow(_extract, schema).toDF(key, url, "text", "has_template")
 
 
-def _outlines(pages: DataFrame) -> DataFrame:
-    """Each page's ``host`` with the ``roles`` and ``marks`` of its tokens."""
+def page_outlines(pages: DataFrame) -> DataFrame:
+    """For each different article in ``html``, its ``host`` and the ``roles`` of its page."""
 
     def start():
         reader = PageReader()
 
         def outline(texts: pa.Array) -> list:
-            roles, marks, _ = zip(*map(reader.read, texts.to_pylist()))
-            return [pa.array(roles, pa.list_(pa.int64())), pa.array(marks, pa.list_(pa.int32()))]
+            read = map(reader.read, texts.to_pylist())
+            columns = zip(*((page.roles, _gist(page)) for page in read))
+            return [pa.array(column, pa.list_(pa.int64())) for column in columns]
 
         return outline
 
-    fields = "roles array<long>, marks array<int>"
-    return with_text_results(pages, "html", start, fields).drop("html")
+    outlined = with_text_results(pages, "html", start, "roles array<long>, gist array<long>")
+    copies = outlined.groupBy("host", F.xxhash64("gist"))
+    return copies.agg(F.min("roles").alias("roles")).select("host", "roles")
+
 
+def _gist(page: Page) -> list[int]:
+    """The roles of a page's headings and of its longest block."""
+    headings = [block for block in page.blocks if page.elements[block.element].name in HEADINGS]
+    return [block.role for block in headings + nlargest(1, page.blocks, lambda one: len(one.text))]
 
-def _equivalence_classes(outlines: DataFrame, evidence: Evidence) -> DataFrame:
+
+def equivalence_classes(outlines: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
     """Each host's number of ``pages``, and its frequent classes of several tokens, tags included.
 
     Texts that recur together without any markup of their own are a copied article, not a template.
@@ -151,23 +155,20 @@ def _equivalence_classes(outlines: DataFrame, evidence: Evidence) -> DataFrame:
 
 
 def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count how pages arrange each class, and (with a null slot) which element they favour."""
+    """Count how pages arrange each class."""
 
     def of_host(row: dict) -> tuple:
         classes = row["classes"]
         class_of = {role: at for at, one in enumerate(classes) for role in one["members"]}
-        return row["host"], row["pages"], [one["support"] for one in classes], class_of
+        return row["host"], [one["support"] for one in classes], class_of
 
     for batch in batches:
         votes = Counter()
-        hosts = _once_per_host(batch.select(["host", "pages", "classes"]), of_host)
-        outlines = (batch[name].to_numpy(zero_copy_only=False) for name in ("roles", "marks"))
-        for (host, pages, supports, class_of), roles, marks in zip(hosts, *outlines):
-            roles, marks = roles.tolist(), marks.tolist()
-            for number, (order, slot) in arrangements(roles, class_of).items():
+        hosts = _once_per_host(batch.select(["host", "classes"]), of_host)
+        outlines = batch["roles"].to_numpy(zero_copy_only=False)
+        for (host, supports, class_of), roles in zip(hosts, outlines):
+            for number, (order, slot) in arrangements(roles.tolist(), class_of).items():
                 votes[host, order, slot, supports[number]] += 1
-            if candidates := regions(roles, marks, class_of):
-                votes[host, (roles[main_region(candidates, marks).first],), None, pages] += 1
         if votes:
             types = pa.string(), pa.list_(pa.int64()), pa.int64(), pa.int64(), pa.int64()
             columns = map(pa.array, [*zip(*votes), list(votes.values())], types)
@@ -175,18 +176,17 @@ def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def of_host(row: dict) -> tuple:
-        classes = ((one["order"], one["slot"]) for one in row["classes"] or ())
-        return nest(classes), row["favourites"] or ()
+    def of_host(row: dict) -> set[int]:
+        return nest((one["order"], one["slot"]) for one in row["classes"] or ())
 
     reader = PageReader()
     for batch in batches:
-        hosts = _once_per_host(batch.select(["host", "classes", "favourites"]), of_host)
+        hosts = _once_per_host(batch.select(["host", "classes"]), of_host)
         done = 0
         for pages in slices(batch["html"]):
             texts, templated = [], []
-            for html, (template, favourites) in zip(pages.to_pylist(), hosts):
-                texts.append("\n\n".join(main_blocks(reader.read(html), template, favourites)))
+            for html, template in zip(pages.to_pylist(), hosts):
+                texts.append("\n\n".join(main_blocks(reader.read(html), template)))
                 templated.append(bool(template))
             passed = batch.select(["id", "url"]).slice(done, len(pages))
             done += len(pages)
@@ -194,7 +194,7 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield with_text.append_column("has_template", pa.array(templated))
 
 
-def _once_per_host(batch: pa.RecordBatch, unpack: Callable[[dict], tuple]) -> Iterator[tuple]:
+def _once_per_host(batch: pa.RecordBatch, unpack: Callable[[dict], object]) -> Iterator:
     """``unpack`` of each row, for columns that are the same in all rows of a host."""
     known = {}
     for at, host in enumerate(batch["host"].to_pylist()):

@@ -1,7 +1,9 @@
 """Reading one HTML page, however broken, as a row of tokens for template deduction.
 
-A token is the start or end of a block element, or a block of text. Its *role* is a hash of what it
-is and of the path to it, so the same tag or sentence in two parts of a page makes two tokens.
+A token is the start or end of a block element, a block of text, or the label that opens such a
+block. Its *role* is a hash of what it is and of the path to it, so the same tag or sentence in two
+parts of a page makes two tokens. No block is dropped here: what the markup calls an element is only
+noted, and is weighed once the template has shown where the article is.
 """
 
 from __future__ import annotations
@@ -15,8 +17,10 @@ from xxhash import xxh3_64_intdigest
 
 from haulbook.llm.batches import Memo
 
-# The marks of tags. A text's mark is its number of characters that could belong to an article.
-CLOSE, OPEN, OPEN_ARTICLE, OPEN_HEADLINE = -1, -2, -3, -4
+# How a page declares an element to be furniture: not at all, by a name, or by its very tag.
+PLAIN, NAMED, TAGGED = range(3)
+
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 
 _MARKUP = re.compile(
     r"<(?:!--(?:-?>|.*?(?:-->|\Z))"
@@ -25,12 +29,14 @@ _MARKUP = re.compile(
     r"""|(/?)([a-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>?)""",
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
-_NAMES = re.compile(r"""\s(?:class|id|role)\s*=\s*(?:"([^"]*)|'([^']*)|(\S+))""", re.IGNORECASE)
-_HIDDEN = re.compile(r"""\shidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""")
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"?|'([^']*)'?|(\S*)))?""")
 
 # A character reference with so many digits that Python would refuse to read them as a number.
 _ENDLESS_NUMBER = re.compile("&#[0-9]{640,};?")
 
+# A colon within so many characters of a block's start ends its label.
+_LABEL_LENGTH = 32
+
 # Elements that come in rows of any length, with the open elements that each of them ends.
 _ITEMS = {
     "li": {"li"},
@@ -42,42 +48,66 @@ _ITEMS = {
 }
 _BLOCKS = frozenset(
     "address article aside blockquote body caption center details dialog div dl fieldset figcaption"
-    " figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html main menu nav ol p pre section"
-    " summary table tbody tfoot thead ul".split()
-).union(_ITEMS)
+    " figure footer form header hgroup hr html main menu nav ol p pre section summary table tbody"
+    " tfoot thead ul".split()
+).union(_ITEMS, HEADINGS)
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
-# Tags, and words in class names, ids and roles, by which pages declare what is not their article.
-_FURNITURE = frozenset(
+_FURNITURE_TAGS = frozenset("aside button dialog footer menu nav select svg".split())
+
+# A class name, id or role declares furniture if it has a word of the first list, and none but the
+# words of both lists. So "cookie-bar" does, and "comments-open" or "social-impact" do not.
+_FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts aside banner breadcrumb breadcrumbs button comment"
     " comments complementary consent contentinfo cookie cookies dialog footer form menu modal nav"
-    " navbar navigation newsletter notice pagination popup promo related replies select share"
-    " sidebar social sponsor sponsored subscribe svg".split()
+    " navbar navigation newsletter notice pagination popup promo related replies share sidebar"
+    " social sponsor sponsored subscribe".split()
 )
-_FURNITURE_OUTSIDE_ARTICLES = frozenset(["header", "masthead"])
-_DESCRIBES_LAYOUT = ("has-", "no-", "with-", "tag-", "category-")
+_QUALIFIERS = frozenset(
+    "area articles bar block bottom box buttons container global icons item js left links list main"
+    " mobile page panel posts primary reader right search secondary section signup site slot top"
+    " unit user widget wrap wrapper".split()
+)
+_HEADER_WORDS = frozenset(["header", "masthead"])
+
+
+class Element(NamedTuple):
+    """A block element: its tag, the index of its parent, and what it is declared to be."""
+
+    name: str
+    parent: int
+    declared: int
+
+
+class Block(NamedTuple):
+    """A block of text, the index of its element, and the roles of itself and of its label."""
+
+    text: str
+    element: int
+    role: int
+    label: int | None
+    is_links: bool
 
 
 class Page(NamedTuple):
-    """Each token's role and mark, and by token index the blocks that could be article text."""
+    """A page's tokens, elements and blocks, each in page order. Element 0 is the page itself."""
 
     roles: list[int]
-    marks: list[int]
-    blocks: dict[int, str]
+    elements: list[Element]
+    blocks: list[Block]
 
 
 class _Tag(NamedTuple):
     name: str
     identity: bytes
-    furniture: bool
-    header: bool
+    in_article: int
+    elsewhere: int
 
 
-class _Element(NamedTuple):
+class _Open(NamedTuple):
     name: str
     role: int
-    furniture: bool
-    in_article: bool
+    element: int
     children: dict[bytes, int]
 
 
@@ -89,10 +119,11 @@ class PageReader:
 
     def read(self, html: str) -> Page:
         """The tokens of a whole page, with every element closed."""
-        self._page = Page([0], [OPEN], {})
-        self._open = [_Element("", 0, False, False, {})]
+        self._page = Page([0], [Element("", 0, PLAIN)], [])
+        self._open = [_Open("", 0, 0, {})]
         self._open_names = Counter()
-        self._pieces, self._link_chars, self._in_link, self._muted = [], 0, False, []
+        self._pieces, self._link_chars, self._muted = [], 0, []
+        self._in_link = self._in_code = False
 
         parts = _MARKUP.split(html)
         self._add_text(parts[0])
@@ -110,7 +141,7 @@ class PageReader:
 
     def _add_text(self, text: str) -> None:
         if not self._muted:
-            self._pieces.append(unescape(_ENDLESS_NUMBER.sub("\ufffd", text)))
+            self._pieces.append(unescape(_ENDLESS_NUMBER.sub("�", text)))
             if self._in_link:
                 self._link_chars += len("".join(self._pieces[-1].split()))
 
@@ -127,8 +158,12 @@ class PageReader:
             self._pieces.append(" ")
         elif name == "a":
             self._in_link = True
+        elif name == "code":
+            self._in_code = True
         elif name not in _VOID and not attributes.endswith("/"):
-            if self._muted[-1:] == [name] or self._tags[f"{name} {attributes}"].furniture:
+            # In a listing, names such as "comment" describe the code and not the page.
+            least = TAGGED if self._in_code or self._open_names["pre"] else NAMED
+            if self._muted[-1:] == [name] or self._tags[f"{name} {attributes}"].in_article >= least:
                 self._muted.append(name)
 
     def _end_tag(self, name: str) -> None:
@@ -138,55 +173,65 @@ class PageReader:
                 pass
         elif name == "a":
             self._in_link = False
+        elif name == "code":
+            self._in_code = False
         elif self._muted[-1:] == [name]:
             self._muted.pop()
 
     def _open_element(self, tag: _Tag) -> None:
-        parent = self._open[-1]
+        parent, elements = self._open[-1], self._page.elements
         nth = parent.children[tag.identity] = parent.children.get(tag.identity, 0) + 1
         place = 0 if tag.name in ("li", "dt", "dd", "tr", "p") else nth
         role = xxh3_64_intdigest(tag.identity, parent.role + place) >> 3 << 2
-        furniture = tag.name not in ("html", "body", "main") and (
-            parent.furniture or tag.furniture or (tag.header and not parent.in_article)
-        )
-        in_article = parent.in_article or tag.name == "article"
-        self._open.append(_Element(tag.name, role, furniture, in_article, {}))
+        declared = tag.in_article if self._open_names["article"] else tag.elsewhere
+        self._open.append(_Open(tag.name, role, len(elements), {}))
         self._open_names[tag.name] += 1
         self._page.roles.append(role)
-        self._page.marks.append({"article": OPEN_ARTICLE, "h1": OPEN_HEADLINE}.get(tag.name, OPEN))
+        elements.append(Element(tag.name, parent.element, declared))
 
     def _close(self) -> str:
         element = self._open.pop()
         self._open_names[element.name] -= 1
-        self._in_link = False
+        self._in_link = self._in_code = False
         self._page.roles.append(element.role + 2)
-        self._page.marks.append(CLOSE)
         return element.name
 
     def _end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                element, page = self._open[-1], self._page
+                holder, page, label = self._open[-1], self._page, None
+                if (colon := text.find(": ", 0, _LABEL_LENGTH)) > 0:
+                    label = xxh3_64_intdigest(text[:colon], holder.role + 1) >> 1 | 1
+                    page.roles.append(label)
+                page.roles.append(role := xxh3_64_intdigest(text, holder.role) >> 1 | 1)
                 prose = len(text) - text.count(" ") - self._link_chars
-                is_menu = 4 * prose < self._link_chars and not element.in_article
-                kept = not element.furniture and not (is_menu and element.name != "h1")
-                if kept:
-                    page.blocks[len(page.roles)] = text
-                page.roles.append(xxh3_64_intdigest(text, element.role) >> 1 | 1)
-                page.marks.append(max(prose, 1) if kept else 0)
+                is_links = 4 * prose < self._link_chars
+                page.blocks.append(Block(text, holder.element, role, label, is_links))
             self._pieces, self._link_chars = [], 0
         self._muted.clear()
 
 
 def _describe_tag(source: str) -> _Tag:
-    name = source.partition(" ")[0]
-    names = " ".join("".join(found) for found in _NAMES.findall(source)).lower().split()
-    own = " ".join(one for one in names if not one.startswith(_DESCRIBES_LAYOUT))
-    words = [name, *re.findall("[a-z]+", own)]
-    # A heading's id repeats its text, which says nothing about what the heading is for.
-    declared = words[:1] if re.fullmatch("h[1-6]", name) else words
-    furniture = not _FURNITURE.isdisjoint(declared) or bool(_HIDDEN.search(source))
-    identity = name if name in ("html", "body") else " ".join(declared)
-    return _Tag(
-        name, identity.encode(), furniture, not _FURNITURE_OUTSIDE_ARTICLES.isdisjoint(declared)
+    name, _, rest = source.partition(" ")
+    values = {key: "".join(value) for key, *value in reversed(_ATTRIBUTE.findall(rest.lower()))}
+    # A heading's id repeats its text, and the names of the outermost elements describe the layout.
+    keys = () if name in (*HEADINGS, "html", "body", "main") else ("class", "id", "role")
+    names = [re.findall("[a-z]+", one) for key in keys for one in values.get(key, "").split()]
+
+    def called(kinds: frozenset[str]) -> int:
+        beyond = (set(words) - _QUALIFIERS for words in names)
+        return NAMED if any(words and words <= kinds for words in beyond) else PLAIN
+
+    is_hidden = (
+        "hidden" in values
+        or values.get("aria-hidden") == "true"
+        or "display:none" in "".join(values.get("style", "").split())
     )
+    if is_hidden or name in _FURNITURE_TAGS:
+        in_article = TAGGED
+    else:
+        # Some sites wrap the whole page in a form, so that tag counts no more than a name.
+        in_article = NAMED if name == "form" else called(_FURNITURE_WORDS)
+    as_header = TAGGED if name == "header" else called(_FURNITURE_WORDS | _HEADER_WORDS)
+    identity = " ".join([name, *map("-".join, names)]).encode()
+    return _Tag(name, identity, in_article, max(in_article, as_header))

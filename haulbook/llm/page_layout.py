@@ -2,25 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Container, Iterable, Mapping, Sequence
-from itertools import accumulate
-from typing import NamedTuple
+from bisect import bisect_left, bisect_right
+from collections import Counter
+from collections.abc import Callable, Container, Iterable, Mapping, Sequence
 
-from haulbook.llm.markup import CLOSE, OPEN_ARTICLE, OPEN_HEADLINE, Page
+from haulbook.llm.markup import HEADINGS, NAMED, TAGGED, Block, Page
 
 # The slot of a class that no other class encloses. No token has this role.
 TOP = -1
 
-# The shares of the slots' text from which an element, or a declared article, is the main region.
-MAIN_SHARE, ARTICLE_SHARE = 0.8, 1 / 3
-
-
-class Region(NamedTuple):
-    """An element, by the indices of its first and last token, and the slot text inside it."""
-
-    first: int
-    last: int
-    prose: int
+_COLLECTIONS = ("ul", "ol", "dl", "table")
 
 
 def arrangements(
@@ -73,54 +64,155 @@ def nest(classes: Iterable[tuple[Sequence[int], int]]) -> set[int]:
     return tokens
 
 
-def regions(roles: Sequence[int], marks: Sequence[int], template: Container[int]) -> list[Region]:
-    """All elements that hold any text outside the template, inner ones first."""
-    weights = (mark if mark > 0 and role not in template else 0 for role, mark in zip(roles, marks))
-    before = list(accumulate(weights))
-    found, starts = [], []
-    for at, mark in enumerate(marks):
-        if mark < CLOSE:
-            starts.append(at)
-        elif mark == CLOSE and before[at] > before[first := starts.pop()]:
-            found.append(Region(first, at, before[at] - before[first]))
-    return found
-
-
-def main_region(candidates: Sequence[Region], marks: Sequence[int]) -> Region:
-    """The declared article, or else the innermost element with the headline and most slot text."""
-    total = candidates[-1].prose
-    headline = next((one for one in candidates if marks[one.first] == OPEN_HEADLINE), None)
-
-    def is_headed(region: Region) -> bool:
-        return headline is not None and region.first <= headline.first <= region.last
-
-    articles = [
-        one
-        for one in candidates
-        if marks[one.first] == OPEN_ARTICLE
-        and (is_headed(one) or one.prose >= ARTICLE_SHARE * total)
-    ]
-    if articles:
-        return max(articles, key=lambda one: (is_headed(one), one.prose))
-    large = (one for one in candidates if one.prose >= MAIN_SHARE * total)
-    return next(one for one in large if headline is None or is_headed(one))
-
-
-def main_blocks(page: Page, template: Container[int], favourites: Sequence[int]) -> list[str]:
-    """The text in the slots of the main region: the first of the host's ``favourites`` present.
-
-    Where the region's fixed text outweighs its slots, the host's pages are copies of one article,
-    so the fixed text stays.
+def main_blocks(page: Page, template: Container[int]) -> list[str]:
+    """The article of a page: the text in every content slot of its host's ``template``.
+
+    The headline shows where the article is. If an ``article`` element holds it, that is the region,
+    and otherwise ``main`` or the whole page is. All slots of the region are content, except
+
+    - those in declared furniture, which nothing that encloses the article can be,
+    - runs of links outside an ``article`` element, and
+    - fields of their own beside the story whose label is the template's, such as "Read next: ...".
+
+    The template's own text is dropped, unless it is a subheading over content or part of a list or
+    table with content. An ``article`` whose very headline is the template's is a copied article,
+    and stays whole. Nothing is dropped for being small.
     """
-    fixed = template
-    if not (candidates := regions(page.roles, page.marks, fixed)):
-        candidates = regions(page.roles, page.marks, fixed := ())
-    if not candidates:
-        return []
-    of_role = {page.roles[one.first]: one for one in sorted(candidates, key=lambda one: one.prose)}
-    chosen = (of_role[role] for role in favourites if role in of_role and role in template)
-    region = next(chosen, None) or main_region(candidates, page.marks)
-    inside = [at for at in page.blocks if region.first < at < region.last]
-    if 2 * region.prose > sum(page.marks[at] for at in inside):
-        inside = [at for at in inside if page.roles[at] not in fixed]
-    return [page.blocks[at] for at in inside]
+    layout = _Layout(page, template)
+    region = [block for block in page.blocks if layout.in_region(block)]
+    if layout.is_copied:
+        return [block.text for block in region]
+    content = {block for block in region if block.role not in template} - layout.stray_fields()
+    filled = {layout.collection[block.element] for block in content} - {0}
+
+    # Going backwards, ``leads`` says for each level of heading whether content follows under it.
+    kept, leads = [], [None] * len(HEADINGS)
+    for block in reversed(region):
+        stays = block in content or layout.collection[block.element] in filled
+        if (name := page.elements[block.element].name) in HEADINGS:
+            level = HEADINGS.index(name)
+            stays = stays or (level > 0 and layout.introduces(block, leads[level]))
+            leads[level:] = [None] * (len(HEADINGS) - level)
+        elif stays:
+            leads = [block] * len(HEADINGS)
+        if stays:
+            kept.append(block.text)
+    return kept[::-1]
+
+
+class _Layout:
+    """Where a page's article is. Elements are numbered in page order, so each spans a range."""
+
+    def __init__(self, page: Page, template: Container[int]):
+        self._elements, self._blocks, self._template = page.elements, page.blocks, template
+        self.collection = self._innermost(lambda at: page.elements[at].name in _COLLECTIONS)
+        self._article = self._innermost(lambda at: page.elements[at].name == "article")
+        self._main = self._innermost(lambda at: page.elements[at].name == "main")
+        self._named = self._innermost(lambda at: page.elements[at].declared == NAMED)
+        self._tagged = self._innermost(lambda at: page.elements[at].declared == TAGGED)
+        self._last = list(range(len(page.elements)))
+        self._sizes = Counter(block.element for block in page.blocks)
+        for at in range(len(page.elements) - 1, 0, -1):
+            parent = page.elements[at].parent
+            self._last[parent] = max(self._last[parent], self._last[at])
+            self._sizes[parent] += self._sizes[at]
+
+        self._prose = [
+            block
+            for block in page.blocks
+            if not (block.role in template or block.is_links or self._tagged[block.element])
+            and page.elements[block.element].name not in HEADINGS
+        ]
+        self._headline = self._find_headline()
+        self._region, anchors = self._find_region()
+        self.is_copied = self._headline is not None and self._headline.role in template
+        self._furniture = self._innermost(
+            lambda at: page.elements[at].declared and not any(self._holds(at, a) for a in anchors)
+        )
+
+    def in_region(self, block: Block) -> bool:
+        """Whether a block is where the article is, and is neither furniture nor a menu."""
+        if block is self._headline:
+            return True
+        is_menu = block.is_links and not self._article[block.element]
+        is_furniture = self._furniture[block.element]
+        return self._holds(self._region, block.element) and not (is_menu or is_furniture)
+
+    def introduces(self, heading: Block, content: Block | None) -> bool:
+        """Whether content lies in the innermost element that holds more than just the heading."""
+        scope = heading.element
+        while scope and self._sizes[scope] == 1:
+            scope = self._elements[scope].parent
+        return content is not None and self._holds(scope, content.element)
+
+    def stray_fields(self) -> set[Block]:
+        """The blocks with a template's label that stand alone, apart from headline and story."""
+        if self._headline is None or self._article[self._headline.element]:
+            return set()
+        story, holders = self._headline.element, sorted({block.element for block in self._prose})
+        while story and bisect_left(holders, story) == bisect_right(holders, self._last[story]):
+            story = self._elements[story].parent
+        return {
+            block
+            for block in self._prose
+            if block.label in self._template
+            and self._sizes[block.element] == 1
+            and not self._holds(story, block.element)
+        }
+
+    def _find_headline(self) -> Block | None:
+        """The first ``h1``, by preference outside named furniture and then inside an article.
+
+        One that the template holds is the site's name, unless it is in an article. So is one in the
+        page's header, unless the template shows that it changes from page to page.
+        """
+
+        def is_possible(block: Block) -> bool:
+            around = self._tagged[block.element]
+            if block.role in self._template:
+                return bool(self._article[block.element]) and not around
+            return not around or (bool(self._template) and self._elements[around].name == "header")
+
+        def doubt(block: Block) -> tuple[bool, ...]:
+            at = block.element
+            return bool(self._tagged[at]), bool(self._named[at]), not self._article[at]
+
+        titles = (block for block in self._blocks if self._elements[block.element].name == "h1")
+        return min(filter(is_possible, titles), key=doubt, default=None)
+
+    def _find_region(self) -> tuple[int, list[int]]:
+        """The element that holds the article, and the elements that no furniture can enclose."""
+        anchors = [self._headline.element] if self._headline else []
+        if anchors and (article := self._article[anchors[0]]):
+            return article, anchors
+        anchors += [main for main in self._main if main][:1]
+        hidden_by_name = self._innermost(
+            lambda at: self._elements[at].declared == NAMED
+            and not any(self._holds(at, anchor) for anchor in anchors)
+        )
+        weights = Counter()
+        for block in self._prose:
+            weights[block.element] += len(block.text)
+        # A name alone never leaves a page without text, unless it declares an article elsewhere.
+        declared = [at for at in self._article if at and not hidden_by_name[at]]
+        holders = [at for at in weights if not hidden_by_name[at]] or declared[:1] or list(weights)
+        if not holders:
+            return 0, anchors
+        body = max(holders, key=lambda at: weights[at])
+        article = 0 if self._headline else self._article[body]
+        if article:
+            # Articles side by side without a headline, such as the posts of a thread, are one text.
+            parent = self._elements[article].parent
+            siblings = [one for one in self._elements if one[:2] == ("article", parent)]
+            article = parent if len(siblings) > 1 else article
+        return article or self._main[body], [*anchors, body]
+
+    def _innermost(self, is_wanted: Callable[[int], object]) -> list[int]:
+        """For each element, the innermost wanted one among itself and its ancestors, or else 0."""
+        found = [0]
+        for at in range(1, len(self._elements)):
+            found.append(at if is_wanted(at) else found[self._elements[at].parent])
+        return found
+
+    def _holds(self, outer: int, inner: int) -> bool:
+        return outer <= inner <= self._last[outer]

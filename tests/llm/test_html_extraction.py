@@ -2,11 +2,17 @@
 
 import html
 import re
+from collections import Counter, defaultdict
 
 import pytest
 
 from haulbook.llm import queries
-from haulbook.llm.html_extraction import deduce_templates, extract_main_text
+from haulbook.llm.html_extraction import (
+    deduce_templates,
+    equivalence_classes,
+    extract_main_text,
+    page_outlines,
+)
 from haulbook.llm.markup import PageReader
 from haulbook.llm.page_layout import TOP, arrangements, main_blocks, nest
 from tests.llm.corpus import SCHEMAS, prose, with_clashes
@@ -67,6 +73,49 @@ def test_copies_are_no_template_and_odd_pages_stay(spark):
     assert_rows(extracted(spark, rows + blank).drop("has_template"), expected)
 
 
+def test_no_name_and_no_size_takes_text_from_an_article(spark):
+    def sites(seed):
+        blocks, small = article(seed), prose(-seed, 9)
+        story = paragraphs(blocks)
+        yield f'<article class="post comments-open">{story}</article>', blocks
+        yield f'<div class="content-sidebar-wrap"><div>{story}</div></div>', blocks
+        yield f"<div class=sidebar><div>{story}</div><div class=share>{small}</div></div>", blocks
+        yield f"<div>{story}</div><div>{small}</div>", [*blocks, small]
+        recipe = (
+            f"<div><h1>{blocks[0]}</h1><h2>Ingredients</h2><ul><li>{small}<li>Salt</ul>"
+            f"<div><h2>Method</h2></div><p>{blocks[1]}<h2>Enjoy</h2><p>Come back soon</div>"
+        )
+        yield recipe, [blocks[0], "Ingredients", small, "Salt", "Method", blocks[1]]
+        yield f"<header><h1>{blocks[0]}</h1>News for all</header><p>{small}", [blocks[0], small]
+
+    rows, expected = [], []
+    for seed in range(1, 13):
+        for site, (inside, blocks) in enumerate(sites(seed)):
+            url = f"http://site{site}.example/"
+            rows.append((seed, url, f"<body><div>Welcome</div>{inside}<div>Goodbye</div>"))
+            expected.append((seed, url, "\n\n".join(blocks), True))
+    assert_rows(extracted(spark, rows), expected)
+
+
+def test_classes_are_the_groups_of_equal_occurrence_vectors(spark):
+    sites = {"plain": unmarked_page, "tidy": marked_page}
+    rows = [(host, make(n, article(n))) for host, make in sites.items() for n in range(1, 31)]
+    expected = set()
+    for host in sites:
+        pages = [Counter(PageReader().read(page).roles) for own, page in rows if own == host]
+        by_vector = defaultdict(set)
+        for role in set().union(*pages):
+            by_vector[tuple(page[role] for page in pages)].add(role)
+        for vector, roles in by_vector.items():
+            support = sum(map(bool, vector))
+            if support >= 4 and len(roles) > 1 and any(role % 2 == 0 for role in roles):
+                expected.add((host, support, frozenset(roles)))
+    found = equivalence_classes(page_outlines(frame(spark, "host string, html string", rows)))
+    listed = found.selectExpr("host", "inline(classes)").collect()
+    assert {(host, support, frozenset(roles)) for host, support, roles in listed} == expected
+    assert len(expected) > 4
+
+
 def test_the_sample_gives_its_articles(spark, data_root):
     folder, expected = data_root / "sf0.01", []
     for row in read_rows(folder, "pages"):
@@ -87,13 +136,22 @@ def test_the_sample_gives_its_articles(spark, data_root):
         ("<p>go <button>Buy</button><span class=ad>now <span>x</span>!</span>on", ["go on"]),
         ("<p><a href=/>Home</a> | <a href=/a>About</a><p>see <a>it</a>", ["see it"]),
         ("<article><header><h1>T</h1></header><h2 id=menu>Menu</h2>x", ["T", "Menu", "x"]),
+        ('See <em title="the hidden cost">this study</em> now.', ["See this study now."]),
+        ("a <i hidden>b</i><i style='display: none'>c</i><i aria-hidden=true>d</i>", ["a"]),
+        ("<h1>T</h1><p>a<section id=social-impact>b</section><div id=social>c", ["T", "a", "b"]),
+        ("<pre>x = 1 <span class=comment># one</span></pre>", ["x = 1 # one"]),
+        ("<form><nav>Home</nav><h1>T</h1><p>a<div class=ad>Buy</div></form>", ["T", "a"]),
+        ("<h1>T</h1><div class=sidebar>all there is</div>", ["T", "all there is"]),
+        ("<article></article><div class=ad>Buy</div><footer>End</footer>", []),
+        ("<article><h1>A</h1>first</article><article><h1>B</h1>later</article>", ["A", "first"]),
+        ("<p>Site<div><article>first post</article><article>reply", ["first post", "reply"]),
         ("a&#" + "9" * 5_000 + ";b", ["a\ufffdb"]),
         ("<div>" * 20_000 + "deep" + "</span></p>" * 20_000, ["deep"]),
     ],
     ids=lambda value: str(value)[:20],
 )
 def test_reading_a_page_without_a_template(page, blocks):
-    assert main_blocks(PageReader().read(page), (), ()) == blocks
+    assert main_blocks(PageReader().read(page), ()) == blocks
 
 
 def test_classes_must_be_ordered_and_nested():
