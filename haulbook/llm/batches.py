@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -94,6 +94,20 @@ def count_keys(
     return partial.groupBy("key").agg(F.sum("count").alias("count"))
 
 
+def is_frequent(counted: DataFrame, room: int, size: Column | int = 1) -> Column:
+    """A condition for the rows of highest ``count``, whose sizes add up to at most ``room``.
+
+    Rows are taken in whole bands of counts, four to a doubling, so the table needs no sorting.
+    """
+    bands = counted.groupBy(F.floor(4 * F.log2("count")))
+    sizes = bands.agg(F.max("count"), F.sum(F.lit(size))).collect()
+    for _, highest, needed in sorted(sizes, reverse=True):
+        room -= needed
+        if room < 0:
+            return F.col("count") > highest
+    return F.lit(True)
+
+
 def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word, in order, and the index of the text that holds it.
 

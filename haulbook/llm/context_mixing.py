@@ -21,10 +21,10 @@ from dataclasses import dataclass, field, replace
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.llm.batches import count_keys, lists_of
+from haulbook.llm.batches import count_keys, is_frequent, lists_of
 from haulbook.operators.joins import lookup
 from haulbook.session import materialize, task_count
 
@@ -40,10 +40,10 @@ _PAD, _END = b"\xfe" * 7, b"\xff"
 
 _CONFIDENCE = np.array([1, 2, 4, 16, 256], np.float32)
 _LEVELS = len(_CONFIDENCE) + 1
-_GATES = 8 * _LEVELS**2
+_GATES = _LEVELS**2 * 2 * (HISTORY + 1)
 _REACH = 16
 _KNOTS = _REACH + 2
-_MIXER_RATE, _MAP_RATE = 0.1, 0.02
+_MIXER_RATE, _MAP_RATE = 0.1, 0.1
 _EVENTS_PER_UPDATE = 128
 _EVENTS_AT_ONCE = 8_192
 _VISITS_PER_SHARD = 250_000
@@ -136,6 +136,10 @@ class _Prediction:
 
     With ``unseen``, each event's own occurrence is taken out of the counters first, so that the
     mixer learns how far to trust them on new text.
+
+    The gate goes by how often the two longest contexts were seen, whether the longest has always
+    been followed by the same bit, and how far into a word the byte is. That last tells the mixer
+    which contexts reach back into the word before, where they say much less.
     """
 
     def __init__(self, mixer: Mixer, events: np.ndarray, counts: np.ndarray, unseen: bool = False):
@@ -148,7 +152,10 @@ class _Prediction:
             zeros, ones = zeros - (1 - self.bits), ones - self.bits
         self.inputs = np.log((ones + 0.25) / (zeros + 0.25))
         lower, highest = np.searchsorted(_CONFIDENCE, zeros[-2:] + ones[-2:], side="right")
-        self.gates = (highest * _LEVELS + lower) * 8 + np.arange(len(partial)) % 8
+        evidence = (highest * _LEVELS + lower) * 2 + (np.minimum(zeros[-1], ones[-1]) == 0)
+        before = events[:, None] >> 8 * np.arange(1, HISTORY + 1) & 0xFF
+        into_word = np.cumprod((before != ord(" ")) & (before != _PAD[0]), axis=1).sum(axis=1)
+        self.gates = evidence * (HISTORY + 1) + np.repeat(into_word, 8)
         mixed = (mixer.weights[:, self.gates] * self.inputs).sum(axis=0, dtype=np.float64)
         self.mixed = mixed.clip(-_REACH, _REACH)
 
@@ -176,20 +183,6 @@ def train_mixing_model(
     return replace(model, mixer=_learn_to_mix(model, distinct, total)) if distinct else model
 
 
-def is_frequent(counted: DataFrame, room: int, size: Column | int = 1) -> Column:
-    """A condition for the rows of highest ``count``, whose sizes add up to at most ``room``.
-
-    Rows are taken in whole bands of counts, four to a doubling, so the table needs no sorting.
-    """
-    bands = counted.groupBy(F.floor(4 * F.log2("count")))
-    sizes = bands.agg(F.max("count"), F.sum(F.lit(size))).collect()
-    for _, highest, needed in sorted(sizes, reverse=True):
-        room -= needed
-        if room < 0:
-            return F.col("count") > highest
-    return F.lit(True)
-
-
 def _contexts_of(events: np.ndarray) -> np.ndarray:
     """Each predictor's context of each event: the predictor's number, then the bytes it sees."""
     return np.stack([events >> 8 & mask | n << 8 * HISTORY for n, mask in enumerate(PREDICTORS)])

@@ -28,7 +28,9 @@ from haulbook.llm.batches import lists_of, slices, with_text_results
 from haulbook.llm.expressions import fingerprint, text_of
 from haulbook.llm.links import classes_of, compare_in_tiles, seat_in_blocks
 from haulbook.llm.shingles import common_shingles, shingle_sets, tier_lookup
-from haulbook.operators.joins import broadcast_if_small, lookup
+from haulbook.operators.bloom import BloomFilter
+from haulbook.operators.combinations import pair_up
+from haulbook.operators.joins import broadcast_if_small, lookup, matching
 from haulbook.session import condense, materialize
 from haulbook.sources.storage import scratch_folder
 
@@ -56,8 +58,8 @@ def jaccard_classes(
       fingerprint of each class in the order of keys.
 
     A text that is null or has no words links with nothing and represents itself. Repeated rows link
-    with each other. A row with a null key links like any other, but names no class. Other columns
-    are ignored.
+    with each other. A row with a null key links like any other, but names no class. Texts of any
+    length are compared whole, other columns are ignored, and an empty table gives no rows.
     """
     least = Fraction(threshold).limit_denominator(10_000)
     if width < 1 or not 0 < least <= 1:
@@ -68,7 +70,8 @@ def jaccard_classes(
     with scratch_folder(documents.sparkSession, "jaccard") as scratch:
         profiles = materialize(_profiles(rows, width, least), scratch)
         nodes = condense(_nodes(profiles), scratch)
-        visits = _qualifying_groups(_shared_postings(profiles, nodes, least, scratch), least)
+        postings = _shared_postings(profiles, nodes, least, scratch)
+        visits = _qualifying_groups(postings, least, scratch)
         seated = _with_texts(_seats(nodes, visits, scratch), nodes, rows, scratch)
         findings = compare_in_tiles(
             seated, lambda block: _open_block(block, least), lambda batch: _with_sets(batch, width)
@@ -160,12 +163,14 @@ def _shared_postings(
 ) -> DataFrame:
     """Each ``token`` that leads several sets, for the few sets that have enough such tokens.
 
-    Common tokens are taken to be shared, so only rare ones, none of them a hot key, are counted.
+    Common tokens are taken to be shared, so only rare ones are counted. Few of those recur, and a
+    Bloom filter keeps the others out of the join back to their sets.
     """
     leads = profiles.join(broadcast_if_small(nodes.select("node")), "node", "semi")
     rare, common = (leads.select("node", F.explode(n).alias("token")) for n in ("rare", "common"))
-    counted = rare.withColumn("sets", F.count("*").over(Window.partitionBy("token")))
-    shared = counted.where(F.col("sets") > 1).drop("sets").union(common)
+    recurring = condense(rare.groupBy("token").count().where("count > 1").select("token"), folder)
+    likely = BloomFilter.of(recurring, recurring.count(), folder=folder).may_hold(F.col("token"))
+    shared = matching(rare.where(likely), recurring.hint("merge"), "token").union(common)
     of_node = shared.groupBy("node").agg(F.collect_list("token").alias("tokens"))
     # A set's smallest possible partner has at least the threshold's share of its need.
     enough = F.size("tokens") >= F.floor(F.col("need") * least.numerator / least.denominator)
@@ -173,11 +178,12 @@ def _shared_postings(
     return condense(hopeful, folder).withColumn("token", F.explode("tokens")).drop("tokens")
 
 
-def _qualifying_groups(postings: DataFrame, least: Fraction) -> DataFrame:
+def _qualifying_groups(postings: DataFrame, least: Fraction, folder: str) -> DataFrame:
     """Each ``node`` with every other ``group`` that could hold a partner of its size or more."""
     matrix = postings.groupBy("token", F.col("group").alias("target")).agg(
         F.min("size").alias("smallest"), F.max("size").alias("largest")
     )
+    matrix = condense(matrix, folder)
     spread = matrix.groupBy("token").agg(F.count("*").alias("groups")).where(F.col("groups") > 1)
 
     # Half of the need is granted unseen, which spares a query its longest rows of the matrix.
@@ -188,13 +194,14 @@ def _qualifying_groups(postings: DataFrame, least: Fraction) -> DataFrame:
         .withColumn("turn", F.row_number().over(of_query.orderBy(F.desc("groups"), "token")))
         .withColumn("shared", F.count("*").over(of_query))
         .where((F.col("shared") >= F.col("need")) & (F.col("turn") > granted))
+        .select(*postings.columns)
     )
     possible = (
         (F.col("target") != F.col("group"))
         & (F.col("largest") >= F.col("size"))
         & (F.col("smallest") * least.numerator <= F.col("size") * least.denominator)
     )
-    hits = lookup(probes, matrix, "token", "inner", where=possible)
+    hits = pair_up(condense(probes, folder), matrix, "token", folder=folder).where(possible)
     bounds = hits.groupBy("node", "size", "need", "target").count()
     qualifying = bounds.where(F.col("count") + granted >= F.col("need"))
     return qualifying.select(F.col("target").alias("group"), "node", "size")

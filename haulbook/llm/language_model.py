@@ -12,8 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.llm.batches import count_keys, hashed_words, lists_of, with_text_results
-from haulbook.llm.context_mixing import MixingModel, events_of, is_frequent, train_mixing_model
+from haulbook.llm.batches import count_keys, hashed_words, is_frequent, lists_of, with_text_results
+from haulbook.llm.context_mixing import MixingModel, events_of, train_mixing_model
 from haulbook.operators.joins import lookup
 from haulbook.session import materialize
 from haulbook.sources.storage import scratch_folder
@@ -59,10 +59,11 @@ def score_texts(
     - ``base_score``, the unigram log10 probability, with ``n_tokens`` and the ``n_known`` of them
       that training saw.
 
-    The counts of the ``frequent_words`` commonest tokens travel to the tasks, so they are no hot
+    The counts of at most ``frequent_words`` common tokens travel to the tasks, so they are no hot
     keys, and all rarer tokens are looked up by a join. The same goes for the costs of at most
-    ``frequent_events`` events of the mixing model. A null or empty text is just an end mark.
-    Rows with null or repeated keys are scored one by one, and other columns are ignored.
+    ``frequent_events`` events of the mixing model. A null or empty text is just an end mark, and a
+    long one is scored to its end. Rows with null or repeated keys are scored one by one, other
+    columns are ignored, and an empty table gives no rows.
     """
     denominator = math.log10(model.total + model.distinct + 1)
     with scratch_folder(rows.sparkSession, "scores") as scratch:
@@ -105,7 +106,7 @@ def _score_in_tasks(
     texts: DataFrame, model: LanguageModel, frequent_words: int, frequent_events: int
 ) -> DataFrame:
     """Add the sums over frequent events and over frequent tokens, and the lists of all others."""
-    head = model.tokens.orderBy(F.desc("count"), "key").limit(frequent_words).toArrow()
+    head = model.tokens.where(is_frequent(model.tokens, frequent_words)).toArrow()
     seen = model.mixing.events
     costed = model.mixing.costs(seen.where(is_frequent(seen, frequent_events))).toArrow()
     broadcast = texts.sparkSession.sparkContext.broadcast

@@ -9,9 +9,10 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from haulbook.llm.batches import ODD_MULTIPLIER, count_keys, hashed_words
+from haulbook.llm.batches import ODD_MULTIPLIER, count_keys, hashed_words, is_frequent
+from haulbook.session import materialize
+from haulbook.sources.storage import scratch_folder
 
 COMMON_SHINGLES = 1 << 19
 
@@ -51,8 +52,9 @@ def common_shingles(rows: DataFrame, text: str, width: int) -> tuple[np.ndarray,
         shingles = np.sort(shingle_sets(texts.unique(), width)[0])
         return shingles[1:][shingles[1:] == shingles[:-1]]
 
-    counts = count_keys(rows, text, recurring, 4 << 20)
-    top = counts.orderBy(F.desc("count"), "key").limit(COMMON_SHINGLES).toArrow()
+    with scratch_folder(rows.sparkSession, "shingles") as scratch:
+        counts = materialize(count_keys(rows, text, recurring, 4 << 20), scratch)
+        top = counts.where(is_frequent(counts, COMMON_SHINGLES)).toArrow()
     return top["key"].to_numpy(), (1 + np.log2(top["count"].to_numpy()) // 2).astype(np.uint8)
 
 
