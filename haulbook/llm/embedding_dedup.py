@@ -39,7 +39,8 @@ def embedding_classes(
     A row links with nothing if its label is null, or its vector is null, empty or zero or holds a
     null or non-finite value. Vectors of different lengths never link, and equal vectors always do.
     A row with a null key links like any other, but names no class. With ``label=None`` all rows
-    are compared. Other columns are ignored.
+    are compared. A cosine that equals the threshold links. Other columns are ignored, and an empty
+    table gives no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")

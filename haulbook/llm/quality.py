@@ -24,12 +24,16 @@ _SLICE_BYTES = 256 << 10
 
 @dataclass(frozen=True)
 class Training:
-    """The size of the model, and the bounds of the labelled sample that it is fitted on."""
+    """The size of the model, and the bounds of the labelled sample that it is fitted on.
+
+    Every example is seen ``epochs`` times, and more often if that makes fewer than ``steps`` steps.
+    """
 
     max_examples: int = 6_000
     max_bytes: int = 24 << 20
     bucket_bits: int = 19
     dimensions: int = 8
+    epochs: int = 3
     steps: int = 20_000
     rate: float = 0.5
     seed: int = 0
@@ -70,14 +74,15 @@ def train_quality_model(
     whole_vectors = embeddings.view(f"V{embeddings[0].nbytes}")
     output = random.normal(size=(settings.dimensions, 2)).astype(np.float32)
     bias = np.zeros(2, np.float32)
-    for step in range(settings.steps if bags else 0):
+    steps = max(settings.steps, settings.epochs * len(bags))
+    for step in range(steps if bags else 0):
         if step % len(bags) == 0:
             order = random.permutation(len(bags))
         example = order[step % len(bags)]
         buckets, shares = bags[example]
         vectors = embeddings.take(buckets, axis=0)
         hidden = shares @ vectors
-        rate = settings.rate * (1 - step / settings.steps)
+        rate = settings.rate * (1 - step / steps)
         error = rate * (targets[example] - _softmax(hidden @ output + bias))
         vectors += np.dot(shares[:, None], (output @ error)[None])
         whole_vectors.put(buckets, vectors.view(whole_vectors.dtype))
@@ -90,7 +95,8 @@ def score_quality(rows: DataFrame, model: QualityModel, text: str = "text") -> D
     """Add ``score``, the probability of label 1 given the whole text. Nothing is shuffled.
 
     A null text scores as the empty one, whose vector is zero, so the bias alone decides. Repeated
-    rows stay, other columns pass through, and an existing ``score`` is replaced.
+    rows stay, other columns pass through, and an existing ``score`` is replaced. A long text is
+    read to its end, and an empty table gives no rows.
     """
     # The softmax needs only the difference of its two logits. That is linear in the text's vector,
     # so it can be worked out for each bucket before the averaging.

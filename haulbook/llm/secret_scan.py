@@ -129,7 +129,8 @@ def find_secrets(rows: DataFrame, model: SecretModel, text: str = "text") -> Dat
     Offsets count code points from 0, the end is exclusive, and an assignment's span is its value.
     Spans are sorted by start and then in the order of :data:`KINDS`. Different kinds may overlap,
     but the model does not repeat a span that a pattern found. A null or empty text has no spans.
-    Repeated rows stay, other columns pass through, and an existing ``spans`` is replaced.
+    Repeated rows stay, other columns pass through, and an existing ``spans`` is replaced. A text
+    of any length is scanned to its end, and an empty table gives no rows.
     """
 
     def looks_random(match: Column) -> Column:

@@ -153,7 +153,8 @@ def encode_texts(
 
     With ``decoded``, a column of that name holds the decoding of those ids, made in the same pass.
     A null or empty text has no ids and decodes to the empty text. Repeated rows stay, other columns
-    pass through, and columns named like the results are replaced.
+    pass through, and columns named like the results are replaced. Of merges with equal scores the
+    leftmost comes first. A text of any length is encoded whole, and an empty table gives no rows.
     """
     shared = rows.sparkSession.sparkContext.broadcast(vars(model))
 

@@ -83,7 +83,8 @@ def count_tokens(rows: DataFrame, vocabulary: BytePairs, text: str = "text") ->
     """Add ``n_tokens``, the length of each whole text in tokens. Nothing is shuffled.
 
     A null or empty text has none, and a special string inside a text is one token. Repeated rows
-    stay, other columns pass through, and an existing ``n_tokens`` is replaced.
+    stay, other columns pass through, and an existing ``n_tokens`` is replaced. Of pairs of equal
+    rank the leftmost merges first. No text is truncated, and an empty table gives no rows.
     """
     shared = rows.sparkSession.sparkContext.broadcast(vars(vocabulary))
     return with_text_results(
