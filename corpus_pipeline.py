@@ -3,8 +3,10 @@
 Each stage takes all that the one before it kept. Null and empty texts go or stay as the classifier
 scores the empty text, and pass the later stages unchanged. Rows are told apart by id and text
 together, so null and repeated ids do no harm. Only the columns of ``documents`` are passed on.
+Every stage reads texts of any length whole, and turns an empty table into an empty table.
 
-Unless the session has its own bound on the size of Arrow batches, the stages set one and leave it.
+Unless the session has its own bound on the size of Arrow batches, the stages set one, as their
+results are computed only later. :func:`run` takes it away again when it ends.
 
     spark-submit corpus_pipeline.py TABLES OUTPUT
 """
@@ -16,7 +18,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulbook.llm.batches import bound_batches
+from haulbook.llm.batches import BATCH_SETTING, bound_batches
 from haulbook.llm.decontamination import drop_contaminated
 from haulbook.llm.expressions import text_of
 from haulbook.llm.jaccard_join import drop_near_duplicates
@@ -78,8 +80,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, storing each one's result in the shared work folder."""
     folder = work_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+    had_bound = spark.conf.get(BATCH_SETTING, None) is not None
+    try:
+        for name, stage in STAGES:
+            docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+    finally:
+        if not had_bound:
+            spark.conf.unset(BATCH_SETTING)
     return docs
 
 
