@@ -54,8 +54,8 @@ def read_csv(folder):
 def run_sql(folder, statement):
     """A DuckDB statement's result over the tables in ``folder``."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        for path in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         return connection.sql(statement).to_arrow_table()
 
 
@@ -82,3 +82,21 @@ def assert_matches_sql(result, folder, statement):
         assert connection.from_arrow(found).types == connection.from_arrow(wanted).types
     assert_rows(found, wanted)
     return found.num_rows
+
+
+def rows_shuffled(result):
+    """Compute a DataFrame, and count the rows that all its shuffles wrote."""
+
+    def written(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return written(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return written(node.plan())
+        below = sum(written(node.children().apply(at)) for at in range(node.children().size()))
+        if kind == "ShuffleExchangeExec":
+            return below + node.metrics().apply("shuffleRecordsWritten").value()
+        return below
+
+    result.collect()
+    return written(result._jdf.queryExecution().executedPlan())
