@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.llm.expressions import lower_ascii
+from haulbook.llm.host_ranks import spread_ranks
 from haulbook.llm.urls import host_of, linked_hosts, path_of
 from haulbook.operators.joins import lookup
 from haulbook.session import condense, materialize
@@ -68,7 +68,9 @@ def filter_urls(
     Gives, per input row, its key, ``host``, ``path``, ``rule``, ``verdict``, ``trust`` and
     ``distrust``. A null or malformed URL has an empty host, which is allowed, as is any host that
     no rank reaches. Null HTML has no links. Rules without a host or a known verdict are ignored,
-    and a null path fits every page. Repeated rows stay, and other columns are ignored.
+    and a null path fits every page. URLs and pages of any length are read whole. Distrust that
+    equals ``min_distrust`` blocks, but not if it only equals its share. Repeated rows stay, other
+    columns are ignored, and an empty table gives no rows.
     """
     with scratch_folder(pages.sparkSession, "urls") as scratch:
         parsed = pages.select(
@@ -102,48 +104,9 @@ def rank_hosts(
     """The ``trust`` and ``distrust`` of every ``host`` that the ``seeds`` reach.
 
     ``links`` has ``source`` and ``target``, and a repeated link weighs more. ``seeds`` has ``host``
-    and ``trusted``. Both personalised PageRanks are sums of waves, each of which is one join of the
-    last wave with the edges and is stored. The result is stored too, under ``folder`` if given.
+    and ``trusted``. The result is stored, under ``folder`` if given.
     """
-    with scratch_folder(links.sparkSession, "ranks") as scratch:
-        arcs = condense(_arcs(links), scratch)
-        waves = [condense(seeds.select("host", "trusted", F.lit(1.0).alias("rank")), scratch)]
-        passed = F.sum(F.col("rank") * F.col("share")) * settings.damping
-        while _rank_to_come(waves[-1], settings.damping) >= settings.tolerance:
-            sent = lookup(arcs, waves[-1], ["host", "trusted"], "inner")
-            wave = sent.groupBy(F.col("to").alias("host"), "trusted").agg(passed.alias("rank"))
-            waves.append(condense(wave, scratch))
-
-        def total(kind: Column) -> Column:
-            return F.round(F.sum(F.when(kind, F.col("rank")).otherwise(0.0)), 12)
-
-        ranks = reduce(DataFrame.unionByName, waves).groupBy("host")
-        trusted = F.col("trusted")
-        sums = total(trusted).alias("trust"), total(~trusted).alias("distrust")
-        return condense(ranks.agg(*sums), folder)
-
-
-def _rank_to_come(wave: DataFrame, damping: float) -> float:
-    """A bound on the trust, and on the distrust, that all waves after this one hold together.
-
-    Each wave holds at most ``damping`` times the one before, and all of it may meet in one host.
-    """
-    totals = wave.groupBy("trusted").agg(F.sum("rank")).collect()
-    return max((total for _, total in totals), default=0.0) * damping / (1 - damping)
-
-
-def _arcs(links: DataFrame) -> DataFrame:
-    """The ``share`` of a host's trust, or distrust, that goes ``to`` each other host."""
-    between = (F.col("source") != F.col("target")) & (F.least("source", "target") != "")
-    edges = links.where(between).groupBy("source", "target").agg(F.count("*").alias("weight"))
-    directions = [
-        F.struct(F.col(start).alias("host"), F.col(end).alias("to"), F.lit(kind).alias("trusted"))
-        for start, end, kind in (("source", "target", True), ("target", "source", False))
-    ]
-    arcs = edges.select(F.inline(F.array(*directions)), "weight")
-    totals = arcs.groupBy("host", "trusted").agg(F.sum("weight").alias("total"))
-    share = (F.col("weight") / F.col("total")).alias("share")
-    return lookup(arcs, totals, ["host", "trusted"], "inner").select("host", "trusted", "to", share)
+    return spread_ranks(links, seeds, settings.damping, settings.tolerance, folder)
 
 
 def _seeds(ruled: DataFrame, blocked_words: Sequence[str]) -> DataFrame:

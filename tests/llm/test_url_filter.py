@@ -1,13 +1,16 @@
 """URL rules by hand, and the ranks against the solution of their linear system."""
 
 import random
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from haulbook.llm import queries
+from haulbook.llm import host_ranks, queries
 from haulbook.llm.url_filter import Propagation, filter_urls, rank_hosts
 from haulbook.llm.urls import linked_hosts
+from haulbook.session import condense, work_folder
 from tests.llm.corpus import SCHEMAS, with_clashes, write_corpus
 from tests.support import assert_rows, frame, tuples
 
@@ -91,6 +94,54 @@ def test_ranks_solve_the_pagerank_equations(spark):
     assert found == pytest.approx(expected, abs=5e-4)
 
 
+def test_a_large_cyclic_graph_settles_in_few_waves(spark, monkeypatch, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    hosts, rng = 100_000, np.random.default_rng(1)
+    sources = np.repeat(np.arange(hosts), 6)
+    targets = np.where(np.arange(len(sources)) % 3, rng.integers(hosts, size=len(sources)), 0)
+    sources, targets = sources[sources != targets], targets[sources != targets]
+    seeds = np.arange(1, 2_001)
+
+    def iterated(starts, ends, own):
+        base, degrees = np.bincount(own, minlength=hosts), np.bincount(starts, minlength=hosts)
+        ranks = base
+        for _ in range(150):
+            ranks = base + 0.85 * np.bincount(ends, ranks[starts] / degrees[starts], hosts)
+        return ranks
+
+    shared, waves = Path(work_folder(spark, "any").removeprefix("file:")).parent, []
+
+    def watched(rows, folder=None):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        if "Bucketed: true" in plan:
+            waves.append((plan.count("Exchange"), len(list(shared.glob("wave-*")))))
+        return condense(rows, folder)
+
+    monkeypatch.setattr(host_ranks, "condense", watched)
+    monkeypatch.setattr(host_ranks, "ROWS_PER_LANE", 10_000)
+    links = pa.table({"source": sources.astype(str), "target": targets.astype(str)})
+    chosen = pa.table({"host": seeds.astype(str), "trusted": seeds % 2 == 0})
+    ranks = rank_hosts(spark.createDataFrame(links), spark.createDataFrame(chosen)).toArrow()
+    found = np.zeros((2, hosts))
+    found[:, ranks["host"].cast("int64").to_numpy()] = ranks["trust"], ranks["distrust"]
+    expected = [iterated(sources, targets, seeds[1::2]), iterated(targets, sources, seeds[::2])]
+    assert np.abs(found - expected).sum(axis=1).max() < 1e-3
+    # Plain summing takes 96 waves. Each shuffles ranks to and from the edges, and finds one table.
+    assert 5 < len(waves) < 96 / 2 and set(waves) == {(2, 1)}
+
+
+def test_ties_at_the_thresholds(spark):
+    web = [page("bad"), page("tout", "bad"), page("good", "both"), page("both", "worse")]
+    web += [page("worse")]
+    rules = frame(spark, RULES, [("block", "bad"), ("block", "worse"), ("allow", "good")])
+    pages = frame(spark, SCHEMAS["pages"], [(n, *one) for n, one in enumerate(web)])
+    judged = filter_urls(pages, rules, Propagation(damping=0.5, min_distrust=0.5))
+    assert_rows(
+        judged.where("rule IS NULL").select("host", "trust", "distrust", "verdict"),
+        [("tout", 0.0, 0.5, "block"), ("both", 0.5, 0.5, "allow")],
+    )
+
+
 def test_which_links_count(spark):
     html = (
         '<A class=x\nHREF = "HTTPS://One.example/p"><a href=//two.example?q><a href="/local">'
