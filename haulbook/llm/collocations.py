@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulbook.llm.expressions import text_of
-from haulbook.llm.ranking import first_of_groups
 from haulbook.operators.bloom import BloomFilter
 from haulbook.operators.joins import lookup
+from haulbook.operators.ordered import number_rows
 from haulbook.session import materialize, task_count
 
 # The characters that no phrase reaches across, and the language of a text that names none.
@@ -52,9 +52,8 @@ def find_collocations(
     )
     scored = _weakest_cuts(_not_nested(candidates, longest, nested_percent), counts)
     order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
-    return first_of_groups(scored, ["lang"], order, top, "phrase").select(
-        "lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score"
-    )
+    ranked = number_rows(scored, order, "rank", by=["lang"]).where(F.col("rank") <= top)
+    return ranked.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
 def count_phrases(

@@ -9,18 +9,18 @@ a frequent label or vector burdens no task more than another.
 from __future__ import annotations
 
 import math
+from array import array
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from haulbook.llm.expressions import let
 from haulbook.llm.packed_products import SQUARED_LENGTH_LIMIT, score_rows
-from haulbook.llm.ranking import first_of_groups
 from haulbook.operators.rows import stack, with_computed_once
 from haulbook.session import materialize
 
@@ -128,8 +128,12 @@ class _Tiles:
             .groupBy(*self._blocks)
             .applyInArrow(search, schema.add("id", self._points.schema["id"].dataType))
         )
-        order = [F.desc("score"), F.asc_nulls_last("id"), F.asc("row")]
-        return first_of_groups(found, ["anchor", "band"], order, count, "row")
+        # Spark applies the limit in each task before the shuffle, so this window stays small.
+        best_first = Window.partitionBy("anchor", "band").orderBy(
+            F.desc("score"), F.asc_nulls_last("id"), "row"
+        )
+        ranked = found.withColumn("rank", F.row_number().over(best_first))
+        return ranked.where(F.col("rank") <= count)
 
 
 def _points(
@@ -171,13 +175,13 @@ def _best_in_tile(anchors: pa.Table, points: pa.Table, count: int, same_label: b
     own_labels, labels = (
         pc.index_in(side["label"], known).fill_null(-1).to_numpy() for side in (anchors, points)
     )
-    numbers, found = points["row"].to_numpy(), []
+    numbers, found = points["row"].to_numpy(), array("q")
     searches = zip(anchors["row"].to_pylist(), own_labels, anchors["bands"].to_pylist())
     for (anchor, own, bands), scores in zip(searches, score_rows(*_matrices(anchors, points))):
         rivals = ((labels == own) == same_label) & (numbers != anchor)
         for band, (low, high) in enumerate(bands):
-            best = _highest(scores, rivals & (scores >= low) & (scores <= high), count)
-            found += [(anchor, band, scores[at], at) for at in best]
+            for at in _highest(scores, rivals & (scores >= low) & (scores <= high), count):
+                found.extend((anchor, band, scores[at], at))
     anchor, band, score, at = np.array(found, np.int64).reshape(-1, 4).T
     columns = {"anchor": anchor, "band": band, "score": score, "row": numbers[at]}
     return pa.table(columns | {"id": points["id"].take(at)})

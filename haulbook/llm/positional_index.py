@@ -120,7 +120,7 @@ class PositionalIndex:
         return counted.withColumn("turn", F.row_number().over(by_rarity)).drop("count")
 
     def _starts(self, slots: DataFrame, slop: int, folder: str) -> DataFrame:
-        """Where each phrase could start, judging by its two rarest terms' lists, read in one scan."""
+        """Where each phrase could start, by its two rarest terms, whose lists take one scan."""
         rarest = slots.where(F.col("turn") == 1).select("phrase", "term", "offset")
         second = slots.where(F.col("turn") == F.least(F.lit(2), "length")).select(
             "phrase", F.col("term").alias("second"), F.col("offset").alias("second_offset")

@@ -156,7 +156,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, its group of texts that differ only in the case of A to Z; the last id stays."""
+    """Per document, the texts that differ from it only in the case of A to Z; the last id stays."""
     lowered = lower_ascii(text_of("text")).alias("text")
     documents = read_table(spark, folder, "documents").select("doc_id", lowered)
     digested = documents.withColumn("text_sha256", F.sha2("text", 256))

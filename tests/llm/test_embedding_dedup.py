@@ -70,3 +70,9 @@ def test_odd_vectors(spark, tmp_path):
     expected += [(31, 3, 30, False)] * 2 + [(None, 3, 30, False), (30, 3, 30, True)]
     folder = write_corpus(tmp_path, embeddings=rows)
     assert_rows(queries.near_equal_embeddings(spark, folder), expected)
+
+
+def test_a_cosine_that_equals_the_threshold_links(spark):
+    # Each has 64 components of one size and 63 are shared, so no step of the cosine is rounded.
+    rows = frame(spark, SCHEMA, [(1, [1.0] * 64 + [0.0], 0), (2, [0.0] + [1.0] * 64, 0)])
+    assert_rows(embedding_classes(rows, 63 / 64), [(1, 1, 1), (2, 1, 1)])

@@ -37,16 +37,21 @@ def assert_close(found, expected):
         assert one[0] == other[0] and one[1:] == pytest.approx(other[1:], rel=1e-10)
 
 
-def plain_even_mix(training, texts):
-    def steps(text):
-        data = b"\xfe" * 4 + b" ".join((text or "").encode().lower().split()) + b"\xff"
-        for at in range(4, len(data)):
-            contexts = [data[at - 3 : at - 1], *(data[at - order : at] for order in range(5))]
-            bits = f"{data[at]:08b}"
-            for n, bit in enumerate(bits):
-                yield [(*context, bits[:n]) for context in enumerate(contexts)], int(bit)
+def steps(text):
+    data = b"\xfe" * 4 + b" ".join((text or "").encode().lower().split()) + b"\xff"
+    for at in range(4, len(data)):
+        contexts = [b"", data[at - 3 : at - 1], *(data[at - order : at] for order in range(1, 5))]
+        bits = f"{data[at]:08b}"
+        for n, bit in enumerate(bits):
+            yield [(*context, bits[:n]) for context in enumerate(contexts)], int(bit)
+
 
-    counts = Counter((one, bit) for text in training for all_, bit in steps(text) for one in all_)
+def bit_counts(training):
+    return Counter((one, bit) for text in training for all_, bit in steps(text) for one in all_)
+
+
+def plain_even_mix(training, texts):
+    counts = bit_counts(training)
 
     def cost(contexts, bit):
         odds = [(counts[one, 1 - bit] + 0.25) / (counts[one, bit] + 0.25) for one in contexts]
@@ -55,6 +60,25 @@ def plain_even_mix(training, texts):
     return [math.fsum(cost(*step) for step in steps(text)) for text in texts]
 
 
+def plain_gated_mix(training, texts, mixer):
+    counts = bit_counts(training)
+    weights = mixer.weights.reshape(6, 6, 6, 2, 5)
+    corrections = mixer.corrections.reshape(256, -1)
+
+    def cost(contexts, bit):
+        seen = [(counts[one, 0], counts[one, 1]) for one in contexts]
+        lower, highest = (sum(sum(own) >= n for n in (1, 2, 4, 16, 256)) for own in seen[-2:])
+        _, history, known_bits = contexts[-1]
+        into_word = len(history.replace(b"\xfe", b" ").rpartition(b" ")[2])
+        chosen = weights[:, highest, lower, int(0 in seen[-1]), into_word]
+        logits = [math.log((ones + 0.25) / (zeros + 0.25)) for zeros, ones in seen]
+        mixed = min(max(np.dot(chosen, logits), -16), 16)
+        refined = mixed + np.interp(mixed, range(-16, 20, 2), corrections[int(f"1{known_bits}", 2)])
+        return math.log2(1 + math.exp(-refined if bit else refined))
+
+    return [math.fsum(cost(*step) for step in steps(text)) for text in texts]
+
+
 def text_costs(spark, model, texts, **options):
     """Each text's bits, and the bytes that they encode."""
     scored = score_texts(documents(spark, list(enumerate(texts))), model, **options)
@@ -111,6 +135,12 @@ def test_learning_to_mix_pays_on_unseen_text_and_junk_costs_more(spark, model):
     assert learnt < 2.2 and learnt < 0.95 * bits_per_byte(evenly_mixed(model), texts)
 
 
+def test_the_learnt_mix_equals_a_replay_bit_by_bit(spark, model):
+    texts = [None, prose(900, 60), prose(901, 20)[::-1].upper(), ODD_ROWS[-1][1]]
+    expected = plain_gated_mix([text for _, text in TRAINING], texts, model.mixing.mixer)
+    assert text_costs(spark, model, texts)[0] == pytest.approx(expected, rel=1e-5)
+
+
 def test_costs_do_not_depend_on_memory_or_partitioning(spark, model):
     shuffled = documents(spark, TRAINING[::-1]).repartition(5)
     other = replace(model, mixing=train_mixing_model(shuffled, frequent_counters=300))

@@ -7,6 +7,7 @@ import sentencepiece
 
 import corpus_pipeline
 from haulbook.llm import queries
+from haulbook.llm.batches import BATCH_SETTING
 from haulbook.llm.tables import DOCUMENT_COLUMNS, read_table
 from haulbook.llm.vocabularies import PIECE_MODEL, read_vocabulary
 from tests.llm.corpus import ODD_ROWS, edited, prose, with_clashes, write_corpus
@@ -21,6 +22,8 @@ STAGES = dict(corpus_pipeline.STAGES)
 
 
 def test_planted_cases_go_and_clean_documents_stay(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.unset(BATCH_SETTING)
     clean = {n: prose(n, 200) for n in range(40)}
     junk = {n: prose(n, 200).upper().replace(" ", "!! ") for n in range(100, 120)}
     item = prose(999, 25)
@@ -36,7 +39,8 @@ def test_planted_cases_go_and_clean_documents_stay(spark, tmp_path):
     kept = clean | {203: f"{prose(51, 300)} api_key = [SECRET] end"}
     ids = {n: tuple(library.encode(text)) for n, text in kept.items()}
     expected = [(n, text, "xx", "web", len(text), ids[n], len(ids[n])) for n, text in kept.items()]
-    assert_rows(corpus_pipeline.run(spark, folder), [(*row, True) for row in expected])
+    assert_rows(corpus_pipeline.run(session, folder), [(*row, True) for row in expected])
+    assert session.conf.get(BATCH_SETTING, None) is None
 
 
 @pytest.mark.parametrize("name", STAGES)

@@ -1,11 +1,17 @@
 """The quality classifier: held-out accuracy, what it may learn from, and odd rows."""
 
+import math
+import zlib
+from itertools import pairwise
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from haulbook.llm import queries
+from haulbook.llm.batches import ODD_MULTIPLIER, hashed_words
 from haulbook.llm.quality import Training, score_quality, train_quality_model
-from tests.llm.corpus import ODD_ROWS, SCHEMAS, documents, prose
+from tests.llm.corpus import ODD_ROWS, SCHEMAS, documents, prose, write_corpus
 from tests.support import frame, read_rows, tuples
 
 QUICK = Training(steps=1_500, bucket_bits=16)
@@ -36,6 +42,40 @@ def test_new_texts_are_told_apart(spark, model):
     assert all((score >= 0.5) == text_with_label(n)[1] for n, score in scores)
 
 
+def plain_score(model, text):
+    def gram_hash(gram):
+        return sum(ord(sign) * int(ODD_MULTIPLIER) ** n for n, sign in enumerate(gram[::-1], 1))
+
+    def mean_vector(hashes):
+        vectors = [model.embeddings[one % 2**64 >> 64 - QUICK.bucket_bits] for one in hashes]
+        return np.mean(vectors, axis=0) if vectors else np.zeros(QUICK.dimensions)
+
+    words = hashed_words(pa.array([text]))[0].tolist()
+    starts, padded = range(len(text) + 4 if text else 0), f"   {text}    "
+    grams = [mean_vector([gram_hash(padded[at : at + n]) for at in starts]) for n in (2, 3, 4)]
+    pairs = mean_vector([second - first for first, second in pairwise(words)])
+    bad, good = (mean_vector(words) + pairs + sum(grams) / 3) / 3 @ model.output + model.bias
+    return math.exp(good) / (math.exp(bad) + math.exp(good))
+
+
+def test_scores_are_the_softmax_of_plainly_averaged_vectors(spark, model):
+    texts = [text or "" for _, text in ODD_ROWS] + [text_with_label(n)[0] for n in range(300, 304)]
+    scores = dict(tuples(score_quality(documents(spark, enumerate(texts)), model).drop("text")))
+    expected = {n: plain_score(model, text) for n, text in enumerate(texts)}
+    assert scores == pytest.approx(expected, abs=1e-5)
+
+
+def test_flipping_held_out_labels_changes_no_score(spark, tmp_path_factory):
+    def scores(flips):
+        rows = [(n, text_with_label(n)[0]) for n in range(40)]
+        flipped = {n for n in range(40) if flips and zlib.crc32(b"%d" % n) % 3 == 1}
+        labels = [(n, text_with_label(n)[1] ^ (n in flipped)) for n in range(40)]
+        folder = write_corpus(tmp_path_factory.mktemp("corpus"), documents=rows, labels=labels)
+        return sorted(tuples(queries.quality_scores(spark, folder)))
+
+    assert scores(flips=True) == scores(flips=False)
+
+
 def test_held_out_accuracy_on_the_sample(spark, data_root):
     folder = data_root / "sf0.01"
     truth = {row["doc_id"]: row["quality"] for row in read_rows(folder, "labels")}

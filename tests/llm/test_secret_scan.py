@@ -1,8 +1,11 @@
 """Secret scans against Python's own regular expressions, and the model on unseen keys."""
 
 import hashlib
+import math
 import random
 import re
+from collections import Counter
+from itertools import pairwise
 from string import ascii_letters, ascii_uppercase, digits
 
 import pytest
@@ -10,6 +13,7 @@ from pyspark.sql import functions as F
 
 from haulbook.llm import queries
 from haulbook.llm.secret_scan import (
+    ALPHABET,
     SecretModel,
     corpus_samples,
     find_secrets,
@@ -120,6 +124,35 @@ def test_a_short_token_needs_as_many_bits_in_all_as_a_long_one(spark, model):
     assert_rows(found.select("doc_id", F.size("spans")), [(n, int(n >= 16)) for n in range(10, 22)])
 
 
+def test_the_ratio_equals_two_plainly_counted_chains(spark):
+    rng = random.Random(5)
+    samples = {
+        True: ["".join(rng.choices(ALPHABET, k=30)) for _ in range(100)],
+        False: [*prose(1, 400).split(), "two.parts"],
+    }
+
+    def steps(token):
+        runs = re.findall("[A-Za-z0-9+/_-]+", token)
+        return [step for run in runs for step in pairwise(f"^{run}")]
+
+    def bits(token, label):
+        pairs = Counter(step for one in samples[label] for step in steps(one))
+        firsts, seconds = (Counter(step[side] for step in pairs.elements()) for side in (0, 1))
+        states, total = len(ALPHABET) + 1, 0.0
+        for first, second in steps(token):
+            share = (seconds[second] + 1) / (pairs.total() + states)
+            total += math.log2((pairs[first, second] + states * share) / (firsts[first] + states))
+        return total
+
+    labelled = [(token, label) for label, tokens in samples.items() for token in tokens]
+    trained = train_secret_model(frame(spark, "token string, is_secret boolean", labelled))
+    tokens = ["x", "badefigolu", "Zk3+9q/Lm_0-", "né.ver"]
+    asked = frame(spark, "token string", [(token,) for token in tokens])
+    found = dict(tuples(asked.select("token", trained.log_ratio(F.col("token")))))
+    expected = {token: (bits(token, True) - bits(token, False)) / len(token) for token in tokens}
+    assert found == pytest.approx(expected, abs=1e-4)
+
+
 def test_the_labels_decide_what_counts_as_random(spark):
     samples = [("ab" * 30, True), ("aabb" * 15, False), (None, True), ("x", None), ("é", False)]
     labelled = frame(spark, "token string, is_secret boolean", samples * 20)
