@@ -30,7 +30,8 @@ JOIN_KEY_HOTSPOTS = " UNION ALL ".join(map(_hot_values, LINKS))
 # The columns of the screening funnel that do not depend on a hash function.
 REPORT_ROWS_NEEDED = f"""
 WITH chosen AS (
-    FROM processo WHERE id IN (SELECT processo_id FROM ({SHIPMENT_SELECTION}) WHERE verdict = 'kept')
+    FROM processo
+    WHERE id IN (SELECT processo_id FROM ({SHIPMENT_SELECTION}) WHERE verdict = 'kept')
 ), due AS (FROM finreceber_parcela SEMI JOIN chosen USING (finreceber_id))
 {_funnel("processo_rodoviario", "processo_id", "chosen", "id")}
 UNION ALL {_funnel("processo_comp_valor_c", "processo_id", "chosen", "id")}

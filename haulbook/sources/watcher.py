@@ -9,6 +9,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulbook.operators.joins import matching
 from haulbook.operators.rows import stack
 from haulbook.session import materialize, task_count
 from haulbook.sources.files import FILE_KEY, is_report_file, is_tracker_file, with_contents
@@ -101,10 +102,17 @@ class FolderWatcher:
 
 
 def _differences(before: DataFrame, now: DataFrame) -> DataFrame:
-    """The files that differ between two listings, as they are now; a removed one has no size."""
+    """The files that differ between two listings, as they are now; a removed one has no size.
+
+    A file with the time and size of a removed neighbour is among them, as that one may have been
+    renamed over it.
+    """
     names, save = ["path", *FILE_KEY], F.struct("modificado_em", "size")
     both = now.join(before.select(*names, save.alias("before")), names, "full")
-    return both.where(~F.col("before").eqNullSafe(save)).drop("before")
+    looks_same = F.col("before").eqNullSafe(save)
+    removed = both.where(F.isnull("size")).select("pasta", "before").distinct()
+    doubles = matching(both.where(looks_same), removed, "pasta", "before")
+    return both.where(~looks_same).union(doubles).drop("before")
 
 
 def _describe(entry: fs.FileInfo, top: str) -> dict:

@@ -60,6 +60,13 @@ def test_the_audit_lists_every_file_however_many(tmp_path, capsys):
     assert [row["nome"] for row in read_csv(lists["refusals"])] == names["cut"]
     assert [row["state"] for row in read_csv(lists["unusable_trackers"])] == ["absent"]
 
+    for name in (*names["fine"][1:], *names["cut"]):
+        (tmp_path / name).unlink()
+    options = f"--rules {tmp_path}/rules.json --output {tmp_path}/out"
+    cli.main(f"audit {tmp_path} --resume {options}".split())
+    totals, lists = json.loads(capsys.readouterr().out).values()
+    assert (totals["reports"], len(read_csv(lists["superseded"]))) == (1, 24)
+
 
 def test_analyses_take_the_customer_and_period_and_write_lists_as_csv(make_tables, tmp_path):
     fleet = {

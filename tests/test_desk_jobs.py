@@ -1,15 +1,21 @@
-"""Request batches, worklists, restatements and changes between exports, worked out by hand."""
+"""Request batches, worklists, restatements, transfers and re-exports, worked out by hand."""
 
+import json
+import re
 from datetime import date
 from decimal import Decimal
 
 import pytest
 
+from haulbook import cli
+from haulbook.plans import report, restatement
 from haulbook.plans.closing import close_months, closed_months
 from haulbook.plans.reexports import workbook_reexport_changes
 from haulbook.plans.requests import TypedRequest, serve_requests
 from haulbook.plans.restatement import Restatement
+from haulbook.plans.transfers import RevenueTransfers
 from haulbook.plans.worklist import write_worklists
+from haulbook.session import materialize
 from haulbook.sources.tables import SCHEMAS, open_tables
 from tests.scenario import CUSTOMER, TABLES, shipment
 from tests.spreadsheets import file, read_sheet, workbook
@@ -27,6 +33,9 @@ def test_each_request_fares_on_its_own(tables, tmp_path):
         TypedRequest("build", "30/02/2025", "1/3/2025"),
         TypedRequest("LTDA", "15-01-2025", "15-01-2025"),
         TypedRequest("b_ild", "1/1/2025", "1/2/2025"),
+        TypedRequest("build", None, "1/2/2025"),
+        TypedRequest(None, "1/1/2025", "1/2/2025"),
+        TypedRequest("build", 20250101),
     ]
     long, short = "CONSULTA_EMISSAO_1-1-2025_a_1-2-2025", "CONSULTA_EMISSAO_15-01-2025_a_15-01-2025"
     assert_rows(
@@ -36,6 +45,9 @@ def test_each_request_fares_on_its_own(tables, tmp_path):
             (2, "bad_date", None, 0, 0, 0, 0),
             (3, "written", f"{short}.xlsx", 1, 2, 2, 2),
             (4, "empty", None, 0, 0, 0, 0),
+            (5, "bad_date", None, 0, 0, 0, 0),
+            (6, "empty", None, 0, 0, 0, 0),
+            (7, "bad_date", None, 0, 0, 0, 0),
         ],
     )
     *folders, outcomes = published(tmp_path)
@@ -45,7 +57,7 @@ def test_each_request_fares_on_its_own(tables, tmp_path):
         for path in folder.iterdir()
     }
     assert sizes == {f"request-1/{long}": 3, f"request-1/{long}_2": 1, f"request-3/{short}": 2}
-    assert [row["outcome"] for row in read_csv(outcomes)][1::2] == ["bad_date", "empty"]
+    assert [row["outcome"] for row in read_csv(outcomes)][1::2] == ["bad_date", "empty", "empty"]
     assert serve_requests(tables, [], tmp_path).isEmpty() and len(published(tmp_path)) == 1
 
 
@@ -99,6 +111,55 @@ def test_corrections_change_only_their_rows_and_months(spark, make_tables, tmp_p
     )
 
 
+def test_every_scan_of_a_restatement_is_bounded(spark, tables, tmp_path, monkeypatch, capsys):
+    def explained(rows, folder=None):
+        rows.explain("formatted")
+        return materialize(rows, folder)
+
+    for module in (restatement, report):
+        monkeypatch.setattr(module, "materialize", explained)
+    legs = frame(spark, SCHEMAS["processo_rodoviario"], [(3, "NEW-0001", None)])
+    links = frame(spark, SCHEMAS["fatura_receber_parcela"], [(12, 11)])
+    Restatement(spark, tables, tmp_path / "close", tmp_path).apply(legs=legs, links=links)
+    scans = re.findall(r"/processo\.parquet\]\n(.*)", capsys.readouterr().out)
+    bounded = [re.findall(r"GreaterThanOrEqual\((\w+)", scan) for scan in scans]
+    assert bounded == [["id"], ["finreceber_id"], ["dt_processo"]]
+
+
+def test_revenue_moves_once_to_the_truck_that_was_seen(spark, make_tables, tmp_path, capsys):
+    days = {1: "2025-01-10", 2: "2025-01-10", 3: "2025-01-10", 4: "2025-02-01"}
+    legs = [(1, "a-1", 10), (1, "a-1", 10), (1, "UNKNOWN", 5), (2, "A1", 7), (2, "B2", 7)]
+    legs += [(3, "A1", 9), (4, "A1", 3)]
+    january, february = date(2025, 1, 1), date(2025, 2, 1)
+    folder = make_tables(
+        processo=[shipment(n, day, note=f"VG - {n}") for n, day in days.items()],
+        processo_rodoviario=[(*leg, Decimal(value)) for *leg, value in legs],
+        grid_viagem=[(n, str(n), "NOBODY" if n == 3 else "b 2") for n in days],
+        view_equipamento=[(1, "A1"), (2, "B-2"), (3, "B2")],
+        equipamento_negocio=[
+            (1, 5, date(2024, 1, 1), None),
+            *[(2, line, date(2025, 1, 10), date(2025, 1, 10)) for line in (8, 7, None)],
+            (2, 6, january, date(2025, 1, 31)),
+        ],
+    )
+    transfers = RevenueTransfers(spark, tmp_path / "journal")
+    transfers.post(open_tables(spark, folder))
+    again = f"--tables {folder} --start 5/1/2025 --end 6/1/2025 --output {tmp_path}"
+    cli.main(f"transfers {again}".split())
+    assert_rows(
+        transfers.balances(),
+        [
+            (january, 1, 5, 2, 0, 20, 0, -20),
+            (january, None, None, 1, 0, 5, 0, -5),
+            (january, 2, 7, 0, 3, 0, 25, 25),
+            (february, 1, 5, 1, 0, 3, 0, -3),
+            (february, 2, None, 0, 1, 0, 3, 3),
+        ],
+    )
+    set_aside = read_csv(json.loads(capsys.readouterr().out)["set_aside"])
+    assert [(row["processo_id"], row["tracker_plate"]) for row in set_aside] == [("3", "NOBODY")]
+
+
 def test_only_neighbouring_exports_are_compared(spark, make_tables):
     header = ["nr_cnpj_filial", "nr_cte", "equipamento_tracao", "fatura_id"]
     first = [["B", 1, "X", 12], ["B", 1, "Y", 0], ["B", 2, "GONE", 1], ["B", 4, "P", 7]]

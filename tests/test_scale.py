@@ -149,10 +149,11 @@ def test_many_legs_times_many_charges_are_shared_by_tasks(spark, make_tables, co
     assert sum(sizes) == 4_000_001 and max(sizes) < sum(sizes) / 10
 
 
-def test_a_batch_reads_only_its_clusters_of_a_stored_table(spark, tmp_path, plan_of):
+def test_a_batch_reads_only_its_partitions_of_a_stored_table(spark, tmp_path):
     table = UpsertTable(spark, tmp_path, "id bigint", ["id"], F.floor(F.col("id") / 10))
     table.upsert(spark.range(100))
-    assert "EqualTo(_cluster,4)" in plan_of(table.rows_for(spark.range(42, 45), "id"))
+    [path] = table.rows_for(spark.range(42, 45), "id").inputFiles()
+    assert "/part=4/" in path
 
 
 def test_top_plates_are_cut_before_the_shuffle(spark, dirty_dir, plan_of):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from haulbook.period import Period
 from haulbook.plans.closing import BilledLegs, close_months, mark_late
 from haulbook.plans.history import WaybillHistory
-from haulbook.session import CHECKPOINT_DIR, work_folder
+from haulbook.session import CHECKPOINT_DIR, NoSharedFolder, work_folder
 from haulbook.sources.storage import replace_file, task_file_system
 from haulbook.sources.stored import PartitionedTable, UpsertTable
 from haulbook.sources.tables import SCHEMAS, Tables, open_tables
@@ -30,10 +30,20 @@ def file_times(folder, pattern="*"):
     return times
 
 
-def test_work_goes_to_the_checkpoint_folder_or_else_the_warehouse():
-    def session(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(getCheckpointDir=str))
+def session(settings, master="yarn"):
+    context = SimpleNamespace(getCheckpointDir=str, master=master)
+    return SimpleNamespace(conf=settings, sparkContext=context)
+
+
+@pytest.mark.parametrize("warehouse", ["file:/home/clerk/spark-warehouse", "/warehouse"])
+def test_a_cluster_never_works_on_local_disks(warehouse):
+    settings = {"spark.sql.warehouse.dir": warehouse}
+    assert work_folder(session(settings, "local[8]"), "x").startswith(warehouse)
+    with pytest.raises(NoSharedFolder, match=CHECKPOINT_DIR):
+        work_folder(session(settings), "x")
+
 
+def test_work_goes_to_the_checkpoint_folder_or_else_the_warehouse():
     warehouse = {"spark.sql.warehouse.dir": "hdfs:///warehouse"}
     both = warehouse | {CHECKPOINT_DIR: "hdfs:///work/"}
     assert work_folder(session(both), "x").startswith("hdfs:///work/haulbook/x-")
@@ -47,39 +57,45 @@ def test_a_remote_folder_may_have_spaces_and_accents():
     assert system.open_input_file("faturas/março 2025/100% #1/a.xlsx").read() == b"done"
 
 
-@pytest.mark.parametrize("compact_after", [1, 64])
-def test_upserts_removals_and_replays(spark, tmp_path, compact_after):
-    table = UpsertTable(spark, tmp_path, SCHEMA, ["k"], F.col("k"), compact_after)
+def test_upserts_removals_and_replays(spark, tmp_path):
+    table = UpsertTable(spark, tmp_path, SCHEMA, ["k"], F.col("k"))
     assert table.read().count() == 0
     first = [(1, "a"), (2, "b"), (3, "c"), (None, "d")]
     table.upsert(frame(spark, SCHEMA, first), 0)
     table.upsert(frame(spark, SCHEMA, [(1, None), (4, "e")]), 1, frame(spark, SCHEMA, first[:2]))
     table.upsert(frame(spark, SCHEMA, [(1, "replayed")]), 1)
     assert_rows(table.read(), [(1, None), (3, "c"), (4, "e"), (None, "d")])
-    assert_rows(table.read(before=1), first)
     assert_rows(table.rows_for(frame(spark, SCHEMA, first[1:3] * 2), "k"), [(3, "c")])
 
 
-def test_compaction_rewrites_only_changed_clusters_and_spares_a_large_base(spark, tmp_path):
-    table = UpsertTable(spark, tmp_path, SCHEMA, ["k"], F.floor(F.col("k") / 100), 2, clusters=7)
-    expected = dict.fromkeys([*range(200), 200], "first")
-    table.upsert(frame(spark, SCHEMA, expected.items()), 997)
-    base = set(file_times(tmp_path, "*.parquet"))
-    for step in range(5):
-        rows, gone = [(100, f"v{step}"), (201 + step, "new")], [(101 + step, None), (200, None)]
-        table.upsert(frame(spark, SCHEMA, rows), remove=frame(spark, SCHEMA, gone))
-        expected = {k: v for k, v in (expected | dict(rows)).items() if k not in dict(gone)}
+def test_a_change_between_batches_takes_no_batch_number(spark, tmp_path):
+    table = UpsertTable(spark, tmp_path, SCHEMA, ["k"], F.col("k"))
+    table.upsert(frame(spark, SCHEMA, [(1, "a"), (None, "b")]), 0)
+    table.remove(frame(spark, SCHEMA, [(1, None)]))
+    table.upsert(frame(spark, SCHEMA, [(1, "replayed")]), 0)
+    table.upsert(frame(spark, SCHEMA, [(None, "next")]), 1)
+    assert_rows(table.read(), [(None, "next")])
+
+
+def test_a_small_batch_rewrites_only_its_own_partitions(spark, tmp_path):
+    def opened(partitions):
+        return UpsertTable(spark, tmp_path, SCHEMA, ["k"], F.floor(F.col("k") / 100), partitions)
+
+    first = dict.fromkeys(range(401), "first")
+    opened(7).upsert(frame(spark, SCHEMA, first.items()))
+    base = file_times(tmp_path, "*.parquet")
+    gone = frame(spark, SCHEMA, [(101, None), (400, None)])
+    opened(2).upsert(frame(spark, SCHEMA, [(100, "new")]), remove=gone)
 
-    reopened = UpsertTable(spark, tmp_path, SCHEMA, ["k"], F.floor(F.col("k") / 100), clusters=2)
-    assert_rows(reopened.read(), list(expected.items()))
-    assert_rows(reopened.rows_for(frame(spark, SCHEMA, [(205, None)]), "k"), [(205, "new")])
-    assert len({path.rpartition("/")[0] for path in reopened.read().inputFiles()}) <= 4
-    later = set(file_times(tmp_path, "*.parquet")) - base
-    assert "first" not in [v for path in later for v in pq.read_table(path)["v"].to_pylist()]
+    expected = [row for row in (first | {100: "new"}).items() if row[0] not in (101, 400)]
+    assert_rows(opened(3).read(), expected)
+    later = file_times(tmp_path, "*.parquet").items() - base.items()
+    rewritten = [key for path, _ in later for key in pq.read_table(path)["k"].to_pylist()]
+    assert sorted(rewritten) == [100, *range(102, 200)]
 
 
 def test_a_failed_upsert_leaves_no_trace(spark, tmp_path):
-    table = UpsertTable(spark, tmp_path, SCHEMA, ["k"])
+    table = UpsertTable(spark, tmp_path, SCHEMA, ["k"], F.col("k"))
     rows = spark.range(5).select(F.col("id").alias("k"), F.lit("v").alias("v"))
     with pytest.raises(PySparkException):
         table.upsert(rows.withColumn("v", F.assert_true(F.col("k") < 4).cast("string")), 0)

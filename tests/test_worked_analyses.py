@@ -3,10 +3,12 @@
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
-from haulbook.plans.charges import business_line_charges
+from haulbook.plans.charges import business_line_charges, charge_outliers
+from haulbook.plans.controls import audit_review_sample, reference_integrity
+from haulbook.plans.invoices import customer_monthly_billing, invoice_report_gaps, uninvoiced_aging
 from haulbook.plans.plates import plate_mismatch_causes
-from haulbook.plans.trips import missing_trip_recovery
-from tests.scenario import shipment
+from haulbook.plans.trips import missing_trip_recovery, trip_statement
+from tests.scenario import REQUEST, TABLES, shipment
 from tests.support import assert_rows
 
 
@@ -84,3 +86,98 @@ def test_each_leg_counts_once_under_its_trucks_latest_line(spark, make_tables):
             (new_year, None, None, 1, Decimal("33.33"), Decimal("-0.02"), 0, 0, 0, 0),
         ],
     )
+
+
+def test_an_outlier_is_more_than_ten_times_the_lower_median(spark, make_tables):
+    amounts = [*range(1, 19), 100, 60, -5]
+    lines = [(n, 1, Decimal(amount)) for n, amount in enumerate(amounts)] + [(19, 1, Decimal(41))]
+    too_few = [(n, 2, Decimal(1 if n else 1_000)) for n in range(19)]
+    folder = make_tables(
+        processo=[shipment(n, "2025-01-02") for n in range(21)],
+        processo_comp_valor_c=lines + too_few,
+    )
+    assert_rows(charge_outliers(spark, folder), [(19, 1, 1, 101, 10, 20)])
+
+
+def test_a_sample_point_belongs_to_the_shipment_that_reaches_it(spark, make_tables):
+    amounts = ["99999.99", "0.01", "-500000", "0.01", "250000", "49999.98"]
+    book = [shipment(n, "2025-01-02", amount) for n, amount in enumerate(amounts)]
+    folder = make_tables(processo=[shipment(-1, "2025-01-02", 70_000, status="03"), *book])
+    assert_rows(
+        audit_review_sample(spark, folder),
+        [(1, Decimal("0.01"), 100_000, 1), (4, 250_000, Decimal("350000.01"), 2)],
+    )
+
+
+def test_legs_never_multiply_a_trips_sums(spark, make_tables):
+    book = [*TABLES["processo"], shipment(5, "2025-01-18", 70, "Pernoite VG – 0101")]
+    lines = TABLES["processo_comp_valor_c"] + [(5, 22, Decimal(35))] * 2
+    legs = TABLES["processo_rodoviario"] + [(5, "abc 1234"), (5, "nan")]
+    folder = make_tables(processo=book, processo_comp_valor_c=lines, processo_rodoviario=legs)
+    first, later, other = (date(2025, 1, day) for day in (15, 18, 20))
+    assert_rows(
+        trip_statement(spark, folder),
+        [
+            (101, 2, first, later, 1070, 2, 800, 200, 0, 0, 0, 70),
+            (102, 1, other, other, 6000, 1, Decimal("3703.70"), 0, 0, 0, 0, 0),
+        ],
+    )
+
+
+def test_the_last_day_of_each_age_bucket(spark, make_tables):
+    closing = date(2025, 12, 31)
+    days = {age: closing - timedelta(age) for age in (-1, 0, 30, 31, 60, 61, 90, 91, 400)}
+    folder = make_tables(
+        processo=[*[shipment(age, str(day)) for age, day in days.items()], (7, None, "01")],
+        finreceber_parcela=[(1, 400), (2, 91)],
+        fatura_receber_parcela=[(5, 1), (None, 2)],
+    )
+    oldest = {"0-30": 30, "31-60": 60, "61-90": 90}
+    expected = [(1, bucket, 2, 200, days[age]) for bucket, age in oldest.items()]
+    expected += [(1, "91+", 1, 100, days[91]), (None, "undated", 1, 0, None)]
+    assert_rows(uninvoiced_aging(spark, folder), expected)
+
+
+def test_empty_months_count_and_the_year_starts_afresh(spark, make_tables):
+    billed = [("2024-11-30", 10), ("2025-01-01", 5), ("2025-01-31", 2), ("2025-02-01", 4)]
+    folder = make_tables(processo=[shipment(n, *row) for n, row in enumerate(billed)])
+    assert_rows(
+        customer_monthly_billing(spark, folder),
+        [
+            (1, date(2024, 11, 1), 1, 10, None, 10),
+            (1, date(2024, 12, 1), 0, 0, -10, 10),
+            (1, date(2025, 1, 1), 2, 7, 7, 7),
+            (1, date(2025, 2, 1), 1, 4, -3, 11),
+        ],
+    )
+
+
+def test_repeated_references_count_and_repeated_targets_do_not(spark, make_tables):
+    folder = make_tables(
+        processo=[(1,)],
+        processo_rodoviario=[(1, "A"), (2, "a"), (2, "A "), (None, "A"), (1, None)],
+        view_equipamento=[(1, "A"), (2, "A")],
+    )
+    assert_rows(
+        reference_integrity(spark, folder).where("row_count > 1"),
+        [
+            ("processo_rodoviario.processo_id", 5, 1, 2),
+            ("processo_rodoviario.equipamento_tracao_nr_equipamento", 5, 1, 2),
+        ],
+    )
+
+
+def test_an_invoice_covers_more_than_the_report_shows_under_it(spark, make_tables):
+    billing = {
+        "processo": [*TABLES["processo"], shipment(5, "2024-12-31", 50)],
+        "finreceber_parcela": [(n, n) for n in range(1, 6)] + [(6, 1)],
+        "fatura_receber_parcela": [(9, n) for n in (1, 1, 2, 4, 5, 6)] + [(12, 2), (3, 3), (2, 3)],
+    }
+    assert_rows(
+        invoice_report_gaps(spark, make_tables(**TABLES | billing), REQUEST),
+        [
+            (9, 2, "later_invoice", 12, 500, 4, 1),
+            (9, 4, "status", None, 100, 4, 1),
+            (9, 5, "period", None, 50, 4, 1),
+        ],
+    )
