@@ -170,14 +170,9 @@ def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
-    """For every hundredth vector, five positives with ten hard negatives each, out of all vectors.
-
-    Every seventh vector counts under the next of the ten labels, as noisy labels would have it.
-    """
-    number, label = F.col("vec_id"), F.col("label").cast("long")
-    noisy = F.when(number % 7 == 0, (label + 1) % 10).otherwise(label)
-    embeddings = read_table(spark, folder, "embeddings").withColumn("label", noisy)
-    return mine_hard_negatives(embeddings, is_anchor=number % 100 == 0)
+    """For every hundredth vector, five positives with ten hard negatives each, out of all."""
+    embeddings = read_table(spark, folder, "embeddings")
+    return mine_hard_negatives(embeddings, is_anchor=F.col("vec_id") % 100 == 0)
 
 
 def _count(values: str | Column) -> Column:

@@ -53,11 +53,14 @@ SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, p
 FROM scored QUALIFY rank <= 2000
 """
 
-HARD_NEGATIVES = """
+
+def hard_negatives_of(table: str) -> str:
+    """The triplets for every hundredth vector of a table of embeddings."""
+    return f"""
 WITH points AS (
-    SELECT vec_id, if(vec_id % 7 = 0, (CAST(label AS BIGINT) + 1) % 10, label) AS label,
+    SELECT vec_id, label,
            list_transform(embedding, lambda x: CAST(floor(256 * CAST(x AS DOUBLE)) AS BIGINT)) AS v
-    FROM embeddings
+    FROM {table}
     WHERE label IS NOT NULL AND len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
 ), scores AS (
     SELECT a.vec_id AS anchor_id, p.vec_id, a.label = p.label AS same_label,
@@ -77,3 +80,6 @@ JOIN scores n ON n.anchor_id = p.anchor_id AND NOT n.same_label
              AND 100 * n.score BETWEEN 30 * p.score AND 90 * p.score
 QUALIFY rank <= 10
 """
+
+
+HARD_NEGATIVES = hard_negatives_of("embeddings")
