@@ -22,6 +22,9 @@ from haulbook.operators.joins import broadcast_size, matching, may_broadcast
 # The session setting that bounds each Bloom filter, in bytes.
 FILTER_BYTES_SETTING = "haulbook.filter.bytes"
 
+# With more keys than this to each of its bytes, a filter would let over 85% of foreign rows pass.
+_MOST_KEYS_PER_BYTE = 16
+
 
 @dataclass
 class KeySet:
@@ -36,16 +39,25 @@ class KeySet:
     @cached_property
     def bloom(self) -> BloomFilter:
         """The filter, which is built when it is first needed and then serves every table."""
-        room = int(self.keys.sparkSession.conf.get(FILTER_BYTES_SETTING, str(FILTER_BYTES)))
-        return BloomFilter.of(self.keys, self.count, room, self.folder)
+        return BloomFilter.of(self.keys, self.count, self._room, self.folder)
+
+    @property
+    def _room(self) -> int:
+        return int(self.keys.sparkSession.conf.get(FILTER_BYTES_SETTING, str(FILTER_BYTES)))
 
     def in_range(self, column: str) -> Column:
         """Whether a value lies between the lowest and the highest key."""
         return F.col(column).between(*self.span)
 
     def screen(self, rows: DataFrame, column: str) -> DataFrame:
-        """All rows whose ``column`` holds a key, and a few others. Nothing is joined."""
-        return rows.where(self.in_range(column) & self.bloom.may_hold(F.col(column)))
+        """All rows whose ``column`` holds a key, and some others. Nothing is joined.
+
+        A filter that so many keys would fill up is not worth building, and only the range applies.
+        """
+        nearby = rows.where(self.in_range(column))
+        if self.count > _MOST_KEYS_PER_BYTE * self._room:
+            return nearby
+        return nearby.where(self.bloom.may_hold(F.col(column)))
 
     def select(self, rows: DataFrame, column: str) -> DataFrame:
         """Exactly the rows whose ``column`` holds a key."""

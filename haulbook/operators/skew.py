@@ -59,7 +59,7 @@ def with_turns(rows: DataFrame, folder: str | None = None) -> DataFrame:
     files are stored first, under ``folder`` if given.
     """
     plan = rows._jdf.queryExecution().analyzed()
-    while plan.nodeName() in ("Project", "Filter"):
+    while plan.nodeName() in ("Project", "Filter", "SubqueryAlias"):
         plan = plan.child()
     if plan.nodeName() == "LogicalRelation" and not plan.metadataOutput().isEmpty():
         with suppress(AnalysisException):

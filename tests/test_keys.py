@@ -46,6 +46,13 @@ def test_foreign_rows_stay_out_of_the_shuffle(spark, configure):
     assert 2 * 2_000 <= rows_shuffled(among(rows, "id", keys, "id")) < 8_000
 
 
+def test_a_hopeless_filter_is_not_built(spark, configure):
+    configure(FULL_FILTERS)
+    found = among(spark.range(1_000), "id", materialize(spark.range(0, 1_000, 2)), "id")
+    assert "subquery" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert found.count() == 500
+
+
 def test_the_report_is_the_same_through_the_filters(spark, data_root, configure):
     configure(NO_BROADCASTS)
     folder = data_root / "sf0.01"
