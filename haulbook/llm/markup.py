@@ -64,9 +64,9 @@ _FURNITURE_WORDS = frozenset(
     " social sponsor sponsored subscribe".split()
 )
 _QUALIFIERS = frozenset(
-    "area articles bar block bottom box buttons container global icons item js left links list main"
-    " mobile page panel posts primary reader right search secondary section signup site slot top"
-    " unit user widget wrap wrapper".split()
+    "area articles author bar block body bottom box buttons container global icons inner item js"
+    " left links list main meta mobile page panel posts primary reader right search secondary"
+    " section signup site slot stories text thread top unit user widget wrap wrapper".split()
 )
 _HEADER_WORDS = frozenset(["header", "masthead"])
 
@@ -141,7 +141,7 @@ class PageReader:
 
     def _add_text(self, text: str) -> None:
         if not self._muted:
-            self._pieces.append(unescape(_ENDLESS_NUMBER.sub("�", text)))
+            self._pieces.append(unescape(_ENDLESS_NUMBER.sub("\ufffd", text)))
             if self._in_link:
                 self._link_chars += len("".join(self._pieces[-1].split()))
 

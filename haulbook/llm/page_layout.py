@@ -74,15 +74,15 @@ def main_blocks(page: Page, template: Container[int]) -> list[str]:
     - runs of links outside an ``article`` element, and
     - fields of their own beside the story whose label is the template's, such as "Read next: ...".
 
-    The template's own text is dropped, unless it is a subheading over content or part of a list or
-    table with content. An ``article`` whose very headline is the template's is a copied article,
-    and stays whole. Nothing is dropped for being small.
+    Such links and the template's own text do stay as a subheading over content, or as part of a
+    list or table with content. An ``article`` whose very headline is the template's is a copied
+    article, and stays whole. Nothing is dropped for being small.
     """
     layout = _Layout(page, template)
     region = [block for block in page.blocks if layout.in_region(block)]
     if layout.is_copied:
         return [block.text for block in region]
-    content = {block for block in region if block.role not in template} - layout.stray_fields()
+    content = set(filter(layout.fills_slot, region)) - layout.stray_fields()
     filled = {layout.collection[block.element] for block in content} - {0}
 
     # Going backwards, ``leads`` says for each level of heading whether content follows under it.
@@ -105,7 +105,6 @@ class _Layout:
 
     def __init__(self, page: Page, template: Container[int]):
         self._elements, self._blocks, self._template = page.elements, page.blocks, template
-        self.collection = self._innermost(lambda at: page.elements[at].name in _COLLECTIONS)
         self._article = self._innermost(lambda at: page.elements[at].name == "article")
         self._main = self._innermost(lambda at: page.elements[at].name == "main")
         self._named = self._innermost(lambda at: page.elements[at].declared == NAMED)
@@ -129,14 +128,21 @@ class _Layout:
         self._furniture = self._innermost(
             lambda at: page.elements[at].declared and not any(self._holds(at, a) for a in anchors)
         )
+        # A table or list around the whole article lays the page out, and is no part of the text.
+        core = self._headline.element if self._headline else max(anchors, default=0)
+        self.collection = self._innermost(
+            lambda at: page.elements[at].name in _COLLECTIONS and not self._holds(at, core)
+        )
 
     def in_region(self, block: Block) -> bool:
-        """Whether a block is where the article is, and is neither furniture nor a menu."""
-        if block is self._headline:
-            return True
-        is_menu = block.is_links and not self._article[block.element]
-        is_furniture = self._furniture[block.element]
-        return self._holds(self._region, block.element) and not (is_menu or is_furniture)
+        """Whether a block is where the article is, and not in furniture."""
+        inside = self._holds(self._region, block.element) and not self._furniture[block.element]
+        return inside or block is self._headline
+
+    def fills_slot(self, block: Block) -> bool:
+        """Whether a block is this page's own, and no menu."""
+        is_menu = block.is_links and not (self._article[block.element] or block is self._headline)
+        return not (is_menu or block.role in self._template)
 
     def introduces(self, heading: Block, content: Block | None) -> bool:
         """Whether content lies in the innermost element that holds more than just the heading."""

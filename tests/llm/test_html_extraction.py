@@ -86,6 +86,11 @@ def test_no_name_and_no_size_takes_text_from_an_article(spark):
             f"<div><h2>Method</h2></div><p>{blocks[1]}<h2>Enjoy</h2><p>Come back soon</div>"
         )
         yield recipe, [blocks[0], "Ingredients", small, "Salt", "Method", blocks[1]]
+        cells = f"<table><tr><th>Name<th>Size<tr><td>{small}<td>{seed}</table>"
+        laid_out = f"<table><tr><td>Our site<td>{story}{cells}<tr><td>Small print</table>"
+        yield laid_out, [*blocks, "Name", "Size", small, str(seed)]
+        linked = f"<div>{story}<h2><a href=#n>Part {seed}</a></h2>{small}<p><a href=/>{seed}</a>"
+        yield f"{linked}</div>", [*blocks, f"Part {seed}", small]
         yield f"<header><h1>{blocks[0]}</h1>News for all</header><p>{small}", [blocks[0], small]
 
     rows, expected = [], []
