@@ -136,10 +136,8 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
 def _report_audit(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the report and audit it in one go, into a table of rows and a summary."""
     tracker = args.tracker and spark.read.schema(SCHEMAS["grid_viagem"]).parquet(args.tracker)
-    rules = read_rules(spark, args.rules)
-    _, summary = run_report_audit(
-        _tables(spark, args), _request(args), rules, tracker, args.output, _names(args)
-    )
+    tables, rules = _tables(spark, args, args.customer), read_rules(spark, args.rules)
+    _, summary = run_report_audit(tables, _request(args), rules, tracker, args.output, _names(args))
     print(json.dumps(summary.first().asDict()))
 
 

@@ -98,12 +98,6 @@ def key_spans(rows: DataFrame, *keys: str) -> dict[str, list]:
     return rows.agg(*[F.array(F.min(key), F.max(key)).alias(key) for key in keys]).first().asDict()
 
 
-def children_of(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
-    """The children of a small batch of parents, out of a large table."""
-    nearby = children.where(F.col(key).between(*key_spans(parents, key)[key]))
-    return matching(nearby, parents, key)
-
-
 def join_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
     """One row per child of a parent, and one for each parent without children.
 

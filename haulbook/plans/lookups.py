@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from haulbook.functions.identifiers import clean_plate, is_given
 from haulbook.functions.notes import trip_number
-from haulbook.functions.text import contains_ignoring_case, customer_label
+from haulbook.functions.text import customer_label
 from haulbook.operators.intervals import fill_gaps, merge_periods
 from haulbook.operators.joins import lookup, matching, spark_would_broadcast
 from haulbook.operators.keys import KeySet, key_sets
@@ -59,9 +59,7 @@ def tables_of(tables: Tables, shipments: DataFrame, scratch: str | None = None)
 
 def customer_labels(tables: Tables, name_fragment: str | None = None) -> DataFrame:
     """``pessoa_cliente_id`` and ``nm_cliente`` of all customers, or of those with such a name."""
-    customers = tables.customers
-    if name_fragment is not None:
-        customers = customers.where(contains_ignoring_case("nm_fantasia", name_fragment))
+    customers = tables.customers if name_fragment is None else tables.customers_named(name_fragment)
     label = customer_label("nm_fantasia", "nr_cnpj_cpf")
     return customers.select("pessoa_cliente_id", label.alias("nm_cliente"))
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from haulbook.conventions import BILLABLE_STATUSES
 from haulbook.functions.dates import day_of
+from haulbook.functions.text import contains_ignoring_case
 from haulbook.operators.joins import join_children
 
 SCHEMAS = {
@@ -120,6 +121,10 @@ class Tables:
         """Customers, keyed by ``pessoa_cliente_id``."""
         return self._keyed("pessoa", "pessoa_cliente_id")
 
+    def customers_named(self, fragment: str) -> DataFrame:
+        """The customers whose trade name holds the fragment, in any case."""
+        return self.customers.where(contains_ignoring_case("nm_fantasia", fragment))
+
     @property
     def vehicles(self) -> DataFrame:
         """Vehicles, keyed by ``equipamento_id``, with their plate in ``equipamento_tracao``."""

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from haulbook.functions.identifiers import clean_plate, is_given
 from haulbook.operators.intervals import duration, merge_spells, spell_fragments
-from haulbook.operators.joins import children_of, join_children, lookup
+from haulbook.operators.joins import join_children, lookup
+from haulbook.operators.keys import among
 from haulbook.operators.reconcile import check_plates, sightings, with_tracker_keys
 from haulbook.operators.rows import first_per_key, repeat_rows, stack
 from haulbook.plans.lookups import with_trip_key
@@ -104,7 +105,7 @@ class LivePlateCheck(StreamJob):
         changed = trips.where("changed")
 
         shipments = batch.dropna(subset="processo_id").select("processo_id", "trip_key")
-        legs = children_of(shipments, self._tables.legs, "processo_id")
+        legs = among(self._tables.legs, "processo_id", shipments, "processo_id", scratch)
         arrived = (
             join_children(shipments, legs, "processo_id")
             .withColumn("plate", clean_plate("equipamento_tracao"))
