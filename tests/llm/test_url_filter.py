@@ -114,7 +114,8 @@ def test_a_large_cyclic_graph_settles_in_few_waves(spark, monkeypatch, configure
     def watched(rows, folder=None):
         plan = rows._jdf.queryExecution().executedPlan().toString()
         if "Bucketed: true" in plan:
-            waves.append((plan.count("Exchange"), len(list(shared.glob("wave-*")))))
+            shuffles = plan.count("Exchange hashpartitioning")
+            waves.append((shuffles, len(list(shared.glob("wave-*")))))
         return condense(rows, folder)
 
     monkeypatch.setattr(host_ranks, "condense", watched)
