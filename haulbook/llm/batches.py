@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Hashable, Iterator
+from contextlib import suppress
 from itertools import pairwise
 
 import numpy as np
@@ -39,6 +41,14 @@ def bound_batches(spark: SparkSession, size: int = 2 * SLICE_BYTES) -> None:
         spark.conf.set(BATCH_SETTING, str(size))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A reused worker would otherwise stay at its peak."""
+    pa.default_memory_pool().release_unused()
+    # Only the GNU C library has this call, and only it needs one.
+    with suppress(OSError):
+        ctypes.CDLL("libc.so.6").malloc_trim(0)
+
+
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Cut a batch into runs of whole texts that hold at most ``size`` bytes plus one text."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64) + ROW_BYTES)
@@ -67,7 +77,8 @@ def with_text_results(
         for batch in batches:
             for texts in slices(batch, size):
                 yield pa.StructArray.from_arrays(work(texts), names)
-        pa.default_memory_pool().release_unused()
+        del work
+        release_memory()
 
     result = F.arrow_udf(compute, schema)(text_of(text))
     return rows.withColumns({name: result[name] for name in names})
@@ -89,6 +100,7 @@ def count_keys(
             for texts in slices(batch.column(0), size):
                 keys, counts = np.unique(keys_of(texts), return_counts=True)
                 yield pa.record_batch([keys.view(np.int64), counts], ["key", "count"])
+        release_memory()
 
     partial = rows.select(text_of(text).alias("text")).mapInArrow(count, "key long, count long")
     return partial.groupBy("key").agg(F.sum("count").alias("count"))

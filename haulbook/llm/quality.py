@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulbook.llm.batches import ODD_MULTIPLIER, hashed_words, with_text_results
+from haulbook.llm.batches import ODD_MULTIPLIER, hashed_words, release_memory, with_text_results
 from haulbook.llm.expressions import text_of
 
 GRAM_LENGTHS = (2, 3, 4)
@@ -64,7 +64,12 @@ def train_quality_model(
     other than 0 and 1, and keys whose labels disagree are left out; repeated rows count once.
     Without any example the model scores every text 0.5.
     """
-    sample = _labelled_sample(documents, labels, settings, key, text, label)
+    model = _fit(_labelled_sample(documents, labels, settings, key, text, label), settings)
+    release_memory()
+    return model
+
+
+def _fit(sample: pa.Table, settings: Training) -> QualityModel:
     texts = sample["text"].combine_chunks()
     bags = [_bag(texts[at : at + 1], settings.bucket_bits) for at in range(len(texts))]
     targets = np.eye(2, dtype=np.float32)[sample["label"].to_numpy()]
