@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from haulbook.llm.expressions import text_of
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # What a row counts besides its text, which bounds the number of rows in a slice.

@@ -21,8 +21,6 @@ from haulbook.sources.storage import scratch_folder
 FREQUENT_WORDS = 1 << 18
 FREQUENT_EVENTS = 1 << 20
 
-_SLICE_BYTES = 1 << 20
-
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -142,7 +140,7 @@ def _score_in_tasks(
         "bits double, bytes long, rare_events array<long>, "
         "n_tokens long, known long, gain double, rare array<long>"
     )
-    return with_text_results(texts, "text", start, fields, _SLICE_BYTES)
+    return with_text_results(texts, "text", start, fields)
 
 
 def _tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

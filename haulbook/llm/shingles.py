@@ -53,7 +53,7 @@ def common_shingles(rows: DataFrame, text: str, width: int) -> tuple[np.ndarray,
         return shingles[1:][shingles[1:] == shingles[:-1]]
 
     with scratch_folder(rows.sparkSession, "shingles") as scratch:
-        counts = materialize(count_keys(rows, text, recurring, 4 << 20), scratch)
+        counts = materialize(count_keys(rows, text, recurring, 2 << 20), scratch)
         top = counts.where(is_frequent(counts, COMMON_SHINGLES)).toArrow()
     return top["key"].to_numpy(), (1 + np.log2(top["count"].to_numpy()) // 2).astype(np.uint8)
 
