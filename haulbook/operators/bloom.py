@@ -10,14 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from haulbook.session import materialize
+from haulbook.operators.bitmap import single_bit, stored_bits
 
 FILTER_BYTES = 32 << 20
 BITS_PER_KEY = 16
 
 # Of a key's 64-bit hash, six bits pick each of its places in a word and the others pick the word.
 _MOST_PLACES = 5
-_PAGE_WORDS = 4096
 
 
 class BloomFilter(NamedTuple):
@@ -48,12 +47,7 @@ class BloomFilter(NamedTuple):
         places = min(max(round(0.6 * 64 * words / max(count, 1)), 1), _MOST_PLACES)
         word, mask = _position(F.col("key"), words, places)
         marks = keys.toDF("key").dropna().select(word.alias("word"), mask.alias("bits"))
-        blanks = keys.sparkSession.range(words).select("id", F.lit(0))
-        filled = marks.union(blanks).groupBy("word").agg(F.bit_or("bits").alias("bits"))
-        page = F.floor(F.col("word") / _PAGE_WORDS).alias("page")
-        pages = filled.groupBy(page).agg(_in_order_of("word").alias("bits"))
-        whole = pages.agg(F.flatten(_in_order_of("page")).alias("bits"))
-        return cls(materialize(whole, folder), words, places, field.dataType)
+        return cls(stored_bits(marks, words, folder), words, places, field.dataType)
 
     def may_hold(self, value: Column) -> Column:
         """True for every key and for a few other values; false for the rest and for null."""
@@ -67,10 +61,6 @@ def _position(key: Column, words: int, places: int) -> tuple[Column, Column]:
     """The number of a key's word, and a mask of its bits in that word."""
     hashed = F.xxhash64(key)
     picks = (F.shiftright(hashed, 6 * place).bitwiseAND(63).cast("int") for place in range(places))
-    bits = [F.call_function("shiftleft", F.lit(1).cast("long"), pick) for pick in picks]
+    bits = map(single_bit, picks)
     word = F.shiftrightunsigned(hashed, 6 * _MOST_PLACES) % words
     return word.cast("int"), reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
-
-
-def _in_order_of(number: str) -> Column:
-    return F.sort_array(F.collect_list(F.struct(number, "bits")))["bits"]

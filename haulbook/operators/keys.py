@@ -3,8 +3,9 @@
 There are three sieves, and each is cheaper than the next:
 
 1. The range of the keys reaches the scan. Ids rise with time, so it skips most files.
-2. If the keys are few, they are broadcast, which settles the matter. Otherwise a Bloom filter of
-   bounded size drops nearly all foreign rows inside the scan's own stage.
+2. If the keys are few, they are broadcast, and if they are ids that lie close together, they become
+   a bitmap of bounded size. Either settles the matter. Otherwise a Bloom filter of bounded size
+   drops nearly all foreign rows inside the scan's own stage.
 3. What passed the filter is joined with the keys themselves, so the result is always exact.
 """
 
@@ -15,16 +16,21 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
+from haulbook.operators.bitmap import KeyBitmap
 from haulbook.operators.bloom import FILTER_BYTES, BloomFilter
 from haulbook.operators.joins import broadcast_size, matching, may_broadcast
 
-# The session setting that bounds each Bloom filter, in bytes.
+# The session setting that bounds each bitmap and Bloom filter, in bytes.
 FILTER_BYTES_SETTING = "haulbook.filter.bytes"
 
 # With more keys than this to each of its bytes, a filter would let over 85% of foreign rows pass.
 _MOST_KEYS_PER_BYTE = 16
 
+# With more numbers than this to each key, a bitmap would be larger than the keys themselves.
+_MOST_BITS_PER_KEY = 64
+
 
 @dataclass
 class KeySet:
@@ -41,6 +47,11 @@ class KeySet:
         """The filter, which is built when it is first needed and then serves every table."""
         return BloomFilter.of(self.keys, self.count, self._room, self.folder)
 
+    @cached_property
+    def bitmap(self) -> KeyBitmap:
+        """The exact bitmap, likewise. Ask :meth:`fits_bitmap` first."""
+        return KeyBitmap.of(self.keys, *self.span, self.folder)
+
     @property
     def _room(self) -> int:
         return int(self.keys.sparkSession.conf.get(FILTER_BYTES_SETTING, str(FILTER_BYTES)))
@@ -49,15 +60,32 @@ class KeySet:
         """Whether a value lies between the lowest and the highest key."""
         return F.col(column).between(*self.span)
 
-    def screen(self, rows: DataFrame, column: str) -> DataFrame:
-        """All rows whose ``column`` holds a key, and some others. Nothing is joined.
+    def fits_bitmap(self, rows: DataFrame, column: str) -> bool:
+        """Whether keys and ``column`` are whole numbers, and the keys' range is small and dense."""
+        fields = *self.keys.schema, rows.schema[column]
+        if not self.count or not all(isinstance(one.dataType, IntegralType) for one in fields):
+            return False
+        low, high = self.span
+        return high - low < min(_MOST_BITS_PER_KEY * self.count, 8 * self._room)
+
+    def needs_shuffle(self, rows: DataFrame, column: str) -> bool:
+        """Whether :meth:`select` has to shuffle any of the rows."""
+        return bool(self.count) and not self.is_small and not self.fits_bitmap(rows, column)
+
+    def passes(self, rows: DataFrame, column: str) -> Column:
+        """A condition that all rows meet whose ``column`` holds a key, and perhaps some others.
 
         A filter that so many keys would fill up is not worth building, and only the range applies.
         """
-        nearby = rows.where(self.in_range(column))
+        if self.fits_bitmap(rows, column):
+            return self.in_range(column) & self.bitmap.holds(F.col(column))
         if self.count > _MOST_KEYS_PER_BYTE * self._room:
-            return nearby
-        return nearby.where(self.bloom.may_hold(F.col(column)))
+            return self.in_range(column)
+        return self.in_range(column) & self.bloom.may_hold(F.col(column))
+
+    def screen(self, rows: DataFrame, column: str) -> DataFrame:
+        """The rows that meet :meth:`passes`. Nothing is joined."""
+        return rows.where(self.passes(rows, column))
 
     def select(self, rows: DataFrame, column: str) -> DataFrame:
         """Exactly the rows whose ``column`` holds a key."""
@@ -66,6 +94,8 @@ class KeySet:
         if self.is_small:
             keys, is_key = F.broadcast(self.keys.toDF("_key")), F.col(column) == F.col("_key")
             return rows.where(self.in_range(column)).join(keys, is_key, "left_semi")
+        if self.fits_bitmap(rows, column):
+            return self.screen(rows, column)
         return matching(self.screen(rows, column), self.keys.toDF(column).distinct(), column)
 
 

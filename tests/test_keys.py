@@ -1,12 +1,13 @@
-"""Bloom filters lose no key and stay bounded, and key sets cut tables exactly on either path."""
+"""Filters and bitmaps lose no key and stay bounded, and key sets cut exactly on every path."""
 
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from haulbook.operators.bitmap import KeyBitmap
 from haulbook.operators.bloom import BloomFilter
-from haulbook.operators.keys import FILTER_BYTES_SETTING, among
+from haulbook.operators.keys import FILTER_BYTES_SETTING, among, key_sets
 from haulbook.plans.capacity import report_screening
 from haulbook.plans.capacity_sql import REPORT_ROWS_NEEDED
 from haulbook.plans.report import REPORT_COLUMNS, STANDING_REQUEST, report_rows
@@ -53,12 +54,40 @@ def test_a_hopeless_filter_is_not_built(spark, configure):
     assert found.count() == 500
 
 
-def test_the_report_is_the_same_through_the_filters(spark, data_root, configure):
+@pytest.mark.parametrize("low", [-(2**63), -70, 2**63 - 200])
+def test_a_bitmap_holds_exactly_its_keys(spark, low):
+    keys = [low + step for step in (0, 1, 63, 64, 64, 127, 128, 199)]
+    bitmap = KeyBitmap.of(frame(spark, "k long", zip([None, *keys])), low, low + 199)
+    asked = [None, -(2**63), 0, 2**63 - 1, *range(low, low + 200)]
+    answers = frame(spark, "k long", zip(asked)).select("k", bitmap.holds(F.col("k")))
+    assert_rows(answers, [(value, value in keys) for value in asked])
+
+
+def test_close_ids_cut_a_table_without_any_shuffle(spark, configure):
     configure(NO_BROADCASTS)
+    keys, rows = materialize(spark.range(5, 9_000, 10)), materialize(spark.range(10_000))
+    found = among(rows.selectExpr("int(id) AS id"), "id", keys, "id")
+    assert rows_shuffled(found) == 0
+    assert_rows(found, keys)
+
+
+def test_only_close_whole_numbers_within_the_room_become_a_bitmap(spark, configure):
+    configure({FILTER_BYTES_SETTING: "100"})
+    columns = "id * 8 AS close", "id * 9 AS wide", "if(id % 99 = 0, 2 * id, NULL) AS sparse"
+    rows = spark.range(100).selectExpr(*columns, "id / 2 AS broken", "bigint(NULL) AS missing")
+    sets = dict(zip(rows.columns, key_sets(rows, *rows.columns)))
+    assert [name for name, keys in sets.items() if keys.fits_bitmap(rows, name)] == ["close"]
+    assert not sets["close"].fits_bitmap(rows, "broken")
+
+
+@pytest.mark.parametrize("room, by_bitmap", [(1 << 20, True), (1_000, False)])
+def test_the_report_is_the_same_through_the_filters(spark, data_root, configure, room, by_bitmap):
+    configure(NO_BROADCASTS | {FILTER_BYTES_SETTING: str(room)})
     folder = data_root / "sf0.01"
     rows = report_rows(open_tables(spark, folder), STANDING_REQUEST).select(*REPORT_COLUMNS)
     plan = rows._jdf.queryExecution().optimizedPlan().toString()
     assert re.search(r"Filter .*scalar-subquery.*processo_id.*comp_valor_id", plan)
+    assert ("getbit" in plan) == by_bitmap
     assert assert_matches_sql(rows, folder, BILLING_REPORT)
 
 
