@@ -115,7 +115,8 @@ def _transfers(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _bucket(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store shipments and legs bucketed by shipment id, for the --buckets of later jobs."""
-    bucket_sources(_tables(spark, args), args.output, args.count)
+    choices = {"for_reports": args.for_reports, "if_changed": args.if_changed}
+    bucket_sources(_tables(spark, args), args.output, args.count, **choices)
 
 
 def _worklists(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -260,8 +261,13 @@ def _parser() -> argparse.ArgumentParser:
     )
     command("worklists", _worklists, source, output)
     command("transfers", _transfers, source, period, output)
-    command("bucket", _bucket, source, output).add_argument(
-        "--count", type=int, help="number of buckets; default: the shuffle partitions"
+    bucket = command("bucket", _bucket, source, output)
+    bucket.add_argument("--count", type=int, help="number of buckets; default: shuffle partitions")
+    bucket.add_argument(
+        "--for-reports", action="store_true", help="also charges, waybills and the invoice tables"
+    )
+    bucket.add_argument(
+        "--if-changed", action="store_true", help="keep the last copy while it equals the source"
     )
     command("audit", _audit, folders, rules, output).add_argument(
         "--resume", action="store_true", help="skip the files whose results are still current"

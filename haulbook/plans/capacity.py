@@ -14,10 +14,10 @@ from haulbook.operators.skew import SKETCH_COUNTERS, certain_share, heavy_keys
 from haulbook.plans.controls import LINKS
 from haulbook.plans.lookups import keys_to_follow
 from haulbook.plans.plates import plate_reconcile
-from haulbook.plans.report import STANDING_REQUEST, ReportRequest, select_shipments
+from haulbook.plans.report import STANDING_REQUEST, ReportRequest, billing_report, select_shipments
 from haulbook.session import materialize, work_folder
 from haulbook.sources.buckets import bucket_sources
-from haulbook.sources.tables import Source, open_tables
+from haulbook.sources.tables import ENTRY_KEYS, Source, open_tables
 
 
 def join_key_hotspots(spark: SparkSession, source: Source, one_in: int = 200) -> DataFrame:
@@ -50,13 +50,14 @@ def report_screening(
     """Per large table, how many rows are left after each step that cuts it down to a report.
 
     Only the rows ``past_filter`` would be shuffled for a selection too large to broadcast. If they
-    far outnumber the ``needed`` ones, the Bloom filters want more room.
+    far outnumber the ``needed`` ones, the filters want more room. ``by_bitmap`` says that the
+    filter is exact, so that no join follows it.
     """
     tables = open_tables(spark, source)
 
-    def funnel(name: str, column: str, keys: KeySet) -> DataFrame:
-        rows, in_range = tables.read(name), keys.in_range(column)
-        passed = in_range & keys.bloom.may_hold(F.col(column))
+    def funnel(name: str, keys: KeySet) -> DataFrame:
+        rows, column = tables.read(name), ENTRY_KEYS[name]
+        in_range, passed = keys.in_range(column), keys.passes(rows, column)
         steps = stack(
             rows.select(in_range.alias("in_range"), passed.alias("passed")),
             keys.select(rows, column).select(F.lit(True).alias("needed")),
@@ -67,14 +68,23 @@ def report_screening(
             past_filter=F.col("passed"),
             needed=F.col("needed"),
         )
-        return steps.agg(F.lit(name).alias("source_table"), *counts)
+        by_bitmap = F.lit(keys.fits_bitmap(rows, column)).alias("by_bitmap")
+        return steps.agg(F.lit(name).alias("source_table"), *counts, by_bitmap)
 
     selected = select_shipments(tables, request.customer, request.period)
     followed, _ = keys_to_follow(tables, selected)
-    return stack(*[funnel(name, *by) for name, by in followed.items()])
+    return stack(*[funnel(name, keys) for name, keys in followed.items()])
 
 
 def bucketed_plate_check(spark: SparkSession, source: Source) -> DataFrame:
     """Bucket shipments and legs into a new working folder, and check every leg's plate there."""
     bucketed = bucket_sources(open_tables(spark, source), work_folder(spark, "buckets"))
     return plate_reconcile(spark, bucketed)
+
+
+def bucketed_billing_report(
+    spark: SparkSession, source: Source, request: ReportRequest = STANDING_REQUEST
+) -> DataFrame:
+    """Bucket all large tables of the report into a new working folder, and run the report there."""
+    tables, folder = open_tables(spark, source), work_folder(spark, "buckets")
+    return billing_report(spark, bucket_sources(tables, folder, for_reports=True), request)

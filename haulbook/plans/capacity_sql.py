@@ -1,8 +1,10 @@
 """What the analyses of join costs return, in DuckDB SQL."""
 
+from haulbook.operators.bloom import FILTER_BYTES
 from haulbook.plans.controls import LINKS
 from haulbook.plans.controls_sql import SHIPMENT_SELECTION
 from haulbook.plans.plates_sql import PLATE_RECONCILE
+from haulbook.plans.report_sql import BILLING_REPORT
 
 
 def _hot_values(link: str) -> str:
@@ -20,7 +22,9 @@ def _funnel(table: str, column: str, owner: str, key: str) -> str:
         SELECT '{table}' AS source_table, count(*) AS row_count,
                count(*) FILTER ({column} BETWEEN (SELECT min({key}) FROM {owner})
                                              AND (SELECT max({key}) FROM {owner})) AS in_key_range,
-               count(*) FILTER ({column} IN (SELECT {key} FROM {owner})) AS needed
+               count(*) FILTER ({column} IN (SELECT {key} FROM {owner})) AS needed,
+               (SELECT max({key}) - min({key}) < least(64 * count({key}), {8 * FILTER_BYTES})
+                FROM {owner}) IS TRUE AS by_bitmap
         FROM {table}
     )"""
 
@@ -41,3 +45,5 @@ UNION ALL {_funnel("fatura_receber_parcela", "finreceber_parcela_id", "due", "id
 """
 
 BUCKETED_PLATE_CHECK = PLATE_RECONCILE
+
+BUCKETED_BILLING_REPORT = BILLING_REPORT

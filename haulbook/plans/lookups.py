@@ -18,22 +18,21 @@ from haulbook.sources.tables import Tables
 
 def keys_to_follow(
     tables: Tables, shipments: DataFrame, scratch: str | None = None
-) -> tuple[dict[str, tuple[str, KeySet]], DataFrame]:
-    """For each large table, the column that ties it to the stored ``shipments``, and their keys.
+) -> tuple[dict[str, KeySet], DataFrame]:
+    """For each large table, the keys that tie its rows to the stored ``shipments``.
 
     The shipments' instalments are stored on the way to their invoice links, and are returned too.
     """
     columns = "processo_id", "cte_id", "finreceber_id"
     ids, waybills, receivables = key_sets(shipments, *columns, folder=scratch)
-    instalments = receivables.select(tables.read("finreceber_parcela"), "finreceber_id")
-    instalments = materialize(instalments, scratch)
+    instalments = materialize(tables.rows_with("finreceber_parcela", receivables), scratch)
     [due] = key_sets(instalments, "id", folder=scratch)
     followed = {
-        "processo_rodoviario": ("processo_id", ids),
-        "processo_comp_valor_c": ("processo_id", ids),
-        "cte": ("id", waybills),
-        "finreceber_parcela": ("finreceber_id", receivables),
-        "fatura_receber_parcela": ("finreceber_parcela_id", due),
+        "processo_rodoviario": ids,
+        "processo_comp_valor_c": ids,
+        "cte": waybills,
+        "finreceber_parcela": receivables,
+        "fatura_receber_parcela": due,
     }
     return followed, instalments
 
@@ -42,10 +41,10 @@ def tables_of(tables: Tables, shipments: DataFrame, scratch: str | None = None)
     """The tables cut down to what belongs to the stored ``shipments``, before anything shuffles.
 
     Keys rise with time, so their ranges let a month's report or a stream's batch skip most files.
-    The keys then filter each scan: by broadcast if they are few, and else by a Bloom filter.
+    The keys then filter each scan: by broadcast, bitmap or Bloom filter, or bucket by bucket.
     """
     followed, instalments = keys_to_follow(tables, shipments, scratch)
-    cut = {name: keys.select(tables.read(name), by) for name, (by, keys) in followed.items()}
+    cut = {name: tables.rows_with(name, keys) for name, keys in followed.items()}
     cut["finreceber_parcela"] = instalments
 
     def of_fleet(name: str, column: str, wanted: DataFrame) -> DataFrame:

@@ -3,6 +3,9 @@
 Plain bucketing would put all rows of a hot key into one bucket, and Spark cannot split a bucket.
 So such a key's rows are dealt into *lanes*, and tables are bucketed by key and lane. The other side
 of the join has a copy of its row in each lane.
+
+A selection's keys can be sent to the buckets in the same way. However many they are, no row of a
+bucketed table then moves unless it is selected.
 """
 
 from __future__ import annotations
@@ -13,20 +16,23 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulbook.operators.joins import broadcast_if_small, lookup
+from haulbook.operators.keys import KeySet
+from haulbook.operators.rows import stack
 from haulbook.operators.skew import TURN, with_turns
-from haulbook.session import materialize
+from haulbook.session import materialize, write_table
 from haulbook.sources.exports import current_exports, new_export, publish_export
 from haulbook.sources.storage import Folder, scratch_folder
-from haulbook.sources.tables import SCHEMAS, Tables
+from haulbook.sources.tables import ENTRY_KEYS, SCHEMAS, Tables
 
 ROWS_PER_LANE = 100_000
 
 _SHIPMENTS, _LEGS = "processo", "processo_rodoviario"
 _LAYOUT = "layout.json"
+_HOT_KEYS = "_hot bigint, lanes int"
 
 
 class Lanes:
@@ -39,22 +45,17 @@ class Lanes:
         # More lanes than a few to a bucket would only mean more copies on the other side.
         needed = F.least(F.ceil(F.count("*") / rows_per_lane), F.lit(8 * buckets)).cast("int")
         counted = rows.groupBy(F.xxhash64(*keys).alias("_hot")).agg(needed.alias("lanes"))
-        self._hot = broadcast_if_small(materialize(counted.where("lanes > 1"), folder))
+        self.hot = broadcast_if_small(materialize(counted.where("lanes > 1"), folder))
         lane = F.pmod(TURN, "lanes").cast("int")
-        self.dealt = self._counted(rows, keys).withColumn("lane", lane).drop(TURN, "lanes")
+        self.dealt = _with_lanes(rows, keys, self.hot).withColumn("lane", lane).drop(TURN, "lanes")
 
     def copied(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Each row once for every ``lane`` of its key, with the number of ``lanes``."""
-        every = F.sequence(F.lit(0), F.col("lanes") - 1)
-        return self._counted(rows, keys).withColumn("lane", F.explode(every))
-
-    def _counted(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        marked = lookup(rows.withColumn("_hot", F.xxhash64(*keys)), self._hot, "_hot")
-        return marked.fillna({"lanes": 1}).drop("_hot")
+        return _in_every_lane(rows, keys, self.hot)
 
 
 class BucketedTables(Tables):
-    """The ``others``, with shipments and legs from the copy that :func:`bucket_sources` made.
+    """The ``others``, with the tables that :func:`bucket_sources` copied taken from that copy.
 
     Every job gives the same results on these tables, as of the time of the copy.
     """
@@ -62,23 +63,50 @@ class BucketedTables(Tables):
     def __init__(self, spark: SparkSession, folder: str, others: Tables):
         if not (published := current_exports(spark, folder).get("buckets")):
             raise FileNotFoundError(f"{folder} holds no bucketed tables")
-        root = f"{folder}/{published[0]}"
-        buckets = json.loads(Folder(spark, root).read_text(_LAYOUT))["buckets"]
+        self._spark, self._root, self._others = spark, f"{folder}/{published[0]}", others
+        layout = json.loads(Folder(spark, self._root).read_text(_LAYOUT))
+        self.buckets, self.names = layout["buckets"], [_SHIPMENTS, *layout["tables"]]
 
         def table(name: str, key: str, added: str) -> DataFrame:
-            schema = f"{SCHEMAS[name]}, {added}"
-            return read_bucketed(spark, f"{root}/{name}", schema, [key, "lane"], buckets)
+            path, schema = f"{self._root}/{name}", f"{SCHEMAS[name]}, {added}"
+            return read_bucketed(spark, path, schema, [key, "lane"], self.buckets)
 
-        self._laned = Tables.of(
-            processo=table(_SHIPMENTS, "id", "lanes int, lane int"),
-            processo_rodoviario=table(_LEGS, "processo_id", "lane int"),
-        )
+        shipments = table(_SHIPMENTS, "id", "lanes int, lane int")
+        dealt = {name: table(name, ENTRY_KEYS[name], "lane int") for name in layout["tables"]}
+        self._laned = Tables.of(processo=shipments, **dealt)
         plain = others.replacing(
-            processo=self._laned.read(_SHIPMENTS).where("lane = 0").drop("lane", "lanes"),
-            processo_rodoviario=self._laned.read(_LEGS).drop("lane"),
+            processo=shipments.where("lane = 0").drop("lane", "lanes"),
+            **{name: rows.drop("lane") for name, rows in dealt.items()},
         )
         super().__init__(plain.read)
 
+    def rows_with(self, name: str, keys: KeySet) -> DataFrame:
+        """Where the rows would have to be shuffled, the keys go to the buckets instead."""
+        key = ENTRY_KEYS[name]
+        if name not in self.names or not keys.needs_shuffle(self.read(name), key):
+            return super().rows_with(name, keys)
+        hot = self._spark.read.schema(_HOT_KEYS).parquet(f"{self._root}/lanes/{name}")
+        different = keys.keys.toDF(key).withColumn(key, F.col(key).cast("bigint")).distinct()
+        wanted = _in_every_lane(different, [key], broadcast_if_small(hot))
+        at_buckets = wanted.repartition(self.buckets, key, "lane").hint("merge")
+        nearby = self._laned.read(name).where(keys.in_range(key))
+        return nearby.join(at_buckets, [key, "lane"], "left_semi").select(*self.read(name).columns)
+
+    def outdated(self) -> list[str]:
+        """The copied tables whose rows are no longer those of the source, in whatever order.
+
+        Both are scanned once, and only a count and a sum of row hashes leave each task.
+        """
+
+        def signed(name: str, rows: DataFrame, sign: int) -> DataFrame:
+            signs = {"name": F.lit(name), "sign": F.lit(sign), "hash": _row_hash(rows) * sign}
+            return rows.select(*[value.alias(column) for column, value in signs.items()])
+
+        sides = (self, 1), (self._others, -1)
+        both = stack(*[signed(n, side.read(n), sign) for n in self.names for side, sign in sides])
+        differs = (F.sum("sign") != 0) | (F.sum("hash") != 0)
+        return sorted(name for name, stale in both.groupBy("name").agg(differs).collect() if stale)
+
     def shipment_legs(
         self, describe: Callable[[DataFrame], DataFrame] = lambda shipments: shipments
     ) -> DataFrame:
@@ -91,23 +119,43 @@ class BucketedTables(Tables):
 
 
 def bucket_sources(
-    tables: Tables, folder: str, buckets: int | None = None, rows_per_lane: int = ROWS_PER_LANE
+    tables: Tables,
+    folder: str,
+    buckets: int | None = None,
+    rows_per_lane: int = ROWS_PER_LANE,
+    *,
+    for_reports: bool = False,
+    if_changed: bool = False,
 ) -> BucketedTables:
     """Store shipments and legs bucketed by shipment id, and return the tables that use them.
 
     ``buckets`` is the number of tasks that will share a join, by default the session's number of
-    shuffle partitions. A new copy takes the place of the last one only once it is complete.
+    shuffle partitions. ``for_reports`` adds the other large tables that a report follows, each
+    bucketed by its entry key. With ``if_changed``, a copy of the same tables in as many buckets is
+    kept while it equals the source. A new copy takes the place of the last only once it is complete.
     """
     spark = tables.read(_LEGS).sparkSession
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    names = list(ENTRY_KEYS) if for_reports else [_LEGS]
+    if if_changed and "buckets" in current_exports(spark, folder):
+        last = BucketedTables(spark, folder, tables)
+        if (last.buckets, last.names) == (buckets, [_SHIPMENTS, *names]) and not last.outdated():
+            return last
+
     export = new_export(spark, folder)
     root = f"{folder}/{export}/buckets"
     with scratch_folder(spark, "lanes") as scratch:
-        lanes = Lanes(tables.read(_LEGS), ["processo_id"], buckets, rows_per_lane, scratch)
-        shipments = lanes.copied(tables.read(_SHIPMENTS), ["id"])
-        write_bucketed(lanes.dealt, f"{root}/{_LEGS}", ["processo_id", "lane"], buckets)
+
+        def store(name: str) -> Lanes:
+            lanes = Lanes(tables.read(name), [ENTRY_KEYS[name]], buckets, rows_per_lane, scratch)
+            write_table(lanes.hot, f"{root}/lanes/{name}")
+            write_bucketed(lanes.dealt, f"{root}/{name}", [ENTRY_KEYS[name], "lane"], buckets)
+            return lanes
+
+        stored = {name: store(name) for name in names}
+        shipments = stored[_LEGS].copied(tables.read(_SHIPMENTS), ["id"])
         write_bucketed(shipments, f"{root}/{_SHIPMENTS}", ["id", "lane"], buckets)
-    Folder(spark, root).publish(_LAYOUT, json.dumps({"buckets": buckets}))
+    Folder(spark, root).publish(_LAYOUT, json.dumps({"buckets": buckets, "tables": names}))
     publish_export(spark, folder, export, ["buckets"])
     return BucketedTables(spark, folder, tables)
 
@@ -133,6 +181,21 @@ def read_bucketed(
         return spark.table(name)
 
 
+def _with_lanes(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+    marked = lookup(rows.withColumn("_hot", F.xxhash64(*keys)), hot, "_hot")
+    return marked.fillna({"lanes": 1}).drop("_hot")
+
+
+def _in_every_lane(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+    every = F.sequence(F.lit(0), F.col("lanes") - 1)
+    return _with_lanes(rows, keys, hot).withColumn("lane", F.explode(every))
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    """A hash whose sums cannot overflow. Spark's own skips nulls, so their places are added."""
+    return F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(20,0)")
+
+
 @contextmanager
 def _catalog_name(spark: SparkSession) -> Iterator[str]:
     """Only a catalog entry tells Spark about buckets. An opened table and its files outlive it."""

@@ -12,6 +12,7 @@ from haulbook.conventions import BILLABLE_STATUSES
 from haulbook.functions.dates import day_of
 from haulbook.functions.text import contains_ignoring_case
 from haulbook.operators.joins import join_children
+from haulbook.operators.keys import KeySet
 
 SCHEMAS = {
     "processo": (
@@ -39,6 +40,15 @@ SCHEMAS = {
     "pasta_arquivo": "pasta string, nome string, modificado_em timestamp_ntz, conteudo binary",
 }
 
+# The large tables that a report follows from its shipments, each with the column that it enters by.
+ENTRY_KEYS = {
+    "processo_rodoviario": "processo_id",
+    "processo_comp_valor_c": "processo_id",
+    "cte": "id",
+    "finreceber_parcela": "finreceber_id",
+    "fatura_receber_parcela": "finreceber_parcela_id",
+}
+
 # Small lists. A database has a table for each; a Parquet export stacks them in ``cadastro``.
 LIST_SCHEMAS = {
     "filial": "id bigint, nr_cnpj string",
@@ -75,6 +85,10 @@ class Tables:
         """The same tables, except for those given, such as ``processo=one_batch``."""
         return Tables(lambda name: frames[name] if name in frames else self.read(name))
 
+    def rows_with(self, name: str, keys: KeySet) -> DataFrame:
+        """The rows of a table in :data:`ENTRY_KEYS` whose entry key is one of the ``keys``."""
+        return keys.select(self.read(name), ENTRY_KEYS[name])
+
     @property
     def shipments(self) -> DataFrame:
         """Shipments, keyed by ``processo_id``, with their calendar ``day``."""

@@ -1,15 +1,20 @@
-"""Bucketed shipments and legs give the same rows, without a shuffle and without a hot task."""
+"""Bucketed tables give the same rows, without a shuffle and without a hot task."""
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from haulbook import cli
-from haulbook.plans import fleet, fleet_sql
+from haulbook.operators.keys import FILTER_BYTES_SETTING, key_sets
+from haulbook.plans import capacity, capacity_sql, fleet, fleet_sql
+from haulbook.session import materialize
 from haulbook.sources.buckets import BucketedTables, bucket_sources
 from haulbook.sources.tables import SCHEMAS, Tables, open_tables
 from tests.scenario import TABLES
-from tests.support import assert_matches_sql, assert_rows, frame
+from tests.support import assert_matches_sql, assert_rows, frame, published, rows_shuffled
+
+# As for a selection that has outgrown broadcasts, bitmaps and Bloom filters.
+NO_FILTERS = {"spark.sql.autoBroadcastJoinThreshold": "-1", FILTER_BYTES_SETTING: "1"}
 
 
 def test_another_session_reads_the_same_rows_from_lanes(spark, dirty_dir, tmp_path):
@@ -54,3 +59,40 @@ def test_a_failed_copy_leaves_the_last_one_in_place(spark, make_tables, tmp_path
     cli.main(f"analyse shipment_legs {options}".split())
     found = spark.read.parquet(f"{tmp_path}/legs").select("processo_id")
     assert_rows(found, [(1,), (1,), (2,), (3,), (4,)])
+
+
+def test_only_keys_move_when_a_selection_outgrows_the_filters(
+    spark, make_tables, tmp_path, configure
+):
+    charges = [(700 if n % 3 == 0 else n, 2) for n in range(30_000)] + [(None, 2)] * 500
+    tables = open_tables(spark, make_tables(processo_comp_valor_c=charges))
+    bucketed = bucket_sources(tables, tmp_path, 24, rows_per_lane=100, for_reports=True)
+    configure(NO_FILTERS)
+    wanted = [None, 700, *range(0, 40_000, 100)]
+    [keys] = key_sets(materialize(frame(spark, "id int", zip(wanted))), "id")
+    found = bucketed.rows_with("processo_comp_valor_c", keys)
+    assert rows_shuffled(found) < 2_000
+    assert_rows(found, [(key, 2, None) for key, _ in charges if key and key % 100 == 0])
+    tasks = found.groupBy(F.spark_partition_id()).count()
+    assert max(count for _, count in tasks.collect()) < 2_000
+
+
+def test_the_report_is_the_same_bucket_by_bucket(spark, dirty_dir, configure):
+    configure(NO_FILTERS)
+    rows = capacity.bucketed_billing_report(spark, dirty_dir)
+    assert assert_matches_sql(rows, dirty_dir, capacity_sql.BUCKETED_BILLING_REPORT)
+
+
+def test_a_copy_is_kept_only_while_it_equals_its_source(spark, make_tables, tmp_path):
+    shipment, legs = {"id": 1, "filial_id": 5}, [(1, "A"), (1, "A"), (2, None)]
+
+    def copy_of(shipment, legs):
+        source = make_tables(processo=[shipment], processo_rodoviario=legs)
+        cli.main(f"bucket --tables {source} --count 2 --if-changed --output {tmp_path}".split())
+        return published(tmp_path)
+
+    first = copy_of(shipment, legs)
+    assert copy_of(shipment, legs[::-1]) == first
+    moved = make_tables(processo=[{"id": 1, "config_id": 5}], processo_rodoviario=legs)
+    assert BucketedTables(spark, tmp_path, open_tables(spark, moved)).outdated() == ["processo"]
+    assert copy_of(shipment, [(1, "B"), (1, "B"), (2, None)]) != first
