@@ -7,6 +7,8 @@ prefix of exactly one window, so a ROLLUP over the window's columns sums up all
 
 from __future__ import annotations
 
+import operator
+from itertools import accumulate
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, Window
@@ -105,7 +107,7 @@ def _different_texts(docs: DataFrame, text: str, lang: str) -> DataFrame:
 
 
 def _words(texts: DataFrame) -> DataFrame:
-    """Every word, with a hash of the ``pair`` that it opens; null for the last of its piece.
+    """Every word, with the ``following`` one and a hash of that ``pair``; null at a piece's end.
 
     Whole texts are dealt to the tasks, so that a window over a text shuffles no words.
     """
@@ -116,7 +118,8 @@ def _words(texts: DataFrame) -> DataFrame:
     words = words.select("*", F.posexplode_outer("words").alias("position", "word"))
     following = F.get("words", F.col("position") + 1)
     pair = F.when(following.isNotNull(), F.xxhash64("lang", "word", following))
-    return words.dropna(subset="word").withColumn("pair", pair).drop("text", "words")
+    added = {"following": following, "pair": pair}
+    return words.dropna(subset="word").withColumns(added).drop("text", "words")
 
 
 def _frequent_pairs(words: DataFrame, min_count: int) -> BloomFilter:
@@ -132,13 +135,17 @@ def _padded_windows(words: DataFrame, frequent: BloomFilter, columns: list[str])
     makes most windows equal to many others, and these merge before they are shuffled.
     """
     in_text = Window.partitionBy("number").orderBy("piece", "position")
-    marked = words.withColumn("goes_on", frequent.may_hold(F.col("pair"))).drop("pair")
-    window, unbroken = [F.col("word").alias(columns[0])], F.col("goes_on")
-    for offset, name in enumerate(columns[1:], 1):
-        ahead = F.lead("word", offset).over(in_text)
-        window.append(F.when(unbroken, ahead).otherwise(_PADDING).alias(name))
-        unbroken &= F.lead("goes_on", offset).over(in_text)
-    return marked.select("lang", "copies", *window)
+    # Each row says how a phrase goes on from it, if at all, so one lead serves each further word.
+    goes_on = F.when(frequent.may_hold(F.col("pair")), F.col("following"))
+    ahead = [F.lead("following", offset).over(in_text) for offset in range(1, len(columns) - 1)]
+    marked = words.withColumn("following", goes_on)
+    windows = marked.select("lang", "copies", "word", "following", *ahead)
+    unbroken = accumulate(map(F.isnotnull, columns), operator.and_)
+    padded = {
+        name: F.when(reached, F.col(name)).otherwise(_PADDING)
+        for name, reached in zip(columns, unbroken)
+    }
+    return windows.toDF("lang", "copies", *columns).withColumns(padded)
 
 
 def _not_nested(candidates: DataFrame, longest: int, percent: int) -> DataFrame:
