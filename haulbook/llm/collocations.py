@@ -77,9 +77,12 @@ def count_phrases(
     """
     if longest < 2:
         raise ValueError("a phrase has at least two words")
-    words = _words(_different_texts(docs, text, lang))
+    texts = _different_texts(docs, text, lang)
+    frequent = _frequent_pairs(_words(texts), min_count)
     columns = [f"word_{place}" for place in range(longest)]
-    windows = _padded_windows(words, _frequent_pairs(words, min_count), columns)
+    # Whole texts are dealt to the tasks, so that a window over a text shuffles no words.
+    dealt = texts.repartition(task_count(texts), "number")
+    windows = _padded_windows(_words(dealt), frequent, columns)
     top_order = materialize(windows.groupBy("lang", *columns).agg(F.sum("copies").alias("count")))
 
     # A prefix that ends in padding counts only the windows that stop there, so it is no phrase.
@@ -107,11 +110,8 @@ def _different_texts(docs: DataFrame, text: str, lang: str) -> DataFrame:
 
 
 def _words(texts: DataFrame) -> DataFrame:
-    """Every word, with the ``following`` one and a hash of that ``pair``; null at a piece's end.
-
-    Whole texts are dealt to the tasks, so that a window over a text shuffles no words.
-    """
-    pieces = texts.repartition(task_count(texts), "number").select(
+    """Every word, with the ``following`` one and a hash of that ``pair``; null at a piece's end."""
+    pieces = texts.select(
         "number", "lang", "copies", F.posexplode(F.split("text", ",")).alias("piece", "text")
     )
     words = pieces.withColumn("words", F.array_remove(F.split("text", " "), ""))
