@@ -132,7 +132,7 @@ def bucket_sources(
     ``buckets`` is the number of tasks that will share a join, by default the session's number of
     shuffle partitions. ``for_reports`` adds the other large tables that a report follows, each
     bucketed by its entry key. With ``if_changed``, a copy of the same tables in as many buckets is
-    kept while it equals the source. A new copy takes the place of the last only once it is complete.
+    kept while it equals the source. A new copy replaces the last only once it is complete.
     """
     spark = tables.read(_LEGS).sparkSession
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
