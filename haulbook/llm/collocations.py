@@ -8,6 +8,7 @@ prefix of exactly one window, so a ROLLUP over the window's columns sums up all
 from __future__ import annotations
 
 import operator
+from functools import reduce
 from itertools import accumulate
 from string import ascii_lowercase, ascii_uppercase
 
@@ -86,9 +87,11 @@ def count_phrases(
     top_order = materialize(windows.groupBy("lang", *columns).agg(F.sum("copies").alias("count")))
 
     # A prefix that ends in padding counts only the windows that stop there, so it is no phrase.
+    # Spark tests that on every prefix before summing, and plain comparisons stay in generated code.
     prefixes = top_order.rollup("lang", *columns).agg(F.sum("count").alias("count"))
     kept = F.array_compact(F.array(*columns))
-    is_phrase = F.isnotnull("lang") & ~F.array_contains(kept, _PADDING)
+    unpadded = (~F.col(name).eqNullSafe(_PADDING) for name in columns)
+    is_phrase = reduce(operator.and_, unpadded, F.isnotnull("lang"))
     return materialize(
         prefixes.where((F.col("count") >= min_count) & is_phrase).select(
             "lang", F.array_join(kept, " ").alias("phrase"), F.size(kept).alias("length"), "count"
