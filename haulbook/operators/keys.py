@@ -20,7 +20,7 @@ from pyspark.sql.types import IntegralType
 
 from haulbook.operators.bitmap import KeyBitmap
 from haulbook.operators.bloom import FILTER_BYTES, BloomFilter
-from haulbook.operators.joins import broadcast_size, matching, may_broadcast
+from haulbook.operators.joins import broadcast_size, matching, may_broadcast, unmatched
 
 # The session setting that bounds each bitmap and Bloom filter, in bytes.
 FILTER_BYTES_SETTING = "haulbook.filter.bytes"
@@ -98,6 +98,21 @@ class KeySet:
             return self.screen(rows, column)
         return matching(self.screen(rows, column), self.keys.toDF(column).distinct(), column)
 
+    def exclude(self, rows: DataFrame, column: str) -> DataFrame:
+        """Exactly the rows that :meth:`select` leaves out, those with a null among them.
+
+        A row that the filter turns away is certain to stay, so only the others are shuffled.
+        """
+        if not self.count:
+            return rows
+        if self.is_small:
+            keys, is_key = F.broadcast(self.keys.toDF("_key")), F.col(column) == F.col("_key")
+            return rows.join(keys, is_key, "left_anti")
+        foreign = rows.where(~self.passes(rows, column).eqNullSafe(True))
+        if self.fits_bitmap(rows, column):
+            return foreign
+        return foreign.union(unmatched(self.screen(rows, column), self.keys.toDF(column), column))
+
 
 def key_sets(stored: DataFrame, *columns: str, folder: str | None = None) -> list[KeySet]:
     """Measure the columns of a stored table in one pass. Filters go under ``folder``, if given."""

@@ -47,6 +47,23 @@ def test_foreign_rows_stay_out_of_the_shuffle(spark, configure):
     assert 2 * 2_000 <= rows_shuffled(among(rows, "id", keys, "id")) < 8_000
 
 
+@pytest.mark.parametrize("settings", [{}, NO_BROADCASTS, FULL_FILTERS])
+@pytest.mark.parametrize("step", [1, 1_000], ids=["close", "far apart"])
+def test_excluding_keys_leaves_exactly_the_other_rows(spark, configure, settings, step):
+    configure(settings)
+    rows = list(enumerate([None, *range(-9 * step, 400 * step, step)] * 2))
+    for wanted in ([None, 0, *range(0, 300 * step, 3 * step)], [None]):
+        [keys] = key_sets(materialize(frame(spark, "wanted int", zip(wanted))), "wanted")
+        left = keys.exclude(frame(spark, "n int, k long", rows), "k")
+        assert_rows(left, [(n, key) for n, key in rows if key is None or key not in wanted])
+
+
+def test_rows_that_certainly_stay_are_not_shuffled(spark, configure):
+    configure(NO_BROADCASTS)
+    [keys] = key_sets(materialize(spark.range(0, 50_000, 100)), "id")
+    assert 2 * 500 <= rows_shuffled(keys.exclude(materialize(spark.range(50_000)), "id")) < 2_500
+
+
 def test_a_hopeless_filter_is_not_built(spark, configure):
     configure(FULL_FILTERS)
     found = among(spark.range(1_000), "id", materialize(spark.range(0, 1_000, 2)), "id")
