@@ -11,12 +11,14 @@ from haulbook.plans import charges, fleet, plates, trips
 from haulbook.plans.audit import audit_rows
 from haulbook.plans.lookups import of_customers, tables_of
 from haulbook.plans.report import STANDING_REQUEST, report_rows, select_shipments
+from haulbook.plans.restatement import with_corrections
 from haulbook.plans.stages.report import shipments_in_period
 from haulbook.plans.stages.values import freight_shares
+from haulbook.session import materialize
 from haulbook.sources.stored import UpsertTable
 from haulbook.sources.tables import open_tables
 from tests.scenario import REQUEST, TABLES, shipment
-from tests.support import assert_rows
+from tests.support import assert_rows, rows_shuffled
 
 ROWS = 90_000
 
@@ -149,6 +151,18 @@ def test_many_legs_times_many_charges_are_shared_by_tasks(spark, make_tables, co
     assert sum(sizes) == 4_000_001 and max(sizes) < sum(sizes) / 10
 
 
+@pytest.mark.parametrize("step, most_shuffled", [(10, 0), (100, 3_000)], ids=["bitmap", "bloom"])
+def test_many_corrections_leave_the_other_shipments_unshuffled(
+    spark, make_tables, small_cluster, step, most_shuffled
+):
+    tables = open_tables(spark, make_tables(processo=[(n, None, "01") for n in range(50_000)]))
+    cancelled = tables.read("processo").where(F.col("id") % step == 0)
+    corrections = {"processo": materialize(cancelled.withColumn("tp_situacao", F.lit("09")))}
+    found = with_corrections(tables, corrections).shipments.select("processo_id", "tp_situacao")
+    assert rows_shuffled(found) <= most_shuffled
+    assert_rows(found, [(n, "01" if n % step else "09") for n in range(50_000)])
+
+
 def test_a_batch_reads_only_its_partitions_of_a_stored_table(spark, tmp_path):
     table = UpsertTable(spark, tmp_path, "id bigint", ["id"], F.floor(F.col("id") / 10))
     table.upsert(spark.range(100))
