@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from haulbook.llm.expressions import let, text_of
 from haulbook.operators.joins import broadcast_if_small, lookup
+from haulbook.operators.keys import key_sets
 from haulbook.operators.rows import stack
 from haulbook.session import condense, materialize
 
@@ -61,6 +62,28 @@ def copy_classes(
     return joined.select(*[value.alias(name) for name, value in columns.items()])
 
 
+def drop_copies(
+    docs: DataFrame,
+    *,
+    key: str = "doc_id",
+    text: str = "text",
+    keep: Callable[[Column], Column] = F.max,
+    normalise: Callable[[Column], Column] = lambda text: text,
+) -> DataFrame:
+    """The rows that :func:`copy_classes` keeps, with all their columns as they were.
+
+    Texts are compared after ``normalise``. Nulls, ties, long texts and an empty table are treated
+    as there. The rows are stored under numbers first, so that even equal ones can be told apart,
+    and the surplus numbers then filter that table. Few of the texts that stay are shuffled for it.
+    """
+    number = F.monotonically_increasing_id().alias("number")
+    stored, row = materialize(docs.select(F.struct("*").alias("row"), number)), F.col("row")
+    compared = stored.select("number", row[key], normalise(text_of(row[text])))
+    classes = copy_classes(compared.toDF("number", "doc_id", "text"), keep=keep, carry=["number"])
+    [surplus] = key_sets(materialize(classes.where("NOT kept").select("number")), "number")
+    return surplus.exclude(stored, "number").select("row.*")
+
+
 def text_identities(
     docs: DataFrame,
     fields: Sequence[str],

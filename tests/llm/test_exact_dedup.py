@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from haulbook.llm import queries
-from haulbook.llm.exact_dedup import copy_classes, text_identities
+from haulbook.llm.exact_dedup import copy_classes, drop_copies, text_identities
+from haulbook.llm.expressions import lower_ascii
 from haulbook.llm.queries_sql import EXACT_COPIES
 from tests.llm.corpus import ODD_ROWS, documents, prose, uses_python, write_corpus
 from tests.support import assert_matches_sql, assert_rows, read_rows, tuples
@@ -41,6 +42,21 @@ def test_exactly_one_row_of_each_text_stays(spark):
     assert not uses_python(classes)
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_dropping_copies_leaves_the_kept_rows_as_they_were(spark, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    staying = [(2, None), (5, "ONE"), (5, "other"), (None, "no id"), (6, "É"), (7, "é")]
+    surplus = [(1, ""), (4, "one"), (None, "One"), (5, "ONE"), (None, "no id")]
+    clashing = documents(spark, [*surplus, *staying], "row", "number", "kept")
+    left = drop_copies(clashing, normalise=lower_ascii)
+    assert left.columns == clashing.columns and not uses_python(left)
+    assert_rows(left, documents(spark, staying, "row", "number", "kept"))
+
+
+def test_an_empty_table_has_no_copies_to_drop(spark):
+    assert_rows(drop_copies(documents(spark, [])), [])
+
+
 def test_long_texts_differ_by_their_last_byte(spark):
     long = prose(1, 200_000)
     rows = [(1, long), (2, long), (3, f"{long}."), (4, f"{long[:-1]}.")]
