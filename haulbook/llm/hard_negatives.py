@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from array import array
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +25,9 @@ from haulbook.llm.packed_products import SQUARED_LENGTH_LIMIT, score_rows
 from haulbook.operators.rows import stack, with_computed_once
 from haulbook.session import materialize
 
+# An anchor's place in its tile, and the places and scores of the rows that compete for it.
+_Rivals = tuple[int, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Mining:
@@ -171,29 +175,61 @@ def _band(low: Column, high: Column) -> Column:
 
 def _best_in_tile(anchors: pa.Table, points: pa.Table, count: int, same_label: bool) -> pa.Table:
     points = points.sort_by([("id", "ascending"), ("row", "ascending")])
-    known = pc.unique(points["label"])
-    own_labels, labels = (
-        pc.index_in(side["label"], known).fill_null(-1).to_numpy() for side in (anchors, points)
-    )
-    numbers, found = points["row"].to_numpy(), array("q")
-    searches = zip(anchors["row"].to_pylist(), own_labels, anchors["bands"].to_pylist())
-    for (anchor, own, bands), scores in zip(searches, score_rows(*_matrices(anchors, points))):
-        rivals = ((labels == own) == same_label) & (numbers != anchor)
-        for band, (low, high) in enumerate(bands):
-            for at in _highest(scores, rivals & (scores >= low) & (scores <= high), count):
-                found.extend((anchor, band, scores[at], at))
+    numbers, own_numbers = points["row"].to_numpy(), anchors["row"].to_numpy()
+    bands, found = anchors["bands"].to_pylist(), array("q")
+    rivals_of = _of_own_label if same_label else _of_other_labels
+    for anchor, places, scores in rivals_of(anchors, points):
+        for band, best in enumerate(_highest(scores, bands[anchor], count)):
+            for score, at in zip(scores[best].tolist(), places[best].tolist()):
+                found.extend((anchor, band, score, at))
     anchor, band, score, at = np.array(found, np.int64).reshape(-1, 4).T
-    columns = {"anchor": anchor, "band": band, "score": score, "row": numbers[at]}
+    columns = {"anchor": own_numbers[anchor], "band": band, "score": score, "row": numbers[at]}
     return pa.table(columns | {"id": points["id"].take(at)})
 
 
-def _highest(scores: np.ndarray, eligible: np.ndarray, count: int) -> np.ndarray:
-    """The places of the ``count`` highest eligible scores; of equal scores, the first."""
-    places = np.flatnonzero(eligible)
-    if len(places) > count:
-        values = scores[places]
-        places = places[values >= np.partition(values, -count)[-count]]
-    return places[np.argsort(-scores[places], kind="stable")[:count]]
+def _of_own_label(anchors: pa.Table, points: pa.Table) -> Iterator[_Rivals]:
+    """Each label's rows are packed apart, so no anchor is multiplied with another label's."""
+    (own_vectors, vectors), numbers = _matrices(anchors, points), points["row"].to_numpy()
+    asking, members = map(_places_by_label, _label_numbers(anchors, points))
+    own_numbers = anchors["row"].to_numpy()
+    for label in asking.keys() & members.keys():
+        own, places = asking[label], members[label]
+        for anchor, scores in zip(own.tolist(), score_rows(own_vectors[own], vectors[places])):
+            others = numbers[places] != own_numbers[anchor]
+            yield anchor, places[others], scores[others]
+
+
+def _of_other_labels(anchors: pa.Table, points: pa.Table) -> Iterator[_Rivals]:
+    """All rows are packed once, however many labels there are."""
+    own_labels, labels = _label_numbers(anchors, points)
+    for anchor, scores in enumerate(score_rows(*_matrices(anchors, points))):
+        places = np.flatnonzero(labels != own_labels[anchor])
+        yield anchor, places, scores[places]
+
+
+def _highest(scores: np.ndarray, bands: list[list[int]], count: int) -> Iterator[np.ndarray]:
+    """For each band the places of its ``count`` highest scores; of equal scores, the first.
+
+    One sort serves all bands, by showing how low a score may be and still be among those.
+    """
+    in_order = np.sort(scores)
+    for low, high in bands:
+        reached = in_order.searchsorted(high, "right")
+        least = max(low, in_order[reached - count]) if reached >= count > 0 else low
+        places = np.flatnonzero((scores >= least) & (scores <= high))
+        yield places[np.argsort(-scores[places], kind="stable")[:count]]
+
+
+def _label_numbers(anchors: pa.Table, points: pa.Table) -> list[np.ndarray]:
+    """Each side's labels as numbers; -1 stands for those that none of the points has."""
+    known, sides = pc.unique(points["label"]), (anchors, points)
+    return [pc.index_in(side["label"], known).fill_null(-1).to_numpy() for side in sides]
+
+
+def _places_by_label(labels: np.ndarray) -> dict[int, np.ndarray]:
+    order = np.argsort(labels, kind="stable")
+    different, starts = np.unique(labels[order], return_index=True)
+    return dict(zip(different.tolist(), np.split(order, starts[1:])))
 
 
 def _matrices(*sides: pa.Table) -> list[np.ndarray]:

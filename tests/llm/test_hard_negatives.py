@@ -80,6 +80,14 @@ def test_ties_and_odd_rows_in_any_tiling(spark, block_values):
     assert_rows(found, expected)
 
 
+def test_many_small_labels_beside_a_large_one(spark):
+    rng = random.Random(3)
+    labels = ["large" if n % 3 == 0 else str(rng.randrange(90)) for n in range(400)]
+    rows = [(n, [rng.uniform(-1, 1) for _ in range(4)], label) for n, label in enumerate(labels)]
+    found = mine_hard_negatives(frame(spark, SCHEMA, rows), F.col("vec_id") % 4 == 0)
+    assert_rows(found, plain_mining(rows, lambda key: key % 4 == 0, Mining()))
+
+
 def test_both_ends_of_the_band_count(spark):
     scores = {1: 100, 2: 91, 3: 90, 4: 30, 5: 29}
     rows = [(0, [1.0], "a"), *[(n, [float(x)], "ab"[n > 1]) for n, x in scores.items()]]
