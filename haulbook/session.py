@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import urlsplit
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -52,6 +55,17 @@ def task_count(source: DataFrame) -> int:
     return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at once, so that one's small stages leave no cores idle.
+
+    Their jobs stay in the caller's job group. Results come in the order of the steps. A failure is
+    raised only when all steps have ended, so nothing is still being written afterwards.
+    """
+    with ThreadPoolExecutor(len(steps)) as threads:
+        running = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 class NoSharedFolder(RuntimeError):
     """The session runs on several machines, and names no folder that all of them can reach."""
 
