@@ -71,7 +71,7 @@ def write_sheets(rows: DataFrame, root: str) -> None:
     needed = rows.select("path", "linha", "cells", "kinds")
     written = (
         needed.mapInArrow(_markup_blocks, "path string, linha bigint, markup binary")
-        .repartition(task_count(needed), "path")
+        .repartition("path")
         .sortWithinPartitions("path", "linha")
         .mapInArrow(pack, "path string")
     )
