@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from haulbook.operators.joins import join_children, lookup
+from haulbook.operators.keys import FILTER_BYTES_SETTING
 from haulbook.plans import charges, fleet, plates, trips
 from haulbook.plans.audit import audit_rows
 from haulbook.plans.lookups import of_customers, tables_of
@@ -115,14 +116,18 @@ def test_a_report_reads_only_the_charges_near_its_shipments(spark, dirty_dir, pl
     assert re.search(r"PushedFilters:.*LessThanOrEqual\(processo_id.*In\(comp_valor_id", plan)
 
 
-def test_a_report_drops_foreign_charges_before_merging_equal_ones(spark, dirty_dir, small_cluster):
+@pytest.mark.parametrize("room, exact_cut", [(1, "Join LeftSemi"), (1 << 20, "Filter .*getbit")])
+def test_a_report_drops_foreign_charges_before_merging_equal_ones(
+    spark, dirty_dir, small_cluster, configure, room, exact_cut
+):
+    configure({FILTER_BYTES_SETTING: str(room)})
     rows = report_rows(open_tables(spark, dirty_dir), STANDING_REQUEST)
     steps = rows._jdf.queryExecution().optimizedPlan().toString().splitlines()
     scans = [at for at, step in enumerate(steps) if re.search("Relation.*vl_comp", step)]
     assert scans
     for at in scans:
-        above = next(step for step in reversed(steps[:at]) if re.search("Join|Aggregate", step))
-        assert "Join LeftSemi" in above
+        above = (step for step in reversed(steps[:at]) if re.search("Join|Aggregate|getbit", step))
+        assert re.search(exact_cut, next(above))
 
 
 def test_invoice_links_and_the_fleet_are_cut_to_the_selection(spark, make_tables, small_cluster):
