@@ -123,10 +123,13 @@ def corpus_samples(rows: DataFrame, text: str = "text", max_texts: int = 2_000)
     return pairs.distinct().select(F.inline(F.array(*sides)))
 
 
-def find_secrets(rows: DataFrame, model: SecretModel, text: str = "text") -> DataFrame:
+def find_secrets(
+    rows: DataFrame, model: SecretModel, text: str = "text", *, whole_matches: bool = False
+) -> DataFrame:
     """Add ``spans``: the ``kind``, ``start`` and ``end`` of each secret. Nothing is shuffled.
 
     Offsets count code points from 0, the end is exclusive, and an assignment's span is its value.
+    With ``whole_matches`` it is all that the pattern matched, from the keyword on.
     Spans are sorted by start and then in the order of :data:`KINDS`. Different kinds may overlap,
     but the model does not repeat a span that a pattern found. A null or empty text has no spans.
     Repeated rows stay, other columns pass through, and an existing ``spans`` is replaced. A text
@@ -142,7 +145,8 @@ def find_secrets(rows: DataFrame, model: SecretModel, text: str = "text") -> Dat
         known = [_pattern_spans(whole, kind) for kind in PATTERNS]
         tokens = _matches(whole, f"(?<!{_LETTER}){_LETTER}{{{model.min_length},}}", 0)
         guessed = _spans(F.filter(tokens, looks_random), MODEL_KIND)
-        return let(F.sort_array(F.concat(*known, guessed)), _named_once)
+        spans = let(F.sort_array(F.concat(*known, guessed)), _without_repeats)
+        return _named(_widened(spans) if whole_matches else spans)
 
     return rows.withColumn("spans", let(text_of(text), spans_of))
 
@@ -169,15 +173,21 @@ def mask_spans(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:
 
 
 def _matches(text: Column, pattern: str, group: int) -> Column:
-    """The ``secret`` that closes each leftmost match, and the offset of its ``end``."""
+    """Of each leftmost match the ``secret`` that closes it, its ``length`` and its ``end``."""
 
     def place(secrets: Column) -> Column:
         wholes = F.regexp_extract_all(text, F.lit(pattern), 0) if group else secrets
+        return let(F.transform(wholes, F.length), lambda lengths: measure(secrets, lengths))
+
+    def measure(secrets: Column, lengths: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(secrets))
-        steps = F.zip_with(gaps, wholes, lambda gap, whole: F.length(gap) + F.length(whole))
+        steps = F.zip_with(gaps, lengths, lambda gap, length: F.length(gap) + length)
         ends = F.when(F.size(secrets) > 0, running(steps, operator.add)).otherwise(F.array())
-        return F.zip_with(
-            secrets, ends, lambda secret, end: F.struct(secret.alias("secret"), end.alias("end"))
+        return F.transform(
+            ends,
+            lambda end, at: F.struct(
+                secrets[at].alias("secret"), lengths[at].alias("length"), end.alias("end")
+            ),
         )
 
     return let(F.regexp_extract_all(text, F.lit(pattern), group), place)
@@ -196,12 +206,13 @@ def _spans(matches: Column, kind: str) -> Column:
             (match["end"] - F.length(match["secret"])).alias("start"),
             F.lit(KINDS.index(kind)).alias("rank"),
             match["end"].alias("end"),
+            (match["end"] - match["length"]).alias("match_start"),
         ),
     )
 
 
-def _named_once(spans: Column) -> Column:
-    """Name the kinds of sorted spans, leaving out the model's where a pattern has the same one."""
+def _without_repeats(spans: Column) -> Column:
+    """Sorted spans, without the model's where a pattern has the same one."""
 
     def is_new(span: Column, at: Column) -> Column:
         earlier = F.array(*[F.get(spans, at - back) for back in range(1, len(KINDS))])
@@ -211,8 +222,22 @@ def _named_once(spans: Column) -> Column:
         )
         return (span["rank"] < len(PATTERNS)) | ~same
 
+    return F.filter(spans, is_new)
+
+
+def _widened(spans: Column) -> Column:
+    """The spans from where their matches start, sorted anew."""
+
+    def widen(span: Column) -> Column:
+        start = span["match_start"].alias("start")
+        return F.struct(start, span["rank"].alias("rank"), span["end"].alias("end"))
+
+    return F.sort_array(F.transform(spans, widen))
+
+
+def _named(spans: Column) -> Column:
     return F.transform(
-        F.filter(spans, is_new),
+        spans,
         lambda span: F.struct(
             F.lit(list(KINDS))[span["rank"]].alias("kind"),
             span["start"].alias("start"),

@@ -55,7 +55,7 @@ SHAPES = [
 
 def known_spans(text):
     found = [
-        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, pattern, group, least) in enumerate(SHAPES)
         for match in pattern.finditer(text or "")
         if len(match[group]) >= least
@@ -88,6 +88,13 @@ def test_known_kinds_equal_a_plain_scan(spark, tmp_path):
         assert re.findall(r"(?:assign|access|hex):\d+:\d+", spans) == spans_of[key]
 
 
+def test_a_whole_assignment_starts_at_its_keyword(spark, model):
+    rows = documents(spark, [(1, "é Token = '0123456789abcdef'")])
+    for whole, start in ((True, 2), (False, 11)):
+        [spans] = find_secrets(rows, model, whole_matches=whole).select("spans").first()
+        assert list(map(tuple, spans)) == [("assign", start, 27), ("hex", 11, 27)]
+
+
 def test_the_model_finds_unseen_keys_and_spares_identifiers(spark, model):
     rng = random.Random(5)
     alphabets = [ascii_letters + digits, ascii_letters + digits + "+/", ascii_uppercase + digits]
