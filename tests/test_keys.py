@@ -64,6 +64,18 @@ def test_rows_that_certainly_stay_are_not_shuffled(spark, configure):
     assert 2 * 500 <= rows_shuffled(keys.exclude(materialize(spark.range(50_000)), "id")) < 2_500
 
 
+@pytest.mark.parametrize("step", [20, 1_000], ids=["bitmap", "bloom"])
+def test_later_stages_carry_neither_a_large_filter_nor_its_keys(spark, step):
+    [keys] = key_sets(materialize(spark.range(0, 300_000 * step, step)), "id")
+    rows = frame(spark, "id long", zip([None, *range(3_000)]))
+    chosen, others = keys.select(rows, "id"), keys.exclude(rows, "id")
+    for cut in (chosen, others):
+        plan = cut._jdf.queryExecution().optimizedPlan().toString()
+        assert not re.search("subquery|broadcast", plan)
+    assert_rows(chosen, list(zip(range(0, 3_000, step))))
+    assert_rows(others, [(None,), *[(n,) for n in range(3_000) if n % step]])
+
+
 def test_a_hopeless_filter_is_not_built(spark, configure):
     configure(FULL_FILTERS)
     found = among(spark.range(1_000), "id", materialize(spark.range(0, 1_000, 2)), "id")

@@ -1,11 +1,11 @@
-"""Steps that run side by side."""
+"""Steps that run side by side, and settings that hold for one block."""
 
 import time
 from threading import Barrier
 
 import pytest
 
-from haulbook.session import side_by_side
+from haulbook.session import at_most, side_by_side
 
 
 def test_steps_overlap_and_keep_the_callers_job_properties(spark):
@@ -33,3 +33,15 @@ def test_a_failure_waits_for_the_other_steps(spark):
     with pytest.raises(ZeroDivisionError):
         side_by_side(spark, lambda: 1 / 0, slow)
     assert ended == ["slow"]
+
+
+@pytest.mark.parametrize(
+    "given, inside", [(None, "4096"), ("1GB", "4096"), ("2k", "2k"), ("-1", "-1")]
+)
+def test_a_size_is_only_ever_lowered_and_is_put_back(spark, configure, given, inside):
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    configure({name: given} if given else {})
+    with pytest.raises(ConnectionError), at_most(spark, 4096, name):
+        assert spark.conf.get(name) == inside
+        raise ConnectionError
+    assert spark.conf.get(name, None) == given
