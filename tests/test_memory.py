@@ -5,6 +5,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from haulbook.plans.closing import close_months
+from haulbook.plans.requests import TypedRequest, serve_requests
 from haulbook.session import materialize
 from haulbook.sources.tables import open_tables
 from tests.scenario import TABLES
@@ -41,3 +42,9 @@ def broadcast_sizes(monkeypatch):
 def test_the_close_broadcasts_only_small_tables(many_branches, broadcast_sizes, tmp_path):
     assert close_months(many_branches, tmp_path).count() == 4
     assert max(broadcast_sizes) <= 1 << 20
+
+
+def test_requests_broadcast_only_small_tables(many_branches, broadcast_sizes, tmp_path):
+    requests = [TypedRequest("build", "1/1/2025", "1/2/2025")]
+    assert serve_requests(many_branches, requests, tmp_path).first().row_count == 4
+    assert max(broadcast_sizes) <= 1 << 20
