@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 
 from haulbook.plans.closing import close_months
 from haulbook.plans.requests import TypedRequest, serve_requests
+from haulbook.plans.restatement import Restatement
 from haulbook.session import materialize
-from haulbook.sources.tables import open_tables
+from haulbook.sources.tables import SCHEMAS, open_tables
 from tests.scenario import TABLES
+from tests.support import frame
 
 
 @pytest.fixture
@@ -48,3 +50,10 @@ def test_requests_broadcast_only_small_tables(many_branches, broadcast_sizes, tm
     requests = [TypedRequest("build", "1/1/2025", "1/2/2025")]
     assert serve_requests(many_branches, requests, tmp_path).first().row_count == 4
     assert max(broadcast_sizes) <= 1 << 20
+
+
+def test_corrections_broadcast_only_small_tables(spark, many_branches, broadcast_sizes, tmp_path):
+    job = Restatement(spark, many_branches, tmp_path / "close", tmp_path)
+    job.apply(links=frame(spark, SCHEMAS["fatura_receber_parcela"], [(12, 11)]))
+    assert [row.fatura_id for row in job.journal().collect()] == [12, 12]
+    assert max(broadcast_sizes) <= 1 << 20
