@@ -9,6 +9,7 @@ from haulbook.plans.requests import TypedRequest, serve_requests
 from haulbook.plans.restatement import Restatement
 from haulbook.session import materialize
 from haulbook.sources.tables import SCHEMAS, open_tables
+from haulbook.sources.workbooks import write_sheets
 from tests.scenario import TABLES
 from tests.support import frame
 
@@ -41,6 +42,26 @@ def broadcast_sizes(monkeypatch):
     return sizes
 
 
+@pytest.fixture
+def batch_sizes(spark, monkeypatch, tmp_path_factory):
+    """A function that gives the bytes of each batch with a certain column that Python was sent."""
+    folder, kind = tmp_path_factory.mktemp("batches"), type(spark.range(0))
+    apply = kind.mapInArrow
+
+    def watched(rows, function, schema):
+        def noted(batches):
+            for batch in batches:
+                for name in batch.column_names:
+                    with (folder / name).open("a") as sizes:
+                        sizes.write(f"{batch.nbytes} ")
+                yield batch
+
+        return apply(rows, lambda batches: function(noted(batches)), schema)
+
+    monkeypatch.setattr(kind, "mapInArrow", watched)
+    return lambda column: list(map(int, (folder / column).read_text().split()))
+
+
 def test_the_close_broadcasts_only_small_tables(many_branches, broadcast_sizes, tmp_path):
     assert close_months(many_branches, tmp_path).count() == 4
     assert max(broadcast_sizes) <= 1 << 20
@@ -57,3 +78,11 @@ def test_corrections_broadcast_only_small_tables(spark, many_branches, broadcast
     job.apply(links=frame(spark, SCHEMAS["fatura_receber_parcela"], [(12, 11)]))
     assert [row.fatura_id for row in job.journal().collect()] == [12, 12]
     assert max(broadcast_sizes) <= 1 << 20
+
+
+def test_workbooks_are_written_from_small_batches(spark, configure, batch_sizes, tmp_path):
+    configure({"spark.sql.execution.arrow.maxBytesPerBatch": "64m"})
+    cells = "transform(sequence(1, 10), n -> md5(concat(id, '-', n))) AS cells"
+    columns = "'a.xlsx' AS path", "id AS linha", cells, "repeat('s', 10) AS kinds"
+    write_sheets(spark.range(1, 30_000, 1, 1).selectExpr(*columns), tmp_path)
+    assert max(batch_sizes("path")) < 3 << 20
