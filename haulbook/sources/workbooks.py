@@ -9,7 +9,7 @@ blank or unreadable, so facts about files and facts about rows come from the sam
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from itertools import groupby, islice
+from itertools import groupby, islice, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -31,6 +31,9 @@ _SHEET_SCHEMA = (
 _ROWS_PER_BATCH = 4096
 _ROWS_PER_BLOCK = 128
 
+# Markup is many times as large as its cells, so it is made for about so many of them at a time.
+_CELLS_PER_SLICE = 1 << 15
+
 # A Python worker holds each batch that Spark sends it several times over.
 _BATCH_BYTES = 2 << 20
 
@@ -209,9 +212,17 @@ def _to_arrow(rows: list[tuple]) -> pa.RecordBatch:
     return pa.record_batch(list(zip(*rows)), schema=schema)
 
 
+def _in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ends = np.cumsum(batch["cells"].value_lengths().to_numpy())
+        starts = np.flatnonzero(np.diff(ends // _CELLS_PER_SLICE, prepend=-1))
+        for start, stop in pairwise([*starts.tolist(), len(batch)]):
+            yield batch[start:stop]
+
+
 def _markup_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One output row for each run of consecutive rows of a file, under its first row's number."""
-    for batch in batches:
+    for batch in _in_slices(batches):
         paths, numbers = (batch[name].to_numpy(zero_copy_only=False) for name in ("path", "linha"))
         opens = numbers % _ROWS_PER_BLOCK == 0
         opens[:1] = True

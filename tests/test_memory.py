@@ -1,5 +1,6 @@
 """What Spark's driver, a task or a Python worker holds at once stays small as the input grows."""
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from haulbook.plans.closing import close_months
 from haulbook.plans.requests import TypedRequest, serve_requests
 from haulbook.plans.restatement import Restatement
 from haulbook.session import materialize
+from haulbook.sources import workbooks
 from haulbook.sources.tables import SCHEMAS, open_tables
 from haulbook.sources.workbooks import write_sheets
 from tests.scenario import TABLES
@@ -86,3 +88,9 @@ def test_workbooks_are_written_from_small_batches(spark, configure, batch_sizes,
     columns = "'a.xlsx' AS path", "id AS linha", cells, "repeat('s', 10) AS kinds"
     write_sheets(spark.range(1, 30_000, 1, 1).selectExpr(*columns), tmp_path)
     assert max(batch_sizes("path")) < 3 << 20
+
+
+def test_the_markup_of_a_large_batch_is_made_in_small_pieces():
+    rows = [{"path": "a", "linha": n, "cells": ["x"] * 20, "kinds": "s" * 20} for n in range(9_000)]
+    pieces = list(workbooks._markup_blocks([pa.RecordBatch.from_pylist(rows)]))
+    assert len(pieces) > 4 and max(piece.nbytes for piece in pieces) < 3 << 20
