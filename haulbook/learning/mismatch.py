@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from haulbook.learning.training import SCORING_START, in_fixed_order, shrunk_mean, with_features
 from haulbook.operators.joins import lookup
 from haulbook.plans.plates import compared_legs
-from haulbook.session import materialize
+from haulbook.session import materialize, small_tasks
 from haulbook.sources.tables import Source, Tables, open_tables
 
 TRAITS = ("plate", "filial_id", "tipo_negocio_id", "pessoa_cliente_id", "hour")
@@ -47,7 +47,9 @@ def learn_mismatch_risk(
     others a logistic regression weighs the past mismatch rates of each of :data:`TRAITS`, and
     whether the plate is new, as mistyped ones are.
     """
-    shipments = materialize(labelled_shipments(open_tables(spark, source)))
+    tables = open_tables(spark, source)
+    with small_tasks(tables.shipments):
+        shipments = materialize(labelled_shipments(tables))
     is_recent = F.col("day") >= scoring_start
     teaches = ~is_recent & ~F.col("several_plates")
     count, failed = shipments.where(teaches).agg(F.count("*"), F.count_if("mismatched")).first()
@@ -98,7 +100,8 @@ def _with_track_records(
         for name, (trait, value) in features.items()
     ]
     described = lookup(traits, records, ["trait", "value"]).groupBy(*own).agg(*spread)
-    return materialize(described), list(features)
+    with small_tasks(shipments):
+        return materialize(described), list(features)
 
 
 def _fit(training: DataFrame, features: list[str]) -> Column:

@@ -17,6 +17,12 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 # While set, the folder below the checkpoint folder that takes all work of the running job.
 JOB_FOLDER = "haulbook.job.folder"
 
+# Inside :func:`small_tasks`, a task reads at most about so many compressed bytes.
+TASK_BYTES = 8 << 20
+
+# Spark gives a size beyond this to a table that it knows nothing about.
+_UNKNOWN_BYTES = 1 << 50
+
 SETTINGS = {
     # The joins rely on adaptive execution to split hot keys.
     "spark.sql.adaptive.enabled": "true",
@@ -71,6 +77,33 @@ def at_most(spark: SparkSession, size: int, *names: str) -> AbstractContextManag
     return settings(spark, {name: size for name in names if current(name) > size})
 
 
+@contextmanager
+def small_tasks(source: DataFrame) -> Iterator[None]:
+    """Inside the block, tasks stay small, and their number grows with the table ``source``.
+
+    Spark sizes tasks by compressed bytes. Narrow rows take twenty times that and more once they
+    are sorted or grouped by a nearly unique key. Unlike repartitioning by that key, this still
+    lets Spark merge a hot key's rows before the shuffle, and split them in a join.
+    """
+    spark, size = source.sparkSession, _estimated_bytes(source)
+    initial = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    configured = spark.conf.get(initial, None) or spark.conf.get("spark.sql.shuffle.partitions")
+    # Shuffled rows take about four times the room that they have in Parquet files.
+    needed = 4 * size // TASK_BYTES if size < _UNKNOWN_BYTES else 0
+    sizes = (
+        "spark.sql.files.maxPartitionBytes",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes",
+    )
+    partitions = max(int(configured), needed)
+    with at_most(spark, TASK_BYTES, *sizes), settings(spark, {initial: partitions}):
+        yield
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def task_count(source: DataFrame) -> int:
     """The number of tasks for a stage whose work is far larger than its input, ``source``.
 
@@ -78,7 +111,7 @@ def task_count(source: DataFrame) -> int:
     This is the session's number of shuffle partitions, or one per core for a small input.
     """
     spark = source.sparkSession
-    megabytes = int(str(source._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) >> 20
+    megabytes = _estimated_bytes(source) >> 20
     wanted = max(spark.sparkContext.defaultParallelism, megabytes)
     return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
 

@@ -5,6 +5,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from haulbook import session
+from haulbook.learning.mismatch import learn_mismatch_risk
 from haulbook.plans.closing import close_months
 from haulbook.plans.requests import TypedRequest, serve_requests
 from haulbook.plans.restatement import Restatement
@@ -13,7 +15,7 @@ from haulbook.sources import workbooks
 from haulbook.sources.tables import SCHEMAS, open_tables
 from haulbook.sources.workbooks import write_sheets
 from tests.scenario import TABLES
-from tests.support import frame
+from tests.support import assert_rows, frame
 
 
 @pytest.fixture
@@ -64,6 +66,25 @@ def batch_sizes(spark, monkeypatch, tmp_path_factory):
     return lambda column: list(map(int, (folder / column).read_text().split()))
 
 
+@pytest.fixture
+def run_scaled_down(spark, configure, monkeypatch, tmp_path):
+    """Run a job as if its tables were huge; gives its rows and the most tasks that wrote one."""
+
+    def run(job, folder):
+        monkeypatch.setattr(session, "TASK_BYTES", 16 << 10, raising=False)
+        configure(
+            {
+                session.JOB_FOLDER: str(tmp_path),
+                "spark.sql.shuffle.partitions": "2",
+                "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+            }
+        )
+        rows = materialize(job(spark, folder))
+        return rows, max(len(list(table.glob("*.parquet"))) for table in tmp_path.iterdir())
+
+    return run
+
+
 def test_the_close_broadcasts_only_small_tables(many_branches, broadcast_sizes, tmp_path):
     assert close_months(many_branches, tmp_path).count() == 4
     assert max(broadcast_sizes) <= 1 << 20
@@ -94,3 +115,10 @@ def test_the_markup_of_a_large_batch_is_made_in_small_pieces():
     rows = [{"path": "a", "linha": n, "cells": ["x"] * 20, "kinds": "s" * 20} for n in range(9_000)]
     pieces = list(workbooks._markup_blocks([pa.RecordBatch.from_pylist(rows)]))
     assert len(pieces) > 4 and max(piece.nbytes for piece in pieces) < 3 << 20
+
+
+def test_more_shipments_are_labelled_by_more_tasks(spark, data_root, run_scaled_down):
+    expected = learn_mismatch_risk(spark, data_root / "sf0.01").toArrow()
+    risks, tasks = run_scaled_down(learn_mismatch_risk, data_root / "sf0.01")
+    assert tasks > 8
+    assert_rows(risks, expected)
