@@ -68,10 +68,9 @@ def write_sheets(rows: DataFrame, root: str) -> None:
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, folder = task_file_system(root_uri)
-        blocks = (block for batch in batches for block in batch.to_pylist())
-        for path, of_file in groupby(blocks, itemgetter("path")):
+        for path, of_file in groupby(_blocks(batches), itemgetter(0)):
             with replace_file(system, f"{folder}/{path}") as stream:
-                write_sheet(stream, map(itemgetter("markup"), of_file))
+                write_sheet(stream, map(itemgetter(1), of_file))
             yield pa.record_batch({"path": [path]})
 
     needed = rows.select("path", "linha", "cells", "kinds")
@@ -230,3 +229,10 @@ def _markup_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         firsts = np.flatnonzero(opens)
         markup = rows_markup(batch["linha"], batch["cells"], batch["kinds"], firsts)
         yield batch.select(["path", "linha"]).take(firsts).append_column("markup", markup)
+
+
+def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    """Each block's path and markup, taken out of its batch only when its turn comes."""
+    for batch in batches:
+        for path, markup in zip(batch["path"].to_pylist(), batch["markup"]):
+            yield path, markup.as_py()

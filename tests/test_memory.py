@@ -1,5 +1,7 @@
 """What Spark's driver, a task or a Python worker holds at once stays small as the input grows."""
 
+import tracemalloc
+
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -122,3 +124,15 @@ def test_more_shipments_are_labelled_by_more_tasks(spark, data_root, run_scaled_
     risks, tasks = run_scaled_down(learn_mismatch_risk, data_root / "sf0.01")
     assert tasks > 8
     assert_rows(risks, expected)
+
+
+def test_blocks_are_taken_out_of_their_batch_one_by_one():
+    rows = [{"path": "a", "linha": n, "cells": ["x" * 900], "kinds": "s"} for n in range(9_000)]
+    batches = list(workbooks._markup_blocks([pa.RecordBatch.from_pylist(rows)]))
+    tracemalloc.start()
+    try:
+        size = sum(len(markup) for _, markup in workbooks._blocks(batches))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert size > 9_000 * 900 and peak < size / 10
