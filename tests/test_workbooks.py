@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from haulbook.sources import xlsx
 from haulbook.sources.files import output_path, read_folders, with_contents
 from haulbook.sources.storage import replace_file
+from haulbook.sources.volumes import read_volumes, write_volumes
 from haulbook.sources.workbooks import read_sheets, write_sheets
 from tests.spreadsheets import package, workbook
 from tests.support import assert_rows, frame, tuples
@@ -103,6 +104,29 @@ def test_a_sheet_in_the_large_zip_format_reads_back(monkeypatch):
     assert read == [(n, [str(n)], "n") for n in range(1, 6)]
 
 
+def test_one_large_volume_is_read_by_several_tasks(spark, tmp_path):
+    note = "é</row>" * 100
+    rows = spark.range(40_000).select("id", F.lit(note).alias("note"), F.lit("a").alias("workbook"))
+    write_volumes(rows, tmp_path, {"id": "Id", "note": "Note"}, ["id"], ["a"])
+    read = read_volumes(spark, tmp_path).withColumn("task", F.spark_partition_id()).toArrow()
+    assert len(read["task"].unique()) > 1
+    assert_rows(
+        read.drop_columns("task"),
+        [("a", 1, n + 2, (str(n), note), "ns", ("Id", "Note"), None) for n in range(40_000)],
+    )
+
+
+def test_only_sound_sheets_of_our_own_are_split():
+    rows = [b'<row r="%d"><c><v>%d</v></c></row>' % (n, n) for n in range(1, 6)]
+    stream = io.BytesIO()
+    xlsx.write_sheet(stream, rows)
+    pieces = map(xlsx.read_first_sheet, xlsx.split_sheet(stream.getvalue(), 7))
+    assert [[row[0] for row in piece] for piece in pieces] == [[1], [1, 2], [1, 3], [1, 4], [1, 5]]
+    # The second file is cut off on purpose.
+    for other in (package(b"".join(rows).decode()), stream.getvalue()[:-30]):
+        assert list(xlsx.split_sheet(other, 7)) == [other]
+
+
 def test_a_failed_write_leaves_the_earlier_file(tmp_path):
     target = tmp_path / "report.xlsx"
     target.write_bytes(b"earlier")
