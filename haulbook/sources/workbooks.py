@@ -14,6 +14,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
@@ -30,6 +31,7 @@ _SHEET_SCHEMA = (
 )
 _ROWS_PER_BATCH = 4096
 _ROWS_PER_BLOCK = 128
+_BLOCK_CODEC = "zstd"
 
 # Markup is many times as large as its cells, so it is made for about so many of them at a time.
 _CELLS_PER_SLICE = 1 << 15
@@ -87,6 +89,7 @@ def write_sheets(rows: DataFrame, root: str) -> None:
 
     Rows are turned into blocks of markup where they lie, in parallel. Spark brings each file's
     blocks together in order, at most one sheet's worth, and a task only streams them into the zip.
+    Blocks travel compressed, since a full sheet's markup would take over a gigabyte to sort.
     """
     root_uri = Folder(rows.sparkSession, root).uri
 
@@ -99,7 +102,7 @@ def write_sheets(rows: DataFrame, root: str) -> None:
 
     needed = rows.select("path", "linha", "cells", "kinds")
     written = (
-        needed.mapInArrow(_markup_blocks, "path string, linha bigint, markup binary")
+        needed.mapInArrow(_markup_blocks, "path string, linha bigint, size int, markup binary")
         .repartition("path")
         .sortWithinPartitions("path", "linha")
         .mapInArrow(pack, "path string")
@@ -252,11 +255,15 @@ def _markup_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         opens[1:] |= (paths[1:] != paths[:-1]) | (numbers[1:] != numbers[:-1] + 1)
         firsts = np.flatnonzero(opens)
         markup = rows_markup(batch["linha"], batch["cells"], batch["kinds"], firsts)
-        yield batch.select(["path", "linha"]).take(firsts).append_column("markup", markup)
+        packed = [pa.compress(block.as_buffer(), _BLOCK_CODEC, asbytes=True) for block in markup]
+        blocks = batch.select(["path", "linha"]).take(firsts)
+        sized = blocks.append_column("size", pc.binary_length(markup))
+        yield sized.append_column("markup", pa.array(packed, pa.binary()))
 
 
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
     """Each block's path and markup, taken out of its batch only when its turn comes."""
     for batch in batches:
-        for path, markup in zip(batch["path"].to_pylist(), batch["markup"]):
-            yield path, markup.as_py()
+        paths, sizes = batch["path"].to_pylist(), batch["size"].to_pylist()
+        for path, size, packed in zip(paths, sizes, batch["markup"]):
+            yield path, pa.decompress(packed.as_buffer(), size, _BLOCK_CODEC, asbytes=True)

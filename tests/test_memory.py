@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from haulbook import session
 from haulbook.learning.mismatch import learn_mismatch_risk
 from haulbook.plans.closing import close_months
+from haulbook.plans.report import billing_report
 from haulbook.plans.requests import TypedRequest, serve_requests
 from haulbook.plans.restatement import Restatement
 from haulbook.session import materialize
@@ -136,3 +137,9 @@ def test_blocks_are_taken_out_of_their_batch_one_by_one():
     finally:
         tracemalloc.stop()
     assert size > 9_000 * 900 and peak < size / 10
+
+
+@pytest.mark.parametrize("job", [billing_report])
+def test_the_task_that_zips_a_report_sorts_few_bytes_a_row(spark, data_root, batch_sizes, job):
+    job(spark, data_root / "sf0.01")
+    assert sum(batch_sizes("markup")) < sum(batch_sizes("cells")) / 2
