@@ -11,7 +11,7 @@ from haulbook import session
 from haulbook.learning.mismatch import learn_mismatch_risk
 from haulbook.plans.capacity import bucketed_billing_report
 from haulbook.plans.closing import close_months
-from haulbook.plans.report import billing_report
+from haulbook.plans.report import billing_report, report_run_counts
 from haulbook.plans.requests import TypedRequest, serve_requests
 from haulbook.plans.restatement import Restatement
 from haulbook.session import materialize
@@ -140,7 +140,7 @@ def test_blocks_are_taken_out_of_their_batch_one_by_one():
     assert size > 9_000 * 900 and peak < size / 10
 
 
-@pytest.mark.parametrize("job", [billing_report, bucketed_billing_report])
+@pytest.mark.parametrize("job", [billing_report, bucketed_billing_report, report_run_counts])
 def test_the_task_that_zips_a_report_sorts_few_bytes_a_row(spark, data_root, batch_sizes, job):
     job(spark, data_root / "sf0.01")
     assert sum(batch_sizes("markup")) < sum(batch_sizes("cells")) / 2
