@@ -17,7 +17,7 @@ from haulbook.operators.intervals import longest_periods
 from haulbook.operators.joins import join_effective, lookup, matching
 from haulbook.operators.ordered import exact_quantiles
 from haulbook.plans.lookups import plate_assignments
-from haulbook.session import materialize
+from haulbook.session import materialize, small_tasks
 from haulbook.sources.tables import Source, open_tables
 
 
@@ -91,7 +91,8 @@ def repeated_charge_fanout(spark: SparkSession, source: Source) -> DataFrame:
         math.prod(choices).alias("combinations"),
     )
     repeating = fanout.where(F.col("repeated_codes") != "")
-    return repeating.join(tables.shipments, "processo_id", "left_semi")
+    with small_tasks(tables.charges):
+        return materialize(repeating.join(tables.shipments, "processo_id", "left_semi"))
 
 
 def merged_leg_value(spark: SparkSession, source: Source) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from haulbook import session
 from haulbook.learning.mismatch import learn_mismatch_risk
 from haulbook.plans.capacity import bucketed_billing_report
+from haulbook.plans.charges import repeated_charge_fanout
 from haulbook.plans.closing import close_months
 from haulbook.plans.report import billing_report, report_run_counts
 from haulbook.plans.requests import TypedRequest, serve_requests
@@ -144,3 +145,10 @@ def test_blocks_are_taken_out_of_their_batch_one_by_one():
 def test_the_task_that_zips_a_report_sorts_few_bytes_a_row(spark, data_root, batch_sizes, job):
     job(spark, data_root / "sf0.01")
     assert sum(batch_sizes("markup")) < sum(batch_sizes("cells")) / 2
+
+
+def test_more_charges_are_counted_by_more_tasks(spark, data_root, run_scaled_down):
+    expected = repeated_charge_fanout(spark, data_root / "sf0.01").toArrow()
+    fanout, tasks = run_scaled_down(repeated_charge_fanout, data_root / "sf0.01")
+    assert tasks > 8
+    assert_rows(fanout, expected)
