@@ -196,22 +196,31 @@ def _position(name: str | Column) -> Column:
 def _unpack_files(
     batches: Iterable[pa.RecordBatch], headers_only: bool
 ) -> Iterator[pa.RecordBatch]:
+    """Small files share a batch, as each batch has a fixed cost here and in Spark."""
     for batch in batches:
-        carried = batch.drop_columns("conteudo")
+        carried, waiting, count = batch.drop_columns("conteudo"), [], 0
         for index, content in enumerate(batch["conteudo"]):
             header, error, chunks = _unpack(content.as_py())
-            about_file = pa.record_batch(
-                {
-                    "header": pa.array([header], pa.list_(pa.string())),
-                    "error": pa.array([error], pa.string()),
-                }
-            )
             for chunk in chunks[:1] if headers_only else chunks:
-                first = pa.repeat(0, chunk.num_rows)
-                parts = carried.slice(index, 1).take(first), chunk, about_file.take(first)
-                yield pa.record_batch(
-                    {name: part[name] for part in parts for name in part.column_names}
-                )
+                waiting.append((index, header, error, chunk))
+                count += chunk.num_rows
+                if count >= _ROWS_PER_BATCH:
+                    yield _with_files(carried, waiting)
+                    waiting, count = [], 0
+        if waiting:
+            yield _with_files(carried, waiting)
+
+
+def _with_files(carried: pa.RecordBatch, unpacked: list[tuple]) -> pa.RecordBatch:
+    """Chunks of rows as one batch, each row with its file's carried columns, header and error."""
+    indices, headers, errors, chunks = zip(*unpacked)
+    about_files = pa.record_batch(
+        {"header": pa.array(headers, pa.list_(pa.string())), "error": pa.array(errors, pa.string())}
+    )
+    owners = np.repeat(np.arange(len(chunks)), [chunk.num_rows for chunk in chunks])
+    [rows] = pa.Table.from_batches(chunks).combine_chunks().to_batches()
+    parts = carried.take(np.array(indices)[owners]), rows, about_files.take(owners)
+    return pa.record_batch({name: part[name] for part in parts for name in part.column_names})
 
 
 def _unpack(content: bytes) -> tuple[list[str | None] | None, str | None, list[pa.RecordBatch]]:

@@ -4,11 +4,12 @@ import io
 import os
 import zipfile
 
+import pyarrow as pa
 import pytest
 from pyarrow import fs
 from pyspark.sql import functions as F
 
-from haulbook.sources import xlsx
+from haulbook.sources import workbooks, xlsx
 from haulbook.sources.files import output_path, read_folders, with_contents
 from haulbook.sources.storage import replace_file
 from haulbook.sources.volumes import read_volumes, write_volumes
@@ -71,6 +72,20 @@ def test_a_damaged_file_yields_one_error_and_no_rows(spark):
     )
 
 
+def test_small_files_share_a_batch_and_keep_their_own_headers():
+    files = [{"n": n, "conteudo": workbook([f"h{n}"], *[[str(n)]] * 49)} for n in range(100)]
+    batches = list(workbooks._unpack_files([pa.RecordBatch.from_pylist(files)], False))
+    assert len(batches) == 2
+    assert_rows(
+        pa.Table.from_batches(batches).select(["n", "linha", "cells", "header"]),
+        [
+            (n, line, (str(n) if line > 1 else f"h{n}",), (f"h{n}",))
+            for n in range(100)
+            for line in range(1, 51)
+        ],
+    )
+
+
 def test_sheets_survive_a_round_trip(spark, configure, tmp_path):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     texts = [
