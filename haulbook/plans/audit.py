@@ -16,7 +16,15 @@ from haulbook.operators.reconcile import (
     plate_message,
 )
 from haulbook.operators.rules import classify
-from haulbook.plans.report import REPORT_COLUMNS, STANDING_REQUEST, ReportRequest, report_rows
+from haulbook.plans.report import (
+    REPORT_COLUMNS,
+    STANDING_REQUEST,
+    ReportRequest,
+    present,
+    report_tasks,
+    select_shipments,
+    typed_report,
+)
 from haulbook.session import work_folder, write_table
 from haulbook.sources.tables import Source, Tables, open_tables
 
@@ -68,8 +76,10 @@ def run_report_audit(
     names: SystemNames = SystemNames(),
 ) -> tuple[DataFrame, DataFrame]:
     """Write the audited report as the new tables ``rows`` and ``summary``, and return both."""
-    audited = audit_rows(report_rows(tables, request), rules, tracker, names)
-    rows = write_table(audited.select(*AUDITED_COLUMNS, "status"), f"{output_root}/rows")
+    selected = select_shipments(tables, request.customer, request.period)
+    with report_tasks(selected):
+        audited = audit_rows(present(typed_report(tables, selected)), rules, tracker, names)
+        rows = write_table(audited.select(*AUDITED_COLUMNS, "status"), f"{output_root}/rows")
     return rows.drop("status"), write_table(summarize(rows), f"{output_root}/summary")
 
 

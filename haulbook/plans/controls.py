@@ -15,7 +15,14 @@ from haulbook.operators.joins import lookup
 from haulbook.operators.ordered import look_back
 from haulbook.operators.rows import stack
 from haulbook.plans.lookups import customer_labels
-from haulbook.plans.report import STANDING_REQUEST, ReportRequest, select_shipments, typed_report
+from haulbook.plans.report import (
+    STANDING_REQUEST,
+    ReportRequest,
+    report_tasks,
+    select_shipments,
+    typed_report,
+)
+from haulbook.session import materialize
 from haulbook.sources.tables import Source, is_billable, open_tables
 
 # Every link that the report follows, from the referring column to its target.
@@ -152,12 +159,13 @@ def report_control_totals(
 
     days = selected.select("processo_id", F.col("day").alias("dt_processo"))
     booked = days.join(charge_totals(tables.charges), "processo_id")
-    return (
-        stack(monthly(booked, "booked"), monthly(typed_report(tables, selected), "reported"))
-        .groupBy("month", "charge")
-        .agg(total("booked").alias("booked"), total("reported").alias("reported"))
-        .withColumn("excess", (F.col("reported") - F.col("booked")).cast(TOTAL))
-    )
+    with report_tasks(selected):
+        return materialize(
+            stack(monthly(booked, "booked"), monthly(typed_report(tables, selected), "reported"))
+            .groupBy("month", "charge")
+            .agg(total("booked").alias("booked"), total("reported").alias("reported"))
+            .withColumn("excess", (F.col("reported") - F.col("booked")).cast(TOTAL))
+        )
 
 
 def duplicate_customers(spark: SparkSession, source: Source) -> DataFrame:

@@ -12,6 +12,7 @@ from haulbook.operators.charges import widen_charges
 from haulbook.operators.rows import map_present_columns
 from haulbook.plans import fleet, lookups, report
 from haulbook.plans.report import STANDING_REQUEST, ReportRequest
+from haulbook.session import materialize
 from haulbook.sources.tables import Source, open_tables
 
 
@@ -113,7 +114,9 @@ def merged_rows(
     spark: SparkSession, source: Source, request: ReportRequest = STANDING_REQUEST
 ) -> DataFrame:
     """The sixteen source columns with each different row once, before money is rounded."""
-    return unmerged_rows(spark, source, request).distinct()
+    tables = open_tables(spark, source)
+    with report.report_tasks(tables.shipments):
+        return materialize(unmerged_rows(spark, tables, request).distinct())
 
 
 def shipments_with_note_fields(spark: SparkSession, source: Source) -> DataFrame:
@@ -130,8 +133,10 @@ def sorted_rows(
     spark: SparkSession, source: Source, request: ReportRequest = STANDING_REQUEST
 ) -> DataFrame:
     """The finished rows in workbook order, without writing a workbook."""
-    rows = report.report_rows(open_tables(spark, source), request)
-    return rows.select(*report.REPORT_COLUMNS).orderBy(*report.report_order())
+    tables = open_tables(spark, source)
+    with report.report_tasks(tables.shipments):
+        rows = materialize(report.report_rows(tables, request).select(*report.REPORT_COLUMNS))
+    return rows.orderBy(*report.report_order())
 
 
 def rows_per_customer(

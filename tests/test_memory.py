@@ -1,6 +1,7 @@
 """What Spark's driver, a task or a Python worker holds at once stays small as the input grows."""
 
 import tracemalloc
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -9,18 +10,23 @@ from pyspark.sql import functions as F
 
 from haulbook import session
 from haulbook.learning.mismatch import learn_mismatch_risk
+from haulbook.plans.audit import report_to_audit
+from haulbook.plans.audit_sql import REPORT_TO_AUDIT
 from haulbook.plans.capacity import bucketed_billing_report
 from haulbook.plans.charges import repeated_charge_fanout
 from haulbook.plans.closing import close_months
 from haulbook.plans.report import billing_report, report_run_counts
+from haulbook.plans.report_sql import REPORT_RUN_COUNTS
 from haulbook.plans.requests import TypedRequest, serve_requests
 from haulbook.plans.restatement import Restatement
+from haulbook.plans.stages.report import merged_rows
+from haulbook.plans.stages.report_sql import MERGED_ROWS
 from haulbook.session import materialize
 from haulbook.sources import workbooks
 from haulbook.sources.tables import SCHEMAS, open_tables
 from haulbook.sources.workbooks import write_sheets
 from tests.scenario import TABLES
-from tests.support import assert_rows, frame
+from tests.support import assert_matches_sql, assert_rows, frame
 
 
 @pytest.fixture
@@ -90,6 +96,20 @@ def run_scaled_down(spark, configure, monkeypatch, tmp_path):
     return run
 
 
+@pytest.fixture
+def report_files(monkeypatch):
+    """The number of files, and so of tasks, of each Parquet write of report rows."""
+    counts, write = [], DataFrameWriter.parquet
+
+    def watched(writer, path):
+        write(writer, path)
+        if {"nm_cliente", "equipamento_tracao"} <= set(writer._df.columns):
+            counts.append(len(list(Path(path).glob("*.parquet"))))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    return counts
+
+
 def test_the_close_broadcasts_only_small_tables(many_branches, broadcast_sizes, tmp_path):
     assert close_months(many_branches, tmp_path).count() == 4
     assert max(broadcast_sizes) <= 1 << 20
@@ -152,3 +172,20 @@ def test_more_charges_are_counted_by_more_tasks(spark, data_root, run_scaled_dow
     fanout, tasks = run_scaled_down(repeated_charge_fanout, data_root / "sf0.01")
     assert tasks > 8
     assert_rows(fanout, expected)
+
+
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [
+        (report_run_counts, REPORT_RUN_COUNTS),
+        (report_to_audit, REPORT_TO_AUDIT),
+        (merged_rows, MERGED_ROWS),
+    ],
+    ids=["workbook", "audit", "stage"],
+)
+def test_more_report_rows_are_merged_by_more_tasks(
+    data_root, run_scaled_down, report_files, job, statement
+):
+    rows, _ = run_scaled_down(job, data_root / "sf0.01")
+    assert report_files[0] > 8
+    assert_matches_sql(rows, data_root / "sf0.01", statement)
