@@ -262,7 +262,7 @@ def _parser() -> argparse.ArgumentParser:
     command("worklists", _worklists, source, output)
     command("transfers", _transfers, source, period, output)
     bucket = command("bucket", _bucket, source, output)
-    bucket.add_argument("--count", type=int, help="number of buckets; default: shuffle partitions")
+    bucket.add_argument("--count", type=int, help="number of buckets; default: by table size")
     bucket.add_argument(
         "--for-reports", action="store_true", help="also charges, waybills and the invoice tables"
     )

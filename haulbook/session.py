@@ -85,21 +85,26 @@ def small_tasks(source: DataFrame) -> Iterator[None]:
     are sorted or grouped by a nearly unique key. Unlike repartitioning by that key, this still
     lets Spark merge a hot key's rows before the shuffle, and split them in a join.
     """
-    spark, size = source.sparkSession, _estimated_bytes(source)
+    spark = source.sparkSession
     initial = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
     configured = spark.conf.get(initial, None) or spark.conf.get("spark.sql.shuffle.partitions")
-    # Shuffled rows take about four times the room that they have in Parquet files.
-    needed = 4 * size // TASK_BYTES if size < _UNKNOWN_BYTES else 0
     sizes = (
         "spark.sql.files.maxPartitionBytes",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes",
     )
-    partitions = max(int(configured), needed)
+    partitions = max(int(configured), small_task_count(source))
     with at_most(spark, TASK_BYTES, *sizes), settings(spark, {initial: partitions}):
         yield
 
 
+def small_task_count(source: DataFrame) -> int:
+    """How many small tasks the shuffled rows of ``source`` fill; 0 if its size is unknown."""
+    size = _estimated_bytes(source)
+    # Shuffled rows take about four times the room that they have in Parquet files.
+    return 4 * size // TASK_BYTES if size < _UNKNOWN_BYTES else 0
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 

@@ -23,7 +23,7 @@ from haulbook.operators.joins import broadcast_if_small, lookup
 from haulbook.operators.keys import KeySet
 from haulbook.operators.rows import stack
 from haulbook.operators.skew import TURN, with_turns
-from haulbook.session import materialize, write_table
+from haulbook.session import materialize, small_task_count, small_tasks, write_table
 from haulbook.sources.exports import current_exports, new_export, publish_export
 from haulbook.sources.storage import Folder, scratch_folder
 from haulbook.sources.tables import ENTRY_KEYS, SCHEMAS, Tables
@@ -130,13 +130,14 @@ def bucket_sources(
     """Store shipments and legs bucketed by shipment id, and return the tables that use them.
 
     ``buckets`` is the number of tasks that will share a join, by default the session's number of
-    shuffle partitions. ``for_reports`` adds the other large tables that a report follows, each
-    bucketed by its entry key. With ``if_changed``, a copy of the same tables in as many buckets is
-    kept while it equals the source. A new copy replaces the last only once it is complete.
+    shuffle partitions, or more if a bucket would be large to sort. ``for_reports`` adds the other
+    large tables that a report follows, each bucketed by its entry key. With ``if_changed``, a copy
+    of the same tables in as many buckets is kept while it equals the source. A new copy replaces
+    the last only once it is complete.
     """
     spark = tables.read(_LEGS).sparkSession
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     names = list(ENTRY_KEYS) if for_reports else [_LEGS]
+    buckets = buckets or _bucket_count(spark, [tables.read(name) for name in (_SHIPMENTS, *names)])
     if if_changed and "buckets" in current_exports(spark, folder):
         last = BucketedTables(spark, folder, tables)
         if (last.buckets, last.names) == (buckets, [_SHIPMENTS, *names]) and not last.outdated():
@@ -147,14 +148,17 @@ def bucket_sources(
     with scratch_folder(spark, "lanes") as scratch:
 
         def store(name: str) -> Lanes:
-            lanes = Lanes(tables.read(name), [ENTRY_KEYS[name]], buckets, rows_per_lane, scratch)
-            write_table(lanes.hot, f"{root}/lanes/{name}")
-            write_bucketed(lanes.dealt, f"{root}/{name}", [ENTRY_KEYS[name], "lane"], buckets)
+            rows, key = tables.read(name), ENTRY_KEYS[name]
+            with small_tasks(rows):
+                lanes = Lanes(rows, [key], buckets, rows_per_lane, scratch)
+                write_table(lanes.hot, f"{root}/lanes/{name}")
+                write_bucketed(lanes.dealt, f"{root}/{name}", [key, "lane"], buckets)
             return lanes
 
         stored = {name: store(name) for name in names}
         shipments = stored[_LEGS].copied(tables.read(_SHIPMENTS), ["id"])
-        write_bucketed(shipments, f"{root}/{_SHIPMENTS}", ["id", "lane"], buckets)
+        with small_tasks(tables.read(_SHIPMENTS)):
+            write_bucketed(shipments, f"{root}/{_SHIPMENTS}", ["id", "lane"], buckets)
     Folder(spark, root).publish(_LAYOUT, json.dumps({"buckets": buckets, "tables": names}))
     publish_export(spark, folder, export, ["buckets"])
     return BucketedTables(spark, folder, tables)
@@ -181,6 +185,13 @@ def read_bucketed(
         return spark.table(name)
 
 
+def _bucket_count(spark: SparkSession, tables: Sequence[DataFrame]) -> int:
+    """One task sorts a whole bucket, so the number of buckets grows with the largest table."""
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    needed = min(max(map(small_task_count, tables)), most)
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), needed)
+
+
 def _with_lanes(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
     marked = lookup(rows.withColumn("_hot", F.xxhash64(*keys)), hot, "_hot")
     return marked.fillna({"lanes": 1}).drop("_hot")

@@ -13,6 +13,7 @@ from haulbook.learning.mismatch import learn_mismatch_risk
 from haulbook.plans.audit import report_to_audit
 from haulbook.plans.audit_sql import REPORT_TO_AUDIT
 from haulbook.plans.capacity import bucketed_billing_report
+from haulbook.plans.capacity_sql import BUCKETED_BILLING_REPORT
 from haulbook.plans.charges import repeated_charge_fanout
 from haulbook.plans.closing import close_months
 from haulbook.plans.report import billing_report, report_run_counts
@@ -189,3 +190,9 @@ def test_more_report_rows_are_merged_by_more_tasks(
     rows, _ = run_scaled_down(job, data_root / "sf0.01")
     assert report_files[0] > 8
     assert_matches_sql(rows, data_root / "sf0.01", statement)
+
+
+def test_larger_tables_are_sorted_into_more_buckets(data_root, run_scaled_down, tmp_path):
+    rows, _ = run_scaled_down(bucketed_billing_report, data_root / "sf0.001")
+    assert len(list(tmp_path.glob("buckets-*/**/buckets/processo/*.parquet"))) > 4
+    assert_matches_sql(rows, data_root / "sf0.001", BUCKETED_BILLING_REPORT)
